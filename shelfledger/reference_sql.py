@@ -1,0 +1,33 @@
+"""Plain DuckDB statements of what the jobs compute, kept in the ``sql`` folder beside each job's code.
+
+They are written for clarity, not speed, and the tests compare the Spark jobs with them. A statement reads the input
+tables by name, and may read any other statement by its file name.
+"""
+
+from __future__ import annotations
+
+import re
+from functools import cache
+from pathlib import Path
+
+_READS = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
+
+
+def names() -> list[str]:
+    return sorted(_sources())
+
+
+def statement(name: str) -> str:
+    """The named statement, with all that it builds on as common table expressions."""
+    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{_sources()[step]})" for step in _with_prerequisites(name))
+    return f"WITH {steps}\nSELECT * FROM {name}"
+
+
+@cache
+def _sources() -> dict[str, str]:
+    return {file.stem: file.read_text(encoding="utf-8") for file in Path(__file__).parent.glob("*/sql/*.sql")}
+
+
+def _with_prerequisites(name: str) -> list[str]:
+    read = [other for other in _READS.findall(_sources()[name]) if other in _sources()]
+    return list(dict.fromkeys([*(step for other in read for step in _with_prerequisites(other)), name]))
