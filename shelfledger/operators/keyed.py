@@ -60,10 +60,14 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], recency: Seq
 
 def count_checked(rows: DataFrame, key: Sequence[str], table: str) -> int:
     """Count the rows, and raise ``KeyViolation`` unless their keys are unique and not null."""
-    if not key:
-        return rows.count()
+    return sum(count_checked_by(rows.withColumn("_all", F.lit(0)), "_all", key, table).values()) if key else rows.count()
+
+
+def count_checked_by(rows: DataFrame, batch: str, key: Sequence[str], table: str) -> dict[int, int]:
+    """The same for a few batches at once, which are told apart by a column. A key may recur in another batch."""
     broken = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in key)])
-    total, violations = rows.groupBy(*key).count().selectExpr("sum(count)", f"count_if({broken})").first()
-    if violations:
+    keys = rows.groupBy(batch, *key).count()
+    batches = keys.groupBy(batch).agg(F.expr("sum(count) AS total"), F.expr(f"count_if({broken}) AS broken")).collect()
+    if violations := sum(counted["broken"] for counted in batches):
         raise KeyViolation(f"{table}: {violations} value(s) of ({', '.join(key)}) are null or repeated")
-    return total or 0
+    return {counted[batch]: counted["total"] for counted in batches}

@@ -3,17 +3,17 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.calendar import date_id_of
 from shelfledger.plans import star
 from shelfledger.plans.setup import open_warehouse
 from shelfledger.plans.table_loads import load_judged
 from shelfledger.schemas import PRICES, PRODUCT_FEED, PRODUCTS, SOURCE
 from shelfledger.sources.dataset import Dataset, run_dates_of
-from shelfledger.storage.tables import publish_in_order
+from shelfledger.storage.tables import drafted_together
 from shelfledger.storage.warehouse import Warehouse
 
 
@@ -23,16 +23,15 @@ def load_product_runs(data: Dataset, warehouse: Warehouse, first: dt.date, last:
     Each run replaces the prices of its own day. A product that a newer run has already written keeps its details.
     """
     run_dates = run_dates_of(data.responses(PRODUCT_FEED).where(F.col("run_date").between(first, last)))
-    label = f"runs {first} to {last}"
 
     def load(products: DataFrame) -> None:
-        writes = [
-            warehouse.products.draft_upsert(star.product_rows(products)),
-            warehouse.prices.draft_days(star.price_rows(products), [date_id_of(run_date) for run_date in run_dates]),
-        ]
-        publish_in_order(warehouse.spark, writes, label)
+        details = warehouse.products.draft_upsert(star.product_rows(products), run_dates)
+        prices = warehouse.prices.draft_replace_days(star.price_rows(products), run_dates)
+        with drafted_together(warehouse.spark, [details, prices]) as drafts:
+            for run_date, draft in itertools.product(run_dates, drafts):
+                draft.publish_next(f"run {run_date}")
 
-    load_judged(warehouse, data.judged(PRODUCT_FEED, run_dates), PRODUCT_FEED, label, load)
+    load_judged(warehouse, data.judged(PRODUCT_FEED, run_dates), PRODUCT_FEED, f"runs {first} to {last}", load)
 
 
 def backfill_missed_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

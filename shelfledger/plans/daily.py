@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Collection
-from contextlib import suppress
+from contextlib import AbstractContextManager, suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,34 @@ from shelfledger.operators.keyed import latest_per_key, union_all
 from shelfledger.plans import star
 from shelfledger.plans.collection import SAMPLE_SIZE, listed_products
 from shelfledger.plans.setup import control_totals, open_warehouse
-from shelfledger.schemas import LISTING_FEED, PRICES, PRODUCT_FEED, REVIEW_FEED, WAREHOUSE_TABLES, Feed, TableSpec
+from shelfledger.schemas import (
+    CUSTOMERS,
+    DATES,
+    FEEDS,
+    LISTING_FEED,
+    PRICES,
+    PRODUCT_FEED,
+    PRODUCTS,
+    REJECTS,
+    REVIEW_FEED,
+    REVIEWS,
+    SELLERS,
+    SOURCE,
+    WAREHOUSE_TABLES,
+    Feed,
+    TableSpec,
+)
 from shelfledger.session import run_together, small_table
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.documents import accepted, good_records, judge_records
 from shelfledger.storage.locations import Location
 from shelfledger.storage.scratch import materialize
-from shelfledger.storage.tables import publish_in_order
+from shelfledger.storage.tables import Draft, drafted_together
 from shelfledger.storage.warehouse import FinishedRun, Warehouse
 
+# Runs that are parsed and written together. A long back-fill loses no more than this to a failure.
+RUNS_PER_PASS = 7
+
 PublishHook = Callable[[dt.date, TableSpec], None]
 
 
@@ -49,18 +68,13 @@ def run_daily(
     """
     warehouse.create_missing_tables()
     run_dates = data.run_dates(LISTING_FEED) if run_dates is None else sorted(set(run_dates))
-    finished = {run_date: warehouse.runs.last_load(run_date) for run_date in run_dates}
-    pending = [run_date for run_date in run_dates if reload or not finished[run_date]]
-    if pending:
+    pending = [run_date for run_date in run_dates if reload or not warehouse.runs.times_loaded(run_date)]
+    for start in range(0, len(pending), RUNS_PER_PASS):
+        runs = pending[start : start + RUNS_PER_PASS]
         with warehouse.staging_folder() as staging:
-            feeds = _stage_feeds(data, staging, pending, sample_size)
-            for run_date in pending:
-                load_number = finished[run_date].load_number + 1 if finished[run_date] else 1
-                label = f"run {run_date}, load {load_number}, {'all' if sample_size is None else sample_size} products"
-                versions = _load_tables(warehouse, feeds, run_date, label, before_publish)
-                finished[run_date] = FinishedRun(run_date, load_number, versions)
-                warehouse.runs.record(finished[run_date])
-    return list(finished.values())
+            batches = table_batches(data, staging, runs, sample_size)
+            _load_runs(warehouse, batches, runs, "all" if sample_size is None else str(sample_size), before_publish)
+    return [warehouse.runs.last_load(run_date) for run_date in run_dates]
 
 
 def responses_about(data: Dataset, feed: Feed, products: DataFrame, run_dates: Collection[dt.date]) -> DataFrame:
@@ -68,46 +82,64 @@ def responses_about(data: Dataset, feed: Feed, products: DataFrame, run_dates: C
     return lookup(data.responses_to_parse(feed, run_dates), products, ["run_date", "product_id"], "left_semi")
 
 
-def _stage_feeds(
-    data: Dataset, staging: Location, run_dates: list[dt.date], sample_size: int | None
-) -> dict[Feed, DataFrame]:
-    """Parse each feed once for all runs. Every table then reads just its columns of one run's partition."""
+def table_batches(
+    data: Dataset, staging: Location, runs: list[dt.date], sample_size: int | None = None
+) -> dict[TableSpec, DataFrame]:
+    """What the runs bring to each table, in the order of loading: rejects, dimensions, facts.
+
+    Each feed is parsed once, into ``staging``. Every table then reads just its own columns from there.
+    """
 
     def stage(feed: Feed, responses: DataFrame) -> DataFrame:
-        return (staging / feed.name).write_table(judge_records(responses, feed), ["run_date"])
+        return (staging / feed.name).write_table(judge_records(responses, feed))
 
     def stage_chosen(feed: Feed) -> DataFrame:
-        return stage(feed, responses_about(data, feed, chosen, run_dates))
+        return stage(feed, responses_about(data, feed, chosen, runs))
 
-    entries = stage(LISTING_FEED, data.responses_to_parse(LISTING_FEED, run_dates))
+    entries = stage(LISTING_FEED, data.responses_to_parse(LISTING_FEED, runs))
     chosen = listed_products(accepted(entries), sample_size)
     products, reviews = run_together(data.spark, *(partial(stage_chosen, feed) for feed in (PRODUCT_FEED, REVIEW_FEED)))
-    return {LISTING_FEED: entries, PRODUCT_FEED: products, REVIEW_FEED: reviews}
+    return {
+        REJECTS: union_all(map(star.reject_rows, (entries, products, reviews), FEEDS)),
+        PRODUCTS: star.product_rows(accepted(products)),
+        SELLERS: star.seller_rows(accepted(products)),
+        CUSTOMERS: star.customer_rows(accepted(reviews)),
+        DATES: star.date_rows(accepted(reviews), runs),
+        PRICES: star.price_rows(accepted(products)),
+        REVIEWS: star.review_rows(accepted(reviews)),
+    }
 
 
-def _load_tables(
+def _load_runs(
     warehouse: Warehouse,
-    feeds: dict[Feed, DataFrame],
-    run_date: dt.date,
-    label: str,
+    batches: dict[TableSpec, DataFrame],
+    runs: list[dt.date],
+    scope: str,
     before_publish: PublishHook | None,
-) -> dict[str, int]:
-    """Publish the tables that a run has not finished yet, dimensions before facts, and return their versions."""
-    judged = {feed: records.where(F.col("run_date") == run_date) for feed, records in feeds.items()}
-    products, reviews = accepted(judged[PRODUCT_FEED]), accepted(judged[REVIEW_FEED])
-    rejects = union_all(star.reject_rows(records, feed) for feed, records in judged.items())
-    writes = {
-        warehouse.rejects: warehouse.rejects.draft_upsert(rejects),
-        warehouse.products: warehouse.products.draft_upsert(star.product_rows(products)),
-        warehouse.sellers: warehouse.sellers.draft_upsert(star.seller_rows(products)),
-        warehouse.customers: warehouse.customers.draft_upsert(star.customer_rows(reviews)),
-        warehouse.dates: warehouse.dates.draft_insert_absent(star.date_rows(reviews, [run_date])),
-        warehouse.prices: warehouse.prices.draft_days(star.price_rows(products), [date_id_of(run_date)]),
-        warehouse.reviews: warehouse.reviews.draft_upsert(star.review_rows(reviews)),
-    }
-    unfinished = [write for table, write in writes.items() if table.version().label != label]
-    publish_in_order(warehouse.spark, unfinished, label, partial(before_publish, run_date) if before_publish else None)
-    return {table.spec.name: table.version().number for table in writes}
+) -> None:
+    """Write all tables side by side, then publish them run by run and record each run as finished."""
+    labels = {run: f"run {run}, load {warehouse.runs.times_loaded(run) + 1}, {scope} products" for run in runs}
+    versions = {run: {} for run in runs}
+
+    def write(spec: TableSpec) -> AbstractContextManager[Draft]:
+        table = warehouse.table(spec)
+        newest = table.version()
+        if newest.label == labels[runs[0]]:
+            versions[runs[0]][spec.name] = newest.number
+        unfinished = [run for run in runs if spec.name not in versions[run]]
+        batch = batches[spec].where(F.col(f"{SOURCE}.run_date").isin(unfinished))
+        if spec == PRICES:
+            return table.draft_replace_days(batch, unfinished)
+        return table.draft_insert_absent(batch, unfinished) if spec == DATES else table.draft_upsert(batch, unfinished)
+
+    with drafted_together(warehouse.spark, [write(spec) for spec in batches]) as drafts:
+        for run in runs:
+            for spec, draft in zip(batches, drafts, strict=True):
+                if spec.name not in versions[run]:
+                    if before_publish:
+                        before_publish(run, spec)
+                    versions[run][spec.name] = draft.publish_next(labels[run]).number
+            warehouse.runs.record(FinishedRun(run, versions[run]))
 
 
 def summarise_runs(warehouse: Warehouse, runs: list[FinishedRun]) -> DataFrame:

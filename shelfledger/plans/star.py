@@ -74,10 +74,11 @@ def review_rows(reviews: DataFrame) -> DataFrame:
 
 
 def date_rows(reviews: DataFrame, run_dates: Collection[dt.date] = ()) -> DataFrame:
-    """One calendar row for each of the run dates and each UTC day on which one of the reviews was written."""
-    runs = reviews.sparkSession.range(1).select(F.explode(F.lit(list(run_dates)).cast("array<date>")))
-    days = reviews.select(F.to_date("created_at").alias("day")).dropna().union(runs).distinct()
-    return days.select(calendar_columns(F.col("day")))
+    """The calendar rows that each run needs: its own day if it is among ``run_dates``, and its reviews' UTC days."""
+    runs = reviews.sparkSession.range(1).select(F.explode(F.lit(list(run_dates)).cast("array<date>")).alias("run_date"))
+    days = reviews.selectExpr("run_date", "to_date(created_at) AS day").union(runs.select("run_date", "run_date"))
+    whole_run = days.where("day IS NOT NULL").distinct().selectExpr("*", "0L AS fetch_id", "0 AS position")
+    return whole_run.select(*calendar_columns(F.col("day")), source())
 
 
 def reject_rows(judged: DataFrame, feed: Feed) -> DataFrame:
@@ -86,11 +87,11 @@ def reject_rows(judged: DataFrame, feed: Feed) -> DataFrame:
     The latter go under the feed ``seller`` or ``author``, because the product or review around them is loaded.
     """
     if feed not in _PARTIES:
-        return rejected(judged)
+        return rejected(judged).select("*", source())
     party, (party_id, *details) = _PARTIES[feed]
     unidentified = accepted(judged).where(F.isnull(party_id)).dropna(how="all", subset=details)
     verdict = {"feed": F.lit(party), "reason": F.lit("null_id"), "raw_text": F.to_json(F.struct(*details))}
-    return rejected(judged).union(unidentified.withColumns(verdict).select(REJECTS.columns))
+    return rejected(judged).union(unidentified.withColumns(verdict).select(REJECTS.columns)).select("*", source())
 
 
 def latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,13 +6,12 @@ back. All of them can be repeated without changing the outcome.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shelfledger.functions.calendar import date_id_of
 from shelfledger.plans import star
 from shelfledger.plans.setup import open_warehouse
 from shelfledger.schemas import (
@@ -92,25 +91,26 @@ def load_price_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     warehouse = open_warehouse(data, warehouse_dir, [PRICES])
     run_dates = data.run_dates(PRODUCT_FEED)
 
-    def replace_days(days: list[int], label: str, products: DataFrame) -> None:
-        warehouse.prices.load_days(star.price_rows(products), days, label)
+    def load(runs: list[dt.date], label: str) -> None:
+        def replace_days(products: DataFrame) -> None:
+            warehouse.prices.replace_days(star.price_rows(products), runs, label)
 
-    for label, runs in {ALL_RUNS: run_dates, "newest run": run_dates[-1:]}.items():
-        load = partial(replace_days, [date_id_of(run_date) for run_date in runs], label)
-        load_judged(warehouse, data.judged(PRODUCT_FEED, runs), PRODUCT_FEED, label, load)
+        load_judged(warehouse, data.judged(PRODUCT_FEED, runs), PRODUCT_FEED, label, replace_days)
+
+    load(run_dates, ALL_RUNS)
+    load(run_dates[-1:], "newest run")
     return warehouse.prices.read()
 
 
 def versioned_customer_snapshots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish one version of the customer dimension per run, and read every version back."""
     data = Dataset(spark, data_dir)
-    warehouse = open_warehouse(data, warehouse_dir, [CUSTOMERS])
-    authors = star.customer_rows(data.good(REVIEW_FEED)).withColumn("run_date", F.col(f"{SOURCE}.run_date"))
-    with warehouse.staging_folder() as staging:
-        staged = staging.write_table(authors, ["run_date"])
-        for run_date in data.run_dates(REVIEW_FEED):
-            warehouse.customers.upsert(staged.where(F.col("run_date") == run_date).drop("run_date"), f"run {run_date}")
-    return warehouse.customers.read_versions(warehouse.customers.version_numbers())
+    customers = open_warehouse(data, warehouse_dir, [CUSTOMERS]).customers
+    run_dates = data.run_dates(REVIEW_FEED)
+    with customers.draft_upsert(star.customer_rows(data.good(REVIEW_FEED)), run_dates) as draft:
+        for run_date in run_dates:
+            draft.publish_next(f"run {run_date}")
+    return customers.read_versions(customers.version_numbers())
 
 
 def _upsert_all_runs(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from contextlib import closing
 from functools import cached_property
 
@@ -75,19 +75,21 @@ class Location:
 class OwnFolder(Location):
     """A folder under a fresh random name. It is the only kind of folder that the library ever removes.
 
-    As a context manager it is removed on leaving the block, unless ``keep`` was called.
+    As a context manager it is removed on leaving the block.
     """
 
     def __init__(self, parent: Location, prefix: str) -> None:
         super().__init__(parent.spark, f"{parent.uri}/{prefix}-{uuid.uuid4().hex}")
-        self._kept = False
 
-    def keep(self) -> None:
-        self._kept = True
+    def remove(self, keep: Collection[str] = ()) -> None:
+        """Remove the folder, or, if ``keep`` has paths of some of its parts, only the other parts."""
+        parts = [self / name for name in self.names()] if keep else []
+        unwanted = [part for part in parts if part.uri not in keep]
+        for folder in unwanted if len(unwanted) < len(parts) else [self]:
+            self._file_system.delete(folder._path, True)
 
     def __enter__(self) -> OwnFolder:
         return self
 
     def __exit__(self, *_error: object) -> None:
-        if not self._kept:
-            self._file_system.delete(self._path, True)
+        self.remove()

@@ -11,19 +11,16 @@ from __future__ import annotations
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections import Counter
-from collections.abc import Callable, Collection, Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfledger.operators.joins import lookup
-from shelfledger.operators.keyed import absent_from, count_checked, latest_per_key, union_all, upsert
-from shelfledger.schemas import BOOLEAN, INT, READING_KEY, SOURCE, SOURCE_TYPE, TableSpec, struct_of
+from shelfledger.operators.keyed import count_checked, union_all
+from shelfledger.schemas import BOOLEAN, INT, SOURCE, SOURCE_TYPE, TableSpec, struct_of
 from shelfledger.session import run_together
 from shelfledger.storage.locations import Location, OwnFolder
 
@@ -31,12 +28,11 @@ log = logging.getLogger(__name__)
 
 WRITTEN_IN = "_version"
 DELETED = "_deleted"
-_BOOKKEEPING = struct_of(**{SOURCE: SOURCE_TYPE, WRITTEN_IN: INT, DELETED: BOOLEAN})
-_RECENCY = (SOURCE, WRITTEN_IN)
 
-# At this many folders of changes, the next write folds them into one; into the base, if they reach this share of it.
-MAX_CHANGE_FOLDERS = 16
-REWRITE_SHARE = 0.25
+# Of two rows with one key the one from the later source counts, and among equals the one written last.
+RECENCY = (SOURCE, WRITTEN_IN)
+
+_BOOKKEEPING = struct_of(**{SOURCE: SOURCE_TYPE, WRITTEN_IN: INT, DELETED: BOOLEAN})
 
 
 @dataclass(frozen=True)
@@ -58,42 +54,29 @@ class Version:
         return replace(self, number=self.number + 1, **differences)
 
 
-@dataclass(frozen=True)
+@dataclass
 class Draft:
-    """A version that is written and checked. Its folder is removed again unless it gets published."""
+    """Versions of a table that are written and checked, but not visible yet."""
 
     table: Table
-    version: Version
-    folder: OwnFolder
-
-    def publish(self, label: str = "") -> Version:
-        version = replace(self.version, label=label)
-        try:
-            self.table.publish(version)
-        except BaseException:
-            # An interruption may strike just after the version file has appeared.
-            if self.table.exists() and self.table.version() == version:
-                self.folder.keep()
-            raise
-        self.folder.keep()
-        return version
+    versions: list[Version]
 
+    def publish_next(self, label: str = "") -> Version:
+        return self.table.publish(replace(self.versions.pop(0), label=label))
 
-def publish_in_order(
-    spark: SparkSession,
-    writes: Sequence[AbstractContextManager[Draft]],
-    label: str,
-    before_publish: Callable[[TableSpec], None] | None = None,
-) -> None:
-    """Write and check drafts of several tables side by side, then publish them in the order given.
 
-    If any draft fails, none is published. Drafts that a later failure leaves unpublished are removed.
-    """
+@contextmanager
+def drafted_together(spark: SparkSession, writes: Sequence[AbstractContextManager[Draft]]) -> Iterator[list[Draft]]:
+    """Write and check drafts of several tables side by side. What the block leaves unpublished is removed."""
     with ExitStack() as drafts:
-        for draft in run_together(spark, *(partial(drafts.enter_context, write) for write in writes)):
-            if before_publish:
-                before_publish(draft.table.spec)
-            draft.publish(label)
+        yield run_together(spark, *(partial(drafts.enter_context, write) for write in writes))
+
+
+def publish_in_order(spark: SparkSession, writes: Sequence[AbstractContextManager[Draft]], label: str) -> None:
+    """Publish one version of several tables in the order given. If any cannot be written, none is published."""
+    with drafted_together(spark, writes) as drafts:
+        for draft in drafts:
+            draft.publish_next(label)
 
 
 class Table(ABC):
@@ -112,15 +95,15 @@ class Table(ABC):
 
     def read(self, number: int | None = None) -> DataFrame:
         """The rows of a version, by default the newest."""
-        return self.read_with_source(number).select(self.spec.columns)
+        return self.read_with_source(number).to(self.spec.schema)
 
     def read_versions(self, numbers: Collection[int]) -> DataFrame:
         """The rows of several versions, each with its number as ``version``."""
-        return union_all(self.read(number).select(F.lit(number).alias("version"), "*") for number in numbers)
+        return union_all(self.read(number).selectExpr(f"{number} AS version", "*") for number in numbers)
 
     def row_counts(self, numbers: Collection[int]) -> dict[int, int]:
         """The number of rows in each of several versions."""
-        return dict.fromkeys(numbers, 0) | dict(self.read_versions(set(numbers)).groupBy("version").count().collect())
+        return dict.fromkeys(numbers, 0) | dict(self.read_versions(numbers).groupBy("version").count().collect())
 
     def version_numbers(self) -> list[int]:
         return [int(name.removesuffix(".json")) for name in self._versions.names()]
@@ -134,197 +117,64 @@ class Table(ABC):
             raise FileNotFoundError(f"{self.spec.name} has no version {number} in {self._versions.uri}")
         return Version(**json.loads(file.read_text()))
 
-    def exists(self) -> bool:
-        return bool(self.version_numbers())
-
     def create(self, existing: Location | None = None, *, copy: bool = False) -> None:
         """Publish version 0 unless the table exists: empty, or with the rows of existing Parquet files.
 
         Existing files are checked, read where they lie and never changed. With ``copy`` the table gets its own.
         """
-        if self.exists():
+        if self.version_numbers():
             return
         if existing is None:
             self.publish(Version(label="created"))
             return
         with self._new_folder(0) as folder:
+            base = folder / "base" if copy else existing
             if copy:
-                self._write_copy(self._scan([existing.uri]), folder)
-            base = [folder.uri if copy else existing.qualified()]
-            rows = count_checked(self._scan(base), self.spec.key, self.spec.name)
-            Draft(self, Version(base=base, batch_rows=rows), folder).publish("created")
+                self._write_copy(self._scan([existing.uri]), base)
+            rows = count_checked(self._scan([base.uri]), self.spec.key, self.spec.name)
+            self.publish(Version(label="created", batch_rows=rows, base=[base.qualified()]))
 
     def restore(self, number: int) -> Version:
         """Publish an earlier state again as the newest version. No rows are copied."""
-        version = replace(self.version(number), number=self.version().number + 1, label=f"restored {number}")
-        self.publish(version)
-        return version
+        return self.publish(replace(self.version(number), number=self.version().number + 1, label=f"restored {number}"))
 
-    def publish(self, version: Version) -> None:
+    def publish(self, version: Version) -> Version:
         """Make a version visible. Raises ``FileExistsError`` if another writer has taken its number."""
         self._version_file(version.number).publish_text(json.dumps(asdict(version)))
         log.info("%s: published version %d (%s)", self.spec.name, version.number, version.label)
+        return version
 
     def unused_folders(self, since: int = 0) -> list[str]:
         """Folders that no version from ``since`` on needs, for a retention policy to remove."""
-        paths = {path for number in self.version_numbers() if number >= since for path in self.version(number).folders}
-        used = {path.removeprefix(f"{self._data.uri}/").split("/")[0] for path in paths}
-        return [(self._data / name).uri for name in self._data.names() if name not in used]
+        writes = (self._data / name for name in self._data.names())
+        parts = (part for write in writes for part in [write / name for name in write.names()] or [write])
+        return sorted({part.uri for part in parts} - self._folders_since(since))
+
+    @contextmanager
+    def _new_folder(self, first_version: int) -> Iterator[Location]:
+        """A folder for one write. When the block ends, the parts of it that no version names are removed."""
+        # Named like a partition, so that Spark reads the day folders of many writes as one partitioned table.
+        folder = OwnFolder(self._data, f"write=v{first_version}")
+        try:
+            yield folder
+        finally:
+            folder.remove(keep=self._folders_since(first_version))
+
+    def _folders_since(self, first: int) -> set[str]:
+        return {path for number in self.version_numbers() if number >= first for path in self.version(number).folders}
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
 
-    def _new_folder(self, number: int) -> OwnFolder:
-        # Named like a partition, so that Spark reads the day folders of many writes as one partitioned table.
-        return OwnFolder(self._data, f"write=v{number}")
-
     def _write_copy(self, rows: DataFrame, folder: Location) -> None:
         rows.write.parquet(folder.uri)
 
     def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
         if not paths:
             return self.spark.range(0).limit(0).to(self._file_schema)
-        files = self.spark.read.schema(self._file_schema).options(**options).parquet(*paths)
-        return files.select(self._file_schema.fieldNames())
+        return self.spark.read.schema(self._file_schema).options(**options).parquet(*paths).to(self._file_schema)
 
-    def _as_stored(self, batch: DataFrame, number: int) -> DataFrame:
-        unknown = set(batch.columns) - set(self._file_schema.fieldNames())
-        if unknown:
+    def _as_stored(self, batch: DataFrame, version: Column) -> DataFrame:
+        if unknown := set(batch.columns) - set(self._file_schema.fieldNames()):
             raise ValueError(f"{self.spec.name} has no column {', '.join(sorted(unknown))}")
-        return batch.withColumn(WRITTEN_IN, F.lit(number)).to(self._file_schema)
-
-
-class KeyedTable(Table):
-    """A table with one row per key: the one from the latest source, and among equals the one written last."""
-
-    def read_with_source(self, number: int | None = None) -> DataFrame:
-        version = self.version(number)
-        rows = self._scan(version.base)
-        if version.changes:
-            rows = upsert(rows, self._scan(version.changes), self.spec.key, _RECENCY)
-        return rows.where(f"{DELETED} IS NOT TRUE")
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows, with their source, that agree with a ``wanted`` row on columns that no upsert changes.
-
-        Only the matching rows are merged, so a small batch can consult a large table cheaply.
-        """
-        matching = lookup(self._scan(self.version().folders), wanted.distinct(), wanted.columns, "left_semi")
-        current = latest_per_key(matching, self.spec.key, _RECENCY)
-        return current.where(f"{DELETED} IS NOT TRUE").select(*self.spec.columns, SOURCE)
-
-    def row_counts(self, numbers: Collection[int]) -> dict[int, int]:
-        """The number of keys, deleted ones included, in each of several versions. Each folder is read once."""
-        folders = {f"in_{number}": self.version(number).folders for number in numbers}
-
-        def flagged(paths: list[str]) -> DataFrame:
-            flags = (F.lit(set(paths) <= set(members)).alias(flag) for flag, members in folders.items())
-            return self._scan(paths).select(*self.spec.key, *flags)
-
-        keys = union_all([flagged([]), *(flagged([path]) for path in set().union(*folders.values()))])
-        present = keys.groupBy(*self.spec.key).agg(*(F.bool_or(flag).alias(flag) for flag in folders))
-        counts = present.agg(*(F.count_if(flag).alias(flag) for flag in folders)).first()
-        return {number: counts[f"in_{number}"] for number in numbers}
-
-    @contextmanager
-    def draft_upsert(self, batch: DataFrame, *, rewrite: bool = False) -> Iterator[Draft]:
-        """Insert the batch's new keys and overwrite the stored ones, unless the stored row has a later source.
-
-        The batch may repeat a key. Columns that it lacks keep their stored values, and a row with ``_deleted`` set
-        removes its key. With ``rewrite`` the merged table is written whole, which suits a large batch.
-        """
-        current = self.version()
-        if len(current.changes) >= MAX_CHANGE_FOLDERS and not rewrite:
-            current = self.compact(whole=self._bytes(current.changes) >= REWRITE_SHARE * self._bytes(current.base))
-        unsupplied = [name for name in self.spec.columns if name not in batch.columns]
-        if unsupplied:
-            batch = lookup(batch, self.read(current.number).select(*self.spec.key, *unsupplied), self.spec.key)
-        rows = self._as_stored(batch, current.number + 1)
-        with self._draft_merge(current, rows, current.folders if rewrite else []) as draft:
-            yield draft
-
-    @contextmanager
-    def draft_insert_absent(self, batch: DataFrame, *, rewrite: bool = False) -> Iterator[Draft]:
-        """Insert those rows of a batch with unique keys whose key is not stored. Stored rows stay as they are."""
-        with self.draft_upsert(absent_from(batch, self.read(), self.spec.key), rewrite=rewrite) as draft:
-            yield replace(draft, version=replace(draft.version, batch_rows=batch.count()))
-
-    def upsert(self, batch: DataFrame, label: str = "", *, rewrite: bool = False) -> Version:
-        with self.draft_upsert(batch, rewrite=rewrite) as draft:
-            return draft.publish(label)
-
-    def insert_absent(self, batch: DataFrame, label: str = "", *, rewrite: bool = False) -> Version:
-        return self.upsert(absent_from(batch, self.read(), self.spec.key), label, rewrite=rewrite)
-
-    def compact(self, *, whole: bool = True) -> Version:
-        """Fold the changes into the base, or only into one folder. The table's rows stay the same."""
-        current = self.version()
-        with self._draft_merge(current, self._scan([]), current.folders if whole else current.changes) as draft:
-            return draft.publish("compacted")
-
-    @contextmanager
-    def _draft_merge(self, current: Version, rows: DataFrame, folded: list[str]) -> Iterator[Draft]:
-        with self._new_folder(current.number + 1) as folder:
-            merged = rows.unionByName(self._scan(folded)) if folded else rows
-            latest_per_key(merged, self.spec.key, _RECENCY).write.parquet(folder.uri)
-            written = count_checked(self._scan([folder.uri]), self.spec.key, self.spec.name)
-            if folded == current.folders:
-                base, changes = [folder.uri], []
-            else:
-                base, changes = current.base, [*(path for path in current.changes if path not in folded), folder.uri]
-            yield Draft(self, current.followed_by(base=base, changes=changes, batch_rows=written), folder)
-
-    def _bytes(self, paths: Sequence[str]) -> int:
-        return sum(Location(self.spark, path).size() for path in paths)
-
-
-class DailyTable(Table):
-    """The price history, partitioned by ``date_id``. Loading a day hides its rows in the base and leaves the rest."""
-
-    def read_with_source(self, number: int | None = None) -> DataFrame:
-        version = self.version(number)
-        replaced = F.coalesce(F.col("date_id").isin(version.replaced_days), F.lit(False))
-        parts = [self._scan(version.base).where(~replaced)]
-        folders_per_day = Counter(map(_day_of, version.changes))
-        if whole_days := [path for path in version.changes if folders_per_day[_day_of(path)] == 1]:
-            parts.append(self._scan_days(whole_days))
-        if pieces := [path for path in version.changes if folders_per_day[_day_of(path)] > 1]:
-            parts.append(latest_per_key(self._scan_days(pieces), READING_KEY, _RECENCY))
-        return union_all(parts)
-
-    @contextmanager
-    def draft_days(self, batch: DataFrame, days: Collection[int], *, merge: bool = False) -> Iterator[Draft]:
-        """Replace all rows of the given days by the batch's latest row per product and day, even by none.
-
-        With ``merge`` the batch is only a part of those days: what earlier batches brought stays unless the batch
-        has a later source for it.
-        """
-        current = self.version()
-        folders_per_day = Counter(map(_day_of, current.changes))
-        renewed = {day for day in days if not merge or folders_per_day[day] >= MAX_CHANGE_FOLDERS}
-        rows = self._as_stored(batch, current.number + 1)
-        if merge and renewed:
-            rows = rows.unionByName(self._scan_days([path for path in current.changes if _day_of(path) in renewed]))
-        with self._new_folder(current.number + 1) as folder:
-            latest_per_key(rows, READING_KEY, _RECENCY).write.partitionBy("date_id").parquet(folder.uri)
-            written = [(folder / name).uri for name in folder.names()]
-            count = count_checked(self._scan_days(written), READING_KEY, self.spec.name)
-            if stray := set(map(_day_of, written)) - set(days):
-                raise ValueError(f"{self.spec.name}: the batch has rows for other days: {sorted(stray)}")
-            changes = [path for path in current.changes if _day_of(path) not in renewed] + written
-            replaced = sorted({*current.replaced_days, *days})
-            yield Draft(self, current.followed_by(changes=changes, replaced_days=replaced, batch_rows=count), folder)
-
-    def load_days(self, batch: DataFrame, days: Collection[int], label: str = "", *, merge: bool = False) -> Version:
-        with self.draft_days(batch, days, merge=merge) as draft:
-            return draft.publish(label)
-
-    def _write_copy(self, rows: DataFrame, folder: Location) -> None:
-        rows.hint("rebalance", "date_id").write.partitionBy("date_id").parquet(folder.uri)
-
-    def _scan_days(self, paths: Sequence[str]) -> DataFrame:
-        return self._scan(paths, basePath=self._data.uri)
-
-
-def _day_of(day_folder: str) -> int:
-    return int(day_folder.rpartition("=")[2])
+        return batch.withColumn(WRITTEN_IN, version.cast(INT)).to(self._file_schema)

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 import json
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
 from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REJECTS, REVIEWS, SELLERS, TableSpec
+from shelfledger.storage.daily_table import DailyTable
+from shelfledger.storage.keyed_table import KeyedTable
 from shelfledger.storage.locations import Location, OwnFolder
-from shelfledger.storage.tables import DailyTable, KeyedTable, Table
+from shelfledger.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -18,7 +20,6 @@ class FinishedRun:
     """One completed load of a run date, and the version that it published in each table."""
 
     run_date: dt.date
-    load_number: int
     versions: dict[str, int]
 
 
@@ -28,14 +29,17 @@ class RunLog:
     def __init__(self, folder: Location) -> None:
         self._folder = folder
 
-    def last_load(self, run_date: dt.date) -> FinishedRun | None:
-        loads = self._folder / run_date.isoformat()
-        names = loads.names()
-        return FinishedRun(**json.loads((loads / names[-1]).read_text()) | {"run_date": run_date}) if names else None
+    def times_loaded(self, run_date: dt.date) -> int:
+        return len((self._folder / run_date.isoformat()).names())
+
+    def last_load(self, run_date: dt.date) -> FinishedRun:
+        return FinishedRun(run_date, json.loads(self._file(run_date, self.times_loaded(run_date)).read_text()))
 
     def record(self, run: FinishedRun) -> None:
-        file = self._folder / run.run_date.isoformat() / f"{run.load_number:06d}.json"
-        file.publish_text(json.dumps(asdict(run), default=str))
+        self._file(run.run_date, self.times_loaded(run.run_date) + 1).publish_text(json.dumps(run.versions))
+
+    def _file(self, run_date: dt.date, load: int) -> Location:
+        return self._folder / run_date.isoformat() / f"load-{load}.json"
 
 
 class Warehouse:

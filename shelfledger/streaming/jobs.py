@@ -10,9 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.schemas import Feed, TableSpec
 from shelfledger.sources.dataset import Dataset
+from shelfledger.storage.keyed_table import KeyedTable
 from shelfledger.storage.locations import Location
 from shelfledger.storage.scratch import materialize, temporary_steps
-from shelfledger.storage.tables import KeyedTable
 
 
 class StreamJob(ABC):

@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.calendar import date_id_of
 from shelfledger.operators.joins import lookup
 from shelfledger.plans import star
 from shelfledger.plans.setup import open_warehouse
@@ -38,12 +37,11 @@ class ProductLoad(WarehouseLoad):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         products = accepted(batch)
-        days = [date_id_of(run_date) for run_date in run_dates_of(batch)]
         writes = [
             self.warehouse.rejects.draft_upsert(star.reject_rows(batch, PRODUCT_FEED)),
             self.warehouse.products.draft_upsert(star.product_rows(products)),
             self.warehouse.sellers.draft_upsert(star.seller_rows(products)),
-            self.warehouse.prices.draft_days(star.price_rows(products), days, merge=True),
+            self.warehouse.prices.draft_merge_days(star.price_rows(products), run_dates_of(batch)),
         ]
         publish_in_order(self.spark, writes, label)
 
