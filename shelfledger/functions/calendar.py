@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,13 @@ def date_id_of(day: dt.date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def place_among(days: Sequence[dt.date], column: str) -> Column:
+    """Which of a few days a date column holds, counted from 1. Any other value fails the job."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    place = f"array_position(CAST(array({listed}) AS ARRAY<DATE>), {column})"
+    return F.expr(f"coalesce(nullif(int({place}), 0), raise_error('the batch has rows from other runs'))")
+
+
 def is_weekend(day: Column) -> Column:
     return F.weekday(day) >= WEEKDAY_NAMES.index("Saturday")
 

@@ -8,6 +8,10 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.numbers import all_present
+
+_EXAMPLES_SHOWN = 3
+
 
 class KeyViolation(ValueError):
     """Rows have a null key, or share one."""
@@ -58,16 +62,17 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], recency: Seq
     return absent_from(target, batch, key).unionByName(latest_per_key(touched.unionByName(batch), key, recency))
 
 
-def count_checked(rows: DataFrame, key: Sequence[str], table: str) -> int:
-    """Count the rows, and raise ``KeyViolation`` unless their keys are unique and not null."""
-    return sum(count_checked_by(rows.withColumn("_all", F.lit(0)), "_all", key, table).values()) if key else rows.count()
+def check_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
+    """Raise ``KeyViolation``, naming a few of the offenders, unless the key is unique and never null."""
+    if not key:
+        return
+    broken = rows.groupBy(*key).count().where((F.col("count") > 1) | ~all_present(*key))
+    if examples := broken.select(*key).orderBy(*key).take(_EXAMPLES_SHOWN):
+        shown = ", ".join(str(example.asDict()) for example in examples)
+        raise KeyViolation(f"{table} has null or repeated keys, such as {shown}")
 
 
-def count_checked_by(rows: DataFrame, batch: str, key: Sequence[str], table: str) -> dict[int, int]:
-    """The same for a few batches at once, which are told apart by a column. A key may recur in another batch."""
-    broken = " OR ".join(["count > 1", *(f"{name} IS NULL" for name in key)])
-    keys = rows.groupBy(batch, *key).count()
-    batches = keys.groupBy(batch).agg(F.expr("sum(count) AS total"), F.expr(f"count_if({broken}) AS broken")).collect()
-    if violations := sum(counted["broken"] for counted in batches):
-        raise KeyViolation(f"{table}: {violations} value(s) of ({', '.join(key)}) are null or repeated")
-    return {counted[batch]: counted["total"] for counted in batches}
+def refusing_nulls(rows: DataFrame, key: Sequence[str], table: str) -> DataFrame:
+    """The same rows, but the job that computes them fails if it meets a null key."""
+    guarded = {name: F.expr(f"coalesce({name}, raise_error('{table} has a row without {name}'))") for name in key}
+    return rows.withColumns(guarded)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfledger.plans import star
 from shelfledger.plans.setup import open_warehouse
 from shelfledger.plans.table_loads import load_judged
-from shelfledger.schemas import PRICES, PRODUCT_FEED, PRODUCTS, SOURCE
+from shelfledger.schemas import PRICES, PRODUCT_FEED, PRODUCTS, SOURCE_RUN
 from shelfledger.sources.dataset import Dataset, run_dates_of
 from shelfledger.storage.tables import drafted_together
 from shelfledger.storage.warehouse import Warehouse
@@ -31,7 +31,8 @@ def load_product_runs(data: Dataset, warehouse: Warehouse, first: dt.date, last:
             for run_date, draft in itertools.product(run_dates, drafts):
                 draft.publish_next(f"run {run_date}")
 
-    load_judged(warehouse, data.judged(PRODUCT_FEED, run_dates), PRODUCT_FEED, f"runs {first} to {last}", load)
+    judged = data.judged(PRODUCT_FEED, run_dates)
+    load_judged(warehouse, judged, PRODUCT_FEED, [PRODUCTS, PRICES], f"runs {first} to {last}", load)
 
 
 def backfill_missed_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def backfill_missed_runs(spark: SparkSession, data_dir: str, warehouse_dir: str
             load_product_runs(data, warehouse, runs[0], runs[-1])
 
     products = warehouse.products.read_with_source().select(
-        "product_id", "name", "price", "brand_name", F.col(f"{SOURCE}.run_date").alias("source_run_date")
+        "product_id", "name", "price", "brand_name", F.col(SOURCE_RUN).alias("source_run_date")
     )
     history = (
         warehouse.prices.read()

@@ -11,7 +11,7 @@ from shelfledger.operators.paging import announced_pages, completeness, missing_
 from shelfledger.operators.sampling import draw_per_group
 from shelfledger.schemas import LISTING_FEED, PRODUCT_FEED, REVIEW_FEED, Feed
 from shelfledger.sources.dataset import Dataset
-from shelfledger.sources.documents import judge_pages
+from shelfledger.sources.documents import judge_pages, judge_responses
 from shelfledger.storage.scratch import materialize, output_folder
 
 SAMPLE_SIZE = 10
@@ -23,7 +23,7 @@ def listed_products(entries: DataFrame, sample_size: int | None = None) -> DataF
     return listed if sample_size is None else draw_per_group(listed, "product_id", ["run_date"], sample_size)
 
 
-def fetched_pages(responses: DataFrame, feed: Feed, fields: Sequence[str] = ()) -> DataFrame:
+def fetched_pages(responses: DataFrame, feed: Feed, fields: Sequence[str]) -> DataFrame:
     """The outcome of every requested page, from one parse. Each of ``fields`` is an array over the page's elements."""
     pages = judge_pages(responses, feed.shape).withColumns({name: F.col(f"elements.record.{name}") for name in fields})
     return materialize(page_outcomes(pages, feed.collection, fields))
@@ -111,5 +111,6 @@ def collect_product_reviews(spark: SparkSession, data_dir: str, output_dir: str
 
 def review_pages_to_refetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review pages that each run still lacks, with how often they were asked for and the last status."""
-    pages = fetched_pages(Dataset(spark, data_dir).responses_to_parse(REVIEW_FEED), REVIEW_FEED)
-    return missing_pages(pages, REVIEW_FEED.collection)
+    product = REVIEW_FEED.collection
+    pages = judge_responses(Dataset(spark, data_dir).responses_to_parse(REVIEW_FEED), REVIEW_FEED)
+    return missing_pages(materialize(page_outcomes(pages, product)), product)

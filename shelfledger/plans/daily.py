@@ -3,23 +3,22 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable, Collection
+from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, suppress
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.functions.calendar import date_id_of
 from shelfledger.operators.joins import lookup
 from shelfledger.operators.keyed import latest_per_key, union_all
 from shelfledger.plans import star
+from shelfledger.plans.audit import Growth, audit_runs
 from shelfledger.plans.collection import SAMPLE_SIZE, listed_products
 from shelfledger.plans.setup import control_totals, open_warehouse
 from shelfledger.schemas import (
     CUSTOMERS,
     DATES,
-    FEEDS,
     LISTING_FEED,
     PRICES,
     PRODUCT_FEED,
@@ -28,7 +27,6 @@ from shelfledger.schemas import (
     REVIEW_FEED,
     REVIEWS,
     SELLERS,
-    SOURCE,
     WAREHOUSE_TABLES,
     Feed,
     TableSpec,
@@ -69,21 +67,26 @@ def run_daily(
     warehouse.create_missing_tables()
     run_dates = data.run_dates(LISTING_FEED) if run_dates is None else sorted(set(run_dates))
     pending = [run_date for run_date in run_dates if reload or not warehouse.runs.times_loaded(run_date)]
-    for start in range(0, len(pending), RUNS_PER_PASS):
-        runs = pending[start : start + RUNS_PER_PASS]
+    labels = {run_date: _label(warehouse, run_date, sample_size) for run_date in pending}
+    for runs in _passes(warehouse, labels):
         with warehouse.staging_folder() as staging:
             batches = table_batches(data, staging, runs, sample_size)
-            _load_runs(warehouse, batches, runs, "all" if sample_size is None else str(sample_size), before_publish)
+            _load_runs(warehouse, batches, {run: labels[run] for run in runs}, before_publish)
     return [warehouse.runs.last_load(run_date) for run_date in run_dates]
 
 
+def in_passes(run_dates: Sequence[dt.date]) -> Iterator[Sequence[dt.date]]:
+    """Successive groups of at most ``RUNS_PER_PASS`` runs."""
+    return (run_dates[start : start + RUNS_PER_PASS] for start in range(0, len(run_dates), RUNS_PER_PASS))
+
+
 def responses_about(data: Dataset, feed: Feed, products: DataFrame, run_dates: Collection[dt.date]) -> DataFrame:
     """The raw responses that were requested for one of the products in its run."""
     return lookup(data.responses_to_parse(feed, run_dates), products, ["run_date", "product_id"], "left_semi")
 
 
 def table_batches(
-    data: Dataset, staging: Location, runs: list[dt.date], sample_size: int | None = None
+    data: Dataset, staging: Location, runs: Sequence[dt.date], sample_size: int | None = None
 ) -> dict[TableSpec, DataFrame]:
     """What the runs bring to each table, in the order of loading: rejects, dimensions, facts.
 
@@ -91,7 +94,7 @@ def table_batches(
     """
 
     def stage(feed: Feed, responses: DataFrame) -> DataFrame:
-        return (staging / feed.name).write_table(judge_records(responses, feed))
+        return (staging / feed.name).write_table(star.to_load(judge_records(responses, feed), feed))
 
     def stage_chosen(feed: Feed) -> DataFrame:
         return stage(feed, responses_about(data, feed, chosen, runs))
@@ -100,7 +103,7 @@ def table_batches(
     chosen = listed_products(accepted(entries), sample_size)
     products, reviews = run_together(data.spark, *(partial(stage_chosen, feed) for feed in (PRODUCT_FEED, REVIEW_FEED)))
     return {
-        REJECTS: union_all(map(star.reject_rows, (entries, products, reviews), FEEDS)),
+        REJECTS: union_all(map(star.reject_rows, (entries, products, reviews))),
         PRODUCTS: star.product_rows(accepted(products)),
         SELLERS: star.seller_rows(accepted(products)),
         CUSTOMERS: star.customer_rows(accepted(reviews)),
@@ -110,56 +113,72 @@ def table_batches(
     }
 
 
+def _label(warehouse: Warehouse, run_date: dt.date, sample_size: int | None) -> str:
+    """Names a load in the versions that it publishes. A restart of the same load has the same label."""
+    scope = "all" if sample_size is None else sample_size
+    return f"run {run_date}, load {warehouse.runs.times_loaded(run_date) + 1}, {scope} products"
+
+
+def _published(warehouse: Warehouse, label: str) -> dict[str, int]:
+    """The versions that a stopped load had already published, by table name."""
+    last_loads = {table.spec.name: table.last_load() for table in warehouse.tables}
+    return {name: version.number for name, version in last_loads.items() if version.label == label}
+
+
+def _passes(warehouse: Warehouse, labels: dict[dt.date, str]) -> list[Sequence[dt.date]]:
+    """The pending runs in the groups that are loaded together. A half-published run is finished first, on its own."""
+    runs = list(labels)
+    if runs and _published(warehouse, labels[runs[0]]):
+        return [runs[:1], *in_passes(runs[1:])]
+    return list(in_passes(runs))
+
+
 def _load_runs(
     warehouse: Warehouse,
     batches: dict[TableSpec, DataFrame],
-    runs: list[dt.date],
-    scope: str,
+    labels: dict[dt.date, str],
     before_publish: PublishHook | None,
 ) -> None:
-    """Write all tables side by side, then publish them run by run and record each run as finished."""
-    labels = {run: f"run {run}, load {warehouse.runs.times_loaded(run) + 1}, {scope} products" for run in runs}
-    versions = {run: {} for run in runs}
+    """Write the unfinished tables side by side and audit them, then publish and record them run by run."""
+    runs = list(labels)
+    finished = _published(warehouse, labels[runs[0]])
+    specs = [spec for spec in batches if spec.name not in finished]
 
     def write(spec: TableSpec) -> AbstractContextManager[Draft]:
-        table = warehouse.table(spec)
-        newest = table.version()
-        if newest.label == labels[runs[0]]:
-            versions[runs[0]][spec.name] = newest.number
-        unfinished = [run for run in runs if spec.name not in versions[run]]
-        batch = batches[spec].where(F.col(f"{SOURCE}.run_date").isin(unfinished))
         if spec == PRICES:
-            return table.draft_replace_days(batch, unfinished)
-        return table.draft_insert_absent(batch, unfinished) if spec == DATES else table.draft_upsert(batch, unfinished)
-
-    with drafted_together(warehouse.spark, [write(spec) for spec in batches]) as drafts:
+            return warehouse.prices.draft_replace_days(batches[spec], runs)
+        if spec == DATES:
+            return warehouse.dates.draft_insert_absent(batches[spec], runs)
+        return warehouse.table(spec).draft_upsert(batches[spec], runs)
+
+    with drafted_together(warehouse.spark, [write(spec) for spec in specs]) as written:
+        drafts = dict(zip(specs, written, strict=True))
+        # The draft of the dates lacks those that a run brings but that are already stored.
+        audited = {
+            spec: batches[spec] if spec == DATES else draft.read_written()
+            for spec, draft in drafts.items()
+            if spec in WAREHOUSE_TABLES
+        }
+        growth = audit_runs(warehouse, audited, runs) if audited else {}
         for run in runs:
-            for spec, draft in zip(batches, drafts, strict=True):
-                if spec.name not in versions[run]:
-                    if before_publish:
-                        before_publish(run, spec)
-                    versions[run][spec.name] = draft.publish_next(labels[run]).number
-            warehouse.runs.record(FinishedRun(run, versions[run]))
+            versions = dict(finished)
+            for spec, draft in drafts.items():
+                if before_publish:
+                    before_publish(run, spec)
+                counts = growth[run, spec.name]._asdict() if spec in audited else None
+                versions[spec.name] = draft.publish_next(labels[run], counts).number
+            warehouse.runs.record(FinishedRun(run, versions))
 
 
 def summarise_runs(warehouse: Warehouse, runs: list[FinishedRun]) -> DataFrame:
     """Per run and table: the keys that the run brought, and the table's size before and after it."""
-
-    def summarise(spec: TableSpec) -> list[tuple]:
-        table = warehouse.table(spec)
-        published = {run.run_date: run.versions[spec.name] for run in runs}
-        sizes = table.row_counts({number - step for number in published.values() for step in (0, 1)})
-        return [
-            (run_date, spec.name, table.version(number).batch_rows, sizes[number - 1], sizes[number])
-            for run_date, number in published.items()
-        ]
-
-    tables = run_together(warehouse.spark, *(partial(summarise, spec) for spec in WAREHOUSE_TABLES if runs))
-    return small_table(
-        warehouse.spark,
-        sorted((row for rows in tables for row in rows), key=lambda row: row[0]),
-        "run_date date, table_name string, batch_rows bigint, rows_before bigint, rows_after bigint",
-    )
+    rows = [
+        (run.run_date, spec.name, *Growth(**warehouse.table(spec).version(run.versions[spec.name]).counts))
+        for run in runs
+        for spec in WAREHOUSE_TABLES
+    ]
+    columns = "run_date date, table_name string, batch_rows bigint, rows_before bigint, rows_after bigint"
+    return small_table(warehouse.spark, rows, columns)
 
 
 def daily_warehouse_load(
@@ -217,4 +236,4 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, warehouse_dir: s
         run_daily(data, warehouse, run_dates, before_publish=stop_before_last_prices)
     restarted = Warehouse(spark, warehouse.root.uri)
     run_daily(data, restarted, run_dates)
-    return control_totals(restarted)
+    return control_totals({spec: restarted.table(spec).read() for spec in WAREHOUSE_TABLES})

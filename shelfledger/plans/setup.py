@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfledger.operators.keyed import union_all
 from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REVIEWS, SELLERS, WAREHOUSE_TABLES, TableSpec
@@ -58,31 +57,24 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
 
     def describe(spec: TableSpec) -> DataFrame:
         rows = warehouse.table(spec).read()
-        columns = [
-            F.struct(
-                F.lit(spec.name).alias("table_name"),
-                F.lit(column.name).alias("column_name"),
-                F.lit(position).alias("position"),
-                F.lit(column.dataType.simpleString().removesuffix("_ntz")).alias("data_type"),
-                F.lit(column.name in spec.key).alias("is_key"),
-                F.count("*").alias("table_rows"),
-                F.count_if(F.isnull(column.name)).alias("null_rows"),
-            )
+        columns = ", ".join(
+            f"'{column.name}', {position}, '{column.dataType.simpleString().removesuffix('_ntz')}', "
+            f"{column.name in spec.key}, count(*), count_if({column.name} IS NULL)"
             for position, column in enumerate(rows.schema, start=1)
-        ]
-        return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+        )
+        names = "column_name, position, data_type, is_key, table_rows, null_rows"
+        return rows.selectExpr(f"'{spec.name}' AS table_name", f"stack({len(rows.columns)}, {columns}) AS ({names})")
 
     return union_all(map(describe, WAREHOUSE_TABLES))
 
 
-def control_totals(warehouse: Warehouse) -> DataFrame:
+def control_totals(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
     """A few totals per table that reveal lost, doubled or altered rows."""
 
     def totals(spec: TableSpec) -> DataFrame:
         null_cells = " + ".join(f"count_if({name} IS NULL)" for name in spec.columns)
         control = f"sum(CAST({CONTROL_VALUES[spec.name]} AS DECIMAL(38, 0)))"
-        rows = warehouse.table(spec).read()
-        return rows.selectExpr(
+        return tables[spec].selectExpr(
             f"'{spec.name}' AS table_name",
             "count(*) AS table_rows",
             f"count(DISTINCT {spec.columns[0]}) AS distinct_ids",
@@ -90,4 +82,4 @@ def control_totals(warehouse: Warehouse) -> DataFrame:
             f"coalesce({control}, 0) AS control_total",
         )
 
-    return union_all(map(totals, WAREHOUSE_TABLES))
+    return union_all(map(totals, tables))

@@ -16,6 +16,7 @@ from shelfledger.functions.calendar import calendar_columns, date_id
 from shelfledger.operators.keyed import latest_per_key
 from shelfledger.schemas import (
     CUSTOMERS,
+    DATES,
     PRICES,
     PRODUCT_FEED,
     PRODUCTS,
@@ -25,16 +26,37 @@ from shelfledger.schemas import (
     SELLERS,
     SOURCE,
     SOURCE_TYPE,
+    WAREHOUSE_TABLES,
     Feed,
     TableSpec,
 )
-from shelfledger.sources.documents import accepted, rejected
+from shelfledger.sources.documents import rejected
 
 _AUTHOR_COLUMNS = ["author_id", "author_name", "author_fullname", "author_region", "author_created_time"]
 
 # The party nested in a feed's records, and its columns. The first column is its id.
 _PARTIES = {PRODUCT_FEED: ("seller", SELLERS.columns), REVIEW_FEED: ("author", _AUTHOR_COLUMNS)}
 
+# The record columns that a table needs besides those that it takes over by name.
+_OTHER_INPUTS = {CUSTOMERS: _AUTHOR_COLUMNS, DATES: ["created_at"], REVIEWS: ["created_at"]}
+
+
+def to_load(judged: DataFrame, feed: Feed, specs: Sequence[TableSpec] = WAREHOUSE_TABLES) -> DataFrame:
+    """Judged records cut down to what the reject table and the given tables are made from.
+
+    A seller or author who is described without an id is marked as a reject of the feed ``seller`` or ``author``. The
+    product or review around them stays good.
+    """
+    if feed in _PARTIES:
+        party, (party_id, *details) = _PARTIES[feed]
+        unidentified = F.expr(f"{party_id} IS NULL AND ({' OR '.join(f'{name} IS NOT NULL' for name in details)})")
+        verdict = {"feed": F.lit(party), "reason": F.lit("null_id"), "raw_text": F.to_json(F.struct(*details))}
+        judged = judged.withColumns(
+            {name: F.when(unidentified, value).otherwise(F.col(name)) for name, value in verdict.items()}
+        )
+    needed = {"is_good", *(name for spec in (REJECTS, *specs) for name in spec.columns + _OTHER_INPUTS.get(spec, []))}
+    return judged.drop(*(name for name in judged.columns if name not in needed))
+
 
 def table_columns(spec: TableSpec) -> dict[str, Column]:
     """How each column of a table is computed from a product or review record. Most are taken over by name."""
@@ -81,17 +103,9 @@ def date_rows(reviews: DataFrame, run_dates: Collection[dt.date] = ()) -> DataFr
     return whole_run.select(*calendar_columns(F.col("day")), source())
 
 
-def reject_rows(judged: DataFrame, feed: Feed) -> DataFrame:
-    """All that a load leaves out: rejected responses and records, and sellers or authors described without an id.
-
-    The latter go under the feed ``seller`` or ``author``, because the product or review around them is loaded.
-    """
-    if feed not in _PARTIES:
-        return rejected(judged).select("*", source())
-    party, (party_id, *details) = _PARTIES[feed]
-    unidentified = accepted(judged).where(F.isnull(party_id)).dropna(how="all", subset=details)
-    verdict = {"feed": F.lit(party), "reason": F.lit("null_id"), "raw_text": F.to_json(F.struct(*details))}
-    return rejected(judged).union(unidentified.withColumns(verdict).select(REJECTS.columns)).select("*", source())
+def reject_rows(records: DataFrame) -> DataFrame:
+    """All that a load leaves out: rejected responses and records, and sellers or authors described without an id."""
+    return rejected(records).select("*", source())
 
 
 def latest(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -7,7 +7,7 @@ back. All of them can be repeated without changing the outcome.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +36,20 @@ ALL_RUNS = "all runs"
 
 
 def load_judged(
-    warehouse: Warehouse, judged: DataFrame, feed: Feed, label: str, load: Callable[[DataFrame], object]
+    warehouse: Warehouse,
+    judged: DataFrame,
+    feed: Feed,
+    specs: Sequence[TableSpec],
+    label: str,
+    load: Callable[[DataFrame], object],
 ) -> None:
-    """Hand the good records to ``load`` and keep the others in the reject table, from a single parse."""
+    """Hand the good records to ``load`` and keep the others in the reject table, from a single parse.
+
+    Only the columns that the tables in ``specs`` are made from are staged in between.
+    """
     with warehouse.staging_folder() as staging:
-        staged = staging.write_table(judged)
-        keep_rejects = partial(warehouse.rejects.upsert, star.reject_rows(staged, feed), label)
+        staged = staging.write_table(star.to_load(judged, feed, specs))
+        keep_rejects = partial(warehouse.rejects.upsert, star.reject_rows(staged), label)
         run_together(warehouse.spark, keep_rejects, partial(load, accepted(staged)))
 
 
@@ -95,7 +103,7 @@ def load_price_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
         def replace_days(products: DataFrame) -> None:
             warehouse.prices.replace_days(star.price_rows(products), runs, label)
 
-        load_judged(warehouse, data.judged(PRODUCT_FEED, runs), PRODUCT_FEED, label, replace_days)
+        load_judged(warehouse, data.judged(PRODUCT_FEED, runs), PRODUCT_FEED, [PRICES], label, replace_days)
 
     load(run_dates, ALL_RUNS)
     load(run_dates[-1:], "newest run")
@@ -122,5 +130,5 @@ def _upsert_all_runs(
     def merge(records: DataFrame) -> None:
         table.upsert(to_rows(records), ALL_RUNS, rewrite=True)
 
-    load_judged(warehouse, data.judged(feed), feed, ALL_RUNS, merge)
+    load_judged(warehouse, data.judged(feed), feed, [spec], ALL_RUNS, merge)
     return table.read()

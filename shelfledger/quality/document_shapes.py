@@ -7,6 +7,7 @@ first, and only the layouts are taken apart into fields.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from http import HTTPStatus
 
@@ -22,6 +23,8 @@ from shelfledger.storage.scratch import materialize
 
 _DOCUMENT_FEEDS = (PRODUCT_FEED, REVIEW_FEED)
 
+_FIELDS_TYPE = "array<struct<path: array<string>, kind: string>>"
+
 # The kind of JSON value behind each variant type. Only a 64-bit number without fraction or exponent is a BIGINT.
 _KINDS = {
     "BIGINT": "bigint",
@@ -113,7 +116,7 @@ def _fields_of(layout: Column) -> Column:
         path = F.slice(stack, 2, F.size(walk["open"]))
         is_field = name.isNotNull() & F.forall(path, lambda part: part.isNotNull())
         found = F.array_append(walk["fields"], F.struct(path.alias("path"), kind.alias("kind")))
-        closed = F.slice(walk["open"], 1, F.size(walk["open"]) - 1)
+        closed = _parent(walk["open"])
         return F.struct(
             F.when(token == ">", closed).when(token.endswith("<"), stack).otherwise(walk["open"]).alias("open"),
             F.when(is_field, found).otherwise(walk["fields"]).alias("fields"),
@@ -121,44 +124,45 @@ def _fields_of(layout: Column) -> Column:
 
     start = F.struct(
         F.array().cast("array<string>").alias("open"),
-        F.array().cast("array<struct<path: array<string>, kind: string>>").alias("fields"),
+        F.array().cast(_FIELDS_TYPE).alias("fields"),
     )
     return F.aggregate(F.regexp_extract_all(layout, F.lit(_TOKEN), 0), start, step)["fields"]
 
 
 def _issues(fields: Column, shape: T.StructType) -> Column:
     """The distinct structs of path and issue by which a layout's fields depart from a shape."""
-    declared = dict(_declared_fields(shape))
-
-    def kind_at(path: tuple[str, ...]) -> Column:
-        return F.get(F.filter(fields, lambda field: field["path"] == _path(path)), 0)["kind"]
-
-    def issue(path: Column, name: Column) -> Column:
-        return F.when(name.isNotNull(), F.struct(_dotted(path).alias("path"), name.alias("issue")))
-
-    def of_declared(path: tuple[str, ...]) -> Column:
-        parent_arrived = kind_at(path[:-1]) == "struct" if path[:-1] else F.lit(True)
-        fits = kind_at(path).isin(_FITTING_KINDS[type(declared[path])])
-        return issue(_path(path), F.when(parent_arrived & kind_at(path).isNull(), "absent").when(~fits, "mistyped"))
-
-    def of_arrived(path: Column) -> Column:
-        objects = [(), *(path for path, data_type in declared.items() if isinstance(data_type, T.StructType))]
-        in_declared_object = F.slice(path, 1, F.size(path) - 1).isin(*map(_path, objects))
-        return issue(path, F.when(in_declared_object & ~path.isin(*map(_path, declared)), "unexpected"))
-
-    issues = F.concat(F.array(*map(of_declared, declared)), F.transform(fields["path"], of_arrived))
-    return F.array_distinct(F.array_compact(issues))
+    # Every pairing of a declared path with a kind that fits it.
+    fitting = F.from_json(F.lit(json.dumps(list(_fitting_fields(shape)))), _FIELDS_TYPE)
+    declared = F.array_distinct(fitting["path"])
+    arrived_objects = F.filter(fields, lambda field: field["kind"] == "struct")["path"]
+    entered = F.array_intersect(F.transform(declared, _parent), arrived_objects)
+
+    def is_examined(path: Column) -> Column:
+        return (F.size(path) == 1) | F.array_contains(entered, _parent(path))
+
+    def named(issue: str, paths: Column) -> Column:
+        examined = F.filter(paths, is_examined)
+        return F.transform(examined, lambda path: F.struct(_dotted(path).alias("path"), F.lit(issue).alias("issue")))
+
+    return F.array_distinct(
+        F.concat(
+            named("absent", F.array_except(declared, fields["path"])),
+            named("mistyped", F.array_intersect(declared, F.array_except(fields, fitting)["path"])),
+            named("unexpected", F.array_except(fields["path"], declared)),
+        )
+    )
 
 
-def _declared_fields(shape: T.StructType, parent: tuple[str, ...] = ()) -> Iterator[tuple[tuple[str, ...], T.DataType]]:
+def _fitting_fields(shape: T.StructType, parent: tuple[str, ...] = ()) -> Iterator[dict]:
     for field in shape:
-        yield (*parent, field.name), field.dataType
+        path = (*parent, field.name)
+        yield from ({"path": path, "kind": kind} for kind in _FITTING_KINDS[type(field.dataType)])
         if isinstance(field.dataType, T.StructType):
-            yield from _declared_fields(field.dataType, (*parent, field.name))
+            yield from _fitting_fields(field.dataType, path)
 
 
-def _path(names: tuple[str, ...]) -> Column:
-    return F.lit(list(names)).cast("array<string>")
+def _parent(path: Column) -> Column:
+    return F.slice(path, 1, F.size(path) - 1)
 
 
 def _dotted(path: Column) -> Column:

@@ -184,6 +184,7 @@ READING_KEY = ("product_id", "date_id")
 # Loaded rows remember the record they came from. The greater source is the later one, whenever it arrives.
 SOURCE = "_source"
 SOURCE_TYPE = struct_of(run_date=DATE, fetch_id=BIGINT, position=INT)
+SOURCE_RUN = f"{SOURCE}.run_date"
 
 REJECTS = TableSpec(
     "rejected_records",

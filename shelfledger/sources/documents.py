@@ -16,6 +16,7 @@ Reasons, the first that applies:
 
 from __future__ import annotations
 
+from functools import cache
 from http import HTTPStatus
 
 from pyspark.sql import Column, DataFrame
@@ -24,7 +25,17 @@ from pyspark.sql import types as T
 
 from shelfledger.functions.calendar import utc_time
 from shelfledger.functions.strict_json import computed_once, is_object, parse_fields, parse_object
-from shelfledger.schemas import BIGINT, LISTING_FEED, PRODUCT_FEED, REJECTS, REVIEW_FEED, STRING, Feed, struct_of
+from shelfledger.schemas import (
+    BIGINT,
+    ENTRY_SHAPE,
+    LISTING_FEED,
+    PRODUCT_FEED,
+    REJECTS,
+    REVIEW_FEED,
+    STRING,
+    Feed,
+    struct_of,
+)
 
 # Flat column name and the field of the document that it is taken from, per feed.
 _FLAT_FIELDS = {
@@ -120,12 +131,55 @@ def rejected(judged: DataFrame) -> DataFrame:
 
 
 def judge_responses(responses: DataFrame, feed: Feed) -> DataFrame:
-    """One row per response of any feed. Its ``reason`` is null for a good page or product."""
-    return judge_pages(responses, feed.shape) if feed.paged else _judge_bodies(responses, feed.shape)
+    """One row per response of any feed. Its ``reason`` is null for a good page or product.
+
+    A page is good whatever its elements are, so only their ids are read.
+    """
+    return judge_pages(responses, ENTRY_SHAPE) if feed.paged else _judge_bodies(responses, feed.shape)
 
 
 def judge_pages(responses: DataFrame, shape: T.StructType) -> DataFrame:
-    """One row per response, with ``reason``, ``raw_text``, ``last_page`` and judged ``elements`` in place of its body.
+    """One row per response, with ``reason``, ``raw_text``, ``last_page`` and judged ``elements`` for its body."""
+    reason = "WHEN parsed IS NULL THEN 'not_json' WHEN parsed.elements IS NULL THEN 'no_data'"
+    return _judged(responses, _parsed_page(shape), reason, "parsed.*")
+
+
+def _judge_bodies(responses: DataFrame, shape: T.StructType) -> DataFrame:
+    reason = """
+        WHEN NOT parsed.is_object THEN 'not_json'
+        WHEN parsed.record IS NULL THEN 'wrong_type'
+        WHEN parsed.record.id IS NULL THEN 'null_id'
+    """
+    return _judged(responses, _parsed_body(shape), reason, "parsed.record")
+
+
+def _judged(responses: DataFrame, parsed: Column, body_reasons: str, contents: str) -> DataFrame:
+    reason = f"""
+        CASE WHEN status_code IS NULL THEN 'no_response' WHEN status_code != {HTTPStatus.OK.value} THEN 'bad_status'
+        {body_reasons} END
+    """
+    # Filters are not pushed through a generator. Through a projection they would be, each with its own parse.
+    return responses.select("*", F.explode(F.array(parsed)).alias("parsed")).selectExpr(
+        *(name for name in responses.columns if name != "body"),
+        f"{reason} AS reason",
+        f"if({reason} IS NULL, NULL, body) AS raw_text",
+        contents,
+    )
+
+
+@cache
+def _parsed_body(shape: T.StructType) -> Column:
+    """The typed ``record``, and whether the body ``is_object``. Only a body that does not fit is parsed again."""
+    body = _delivered_body()
+    return computed_once(
+        parse_object(body, shape),
+        lambda record: F.struct(record.alias("record"), (record.isNotNull() | is_object(body)).alias("is_object")),
+    )
+
+
+@cache
+def _parsed_page(shape: T.StructType) -> Column:
+    """A page's ``last_page`` and judged ``elements``, or null if the body is not a JSON object.
 
     A page is parsed once, straight into typed records. Only a page with a flaw is taken apart element by element,
     so that a bad element does not spoil its neighbours.
@@ -138,16 +192,7 @@ def judge_pages(responses: DataFrame, shape: T.StructType) -> DataFrame:
         elements = F.transform(page["data"], lambda record: _element(record, nothing, nothing))
         return F.when(flawless, _page(page, elements)).when(is_object(body), _salvage_page(body, shape))
 
-    reason = _transport_failure().when(F.isnull("parsed"), "not_json").when(F.isnull("parsed.elements"), "no_data")
-    parsed = _with_parsed(responses, computed_once(parse_object(body, _page_shape(shape)), read))
-    return _with_reason(parsed, reason).select("*", "parsed.*").drop("parsed")
-
-
-def _judge_bodies(responses: DataFrame, shape: T.StructType) -> DataFrame:
-    misfit = F.when(is_object(F.col("body")), "wrong_type").otherwise("not_json")
-    reason = _transport_failure().when(F.isnull("parsed"), misfit).when(F.isnull("parsed.id"), "null_id")
-    parsed = _with_parsed(responses, parse_object(_delivered_body(), shape))
-    return _with_reason(parsed, reason).withColumnRenamed("parsed", "record")
+    return computed_once(parse_object(body, _page_shape(shape)), read)
 
 
 def _salvage_page(body: Column, shape: T.StructType) -> Column:
@@ -182,18 +227,3 @@ def _element(record: Column, reason: Column, raw_text: Column) -> Column:
 
 def _delivered_body() -> Column:
     return F.when(F.col("status_code") == HTTPStatus.OK.value, F.col("body"))
-
-
-def _transport_failure() -> Column:
-    status = F.col("status_code")
-    return F.when(status.isNull(), "no_response").when(status != HTTPStatus.OK.value, "bad_status")
-
-
-def _with_parsed(responses: DataFrame, parsed: Column) -> DataFrame:
-    # Filters are not pushed through a generator. Through a projection they would be, each with its own parse.
-    return responses.select("*", F.explode(F.array(parsed)).alias("parsed"))
-
-
-def _with_reason(responses: DataFrame, reason: Column) -> DataFrame:
-    judged = responses.withColumn("reason", reason)
-    return judged.withColumn("raw_text", F.when(F.isnotnull("reason"), F.col("body"))).drop("body")

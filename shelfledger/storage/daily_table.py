@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.calendar import date_id_of
-from shelfledger.operators.keyed import count_checked_by, latest_per_key, union_all
+from shelfledger.operators.keyed import latest_per_key, refusing_nulls, union_all
 from shelfledger.schemas import READING_KEY
 from shelfledger.storage.locations import Location
 from shelfledger.storage.tables import RECENCY, Draft, Table, Version
@@ -26,7 +26,7 @@ class DailyTable(Table):
     def read_with_source(self, number: int | None = None) -> DataFrame:
         version = self.version(number)
         replaced = F.coalesce(F.col("date_id").isin(version.replaced_days), F.lit(False))
-        parts = [self._scan(version.base).where(~replaced)]
+        parts = [self.scan(version.base).where(~replaced)]
         pieces = Counter(map(_day_of, version.changes))
         if whole_days := [path for path in version.changes if pieces[_day_of(path)] == 1]:
             parts.append(self._scan_days(whole_days))
@@ -42,16 +42,16 @@ class DailyTable(Table):
 
     @contextmanager
     def draft_replace_days(self, batch: DataFrame, runs: Sequence[dt.date]) -> Iterator[Draft]:
-        """A version per run, in which the batch's latest row per product replaces all rows of that day, even by none."""
+        """A version per run, in which the batch's latest row per product replaces that day's rows, even by none."""
         version = self.version()
+        days = [date_id_of(run_date) for run_date in runs]
         with self._new_folder(version.number + 1) as folder:
-            days = [date_id_of(run_date) for run_date in runs]
-            counts = self._write_days(self._as_stored(batch, F.lit(version.number + 1)), days, folder)
+            written = self._write_days(self._as_stored(batch, F.lit(version.number + 1)), days, folder)
             versions = []
             for day in days:
-                version = _with_days(version, folder, {day: counts[day]}, dropped=[day])
+                version = _with_days(version, [day], written, dropped=[day])
                 versions.append(version)
-            yield Draft(self, versions)
+            yield Draft(self, folder, versions)
 
     @contextmanager
     def draft_merge_days(self, batch: DataFrame, runs: Sequence[dt.date]) -> Iterator[Draft]:
@@ -63,31 +63,30 @@ class DailyTable(Table):
         rows = self._as_stored(batch, F.lit(version.number + 1))
         rows = rows.unionByName(self._scan_days([path for path in version.changes if _day_of(path) in folded]))
         with self._new_folder(version.number + 1) as folder:
-            yield Draft(self, [_with_days(version, folder, self._write_days(rows, days, folder), dropped=folded)])
-
-    def _write_days(self, rows: DataFrame, days: Collection[int], folder: Location) -> dict[int, int]:
-        """Write one row per product and day, and return how many each of the days got."""
-        latest_per_key(rows, READING_KEY, RECENCY).write.partitionBy("date_id").parquet(folder.uri)
-        counts = count_checked_by(self._scan([folder.uri]), "date_id", ["product_id"], self.spec.name)
-        if stray := counts.keys() - days:
+            written = self._write_days(rows, days, folder)
+            yield Draft(self, folder, [_with_days(version, days, written, dropped=folded)])
+
+    def _write_days(self, rows: DataFrame, days: Collection[int], folder: Location) -> list[str]:
+        """Write one row per product and day, and return the folders of the days that got any."""
+        readings = refusing_nulls(latest_per_key(rows, READING_KEY, RECENCY), READING_KEY, self.spec.name)
+        readings.write.partitionBy("date_id").parquet(folder.uri)
+        written = [(folder / name).uri for name in folder.names()]
+        if stray := sorted(set(map(_day_of, written)) - set(days)):
             raise ValueError(f"{self.spec.name}: the batch has rows for other days: {stray}")
-        return dict.fromkeys(days, 0) | counts
+        return written
 
     def _write_copy(self, rows: DataFrame, folder: Location) -> None:
         rows.hint("rebalance", "date_id").write.partitionBy("date_id").parquet(folder.uri)
 
     def _scan_days(self, paths: Sequence[str]) -> DataFrame:
-        return self._scan(paths, basePath=self._data.uri)
+        return self.scan(paths, basePath=self._data.uri)
 
 
-def _with_days(version: Version, folder: Location, counts: dict[int, int], dropped: Collection[int]) -> Version:
-    """The next version, with the counted days of a new folder, and without the earlier pieces of ``dropped`` days."""
+def _with_days(version: Version, days: Collection[int], written: Sequence[str], dropped: Collection[int]) -> Version:
+    """The next version, with the written folders of the ``days``, and without the earlier pieces of ``dropped``."""
     kept = [path for path in version.changes if _day_of(path) not in dropped]
-    return version.followed_by(
-        changes=kept + [(folder / f"date_id={day}").uri for day, count in counts.items() if count],
-        replaced_days=sorted({*version.replaced_days, *counts}),
-        batch_rows=sum(counts.values()),
-    )
+    added = [path for path in written if _day_of(path) in days]
+    return version.followed_by(changes=kept + added, replaced_days=sorted({*version.replaced_days, *days}))
 
 
 def _day_of(day_folder: str) -> int:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from shelfledger.operators.keyed import absent_from, count_checked
+from shelfledger.operators.keyed import absent_from, check_key
 from shelfledger.schemas import TableSpec
 from shelfledger.storage.scratch import materialize, scratch_folder
 
@@ -161,12 +161,12 @@ class Database:
         options = {"batchsize": _ROWS_PER_TRANSFER, "numPartitions": str(self._connections)}
         with scratch_folder(self.spark, "batch") as folder:
             batch = folder.write_table(rows)
-            expected = count_checked(batch, key, "batch")
+            check_key(batch, key, "the batch")
             stamped = batch.withColumn(_STAGED_AT, F.expr("CAST(java_method('java.lang.System', 'nanoTime') AS BIGINT)"))
             self.execute(self._sql.create_table(staging, stamped.schema, key=()))
             try:
                 stamped.write.jdbc(self._url, staging, "append", self._properties | options)
-                if self._numbers(f"SELECT COUNT(*) FROM {staging}") != [expected]:
+                if self._numbers(f"SELECT COUNT(*) FROM {staging}") != [batch.count()]:
                     self.execute(self._sql.delete_copies(staging, key))
                 yield staging
             finally:

@@ -5,24 +5,16 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.functions.calendar import place_among
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.keyed import (
-    absent_from,
-    count_checked,
-    count_checked_by,
-    first_per_key,
-    latest_per_key,
-    union_all,
-    upsert,
-)
-from shelfledger.schemas import SOURCE
+from shelfledger.operators.keyed import absent_from, first_per_key, latest_per_key, refusing_nulls, union_all, upsert
+from shelfledger.schemas import SOURCE, SOURCE_RUN
 from shelfledger.storage.locations import Location
-from shelfledger.storage.tables import DELETED, RECENCY, WRITTEN_IN, Draft, Table, Version
+from shelfledger.storage.tables import COMPACTED, DELETED, RECENCY, WRITTEN_IN, Draft, Table, Version
 
 # At this many folders of changes, the next write folds them into one; into the base, if they reach this share of it.
 MAX_CHANGE_FOLDERS = 16
@@ -36,9 +28,12 @@ class KeyedTable(Table):
 
     def read_with_source(self, number: int | None = None) -> DataFrame:
         version = self.version(number)
-        rows = self._scan(version.base)
-        if version.changes:
-            rows = upsert(rows, self._scan(version.changes), self.spec.key, RECENCY)
+        if version.base and version.changes:
+            rows = upsert(self.scan(version.base), self.scan(version.changes), self.spec.key, RECENCY)
+        elif len(version.changes) > 1:
+            rows = latest_per_key(self.scan(version.changes), self.spec.key, RECENCY)
+        else:
+            rows = self.scan(version.folders)
         return rows.where(_IS_LIVE)
 
     def read_matching(self, wanted: DataFrame) -> DataFrame:
@@ -46,22 +41,23 @@ class KeyedTable(Table):
 
         Only the matching rows are merged, so a small batch can consult a large table cheaply.
         """
-        matching = lookup(self._scan(self.version().folders), wanted.distinct(), wanted.columns, "left_semi")
+        matching = lookup(self.scan(self.version().folders), wanted.distinct(), wanted.columns, "left_semi")
         return latest_per_key(matching, self.spec.key, RECENCY).where(_IS_LIVE).drop(WRITTEN_IN, DELETED)
 
     def read_versions(self, numbers: Collection[int]) -> DataFrame:
-        rows = self._scan_once(numbers).withColumn("version", F.explode("versions"))
-        current = latest_per_key(rows, ["version", *self.spec.key], RECENCY)
+        """The rows of several versions, each with its number as ``version``. A folder that they share is read once."""
+        users: dict[str, list[str]] = {}
+        for version in map(self.version, numbers):
+            for path in version.folders:
+                users.setdefault(path, []).append(str(version.number))
+        parts = [self.scan([]).withColumn("version", F.lit(0))]
+        for path, versions in users.items():
+            parts.append(self.scan([path]).selectExpr("*", f"explode(array({', '.join(versions)})) AS version"))
+        current = latest_per_key(union_all(parts), [*self.spec.key, "version"], RECENCY)
         return current.where(_IS_LIVE).select("version", *self.spec.columns)
 
-    def row_counts(self, numbers: Collection[int]) -> dict[int, int]:
-        """The number of keys, deleted ones included, in each of several versions."""
-        flags = [F.expr(f"bool_or(array_contains(versions, {number})) AS in_{number}") for number in numbers]
-        keys = self._scan_once(numbers).groupBy(*self.spec.key).agg(*flags)
-        return dict(zip(numbers, keys.selectExpr(*(f"count_if(in_{number})" for number in numbers)).first(), strict=True))
-
     def upsert(self, batch: DataFrame, label: str = "", *, rewrite: bool = False) -> Version:
-        """Draft an upsert and publish it. With ``rewrite`` the merged table is written whole, as suits a large batch."""
+        """Draft an upsert and publish it. With ``rewrite`` the merged table is written whole, as suits a big batch."""
         with self._draft_fold(batch, whole=True) if rewrite else self.draft_upsert(batch) as draft:
             return draft.publish_next(label)
 
@@ -71,8 +67,8 @@ class KeyedTable(Table):
 
     def compact(self, *, whole: bool = True) -> Version:
         """Fold the changes into the base, or only into one folder. The table's rows stay the same."""
-        with self._draft_fold(self._scan([]), whole=whole) as draft:
-            return draft.publish_next("compacted")
+        with self._draft_fold(self.scan([]), whole=whole) as draft:
+            return draft.publish_next(COMPACTED)
 
     @contextmanager
     def draft_upsert(self, batch: DataFrame, runs: Sequence[dt.date] | None = None) -> Iterator[Draft]:
@@ -84,37 +80,38 @@ class KeyedTable(Table):
         version = self.version()
         if len(version.changes) >= MAX_CHANGE_FOLDERS:
             version = self.compact(whole=self._bytes(version.changes) >= REWRITE_SHARE * self._bytes(version.base))
+        place = F.lit(1) if runs is None else place_among(runs, SOURCE_RUN)
+        rows = self._as_stored(self._completed(batch), version.number + place)
         with self._new_folder(version.number + 1) as folder:
-            rows = self._as_stored(self._completed(batch), version.number + _place_among(runs))
-            rows = latest_per_key(rows, [WRITTEN_IN, *self.spec.key], RECENCY)
-            rows.withColumn("part", F.col(WRITTEN_IN)).write.partitionBy("part").parquet(folder.uri)
-            counts = count_checked_by(self._scan([folder.uri]), WRITTEN_IN, self.spec.key, self.spec.name)
-            versions = []
-            for number in range(version.number + 1, version.number + 1 + (1 if runs is None else len(runs))):
-                written = [(folder / f"part={number}").uri] if number in counts else []
-                version = version.followed_by(changes=version.changes + written, batch_rows=counts.get(number, 0))
+            rows = self._one_per_key(rows, WRITTEN_IN).withColumn("part", F.col(WRITTEN_IN))
+            rows.write.partitionBy("part").parquet(folder.uri)
+            written, versions = folder.names(), []
+            for _ in range(1 if runs is None else len(runs)):
+                part = f"part={version.number + 1}"
+                added = [(folder / part).uri] if part in written else []
+                version = version.followed_by(changes=version.changes + added)
                 versions.append(version)
-            yield Draft(self, versions)
+            yield Draft(self, folder, versions)
 
     @contextmanager
     def draft_insert_absent(self, batch: DataFrame, runs: Sequence[dt.date] | None = None) -> Iterator[Draft]:
         """Like ``draft_upsert``, but a key is written only if it is not stored, and with the first run that has it."""
         with self.draft_upsert(self._first_of_absent(batch), runs) as draft:
-            brought = dict(batch.groupBy(_place_among(runs).alias("run")).agg(F.count_distinct(*self.spec.key)).collect())
-            places = enumerate(draft.versions, start=1)
-            yield Draft(self, [replace(version, batch_rows=brought.get(place, 0)) for place, version in places])
+            yield draft
 
     @contextmanager
     def _draft_fold(self, batch: DataFrame, *, whole: bool) -> Iterator[Draft]:
         version = self.version()
         rows = self._as_stored(self._completed(batch), F.lit(version.number + 1))
-        rows = rows.unionByName(self._scan(version.folders if whole else version.changes))
+        rows = rows.unionByName(self.scan(version.folders if whole else version.changes))
         with self._new_folder(version.number + 1) as folder:
-            written = [(folder / "merged").uri]
-            latest_per_key(rows, self.spec.key, RECENCY).write.parquet(*written)
-            count = count_checked(self._scan(written), self.spec.key, self.spec.name)
-            base, changes = (written, []) if whole else (version.base, written)
-            yield Draft(self, [version.followed_by(base=base, changes=changes, batch_rows=count)])
+            merged = folder / "merged"
+            self._one_per_key(rows).write.parquet(merged.uri)
+            base, changes = ([merged.uri], []) if whole else (version.base, [merged.uri])
+            yield Draft(self, merged, [version.followed_by(base=base, changes=changes)])
+
+    def _one_per_key(self, rows: DataFrame, *within: str) -> DataFrame:
+        return refusing_nulls(latest_per_key(rows, [*self.spec.key, *within], RECENCY), self.spec.key, self.spec.name)
 
     def _completed(self, batch: DataFrame) -> DataFrame:
         if unsupplied := [name for name in self.spec.columns if name not in batch.columns]:
@@ -125,23 +122,5 @@ class KeyedTable(Table):
         order = [SOURCE] if SOURCE in batch.columns else self.spec.key
         return absent_from(first_per_key(batch, self.spec.key, order), self.read(), self.spec.key)
 
-    def _scan_once(self, numbers: Collection[int]) -> DataFrame:
-        """Each folder of several versions, read a single time, with the ``versions`` that it is part of."""
-        folders = {number: self.version(number).folders for number in numbers}
-
-        def tagged(paths: list[str]) -> DataFrame:
-            part_of = ", ".join(str(number) for number in numbers if set(paths) <= set(folders[number]))
-            return self._scan(paths).selectExpr("*", f"array({part_of}) AS versions")
-
-        return union_all([tagged([]), *(tagged([path]) for path in sorted(set().union(*folders.values())))])
-
     def _bytes(self, paths: Sequence[str]) -> int:
         return sum(Location(self.spark, path).size() for path in paths)
-
-
-def _place_among(runs: Sequence[dt.date] | None) -> Column:
-    """Which of the runs a row comes from, counted from 1. Without runs, all rows are in the first place."""
-    if runs is None:
-        return F.lit(1)
-    place = F.array_position(F.lit(list(runs)).cast("array<date>"), F.col(f"{SOURCE}.run_date"))
-    return F.when(place > 0, place).otherwise(F.raise_error("the batch has rows from other runs"))

@@ -31,6 +31,7 @@ class Location:
     def _file_system(self):
         return self._path.getFileSystem(self.spark._jsc.hadoopConfiguration())
 
+    @cached_property
     def qualified(self) -> str:
         """The absolute path, with the scheme of its file system."""
         return self._file_system.makeQualified(self._path).toString()
@@ -69,7 +70,8 @@ class Location:
     def write_table(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Write rows as a new Parquet folder and return them as read back."""
         rows.write.partitionBy(*partition_by).parquet(self.uri)
-        return self.spark.read.schema(rows.schema).parquet(self.uri).select(rows.columns)
+        written = self.spark.read.schema(rows.schema).parquet(self.uri)
+        return written.select(rows.columns) if partition_by else written
 
 
 class OwnFolder(Location):

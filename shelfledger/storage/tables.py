@@ -1,9 +1,9 @@
 """Parquet tables with numbered versions.
 
 A version is a small JSON file that names Parquet folders: a base, and the batches of changes written since. Spark
-writes each batch to a new folder, its keys are checked, and only then does the version file appear. Readers
-therefore never see half a write, published versions never change, and a load costs what its batch costs rather than
-what the table holds. A table takes one writer at a time.
+writes each batch to a new folder, and only then does the version file appear. Readers therefore never see half a
+write, published versions never change, and a load writes its batch rather than the whole table. A table takes one
+writer at a time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,8 @@ from __future__ import annotations
 import json
 import logging
 from abc import ABC, abstractmethod
-from collections.abc import Collection, Iterator, Sequence
+from bisect import bisect_left
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
@@ -19,7 +20,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from shelfledger.operators.keyed import count_checked, union_all
+from shelfledger.operators.keyed import check_key
 from shelfledger.schemas import BOOLEAN, INT, SOURCE, SOURCE_TYPE, TableSpec, struct_of
 from shelfledger.session import run_together
 from shelfledger.storage.locations import Location, OwnFolder
@@ -32,16 +33,19 @@ DELETED = "_deleted"
 # Of two rows with one key the one from the later source counts, and among equals the one written last.
 RECENCY = (SOURCE, WRITTEN_IN)
 
+# The label of a version that holds the same rows as the one before it, in fewer folders.
+COMPACTED = "compacted"
+
 _BOOKKEEPING = struct_of(**{SOURCE: SOURCE_TYPE, WRITTEN_IN: INT, DELETED: BOOLEAN})
 
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up one state of a table, and the load that produced it."""
+    """The folders that make up one state of a table, with the ``label`` and ``counts`` of the load that produced it."""
 
     number: int = 0
     label: str = ""
-    batch_rows: int = 0
+    counts: dict[str, int] = field(default_factory=dict)
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     replaced_days: list[int] = field(default_factory=list)
@@ -56,18 +60,23 @@ class Version:
 
 @dataclass
 class Draft:
-    """Versions of a table that are written and checked, but not visible yet."""
+    """Versions of a table that are written to ``folder``, but not visible yet."""
 
     table: Table
+    folder: Location
     versions: list[Version]
 
-    def publish_next(self, label: str = "") -> Version:
-        return self.table.publish(replace(self.versions.pop(0), label=label))
+    def read_written(self) -> DataFrame:
+        """The rows that this draft wrote, with their bookkeeping columns."""
+        return self.table.scan([self.folder.uri])
+
+    def publish_next(self, label: str = "", counts: Mapping[str, int] | None = None) -> Version:
+        return self.table.publish(replace(self.versions.pop(0), label=label, counts=dict(counts or {})))
 
 
 @contextmanager
 def drafted_together(spark: SparkSession, writes: Sequence[AbstractContextManager[Draft]]) -> Iterator[list[Draft]]:
-    """Write and check drafts of several tables side by side. What the block leaves unpublished is removed."""
+    """Write drafts of several tables side by side. What the block leaves unpublished is removed."""
     with ExitStack() as drafts:
         yield run_together(spark, *(partial(drafts.enter_context, write) for write in writes))
 
@@ -85,9 +94,10 @@ class Table(ABC):
     def __init__(self, root: Location, spec: TableSpec) -> None:
         self.spark = root.spark
         self.spec = spec
-        self._data = Location(root.spark, root.qualified()) / spec.name / "data"
+        self._data = Location(root.spark, root.qualified) / spec.name / "data"
         self._versions = root / spec.name / "versions"
         self._file_schema = T.StructType([*spec.schema, *_BOOKKEEPING])
+        self._versions_seen = 0
 
     @abstractmethod
     def read_with_source(self, number: int | None = None) -> DataFrame:
@@ -97,46 +107,62 @@ class Table(ABC):
         """The rows of a version, by default the newest."""
         return self.read_with_source(number).to(self.spec.schema)
 
-    def read_versions(self, numbers: Collection[int]) -> DataFrame:
-        """The rows of several versions, each with its number as ``version``."""
-        return union_all(self.read(number).selectExpr(f"{number} AS version", "*") for number in numbers)
+    def scan(self, paths: Sequence[str], **options: str) -> DataFrame:
+        """All rows in some of the table's folders, superseded ones included."""
+        if not paths:
+            return self.spark.range(0).limit(0).to(self._file_schema)
+        return self.spark.read.schema(self._file_schema).options(**options).parquet(*paths)
+
+    def version_numbers(self) -> range:
+        """The published versions. They are numbered without gaps, so the newest is found without listing them all."""
 
-    def row_counts(self, numbers: Collection[int]) -> dict[int, int]:
-        """The number of rows in each of several versions."""
-        return dict.fromkeys(numbers, 0) | dict(self.read_versions(numbers).groupBy("version").count().collect())
+        def is_missing(number: int) -> bool:
+            return not self._version_file(number).exists()
 
-    def version_numbers(self) -> list[int]:
-        return [int(name.removesuffix(".json")) for name in self._versions.names()]
+        step = 1
+        while not is_missing(self._versions_seen + step - 1):
+            self._versions_seen += step
+            step *= 2
+        undecided = range(self._versions_seen, self._versions_seen + step - 1)
+        self._versions_seen += bisect_left(undecided, True, key=is_missing)
+        return range(self._versions_seen)
 
     def version(self, number: int | None = None) -> Version:
         """A published version, by default the newest."""
+        published = self.version_numbers()
         if number is None:
-            number = max(self.version_numbers(), default=0)
-        file = self._version_file(number)
-        if not file.exists():
+            number = published[-1] if published else 0
+        if number not in published:
             raise FileNotFoundError(f"{self.spec.name} has no version {number} in {self._versions.uri}")
-        return Version(**json.loads(file.read_text()))
+        return Version(**json.loads(self._version_file(number).read_text()))
+
+    def last_load(self) -> Version:
+        """The newest version that changed rows. A restarted job sees from its label whether it has been here."""
+        versions = map(self.version, reversed(self.version_numbers()))
+        return next(version for version in versions if version.label != COMPACTED)
 
     def create(self, existing: Location | None = None, *, copy: bool = False) -> None:
         """Publish version 0 unless the table exists: empty, or with the rows of existing Parquet files.
 
-        Existing files are checked, read where they lie and never changed. With ``copy`` the table gets its own.
+        Existing files have their key checked, are read where they lie and are never changed. With ``copy`` the table
+        gets its own.
         """
         if self.version_numbers():
             return
         if existing is None:
             self.publish(Version(label="created"))
-            return
-        with self._new_folder(0) as folder:
-            base = folder / "base" if copy else existing
-            if copy:
-                self._write_copy(self._scan([existing.uri]), base)
-            rows = count_checked(self._scan([base.uri]), self.spec.key, self.spec.name)
-            self.publish(Version(label="created", batch_rows=rows, base=[base.qualified()]))
+        elif copy:
+            with self._new_folder(0) as folder:
+                self._write_copy(self.scan([existing.uri]), folder / "base")
+                self.create(folder / "base")
+        else:
+            check_key(self.scan([existing.uri]), self.spec.key, self.spec.name)
+            self.publish(Version(label="created", base=[existing.qualified]))
 
     def restore(self, number: int) -> Version:
         """Publish an earlier state again as the newest version. No rows are copied."""
-        return self.publish(replace(self.version(number), number=self.version().number + 1, label=f"restored {number}"))
+        earlier = self.version(number)
+        return self.publish(replace(earlier, number=len(self.version_numbers()), label=f"restored {number}", counts={}))
 
     def publish(self, version: Version) -> Version:
         """Make a version visible. Raises ``FileExistsError`` if another writer has taken its number."""
@@ -161,7 +187,7 @@ class Table(ABC):
             folder.remove(keep=self._folders_since(first_version))
 
     def _folders_since(self, first: int) -> set[str]:
-        return {path for number in self.version_numbers() if number >= first for path in self.version(number).folders}
+        return {path for number in self.version_numbers()[first:] for path in self.version(number).folders}
 
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
@@ -169,11 +195,6 @@ class Table(ABC):
     def _write_copy(self, rows: DataFrame, folder: Location) -> None:
         rows.write.parquet(folder.uri)
 
-    def _scan(self, paths: Sequence[str], **options: str) -> DataFrame:
-        if not paths:
-            return self.spark.range(0).limit(0).to(self._file_schema)
-        return self.spark.read.schema(self._file_schema).options(**options).parquet(*paths).to(self._file_schema)
-
     def _as_stored(self, batch: DataFrame, version: Column) -> DataFrame:
         if unknown := set(batch.columns) - set(self._file_schema.fieldNames()):
             raise ValueError(f"{self.spec.name} has no column {', '.join(sorted(unknown))}")

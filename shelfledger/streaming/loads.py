@@ -26,7 +26,8 @@ class WarehouseLoad(StreamJob):
         warehouse.create_missing_tables()
 
     def transform(self, responses: DataFrame) -> DataFrame:
-        return judge_records(responses, *self.feeds)
+        (feed,) = self.feeds
+        return star.to_load(judge_records(responses, feed), feed)
 
 
 class ProductLoad(WarehouseLoad):
@@ -38,7 +39,7 @@ class ProductLoad(WarehouseLoad):
     def apply(self, batch: DataFrame, label: str) -> None:
         products = accepted(batch)
         writes = [
-            self.warehouse.rejects.draft_upsert(star.reject_rows(batch, PRODUCT_FEED)),
+            self.warehouse.rejects.draft_upsert(star.reject_rows(batch)),
             self.warehouse.products.draft_upsert(star.product_rows(products)),
             self.warehouse.sellers.draft_upsert(star.seller_rows(products)),
             self.warehouse.prices.draft_merge_days(star.price_rows(products), run_dates_of(batch)),
@@ -55,7 +56,7 @@ class ReviewLoad(WarehouseLoad):
     def apply(self, batch: DataFrame, label: str) -> None:
         reviews = accepted(batch)
         writes = [
-            self.warehouse.rejects.draft_upsert(star.reject_rows(batch, REVIEW_FEED)),
+            self.warehouse.rejects.draft_upsert(star.reject_rows(batch)),
             self.warehouse.customers.draft_upsert(star.customer_rows(reviews)),
             self.warehouse.dates.draft_insert_absent(star.date_rows(reviews)),
             self.warehouse.reviews.draft_upsert(star.review_rows(reviews)),

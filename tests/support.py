@@ -15,7 +15,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from shelfledger import reference_sql
+from shelfledger import plain_sql
 from shelfledger.schemas import CUSTOMERS, DATES, FEEDS, PRICES, PRODUCTS, REVIEWS, SELLERS
 
 SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
@@ -96,8 +96,8 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
 
 
 def expected(name: str, data_dir: str) -> pa.Table:
-    """The result of a reference statement."""
-    return run_sql(data_dir, reference_sql.statement(name))
+    """The result of a plain SQL statement."""
+    return run_sql(data_dir, plain_sql.statement(name))
 
 
 def records(result: DataFrame) -> list[dict]:
