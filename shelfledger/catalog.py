@@ -19,7 +19,7 @@ from shelfledger.plans import (
     setup,
     table_loads,
 )
-from shelfledger.quality import document_shapes, keys, rejects
+from shelfledger.quality import coverage, document_shapes, keys, rejects
 from shelfledger.reports import listings, networks, prices, reviews, sales, sellers, sketches
 from shelfledger.sources import landing
 from shelfledger.streaming import alerts, live_ratings, loads, monitors
@@ -38,6 +38,7 @@ _JOBS = (
     table_loads.upsert_partial_columns,
     table_loads.versioned_customer_snapshots,
     setup.create_warehouse_tables,
+    database_loads.database_daily_load,
     database_loads.database_staged_upsert,
     database_loads.database_price_append,
     database_loads.database_insert_absent_dates,
@@ -62,10 +63,12 @@ _JOBS = (
     monitors.stream_overdue_details,
     rejects.quarantine_bad_records,
     rejects.load_metrics,
+    rejects.fetch_retry_outcomes,
     document_shapes.infer_document_schema,
     document_shapes.schema_drift_report,
     keys.batch_key_violations,
     keys.orphan_fact_keys,
+    coverage.price_day_coverage,
     reviews.review_days_by_zone,
     reviews.product_rating_summary,
     reviews.monthly_rating_trend,

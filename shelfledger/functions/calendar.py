@@ -36,6 +36,12 @@ def date_id_of(day: dt.date) -> int:
     return day.year * 10_000 + day.month * 100 + day.day
 
 
+def date_from_id(number: Column) -> Column:
+    """The date that a number yyyymmdd stands for, or null if there is none."""
+    digits = F.when(number.between(10_000_101, 99_991_231), number).cast("string")
+    return F.regexp_replace(digits, r"(\d{4})(\d\d)(\d\d)", "$1-$2-$3").try_cast("date")
+
+
 def place_among(days: Sequence[dt.date], column: str) -> Column:
     """Which of a few days a date column holds, counted from 1. Any other value fails the job."""
     listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)

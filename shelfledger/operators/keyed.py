@@ -44,7 +44,7 @@ def latest_per_key(rows: DataFrame, key: Sequence[str], recency: Sequence[str])
 
 def one_per_key(copies: DataFrame, key: Sequence[str]) -> DataFrame:
     """Drop repeated deliveries: rows that share the key are known to be equal, so any of them will do."""
-    return copies.dropDuplicates(list(key))
+    return copies.dropDuplicates(list(key)) if copies.isStreaming else first_per_key(copies, key, key)
 
 
 def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> DataFrame:

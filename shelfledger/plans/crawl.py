@@ -7,7 +7,9 @@ by all lanes, and a crawl that is started again asks only for what it lacks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import datetime as dt
+import math
+from collections.abc import Collection, Iterator
 from itertools import islice
 
 import pyarrow as pa
@@ -16,20 +18,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shelfledger.operators.joins import lookup
 from shelfledger.operators.keyed import absent_from, one_per_key, top_per_key, union_all
 from shelfledger.operators.paging import expected_pages, page_outcomes
 from shelfledger.plans.collection import listed_products
-from shelfledger.schemas import BIGINT, DOUBLE, FEEDS, INT, LISTING_FEED, PRODUCT_FEED, REVIEW_FEED, STRING, Feed, struct_of
+from shelfledger.schemas import BIGINT, CRAWL_NOTES, FEEDS, INT, LISTING_FEED, PRODUCT_FEED, REVIEW_FEED, Feed
 from shelfledger.sources.dataset import Dataset, run_dates_of
 from shelfledger.sources.documents import judge_responses
 from shelfledger.sources.shop import Pace, ReplayClient, ShopClient, fetch_paced
-from shelfledger.storage.scratch import materialize, output_folder
-
-# What a crawl notes about each request, beside the columns of a raw response.
-LOG_COLUMNS = struct_of(attempt=INT, lane=INT, batch=BIGINT, paused_seconds=DOUBLE, error=STRING)
+from shelfledger.storage.scratch import materialize, output_folder, temporary_steps
 
 _RESPONSES_PER_TRANSFER = 256
 
+# Asking a recording again costs nothing, so its responses need not be saved along the way.
+REPLAY_PACE = Pace(save_every=None)
+
 
 class Crawler:
     """Fetches from ``client`` and appends the raw responses to ``landing``, where the loads can read them."""
@@ -38,41 +41,56 @@ class Crawler:
         self.client = client
         self.landing = landing
         self.pace = pace
+        self.lanes = pace.lanes or landing.spark.sparkContext.defaultParallelism
 
     def crawl(self, listings: DataFrame, sample_size: int | None = None) -> None:
         """Crawl the listings, given as ``run_date`` and ``listing_id``, with all their products or a sample per run."""
-        listings = materialize(listings.select(LISTING_FEED.collection).distinct())
-        self.fetch_all_pages(LISTING_FEED, listings)
-        listed = listed_products(self.landing.good(LISTING_FEED, run_dates_of(listings)), sample_size)
-        products = materialize(listed.select(PRODUCT_FEED.collection))
-        self.fetch(PRODUCT_FEED, products)
-        self.fetch_all_pages(REVIEW_FEED, products)
-
-    def fetch_all_pages(self, feed: Feed, collections: DataFrame) -> None:
+        with temporary_steps(self.landing.spark):
+            listings = materialize(listings.select(LISTING_FEED.collection).distinct())
+            runs = run_dates_of(listings)
+            self._fetch_all_pages(LISTING_FEED, listings, runs)
+            listed = listed_products(self.landing.good(LISTING_FEED, runs), sample_size)
+            products = materialize(listed.select(PRODUCT_FEED.collection))
+            self.fetch(PRODUCT_FEED, products, runs)
+            self._fetch_all_pages(REVIEW_FEED, products, runs)
+
+    def fetch(self, feed: Feed, requests: DataFrame, runs: Collection[dt.date]) -> None:
+        """Send those of the runs' distinct requests that have no good response yet. Failures land as rows too."""
+        target = self.landing.feed_location(feed)
+        pending = requests.select(feed.request)
+        if target.exists():
+            pending = absent_from(pending, self._landed(feed, pending, runs).where("reason IS NULL"), feed.request)
+        for portion in self._in_portions(pending):
+            last_fetch_id = self.landing.responses(feed).agg(F.max("fetch_id")).first()[0] if target.exists() else None
+            responses = self._send(feed, self._prepare(feed, portion), (last_fetch_id or 0) + 1)
+            responses.write.mode("append").parquet(target.uri)
+
+    def _fetch_all_pages(self, feed: Feed, collections: DataFrame, runs: Collection[dt.date]) -> None:
         """Fetch page 1 of each listing or product, and then the other pages that it announces."""
-        self.fetch(feed, collections.withColumn("page", F.lit(1)))
-        first_pages = self.landing.responses_to_parse(feed).where("page = 1").join(collections, feed.collection, "semi")
-        outcomes = page_outcomes(judge_responses(first_pages, feed), feed.collection)
-        self.fetch(feed, materialize(expected_pages(outcomes, feed.collection).where("page > 1")))
-
-    def fetch(self, feed: Feed, requests: DataFrame) -> None:
-        """Send those of the distinct requests that have no good response yet. Failures land as rows too."""
-        last_fetch_id = 0
-        if self.landing.feed_location(feed).exists():
-            landed = self.landing.responses_to_parse(feed)
-            answered = judge_responses(landed.join(requests, feed.request, "semi"), feed).where("reason IS NULL")
-            requests = absent_from(requests, answered, feed.request)
-            last_fetch_id = self.landing.responses(feed).agg(F.max("fetch_id")).first()[0] or 0
-        responses = self._send(feed, self._prepare(feed, requests.select(feed.request)), last_fetch_id + 1)
-        responses.write.mode("append").parquet(self.landing.feed_location(feed).uri)
+        first_pages = collections.withColumn("page", F.lit(1))
+        self.fetch(feed, first_pages, runs)
+        outcomes = page_outcomes(self._landed(feed, first_pages, runs), feed.collection)
+        self.fetch(feed, materialize(expected_pages(outcomes, feed.collection).where("page > 1")), runs)
+
+    def _landed(self, feed: Feed, requests: DataFrame, runs: Collection[dt.date]) -> DataFrame:
+        """The judged responses that the requests have had so far."""
+        responses = lookup(self.landing.responses_to_parse(feed, runs), requests, feed.request, "left_semi")
+        return judge_responses(responses, feed)
+
+    def _in_portions(self, requests: DataFrame) -> list[DataFrame]:
+        if self.pace.save_every is None:
+            return [requests]
+        requests = materialize(requests)
+        portions = max(math.ceil(requests.count() / (self.lanes * self.pace.save_every)), 1)
+        return [requests.where(F.pmod(F.hash(*requests.columns), portions) == number) for number in range(portions)]
 
     def _prepare(self, feed: Feed, requests: DataFrame) -> DataFrame:
+        """The requests with whatever else the client needs to answer them."""
         return requests
 
     def _send(self, feed: Feed, requests: DataFrame, first_fetch_id: int) -> DataFrame:
-        client, pace, feed_name = self.client, self.pace, feed.name
-        lanes = pace.lanes or requests.sparkSession.sparkContext.defaultParallelism
-        schema = StructType([*feed.schema, *LOG_COLUMNS]).add("sent_before", BIGINT)
+        client, pace, lanes, feed_name = self.client, self.pace, self.lanes, feed.name
+        schema = StructType([*feed.schema, *CRAWL_NOTES]).add("sent_before", BIGINT)
         arrow_schema = to_arrow_schema(schema)
 
         def work_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -93,7 +111,7 @@ class Crawler:
 class ReplayCrawler(Crawler):
     """A crawler whose requests are answered from the raw responses of earlier runs."""
 
-    def __init__(self, recording: Dataset, landing: Dataset, pace: Pace = Pace()) -> None:
+    def __init__(self, recording: Dataset, landing: Dataset, pace: Pace = REPLAY_PACE) -> None:
         super().__init__(ReplayClient(), landing, pace)
         self.recording = recording
 
@@ -108,7 +126,7 @@ def crawl_log(landing: Dataset) -> DataFrame:
     """One row per request that crawls have sent: its lane and batch, and its ``outcome``, ``ok`` or why it is not."""
 
     def log(feed: Feed) -> DataFrame:
-        schema = StructType([*feed.schema, *LOG_COLUMNS])
+        schema = StructType([*feed.schema, *CRAWL_NOTES])
         responses = landing.spark.read.schema(schema).parquet(landing.feed_location(feed).uri)
         return judge_responses(responses, feed).select(
             F.lit(feed.name).alias("feed"),
@@ -118,7 +136,7 @@ def crawl_log(landing: Dataset) -> DataFrame:
             (F.col("page") if feed.paged else F.lit(None).cast(INT)).alias("page"),
             "status_code",
             F.coalesce("reason", F.lit("ok")).alias("outcome"),
-            *LOG_COLUMNS.fieldNames(),
+            *CRAWL_NOTES.fieldNames(),
         )
 
     return union_all(map(log, FEEDS))
@@ -128,7 +146,7 @@ def paced_shop_crawl(
     spark: SparkSession,
     data_dir: str,
     landing_dir: str | None = None,
-    pace: Pace = Pace(),
+    pace: Pace = REPLAY_PACE,
     sample_size: int | None = None,
 ) -> DataFrame:
     """Crawl every recorded listing and run again, with the recorded responses standing in for the shop.

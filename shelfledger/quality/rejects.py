@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.operators.keyed import one_per_key, union_all
 from shelfledger.schemas import FEEDS, REJECTS, Feed
 from shelfledger.sources.dataset import Dataset
-from shelfledger.sources.documents import RECORD_REASONS, flat_columns, rejected
+from shelfledger.sources.documents import RECORD_REASONS, flat_columns, judge_responses, rejected
 from shelfledger.storage.scratch import output_folder
 
 
@@ -51,3 +51,35 @@ def load_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("good_id").alias("distinct_ids"),
         )
     )
+
+
+def fetch_retry_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether retrying pays: per feed and kind of first failure, how many requests were retried and recovered.
+
+    A request is one page or product in one run. It has recovered if any later attempt brought a good response.
+    """
+    data = Dataset(spark, data_dir)
+
+    def requests(feed: Feed) -> DataFrame:
+        return (
+            judge_responses(data.responses_to_parse(feed), feed)
+            .groupBy(feed.request)
+            .agg(
+                F.min_by(F.struct("reason", "status_code"), "fetch_id").alias("first"),
+                F.count_distinct("fetch_id").alias("attempts"),
+                F.bool_or(F.isnull("reason")).alias("recovered"),
+            )
+            .select(F.lit(feed.name).alias("feed"), "first.*", "attempts", "recovered")
+        )
+
+    return (
+        union_all(map(requests, FEEDS))
+        .where("reason IS NOT NULL")
+        .groupBy("feed", "reason", "status_code")
+        .agg(
+            F.count("*").alias("requests"),
+            F.count_if(F.col("attempts") > 1).alias("retried"),
+            F.count_if("recovered").alias("recovered"),
+            F.sum(F.col("attempts") - 1).alias("retries"),
+        )
+    )

@@ -15,6 +15,7 @@ from shelfledger.operators.sequences import exact_median
 from shelfledger.reports.readings import dated, day_prices, days_around, timeline, with_attributes, with_category
 from shelfledger.schemas import DATES, PRICES, PRODUCTS, READING_KEY, SELLERS
 from shelfledger.sources.dataset import Dataset
+from shelfledger.storage.scratch import materialize
 
 CATALOG_DATE = dt.date(2024, 11, 20)
 
@@ -159,7 +160,7 @@ def category_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
 def same_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products listed more than once under one name, whatever its case and spacing, each with the cheapest listing."""
     priced = Dataset(spark, data_dir).table(PRODUCTS).where(is_price("price"))
-    named = priced.select("product_id", match_form(F.col("name")).alias("match_name"), "price")
+    named = materialize(priced.select("product_id", match_form(F.col("name")).alias("match_name"), "price"))
     return with_cheapest_offer(named.where("match_name IS NOT NULL"), "match_name")
 
 

@@ -83,6 +83,9 @@ PRODUCT_FEED = Feed("product", "product_id", PRODUCT_SHAPE, paged=False)
 REVIEW_FEED = Feed("review", "product_id", REVIEW_SHAPE, paged=True)
 FEEDS = (LISTING_FEED, PRODUCT_FEED, REVIEW_FEED)
 
+# What a crawl notes about each request, beside the columns of a raw response.
+CRAWL_NOTES = struct_of(attempt=INT, lane=INT, batch=BIGINT, paused_seconds=DOUBLE, error=STRING)
+
 # Records per page that the shop is asked for.
 LISTING_PAGE_SIZE = 40
 REVIEW_PAGE_SIZE = 5

@@ -86,26 +86,29 @@ class Pace:
     """How hard the shop is asked: each lane sends ``batch_size`` requests and then pauses.
 
     There are ``lanes`` lanes, by default one per core of the cluster. A request is sent up to ``attempts`` times.
+    Responses are saved whenever each lane has worked through about ``save_every`` requests, so that a lost executor
+    costs no more than that. With None they are saved only at the end of a step.
     """
 
     batch_size: int = 10
     pause_seconds: float = 5.0
     lanes: int | None = None
     attempts: int = 3
+    save_every: int | None = 1000
 
 
 def fetch_paced(client: ShopClient, feed: str, requests: Iterable[Request], pace: Pace) -> Iterator[dict[str, Any]]:
-    """Work through one lane's requests, yielding a row per attempt. Retries count towards the batch like any other."""
+    """Work through one lane's requests, yielding a row per attempt. Retries count towards the batch like any other.
+
+    The last batch is followed by a pause too, because the lane's next requests may start at once.
+    """
     sent = 0
     for request in requests:
         for attempt in range(1, pace.attempts + 1):
             pauses, place_in_batch = divmod(sent, pace.batch_size)
             if pauses and not place_in_batch:
                 client.pause(pace.pause_seconds)
-            try:
-                reply = client.fetch(feed, request, attempt)
-            except Exception as failure:
-                reply = Reply(None, None, f"{type(failure).__name__}: {failure}")
+            reply = _reply_or_failure(client, feed, request, attempt)
             yield {
                 **request,
                 **reply._asdict(),
@@ -118,3 +121,12 @@ def fetch_paced(client: ShopClient, feed: str, requests: Iterable[Request], pace
             sent += 1
             if not reply.is_worth_retrying:
                 break
+    if sent:
+        client.pause(pace.pause_seconds)
+
+
+def _reply_or_failure(client: ShopClient, feed: str, request: Request, attempt: int) -> Reply:
+    try:
+        return client.fetch(feed, request, attempt)
+    except Exception as failure:
+        return Reply(None, None, f"{type(failure).__name__}: {failure}")

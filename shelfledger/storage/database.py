@@ -1,14 +1,14 @@
 """Warehouse tables in a relational database, over JDBC.
 
 Executors write a batch in parallel to a staging table of the load's own. One transaction then moves it into the
-target, so readers see the whole batch or none of it.
+target, so readers see the whole batch or none of it. Batches of several tables can share that transaction.
 """
 
 from __future__ import annotations
 
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
-from contextlib import closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -16,23 +16,32 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfledger.operators.keyed import absent_from, check_key
-from shelfledger.schemas import TableSpec
-from shelfledger.storage.scratch import materialize, scratch_folder
+from shelfledger.schemas import READING_KEY, TableSpec
+from shelfledger.storage.scratch import scratch_folder
 
 _ROWS_PER_TRANSFER = "10000"
 _STAGED_AT = "staged_at"
 _DATABASE_DROPPED = "08006"
 
+# While it is entered, a batch lies in a staging table. It yields the statements that move the batch into its target.
+StagedChange = AbstractContextManager[list[str]]
+
 
 class StandardSql:
     """Statements in standard SQL, as Apache Derby takes them."""
 
     jdbc_class = "org.apache.derby.jdbc.EmbeddedDriver"
-    column_types = {"string": "CLOB", "double": "DOUBLE PRECISION", "timestamp_ntz": "TIMESTAMP"}
+    column_types = {
+        "string": "CLOB",
+        "string key": "VARCHAR(1024)",
+        "double": "DOUBLE PRECISION",
+        "timestamp_ntz": "TIMESTAMP",
+    }
 
     def create_table(self, table: str, schema: T.StructType, key: Sequence[str]) -> str:
-        types = {column.name: column.dataType.simpleString() for column in schema}
-        parts = [f"{quoted(name)} {self.column_types.get(kind, kind.upper())}" for name, kind in types.items()]
+        kinds = {column.name: column.dataType.simpleString() for column in schema}
+        kinds |= {name: "string key" for name in key if kinds[name] == "string"}
+        parts = [f"{quoted(name)} {self.column_types.get(kind, kind.upper())}" for name, kind in kinds.items()]
         if key:
             parts.append(f"PRIMARY KEY ({_listed(key)})")
         return f"CREATE TABLE {table} ({', '.join(parts)})"
@@ -57,7 +66,7 @@ class PostgreSql(StandardSql):
     """Statements for PostgreSQL."""
 
     jdbc_class = "org.postgresql.Driver"
-    column_types = StandardSql.column_types | {"string": "TEXT"}
+    column_types = StandardSql.column_types | {"string": "TEXT", "string key": "TEXT"}
 
     def upsert(self, target: str, staging: str, columns: Sequence[str], key: Sequence[str]) -> str:
         updates = _assignments(columns, key, "EXCLUDED")
@@ -115,29 +124,35 @@ class Database:
         rows = self.spark.read.jdbc(self._url, table, column, lowest, highest, self._connections, properties=options)
         return rows.select(*(rows[name].alias(name, metadata={}) for name in spec.columns))
 
-    def append(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows to a keyed table, all or none."""
-        with self._staged(rows, spec.key) as staging:
-            self.execute(self._sql.insert(self._name(spec.name), staging, rows.columns))
-
-    def insert_absent(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Append the rows whose key the table lacks, and return them."""
-        absent = materialize(absent_from(rows, self.read(spec), spec.key))
-        self.append(spec, absent)
-        return absent
+    @contextmanager
+    def staged_append(self, spec: TableSpec, rows: DataFrame) -> Iterator[list[str]]:
+        """Add rows to a keyed table."""
+        with self._staging_table(rows, spec.key) as staging:
+            yield [self._sql.insert(self._name(spec.name), staging, rows.columns)]
 
-    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Insert new keys and overwrite the supplied columns of stored ones, all or none."""
-        with self._staged(rows, spec.key) as staging:
-            self.execute(self._sql.upsert(self._name(spec.name), staging, rows.columns, spec.key))
+    @contextmanager
+    def staged_upsert(self, spec: TableSpec, rows: DataFrame) -> Iterator[list[str]]:
+        """Insert new keys and overwrite the supplied columns of stored ones."""
+        with self._staging_table(rows, spec.key) as staging:
+            yield [self._sql.upsert(self._name(spec.name), staging, rows.columns, spec.key)]
 
-    def replace_days(self, spec: TableSpec, rows: DataFrame, days: Collection[int], key: Sequence[str]) -> None:
-        """Append rows of the given days in place of any that an earlier attempt left. Other days are untouched."""
+    @contextmanager
+    def staged_days(self, spec: TableSpec, readings: DataFrame, days: Collection[int]) -> Iterator[list[str]]:
+        """Append the readings of some days in place of any that an earlier attempt left. Other days are untouched."""
         table = self._name(spec.name)
         listed_days = ", ".join(str(int(day)) for day in days)
         clear = [f"DELETE FROM {table} WHERE {quoted('date_id')} IN ({listed_days})"] if days else []
-        with self._staged(rows, key) as staging:
-            self.execute(*clear, self._sql.insert(table, staging, rows.columns))
+        with self._staging_table(readings.where(F.col("date_id").isin(list(days))), READING_KEY) as staging:
+            yield [*clear, self._sql.insert(table, staging, readings.columns)]
+
+    def absent_rows(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
+        """The rows whose key the table lacks when they are computed."""
+        return absent_from(rows, self.read(spec), spec.key)
+
+    def commit(self, *changes: StagedChange) -> None:
+        """Stage the changes and apply them in one transaction. Staging tables are dropped whatever happens."""
+        with ExitStack() as staged:
+            self.execute(*(statement for change in changes for statement in staged.enter_context(change)))
 
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
@@ -152,17 +167,18 @@ class Database:
                 raise
 
     @contextmanager
-    def _staged(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
+    def _staging_table(self, rows: DataFrame, key: Sequence[str]) -> Iterator[str]:
         """A new table holding the checked rows, dropped on leaving the block.
 
-        A task that is lost after its commit runs again and writes its rows twice. Such copies are removed here.
+        A task that is lost after its commit runs again and writes its rows twice. Such copies differ only in the
+        clock reading that each row is stamped with, and are removed here.
         """
         staging = self._name(f"staging_{uuid.uuid4().hex}")
         options = {"batchsize": _ROWS_PER_TRANSFER, "numPartitions": str(self._connections)}
         with scratch_folder(self.spark, "batch") as folder:
             batch = folder.write_table(rows)
             check_key(batch, key, "the batch")
-            stamped = batch.withColumn(_STAGED_AT, F.expr("CAST(java_method('java.lang.System', 'nanoTime') AS BIGINT)"))
+            stamped = batch.withColumn(_STAGED_AT, F.expr("bigint(java_method('java.lang.System', 'nanoTime'))"))
             self.execute(self._sql.create_table(staging, stamped.schema, key=()))
             try:
                 stamped.write.jdbc(self._url, staging, "append", self._properties | options)

@@ -54,14 +54,14 @@ class StreamJob(ABC):
             .start()
         )
 
-    def catch_up(self, files_per_batch: int | None = None) -> int:
-        """Process the files that have landed since the last time, and return the number of rows in them."""
+    def catch_up(self, files_per_batch: int | None = None) -> StreamingQuery:
+        """Process the files that have landed since the last time, and return the ended query with its progress."""
         query = self.start(files_per_batch)
         try:
             query.awaitTermination()
         finally:
             query.stop()
-        return sum(progress.numInputRows for progress in query.recentProgress)
+        return query
 
     def table(self, spec: TableSpec) -> KeyedTable:
         """One of the job's own tables, created if missing."""

@@ -50,7 +50,7 @@ class ProductRatings(StreamJob):
 
     def apply(self, batch: DataFrame, label: str) -> None:
         # The totals go first. If the job stops between the two tables, the replayed batch finds them labelled.
-        totals = [] if self.totals.version().label == label else [self.totals.draft_upsert(self._new_totals(batch))]
+        totals = [] if self.totals.last_load().label == label else [self.totals.draft_upsert(self._new_totals(batch))]
         publish_in_order(self.spark, [*totals, self.counted.draft_upsert(batch)], label)
 
     def read(self) -> DataFrame:

@@ -8,20 +8,24 @@ import pytest
 from pyspark.sql import SparkSession
 
 from shelfledger.session import start_session
+from shelfledger.storage.locations import Location
 from tests.awkward_shop import awkward_tables
 from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session far from UTC, so that any dependence on the session's time zone shows."""
+    """A session far from UTC, so that any dependence on the session's time zone shows. Failed tasks run again once."""
     session = start_session(
-        "local[*]",
+        "local[*, 2]",
         {
             "spark.sql.shuffle.partitions": "8",
+            "spark.default.parallelism": "3",
             "spark.sql.session.timeZone": "Pacific/Kiritimati",
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.driver.memory": "6g",
+            "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -51,3 +55,9 @@ def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def make_dir(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
     """Writes a data folder with the given rows per table. Other tables are empty."""
     return lambda **tables: write_tables(tmp_path_factory.mktemp("data"), **tables)
+
+
+@pytest.fixture
+def folder(spark: SparkSession, tmp_path: Path) -> Location:
+    """A place for a test's output that does not exist yet. Its name needs escaping in a URI."""
+    return Location(spark, str(tmp_path / "out put"))
