@@ -75,7 +75,8 @@ def forecast_units_sold(
         # Sales vary about as much as they are large, so the errors of strong sellers are weighed down.
         weighted = examples.withColumn("weight", 1 / (1 + F.zeroifnull("demand")))
         learner = LinearRegression(labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=1e-6)
-        forecast = F.zeroifnull("demand") if _is_constant(examples, "actual_units") else _fit(learner, weighted, features)
+        can_learn = not _is_constant(examples, "actual_units")
+        forecast = _fit(learner, weighted, features) if can_learn else F.zeroifnull("demand")
         today = days.where(F.col("date") == cutoff).withColumn("forecast_units", F.greatest(forecast, F.lit(0.0)))
         written = (folder / "predictions").write_table(today.select("product_id", "forecast_units", "actual_units"))
         median = exact_median(written, [], "actual_units").first()["median"]

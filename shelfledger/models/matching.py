@@ -73,5 +73,6 @@ def _matching_names(named: DataFrame, products: DataFrame) -> DataFrame:
     )
     sized = with_group_totals(materialize(vocabularies), ["owner"], F.count("*").alias("total"))
     agreement = jaccard_of_pairs(doubtful, sized.withColumn("weight", F.lit(1)))
-    confirmed = doubtful.join(agreement.where(F.col("similarity") >= SIMILAR_DESCRIPTIONS), ["owner", "partner"], "semi")
+    agreeing = agreement.where(F.col("similarity") >= SIMILAR_DESCRIPTIONS)
+    confirmed = doubtful.join(agreeing, ["owner", "partner"], "left_semi")
     return similar.where(F.col("similarity") >= VERY_SIMILAR_NAMES).unionByName(confirmed)

@@ -51,7 +51,9 @@ def score_suspicious_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     reviews = with_attributes(data.table(REVIEWS), data, DATES, "date").withColumn("stars", valid_rating())
     reviews = materialize(lookup(reviews, _bursts(reviews), ["product_id", "date"]))
-    of_product = reviews.groupBy("product_id").agg(F.sum("stars").alias("all_stars"), F.count("stars").alias("all_rated"))
+    of_product = reviews.groupBy("product_id").agg(
+        F.sum("stars").alias("all_stars"), F.count("stars").alias("all_rated")
+    )
     of_day = reviews.groupBy("customer_id", "date_id").agg(F.count("*").alias("that_day"))
     of_pair = reviews.groupBy("customer_id", "product_id").agg(F.count("*").alias("that_product"))
     evidence = (
@@ -62,7 +64,7 @@ def score_suspicious_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
         .transform(lookup, of_pair.where("that_product > 1"), ["customer_id", "product_id"])
     )
     proof = {name: weight * F.col(name) for name, weight in SIGNAL_WEIGHTS.items()}
-    strongest = F.greatest(*(F.struct(value.alias("proof"), F.lit(name).alias("name")) for name, value in proof.items()))
+    strongest = F.greatest(*(F.struct(proof[name].alias("proof"), F.lit(name).alias("name")) for name in proof))
     return evidence.withColumns(_signals()).select(
         "review_id",
         "customer_id",

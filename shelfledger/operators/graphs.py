@@ -55,7 +55,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     def step(scores: DataFrame) -> DataFrame:
         score = (1 - damping) * even_share("target") + damping * F.expr("sum(share * score)")
-        return lookup(links, scores, "node", "inner", match_nulls=True).groupBy("target").agg(score).toDF("node", "score")
+        flows = lookup(links, scores, "node", "inner", match_nulls=True)
+        return flows.groupBy("target").agg(score).toDF("node", "score")
 
     start = links.select("target").distinct().select(F.col("target").alias("node"), even_share("target").alias("score"))
     return nodes.join(iterate(start, step, iterations), "node")

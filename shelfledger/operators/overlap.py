@@ -99,7 +99,7 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
 
 
 def jaccard_of_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
-    """The ``similarity`` of the given pairs that share anything. Members have a ``weight`` and their set's ``total``."""
+    """The ``similarity`` of those pairs that share anything. Members have a ``weight`` and their set's ``total``."""
     partner_members = members.selectExpr("owner AS partner", "element", "total AS partner_total")
     return (
         lookup(pairs.select("owner", "partner"), members, "owner", "inner")
@@ -128,7 +128,7 @@ def shared_members(members: DataFrame) -> DataFrame:
 def _meetings(seeking: DataFrame, offered: DataFrame, *offered_columns: str) -> DataFrame:
     """Each seeking member with every offered ``partner`` at its element. A common element is split into blocks."""
     blocks = block_count(F.col("frequency"), OWNERS_PER_BLOCK)
-    partners = in_every_block(offered, blocks).select("element", BLOCK, F.col("owner").alias("partner"), *offered_columns)
+    partners = in_every_block(offered, blocks).selectExpr("element", BLOCK, "owner AS partner", *offered_columns)
     return in_one_block(seeking, blocks, "owner").join(partners, ["element", BLOCK]).drop(BLOCK)
 
 

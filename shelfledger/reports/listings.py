@@ -12,7 +12,10 @@ from shelfledger.storage.scratch import materialize
 
 
 def listing_movements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which products ``entered``, ``left``, went ``up`` or ``down`` or stayed the ``same`` since a listing's last run."""
+    """Which products ``entered``, ``left``, went ``up`` or ``down`` or stayed the ``same`` in a listing.
+
+    Each run is compared with the listing's last run that had any entries.
+    """
     place = (F.col("page").cast("bigint") - 1) * LISTING_PAGE_SIZE + F.col("position")
     entries = Dataset(spark, data_dir).good(LISTING_FEED).withColumnRenamed("requested_id", "listing_id")
     run, key = ["listing_id", "run_date"], ["listing_id", "run_date", "product_id"]

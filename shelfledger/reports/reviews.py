@@ -149,7 +149,7 @@ def review_days_by_zone(spark: SparkSession, data_dir: str, zones: Sequence[str]
         .withColumn("zone", F.explode(F.lit(list(zones))))
         .withColumn("day", local_day(F.col("created_at"), F.col("zone")))
         .groupBy("zone", date_id(F.col("day")).alias("date_id"), is_weekend(F.col("day")).alias("is_weekend"))
-        .agg(F.count("*").alias("reviews"), F.count_if(F.col("day") != F.to_date("created_at")).alias("shifted_reviews"))
+        .agg(F.count("*").alias("reviews"), F.expr("count_if(day != to_date(created_at)) AS shifted_reviews"))
     )
 
 

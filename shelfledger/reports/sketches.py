@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.reports.readings import dated, day_prices, with_category
@@ -63,13 +63,8 @@ def approx_most_reviewed_products(spark: SparkSession, data_dir: str, top: int =
     A sketch names only products that stand out. If it names too few, the products are counted exactly.
     """
     reviews = Dataset(spark, data_dir).table(REVIEWS).where("product_id IS NOT NULL")
-    leaders, total = (
-        reviews.withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .groupBy("merge")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"), F.count("*").alias("rows"))
-        .selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PRODUCTS}), {top})", "sum(rows)")
-        .first()
-    )
+    total = reviews.count()
+    leaders = _sketched_leaders(reviews, top) if total else []
     if len(leaders) < top:
         leaders = reviews.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(top)
     return small_table(
@@ -77,3 +72,14 @@ def approx_most_reviewed_products(spark: SparkSession, data_dir: str, top: int =
         [(rank, product_id, count, total) for rank, (product_id, count) in enumerate(leaders, start=1)],
         "rank int, product_id bigint, estimated_reviews bigint, total_reviews bigint",
     )
+
+
+def _sketched_leaders(reviews: DataFrame, top: int) -> list[Row]:
+    """Up to ``top`` products with their estimates. Sketches are merged in two steps, so no task receives them all."""
+    return (
+        reviews.withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
+        .groupBy("merge")
+        .agg(F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"))
+        .selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PRODUCTS}), {top})")
+        .first()[0]
+    )

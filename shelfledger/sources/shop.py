@@ -29,7 +29,10 @@ class Reply(NamedTuple):
 
     @property
     def is_worth_retrying(self) -> bool:
+        """Whether the failure may pass: no answer, throttling, a server error, or a body that is plainly cut off."""
         status = self.status_code
+        if status == HTTPStatus.OK:
+            return not (self.body or "").rstrip().endswith("}")
         return status is None or status == HTTPStatus.TOO_MANY_REQUESTS or status >= HTTPStatus.INTERNAL_SERVER_ERROR
 
 

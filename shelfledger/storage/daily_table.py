@@ -79,7 +79,7 @@ class DailyTable(Table):
         rows.hint("rebalance", "date_id").write.partitionBy("date_id").parquet(folder.uri)
 
     def _scan_days(self, paths: Sequence[str]) -> DataFrame:
-        return self.scan(paths, basePath=self._data.uri)
+        return self.scan(paths, basePath=self._data.uri).to(self._file_schema)
 
 
 def _with_days(version: Version, days: Collection[int], written: Sequence[str], dropped: Collection[int]) -> Version:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfledger.operators.keyed import absent_from, check_key
-from shelfledger.schemas import READING_KEY, TableSpec
+from shelfledger.schemas import BIGINT, READING_KEY, TableSpec
 from shelfledger.storage.scratch import scratch_folder
 
 _ROWS_PER_TRANSFER = "10000"
@@ -38,11 +38,11 @@ class StandardSql:
         "timestamp_ntz": "TIMESTAMP",
     }
 
-    def create_table(self, table: str, schema: T.StructType, key: Sequence[str]) -> str:
+    def create_table(self, table: str, schema: T.StructType, key: Sequence[str], *, enforce_key: bool = True) -> str:
         kinds = {column.name: column.dataType.simpleString() for column in schema}
         kinds |= {name: "string key" for name in key if kinds[name] == "string"}
         parts = [f"{quoted(name)} {self.column_types.get(kind, kind.upper())}" for name, kind in kinds.items()]
-        if key:
+        if key and enforce_key:
             parts.append(f"PRIMARY KEY ({_listed(key)})")
         return f"CREATE TABLE {table} ({', '.join(parts)})"
 
@@ -93,7 +93,7 @@ class Database:
         if kind not in DIALECTS:
             raise ValueError(f"unsupported kind of database {kind!r}; known kinds: {', '.join(DIALECTS)}")
         self.spark = spark
-        self._url = url
+        self.url = url
         self._sql = DIALECTS[kind]
         self._properties = {"driver": self._sql.jdbc_class, **(properties or {})}
         self._schema = schema
@@ -117,11 +117,12 @@ class Database:
         return self._numbers(f"SELECT COUNT(*) FROM ({any_row}) t") == [0]
 
     def read(self, spec: TableSpec) -> DataFrame:
-        """A table, read in parallel over ranges of its first column. Filters are pushed into the database."""
-        table, column = self._name(spec.name), quoted(spec.columns[0])
+        """A table, read in parallel over ranges of its first id column. Filters are pushed into the database."""
+        table = self._name(spec.name)
+        column = quoted(next(field.name for field in spec.schema if field.dataType == BIGINT))
         lowest, highest = self._numbers(f"SELECT MIN({column}), MAX({column}) FROM {table}")
         options = self._properties | {"fetchsize": _ROWS_PER_TRANSFER, "preferTimestampNTZ": "true"}
-        rows = self.spark.read.jdbc(self._url, table, column, lowest, highest, self._connections, properties=options)
+        rows = self.spark.read.jdbc(self.url, table, column, lowest, highest, self._connections, properties=options)
         return rows.select(*(rows[name].alias(name, metadata={}) for name in spec.columns))
 
     @contextmanager
@@ -179,9 +180,9 @@ class Database:
             batch = folder.write_table(rows)
             check_key(batch, key, "the batch")
             stamped = batch.withColumn(_STAGED_AT, F.expr("bigint(java_method('java.lang.System', 'nanoTime'))"))
-            self.execute(self._sql.create_table(staging, stamped.schema, key=()))
+            self.execute(self._sql.create_table(staging, stamped.schema, key, enforce_key=False))
             try:
-                stamped.write.jdbc(self._url, staging, "append", self._properties | options)
+                stamped.write.jdbc(self.url, staging, "append", self._properties | options)
                 if self._numbers(f"SELECT COUNT(*) FROM {staging}") != [batch.count()]:
                     self.execute(self._sql.delete_copies(staging, key))
                 yield staging
@@ -205,7 +206,7 @@ class Database:
             settings.setProperty(name, value)
         # Jars given to spark-submit are visible only to the context class loader.
         jdbc = java.lang.Thread.currentThread().getContextClassLoader().loadClass(self._properties["driver"])
-        return jdbc.newInstance().connect(self._url, settings)
+        return jdbc.newInstance().connect(self.url, settings)
 
 
 @contextmanager

@@ -81,7 +81,7 @@ class PriceDropAlerts(StreamJob):
 
 
 def stream_price_drop_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the product responses, and return the fetches that were at least ten percent cheaper than the one before."""
+    """Replay the product responses, and return the fetches at least ten percent cheaper than the one before."""
     archive = Dataset(spark, data_dir)
     job = PriceDropAlerts(new_landing(archive), scratch_folder(spark, PriceDropAlerts.name))
     replay(archive, job)

@@ -79,7 +79,7 @@ def stream_product_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_review_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the review responses into the stored tables, and return every review with its author's name and weekday."""
+    """Replay the review responses into the stored tables, and return every review with author name and weekday."""
     archive = Dataset(spark, data_dir)
     warehouse = open_warehouse(archive, None, [CUSTOMERS, DATES, REVIEWS])
     replay(archive, ReviewLoad(new_landing(archive), warehouse))

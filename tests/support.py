@@ -7,6 +7,7 @@ import json
 import math
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from operator import itemgetter
 from pathlib import Path
 
 import duckdb
@@ -52,6 +53,37 @@ def page(*elements: object, last_page: object = 1) -> dict:
     return {"data": list(elements), "paging": {"last_page": last_page}}
 
 
+def small_shop(runs: int = 2, products: int = 3) -> dict[str, list[dict]]:
+    """Flawless responses of a few runs. Each run renames every product, seller and author, and adds a review."""
+    tables = {feed.table: [] for feed in FEEDS}
+    for run in range(runs):
+        ids = range(1, products + 1)
+        tables["listing_responses"].append(response(run, page(*({"id": id_} for id_ in ids)), run))
+        for id_ in ids:
+            party = {"id": id_, "name": f"name in run {run}"}
+            product = party | {"price": 100 + run, "current_seller": party}
+            reviews = [
+                {"id": 100 * id_ + number, "product_id": id_, "rating": 1 + run, "created_at": 0, "created_by": party}
+                for number in range(run + 1)
+            ]
+            tables["product_responses"].append(response(100 * run + id_, product, run))
+            tables["review_responses"].append(response(100 * run + id_, page(*reviews), run, product_id=id_))
+    return tables
+
+
+def mirrored_shop(folder: Path) -> dict[str, str]:
+    """Write a shop as files and return its URLs. Product n has n review pages, and the third has no details."""
+    files = {"listing-1-1": page({"id": 1}, {"id": 2}, last_page=2), "listing-1-2": page({"id": 2}, {"id": 3})}
+    files |= {f"product-{id_}": {"id": id_} for id_ in (1, 2)}
+    for id_ in (1, 2, 3):
+        for number in range(1, id_ + 1):
+            files[f"review-{id_}-{number}"] = page({"id": 10 * id_ + number, "product_id": id_}, last_page=id_)
+    for name, document in files.items():
+        (folder / f"{name}.json").write_text(json.dumps(document))
+    names = {"listing": "{listing_id}-{page}", "product": "{product_id}", "review": "{product_id}-{page}"}
+    return {feed: f"{folder.as_uri()}/{feed}-{name}.json" for feed, name in names.items()}
+
+
 def calendar(first: dt.date, days: int) -> list[dict]:
     dates = (first + dt.timedelta(days=offset) for offset in range(days))
     return [
@@ -104,10 +136,11 @@ def records(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    """The rows in a fixed order that small floating-point differences do not disturb."""
+def tuples(result: DataFrame | pa.Table, *, by_first: bool = False) -> list[tuple]:
+    """The rows by their first column, or else in a fixed order that small floating-point differences do not disturb."""
     table = result if isinstance(result, pa.Table) else result.toArrow()
-    return sorted(zip(*(column.to_pylist() for column in table.columns), strict=True), key=_sort_key)
+    rows = zip(*(column.to_pylist() for column in table.columns), strict=True)
+    return sorted(rows, key=itemgetter(0) if by_first else _sort_key)
 
 
 def assert_same(result: DataFrame | pa.Table, wanted: DataFrame | pa.Table) -> None:
