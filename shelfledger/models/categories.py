@@ -1,82 +1,110 @@
-"""Proposing a category for a product from the words of its name, brand and description."""
+"""Proposing a category for a product from the words of its name, brand and description.
+
+Each word votes for the categories that are more common among its products than among all products. How far its own
+counts are trusted depends on its ``loyalty``: how much more often than by chance two products with the word share a
+category. This is the moment estimate of a Dirichlet prior per word (Mosimann, 1962). A brand or a product noun thus
+decides after a few examples, while filler words stay silent however many a description has.
+
+The model is a table of votes, learnt by grouping and applied by joining, so no machine has to hold the vocabulary.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.functions.numbers import clamp
 from shelfledger.functions.text import strip_tags, words
 from shelfledger.models.evaluation import Evaluation
+from shelfledger.operators.joins import lookup, with_group_totals
 from shelfledger.schemas import BIGINT, PRODUCTS
 from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.scratch import materialize, output_folder, temporary_steps
 
-# The model travels to every task, so its size is fixed: more categories get fewer hash slots each.
-MODEL_WEIGHTS = 2**21
-MIN_HASH_SLOTS = 2**8
-
-SMOOTHING = 0.05
-
-# How many times a word counts in each field. A few words of the name say more than the many of a description.
-FIELD_WEIGHTS = {"name": 2, "brand_name": 1, "description": 1}
+TEXT_FIELDS = ("name", "brand_name", "description")
 
 # Products are held out for testing if the MD5 of their id starts with one of these digits.
 TEST_DIGITS = ("0", "1", "2")
 
+# A word's loyalty starts from that of its field, as if it had this many more products. No word is trusted fully.
+PRIOR_PRODUCTS = 2
+MAX_LOYALTY = 0.95
+
+# A vote is the rise in a category's chance. Smaller ones are noise.
+MIN_VOTE = 0.05
+
+_WORD = ["field", "word"]
+
 
 def classify_product_category(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Learn categories from the ``train`` products with naive Bayes, and predict one for every product.
+    """Learn categories from the words of the ``train`` products, and predict one for every product.
 
-    The accuracy on the ``test`` products is reported beside that of always naming the commonest category.
+    The accuracy on the ``test`` products is reported beside that of always naming the commonest category. That one is
+    also proposed, with confidence 0, for a product none of whose words has a vote.
     """
     split = (
         F.when(F.isnull("category_id"), "unlabelled")
         .when(F.md5(F.col("product_id").cast("string")).substr(1, 1).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
-    products = Dataset(spark, data_dir).table(PRODUCTS).withColumns({"split": split, "words": _weighted_words()})
+    products = Dataset(spark, data_dir).table(PRODUCTS).withColumn("split", split)
     folder = output_folder(spark, output_dir, "category-model")
     with temporary_steps(spark):
-        described = materialize(products.select("product_id", "category_id", "split", "words"))
-        categories = _commonest_first(described.where("split = 'train'"))
-        written = (folder / "predictions").write_table(_with_predictions(described, categories).drop("words"))
-    guesses = F.col("predicted_category_id"), F.lit(categories[0] if categories else None)
-    accuracies = (F.avg(F.col("category_id").eqNullSafe(guess).cast("int")) for guess in guesses)
-    Evaluation("accuracy", *written.where("split = 'test'").agg(*accuracies, F.count("*")).first()).report(folder)
+        sizes = materialize(products.where("split = 'train'").groupBy("category_id").count())
+        commonest = F.lit(sizes.selectExpr("min_by(category_id, (-count, category_id))").first()[0]).cast(BIGINT)
+        occurrences = materialize(word_occurrences(products, "category_id", "split"))
+        votes = (folder / "votes").write_table(learn_votes(occurrences.where("split = 'train'"), sizes))
+        predictions = products.join(tally_votes(occurrences, votes), "product_id", "left").select(
+            "product_id",
+            "category_id",
+            "split",
+            F.coalesce("winner", commonest).alias("predicted_category_id"),
+            F.zeroifnull("confidence").alias("confidence"),
+        )
+        written = (folder / "predictions").write_table(predictions)
+    hits = (F.col("category_id").eqNullSafe(guess).cast("int") for guess in (F.col("predicted_category_id"), commonest))
+    Evaluation("accuracy", *written.where("split = 'test'").agg(*map(F.avg, hits), F.count("*")).first()).report(folder)
     return written
 
 
-def _weighted_words() -> Column:
-    """The distinct words of each whole field, tagged with the field and repeated by its weight."""
-
-    def tagged(field: str) -> Column:
-        distinct = F.array_distinct(words(strip_tags(F.col(field))))
-        return F.transform(distinct, lambda word: F.concat(F.lit(f"{field}:"), word))
-
-    return F.flatten(F.concat(*(F.array_repeat(tagged(field), weight) for field, weight in FIELD_WEIGHTS.items())))
-
-
-def _commonest_first(training: DataFrame) -> list[int]:
-    most = MODEL_WEIGHTS // MIN_HASH_SLOTS
-    counted = training.groupBy("category_id").count().orderBy(F.desc("count"), "category_id").take(most + 1)
-    if len(counted) > most:
-        raise ValueError(f"the model has room for {most} categories")
-    return [category for category, _ in counted]
-
-
-def _with_predictions(products: DataFrame, categories: list[int]) -> DataFrame:
-    if not categories:
-        return products.withColumns({"predicted_category_id": F.lit(None).cast(BIGINT), "confidence": F.lit(0.0)})
-    known = F.lit(categories).cast("array<bigint>")
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=MODEL_WEIGHTS // len(categories))
-    hashed = hashing.transform(products)
-    training = hashed.where("split = 'train'").withColumn("label", F.array_position(known, F.col("category_id")) - 1)
-    scored = NaiveBayes(smoothing=SMOOTHING).fit(training).transform(hashed)
-    return scored.select(
-        *products.columns,
-        F.get(known, F.col("prediction").cast("int")).alias("predicted_category_id"),
-        F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
+def word_occurrences(products: DataFrame, *carried: str) -> DataFrame:
+    """One row per product, ``field`` and distinct ``word`` in the whole of that field."""
+    texts = products.unpivot(["product_id", *carried], list(TEXT_FIELDS), "field", "text")
+    return texts.withColumn("word", F.explode(F.array_distinct(words(strip_tags(F.col("text")))))).drop("text")
+
+
+def learn_votes(occurrences: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each word's ``vote`` per category, from labelled occurrences and the ``count`` of products per category."""
+    total, squares = sizes.selectExpr("coalesce(sum(count), 1)", "coalesce(sum(pow(count, 2)), 0)").first()
+    by_chance = squares / total**2
+    counts = materialize(occurrences.groupBy(*_WORD, "category_id").count())
+
+    # Summed over a word's products: the share of its other products that are in the same category.
+    agreeing = F.expr("try_divide(sum(double(count) * (count - 1)), sum(count) - 1) AS agreeing")
+    vocabulary = counts.groupBy(_WORD).agg(F.sum("count").alias("products"), agreeing)
+    in_field = F.expr("coalesce(round(sum(agreeing) / sum(nullif(products, 1)), 6), 1) AS field_agreement")
+    compared = F.when(F.col("products") > 1, F.col("products")).otherwise(0)
+    agreement = (F.zeroifnull("agreeing") + PRIOR_PRODUCTS * F.col("field_agreement")) / (compared + PRIOR_PRODUCTS)
+    loyalty = clamp(F.zeroifnull(F.try_divide(agreement - by_chance, F.lit(1 - by_chance))), 0.0, MAX_LOYALTY)
+    trust = loyalty * F.col("products") / (1 + loyalty * (F.col("products") - 1))
+    trusted = with_group_totals(vocabulary, ["field"], in_field).select(*_WORD, "products", trust.alias("trust"))
+
+    # Decimals add up to the same in any order, so ties do not depend on how rows are partitioned.
+    vote = F.expr("CAST(trust * (count / products - share) AS DECIMAL(7, 6)) AS vote")
+    shares = sizes.select("category_id", (F.col("count") / total).alias("share"))
+    weighed = lookup(counts, trusted, _WORD).transform(lookup, shares, "category_id")
+    return weighed.select(*_WORD, "category_id", vote).where(F.col("vote") > MIN_VOTE)
+
+
+def tally_votes(occurrences: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each product's ``winner``, and as ``confidence`` its share of the votes, which is less if they are weak."""
+    return (
+        lookup(occurrences.select("product_id", *_WORD), votes, _WORD, "inner")
+        .groupBy("product_id", "category_id")
+        .agg(F.sum("vote").alias("votes"))
+        .groupBy("product_id")
+        .agg(
+            F.expr("min_by(category_id, (-votes, category_id)) AS winner"),
+            F.expr("double(max(votes)) / greatest(double(sum(votes)), 1) AS confidence"),
+        )
     )

@@ -26,6 +26,9 @@ READING_CUTOFF = dt.date(2024, 12, 20)
 HORIZON_DAYS = 7
 RECENT_DAYS = 14
 
+# A product's mean rate of sales is believed up to this multiple of its typical rate, which one jump hardly moves.
+MAX_RATE_FACTOR = 2
+
 # Rounding hides the last digits of fitted weights, which depend on the order in which tasks finish.
 _WEIGHT_DECIMALS = 6
 
@@ -67,16 +70,17 @@ def forecast_units_sold(
     """
     folder = output_folder(spark, output_dir, "sales-forecast")
     with temporary_steps(spark):
-        days = _weekly_outlook(Dataset(spark, data_dir)).where("counter IS NOT NULL")
-        examples = _settled_by(days, cutoff).where("actual_units IS NOT NULL")
-        covered = F.least("demand", "shelf")
+        days = _with_demand(product_days(Dataset(spark, data_dir)), cutoff)
+        outcomes = {"label": _rise_over_week("trusted_counter"), "actual_units": _rise_over_week("counter")}
+        days = materialize(days.withColumns(outcomes).where(F.isnotnull("counter") & (F.col("date") <= cutoff)))
+        examples = days.where("label IS NOT NULL")
+        covered = F.greatest(F.least("demand", "stock"), F.lit(0))
         features = [F.zeroifnull(F.when(F.isnotnull("demand"), part)) for part in (covered, F.col("demand") - covered)]
         features.append(F.isnull("demand").cast("double"))
         # Sales vary about as much as they are large, so the errors of strong sellers are weighed down.
         weighted = examples.withColumn("weight", 1 / (1 + F.zeroifnull("demand")))
-        learner = LinearRegression(labelCol="actual_units", weightCol="weight", fitIntercept=False, regParam=1e-6)
-        can_learn = not _is_constant(examples, "actual_units")
-        forecast = _fit(learner, weighted, features) if can_learn else F.zeroifnull("demand")
+        learner = LinearRegression(weightCol="weight", fitIntercept=False, regParam=1e-6)
+        forecast = _fit(learner, weighted, features) if _can_learn(examples) else F.zeroifnull("demand")
         today = days.where(F.col("date") == cutoff).withColumn("forecast_units", F.greatest(forecast, F.lit(0.0)))
         written = (folder / "predictions").write_table(today.select("product_id", "forecast_units", "actual_units"))
         median = exact_median(written, [], "actual_units").first()["median"]
@@ -94,15 +98,15 @@ def predict_stockouts(
     """
     folder = output_folder(spark, output_dir, "stockout-model")
     with temporary_steps(spark):
-        days = _weekly_outlook(Dataset(spark, data_dir)).where("stock > 0")
-        examples = _settled_by(days, cutoff).where("ran_out IS NOT NULL")
-        demand = F.zeroifnull("demand")
-        if _is_constant(examples, "ran_out"):
-            log_odds = F.log1p(demand) - F.log1p("stock")
-        else:
-            features = [F.log1p("stock"), F.log1p(demand), F.isnull("demand").cast("double")]
-            labelled = examples.withColumn("label", F.col("ran_out").cast("int"))
-            log_odds = _fit(LogisticRegression(regParam=1e-4, tol=1e-5), labelled, features)
+        days = _with_demand(product_days(Dataset(spark, data_dir)), cutoff)
+        ran_out = F.min("stock").over(days_around(1, HORIZON_DAYS)) <= 0
+        days = materialize(days.withColumn("ran_out", ran_out).where((F.col("stock") > 0) & (F.col("date") <= cutoff)))
+        settled = days.where(F.date_add("date", HORIZON_DAYS) <= cutoff)
+        examples = settled.where("ran_out IS NOT NULL").withColumn("label", F.col("ran_out").cast("int"))
+        stock, demand = F.log1p("stock"), F.log1p(F.zeroifnull("demand"))
+        features = [stock, demand, F.isnull("demand").cast("double")]
+        learner = LogisticRegression(regParam=1e-4, tol=1e-5)
+        log_odds = _fit(learner, examples, features) if _can_learn(examples) else demand - stock
         risk = F.round(1 / (1 + F.exp(-log_odds)), CHANCE_DECIMALS)
         today = days.where(F.col("date") == cutoff).withColumns({"stock_qty": F.col("stock"), "risk": risk})
         written = (folder / "predictions").write_table(today.select("product_id", "stock_qty", "ran_out", "risk"))
@@ -110,48 +114,53 @@ def predict_stockouts(
     return written
 
 
-def _weekly_outlook(data: Dataset) -> DataFrame:
-    """Product days with the ``demand`` expected for the next week, and that week's ``actual_units`` and ``ran_out``.
+def _with_demand(days: DataFrame, cutoff: dt.date) -> DataFrame:
+    """Product days with their ``trusted_counter`` and the ``demand`` expected for the next week.
 
-    Demand looks only backwards. It averages the all-time and the recent rate of sales, over stretches that began
-    with stock on the shelf, and is null until there has been one.
+    Demand averages the all-time and the recent rate of sales, over stretches that began with stock on the shelf. It
+    is null until there has been one.
     """
-    earlier = timeline().rowsBetween(Window.unboundedPreceding, -1)
-    counted = F.when(F.isnotnull("counter"), F.struct("date", "counter", "stock"))
-    could_sell = F.expr("counter >= before.counter AND (before.stock <= 0) IS NOT TRUE")
+    counted = F.when(F.isnotnull("trusted_counter"), F.struct("date", "trusted_counter", "stock"))
+    before = F.last(counted, ignorenulls=True).over(timeline().rowsBetween(Window.unboundedPreceding, -1))
+    rise = F.col("trusted_counter") - F.col("before.trusted_counter")
+    could_sell = (rise >= 0) & F.expr("(before.stock <= 0) IS NOT TRUE")
     stretches = {
-        "sold": F.when(could_sell, F.col("counter") - F.col("before.counter")).cast("double"),
+        "sold": F.when(could_sell, rise).cast("double"),
         "selling_days": F.when(could_sell, F.date_diff("date", "before.date")),
     }
-    all_time, recent = (
-        F.sum("sold").over(window) / F.sum("selling_days").over(window)
-        for window in (days_around(Window.unboundedPreceding, 0), days_around(1 - RECENT_DAYS, 0))
+    so_far, lately = days_around(Window.unboundedPreceding, 0), days_around(1 - RECENT_DAYS, 0)
+    all_time, recent = (F.sum("sold").over(span) / F.sum("selling_days").over(span) for span in (so_far, lately))
+    typical = F.exp(F.avg(F.log1p(F.col("sold") / F.col("selling_days"))).over(so_far))
+    rate = F.least((all_time + F.coalesce(recent, all_time)) / 2, MAX_RATE_FACTOR * typical)
+    return (
+        _with_trusted_counter(days, cutoff)
+        .withColumn("before", before)
+        .withColumns(stretches)
+        .select("product_id", "date", "counter", "stock", "trusted_counter", (HORIZON_DAYS * rate).alias("demand"))
     )
-    rise = F.max("counter").over(days_around(HORIZON_DAYS, HORIZON_DAYS)) - F.col("counter")
-    days = product_days(data).withColumn("before", F.last(counted, ignorenulls=True).over(earlier))
-    return materialize(
-        days.withColumns(stretches).select(
-            "product_id",
-            "date",
-            "counter",
-            "stock",
-            F.when(F.col("stock") < 0, 0).otherwise(F.col("stock")).alias("shelf"),
-            (HORIZON_DAYS * (all_time + F.coalesce(recent, all_time)) / 2).alias("demand"),
-            F.when(rise >= 0, rise).alias("actual_units"),
-            (F.min("stock").over(days_around(1, HORIZON_DAYS)) <= 0).alias("ran_out"),
-        )
+
+
+def _with_trusted_counter(days: DataFrame, cutoff: dt.date) -> DataFrame:
+    """The counter up to the cutoff, without stray readings: those out of line with two neighbours that are in order."""
+    before, after = (F.expr(f"{side}(known) IGNORE NULLS").over(timeline()) for side in ("lag", "lead"))
+    is_stray = (before <= after) & ~F.col("known").between(before, after)
+    return (
+        days.withColumn("known", F.when(F.col("date") <= cutoff, F.col("counter")))
+        .withColumn("trusted_counter", F.when(is_stray, None).otherwise(F.col("known")))
+        .drop("known")
     )
 
 
-def _settled_by(days: DataFrame, cutoff: dt.date) -> DataFrame:
-    """The days whose following week had ended by the cutoff."""
-    return days.where(F.col("date") <= cutoff - dt.timedelta(days=HORIZON_DAYS))
+def _rise_over_week(counter: str) -> Column:
+    """How much a counter has risen a week later; null if it is missing then or has fallen."""
+    rise = F.max(counter).over(days_around(HORIZON_DAYS, HORIZON_DAYS)) - F.col(counter)
+    return F.when(rise >= 0, rise)
 
 
-def _is_constant(examples: DataFrame, outcome: str) -> bool:
-    """Whether there is nothing to learn, because the examples have one outcome or there are none."""
-    lowest, highest = examples.agg(F.min(outcome), F.max(outcome)).first()
-    return lowest == highest
+def _can_learn(examples: DataFrame) -> bool:
+    """Whether there are examples, and they do not all have the same ``label``."""
+    lowest, highest = examples.agg(F.min("label"), F.max("label")).first()
+    return lowest != highest
 
 
 def _fit(learner: LinearRegression | LogisticRegression, examples: DataFrame, features: Sequence[Column]) -> Column:

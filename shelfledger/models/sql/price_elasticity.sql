@@ -10,7 +10,11 @@ centred AS (
     WINDOW own AS (PARTITION BY product_id)
     QUALIFY count(DISTINCT price) OVER own >= 2
 )
-SELECT category_id, count(DISTINCT product_id) AS products, count(*) AS observations, sum(x * y) / sum(x * x) AS elasticity
+SELECT
+    category_id,
+    count(DISTINCT product_id) AS products,
+    count(*) AS observations,
+    sum(x * y) / sum(x * x) AS elasticity
 FROM centred JOIN stored_products USING (product_id)
 WHERE category_id IS NOT NULL
 GROUP BY ALL

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
+from shelfledger.session import full_parallelism
 from shelfledger.storage.scratch import materialize
 
 _SLICE = "_slice"
@@ -25,7 +26,7 @@ def with_numbers(rows: DataFrame, name: str, first: Column, last: Column) -> Dat
     return (
         rows.where(first <= last)
         .withColumn("_start", F.explode(starts))
-        .repartition(rows.sparkSession.sparkContext.defaultParallelism, *rows.columns, "_start")
+        .repartition(full_parallelism(rows.sparkSession), *rows.columns, "_start")
         .withColumn(name, F.explode(F.sequence(start, F.least(start + (_NUMBERS_PER_ROW - 1), last))))
         .drop("_start")
     )

@@ -25,8 +25,8 @@ def with_category(rows: DataFrame, data: Dataset) -> DataFrame:
 
 
 def dated(data: Dataset, fact: TableSpec) -> DataFrame:
-    """The rows of a fact for which the date dimension knows a ``date``."""
-    return with_attributes(data.table(fact), data, DATES, "date").where("date IS NOT NULL")
+    """The rows of a fact for which the date dimension knows a ``date``. A filter on it prunes the fact's days."""
+    return data.table(fact).join(data.table(DATES).select("date_id", "date").where("date IS NOT NULL"), "date_id")
 
 
 def product_days(data: Dataset) -> DataFrame:

@@ -1,6 +1,8 @@
 -- Mean ratings per product over a month, three months and all time so far.
 WITH rated AS (
-    SELECT product_id, date_trunc('month', date)::DATE AS written, rating FROM dated_reviews WHERE rating BETWEEN 1 AND 5
+    SELECT product_id, date_trunc('month', date)::DATE AS written, rating
+    FROM dated_reviews
+    WHERE rating BETWEEN 1 AND 5
 )
 SELECT
     product_id,

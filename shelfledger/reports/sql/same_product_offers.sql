@@ -1,6 +1,9 @@
 -- Products that share a normalised name, with the cheapest of them.
 WITH named AS (
-    SELECT product_id, trim(regexp_replace(nfc_normalize(lower(name)), '[ \t\n\r]+', ' ', 'g'), ' ') AS match_name, price
+    SELECT
+        product_id,
+        trim(regexp_replace(nfc_normalize(lower(name)), '[ \t\n\r]+', ' ', 'g'), ' ') AS match_name,
+        price
     FROM stored_products
     WHERE price > 0 AND isfinite(price)
 )

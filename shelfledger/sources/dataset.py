@@ -22,8 +22,10 @@ _STORED_NAMES = {
     REVIEWS.name: "stored_reviews",
 }
 
-# JSON shrinks about tenfold in Parquet, so below this size per core a scan has too few row groups to busy all cores.
-_SMALL_FEED_BYTES_PER_CORE = 16 * 2**20
+# JSON shrinks about tenfold in Parquet, so a feed that takes long to parse may still have few row groups. Below the
+# first size per core its scan is sure to leave cores idle, and above the second it is sure not to.
+_SMALL_FEED_BYTES_PER_CORE = 2 * 2**20
+_LARGE_FEED_BYTES_PER_CORE = 256 * 2**20
 
 
 class Dataset:
@@ -48,8 +50,11 @@ class Dataset:
         """Raw responses spread over all cores. A large feed already is, and is not shuffled."""
         rows = self.responses(feed, run_dates)
         cores = self.spark.sparkContext.defaultParallelism
-        is_small = self.feed_location(feed).size() < cores * _SMALL_FEED_BYTES_PER_CORE
-        return rows.repartition(cores, "fetch_id") if is_small else rows
+        bytes_per_core = self.feed_location(feed).size() / cores
+        is_spread = bytes_per_core > _LARGE_FEED_BYTES_PER_CORE or (
+            bytes_per_core > _SMALL_FEED_BYTES_PER_CORE and _busy_tasks(rows) > cores / 2
+        )
+        return rows if is_spread else rows.repartition(cores)
 
     def judged(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
         """Every record of a feed, typed or with the reason for rejecting it."""
@@ -72,3 +77,8 @@ class Dataset:
 def run_dates_of(rows: DataFrame) -> list[dt.date]:
     """The run dates that occur, oldest first. There is at most one per calendar day."""
     return sorted(run_date for (run_date,) in rows.select("run_date").distinct().collect())
+
+
+def _busy_tasks(scan: DataFrame) -> int:
+    """How many tasks of a scan get any rows. No body is read to find out."""
+    return scan.select(F.spark_partition_id()).distinct().count()

@@ -116,8 +116,9 @@ def test_recommendations_are_the_best_of_all_unreviewed_products(spark, awkward_
         assert list(recommended[customer].values()) == pytest.approx(scores[::-1][:10])
 
 
-def test_the_category_model_halves_the_errors_of_guessing(spark, large_shop_dir, folder):
-    rows = records(categories.classify_product_category(spark, large_shop_dir, folder.uri))
+@pytest.mark.parametrize("tables", ["shop_dir", "large_shop_dir"])
+def test_the_category_model_halves_the_errors_of_guessing(spark, request, folder, tables):
+    rows = records(categories.classify_product_category(spark, request.getfixturevalue(tables), folder.uri))
     hits = [row["predicted_category_id"] == row["category_id"] for row in rows if row["split"] == "test"]
     report = Evaluation.read(folder)
     assert all(0 <= row["confidence"] <= 1 for row in rows)
@@ -137,6 +138,25 @@ def test_neither_test_labels_nor_case_change_a_category(spark, awkward_dir, edit
     assert_same(after.drop("category_id"), before.drop("category_id"))
 
 
+@pytest.mark.parametrize("known, predicted", [(7, 7), (None, None)])
+def test_with_one_known_category_or_none_there_is_no_choice(spark, make_dir, known, predicted):
+    products = [{"product_id": 1, "category_id": known, "name": "kettle"}, {"product_id": 2}]
+    result = categories.classify_product_category(spark, make_dir(stored_products=products))
+    assert tuples(result.select("predicted_category_id", "confidence")) == [(predicted, 0.0)] * 2
+
+
+def test_a_stray_counter_does_not_disturb_the_sales_forecast(spark, make_dir):
+    days = calendar(day(-40), 40)
+    prices = [
+        {"product_id": id_, "date_id": row["date_id"], "quantity_sold": id_ * age, "stock_qty": 500}
+        for id_ in (1, 2, 3)
+        for age, row in enumerate(days)
+    ]
+    prices.append(prices[20] | {"quantity_sold": 9000})
+    result = demand.forecast_units_sold(spark, make_dir(stored_prices=prices, stored_dates=days))
+    assert [forecast for _, forecast, _ in tuples(result)] == pytest.approx([7, 14, 21], abs=0.01)
+
+
 def test_the_sales_forecast_beats_the_median(spark, large_shop_dir, folder):
     rows = records(demand.forecast_units_sold(spark, large_shop_dir, folder.uri))
     forecast, actual = np.array([(row["forecast_units"], row["actual_units"]) for row in rows], dtype=float).T
