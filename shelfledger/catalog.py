@@ -67,6 +67,7 @@ _JOBS = (
     document_shapes.infer_document_schema,
     document_shapes.schema_drift_report,
     keys.batch_key_violations,
+    keys.primary_key_violations,
     keys.orphan_fact_keys,
     coverage.price_day_coverage,
     reviews.review_days_by_zone,

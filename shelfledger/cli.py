@@ -10,7 +10,7 @@ import logging
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.catalog import JOBS
 from shelfledger.plans.crawl import Crawler
@@ -37,6 +37,15 @@ STREAMS = {
 
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
+_SHARED_OPTIONS = {
+    "--data": {"required": True, "help": "folder of the raw responses or tables"},
+    "--warehouse": {"required": True, "help": "folder of the warehouse"},
+    "--first-run": {"type": dt.date.fromisoformat, "default": dt.date.min, "help": "earliest run date to load"},
+    "--last-run": {"type": dt.date.fromisoformat, "default": dt.date.max, "help": "latest run date to load"},
+    "--sample": {"type": int, "help": "take only this many of each run's listed products"},
+    "--output": {"help": "new Parquet folder for the result"},
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(argv)
@@ -52,7 +61,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def crawl(spark: SparkSession, options: argparse.Namespace) -> None:
     """Fetch listings, product details and review pages. Started again, it asks only for what it lacks."""
     pace = Pace(batch_size=options.batch_size, pause_seconds=options.pause, lanes=options.lanes)
-    rows = [(options.run_date, listing_id) for listing_id in options.listings]
+    run_date = options.run_date or dt.datetime.now(dt.UTC).date()
+    rows = [(run_date, listing_id) for listing_id in options.listings]
     listings = small_table(spark, rows, "run_date date, listing_id bigint")
     Crawler(HttpClient(**options.shop), Dataset(spark, options.data), pace).crawl(listings, options.sample)
 
@@ -95,11 +105,20 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job by name, and write its result or show the first rows."""
     with temporary_steps(spark):
-        result = JOBS[options.job](spark, options.data)
-        if options.output:
-            result.write.parquet(options.output)
-        else:
-            result.show()
+        _deliver(JOBS[options.job](spark, options.data), options.output)
+
+
+def sql(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Run a Spark SQL query over the six tables, and write its result or show the first rows."""
+    Dataset(spark, options.data).create_views()
+    _deliver(spark.sql(options.query), options.output)
+
+
+def _deliver(result: DataFrame, folder: str | None) -> None:
+    if folder:
+        result.write.parquet(folder)
+    else:
+        result.show()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -108,42 +127,36 @@ def _parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("jobs", help="List the jobs that can be run by name.")
 
-    def add(handle: Command) -> argparse.ArgumentParser:
+    def add(handle: Command, *shared: str) -> argparse.ArgumentParser:
         command = commands.add_parser(handle.__name__.replace("_", "-"), help=_summary(handle))
         command.set_defaults(handle=handle)
+        for name in shared:
+            command.add_argument(name, **_SHARED_OPTIONS[name])
         return command
 
-    crawling, loading, loading_database, following, compacting, running = map(
-        add, (crawl, load, load_database, follow, compact, run)
-    )
-    day = dt.date.fromisoformat
-
-    for command in (crawling, loading, loading_database, following, running):
-        command.add_argument("--data", required=True, help="folder of the raw responses or tables")
-    for command in (crawling, loading, loading_database):
-        command.add_argument("--sample", type=int, help="take only this many of each run's listed products")
-    for command in (loading, loading_database):
-        command.add_argument("--first-run", type=day, default=dt.date.min, help="earliest run date to load")
-        command.add_argument("--last-run", type=day, default=dt.date.max, help="latest run date to load")
-    for command in (loading, compacting):
-        command.add_argument("--warehouse", required=True, help="folder of the warehouse")
-
-    crawling.add_argument("listings", nargs="+", type=int, help="ids of the listings to walk")
-    crawling.add_argument("--shop", type=_json_file, required=True, help="JSON file with urls and optional headers")
-    crawling.add_argument("--run-date", type=day, default=dt.datetime.now(dt.UTC).date(), help="default: today in UTC")
-    crawling.add_argument("--lanes", type=int, help="requests in flight at once; default: one per core")
-    crawling.add_argument("--batch-size", type=int, default=Pace.batch_size, help="requests between two pauses")
-    crawling.add_argument("--pause", type=float, default=Pace.pause_seconds, help="seconds that a lane pauses")
-    loading.add_argument("--reload", action="store_true", help="load finished runs again, for late responses")
-    loading_database.add_argument(
-        "--database", type=_json_file, required=True, help="JSON file with url and optional properties and schema"
-    )
-    following.add_argument("stream", choices=STREAMS)
-    following.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
-    following.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
-    following.add_argument("--files-per-batch", type=int)
-    running.add_argument("job", choices=JOBS, metavar="job")
-    running.add_argument("--output", help="new Parquet folder for the result")
+    command = add(crawl, "--data", "--sample")
+    command.add_argument("listings", nargs="+", type=int, help="ids of the listings to walk")
+    command.add_argument("--shop", type=_json_file, required=True, help="JSON file with urls and optional headers")
+    command.add_argument("--run-date", type=dt.date.fromisoformat, help="default: today in UTC")
+    command.add_argument("--lanes", type=int, help="requests in flight at once; default: one per core")
+    command.add_argument("--batch-size", type=int, default=Pace.batch_size, help="requests between two pauses")
+    command.add_argument("--pause", type=float, default=Pace.pause_seconds, help="seconds that a lane pauses")
+
+    command = add(load, "--data", "--warehouse", "--first-run", "--last-run", "--sample")
+    command.add_argument("--reload", action="store_true", help="load finished runs again, for late responses")
+
+    command = add(load_database, "--data", "--first-run", "--last-run", "--sample")
+    command.add_argument("--database", type=_json_file, required=True, help="JSON file with url and properties")
+
+    command = add(follow, "--data")
+    command.add_argument("stream", choices=STREAMS)
+    command.add_argument("--output", required=True, help="folder of the job's tables and checkpoint")
+    command.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
+    command.add_argument("--files-per-batch", type=int, help="default: all that have landed")
+
+    add(compact, "--warehouse")
+    add(run, "--data", "--output").add_argument("job", choices=JOBS, metavar="job")
+    add(sql, "--data", "--output").add_argument("query")
     return parser
 
 

@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from shelfledger.functions.reuse import computed_once
 from shelfledger.schemas import BOOLEAN, STRING, struct_of
 
 _STRICT = {
@@ -18,11 +17,6 @@ _STRICT = {
 }
 
 
-def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with ``value`` evaluated a single time however often ``use`` mentions it."""
-    return F.transform(F.array(value), use)[0]
-
-
 def parse_object(text: Column, shape: T.StructType) -> Column:
     """The text as a struct, or null unless it is one JSON object whose declared fields all have their type.
 

@@ -5,12 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from shelfledger.functions.reuse import computed_once
+
 
 def compose_accents(text: Column) -> Column:
     """Unicode form NFC. Spark has no function for it but ships ICU, so the text stays inside the JVM."""
-    beyond_ascii = F.octet_length(text) > F.length(text)
-    composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), text, F.lit(False))
-    return F.when(beyond_ascii, composed).otherwise(text)
+
+    def compose(value: Column) -> Column:
+        beyond_ascii = F.octet_length(value) > F.length(value)
+        composed = F.java_method(F.lit("com.ibm.icu.text.Normalizer"), F.lit("compose"), value, F.lit(False))
+        return F.when(beyond_ascii, composed).otherwise(value)
+
+    return computed_once(text, compose)
 
 
 def match_form(text: Column) -> Column:

@@ -47,12 +47,14 @@ def classify_product_category(spark: SparkSession, data_dir: str, output_dir: st
         .when(F.md5(F.col("product_id").cast("string")).substr(1, 1).isin(*TEST_DIGITS), "test")
         .otherwise("train")
     )
-    products = Dataset(spark, data_dir).table(PRODUCTS).withColumn("split", split)
+    data = Dataset(spark, data_dir)
+    products = data.table(PRODUCTS).withColumn("split", split)
+    texts = data.table_to_parse(PRODUCTS).withColumn("split", split)
     folder = output_folder(spark, output_dir, "category-model")
     with temporary_steps(spark):
         sizes = materialize(products.where("split = 'train'").groupBy("category_id").count())
         commonest = F.lit(sizes.selectExpr("min_by(category_id, (-count, category_id))").first()[0]).cast(BIGINT)
-        occurrences = materialize(word_occurrences(products, "category_id", "split"))
+        occurrences = materialize(word_occurrences(texts, "category_id", "split"))
         votes = (folder / "votes").write_table(learn_votes(occurrences.where("split = 'train'"), sizes))
         predictions = products.join(tally_votes(occurrences, votes), "product_id", "left").select(
             "product_id",

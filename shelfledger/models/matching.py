@@ -31,8 +31,10 @@ def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``match_id`` is the group's smallest product, and ``similarity`` that of the closest name the product matches.
     """
-    products = Dataset(spark, data_dir).table(PRODUCTS)
-    worded = products.select("product_id", F.array_sort(F.array_distinct(words(F.col("name")))).alias("words"))
+    data = Dataset(spark, data_dir)
+    products = data.table(PRODUCTS)
+    name_words = F.array_sort(F.array_distinct(words(F.col("name")))).alias("words")
+    worded = materialize(data.table_to_parse(PRODUCTS).select("product_id", name_words))
     namesakes = F.min("product_id").alias("owner"), F.count("*").alias("copies")
     named = materialize(with_group_totals(worded.where("size(words) > 0"), ["words"], *namesakes))
 

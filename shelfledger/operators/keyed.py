@@ -62,12 +62,14 @@ def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], recency: Seq
     return absent_from(target, batch, key).unionByName(latest_per_key(touched.unionByName(batch), key, recency))
 
 
+def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The values of a key that are repeated or hold a null, each with its ``count`` of rows."""
+    return rows.groupBy(*key).count().where((F.col("count") > 1) | ~all_present(*key))
+
+
 def check_key(rows: DataFrame, key: Sequence[str], table: str) -> None:
     """Raise ``KeyViolation``, naming a few of the offenders, unless the key is unique and never null."""
-    if not key:
-        return
-    broken = rows.groupBy(*key).count().where((F.col("count") > 1) | ~all_present(*key))
-    if examples := broken.select(*key).orderBy(*key).take(_EXAMPLES_SHOWN):
+    if key and (examples := broken_keys(rows, key).select(*key).orderBy(*key).take(_EXAMPLES_SHOWN)):
         shown = ", ".join(str(example.asDict()) for example in examples)
         raise KeyViolation(f"{table} has null or repeated keys, such as {shown}")
 

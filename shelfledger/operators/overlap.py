@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import BLOCK, block_count, in_every_block, in_one_block, lookup, with_group_totals
 from shelfledger.operators.keyed import top_per_key
+from shelfledger.session import full_parallelism
 from shelfledger.storage.scratch import materialize
 
 # How many of an element's owners one task pairs up.
@@ -129,7 +130,9 @@ def _meetings(seeking: DataFrame, offered: DataFrame, *offered_columns: str) ->
     """Each seeking member with every offered ``partner`` at its element. A common element is split into blocks."""
     blocks = block_count(F.col("frequency"), OWNERS_PER_BLOCK)
     partners = in_every_block(offered, blocks).selectExpr("element", BLOCK, "owner AS partner", *offered_columns)
-    return in_one_block(seeking, blocks, "owner").join(partners, ["element", BLOCK]).drop(BLOCK)
+    seekers = in_one_block(seeking, blocks, "owner")
+    spread = seekers.repartition(full_parallelism(seeking.sparkSession), "element", BLOCK)
+    return spread.join(partners, ["element", BLOCK]).drop(BLOCK)
 
 
 def _hidden_tails(members: DataFrame, count: int, min_shared: int) -> DataFrame:

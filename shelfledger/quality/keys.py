@@ -7,7 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.operators.keyed import union_all
+from shelfledger.functions.numbers import all_present
+from shelfledger.operators.keyed import broken_keys, union_all
 from shelfledger.plans import star
 from shelfledger.schemas import (
     CUSTOMERS,
@@ -16,9 +17,11 @@ from shelfledger.schemas import (
     FACTS,
     PRODUCT_FEED,
     PRODUCTS,
+    READING_KEY,
     REVIEW_FEED,
     REVIEWS,
     SELLERS,
+    WAREHOUSE_TABLES,
     Feed,
     TableSpec,
 )
@@ -47,6 +50,27 @@ def batch_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def primary_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The keys in the six tables that a database would refuse: each is a ``null_key`` or ``repeated``.
+
+    ``key_value`` is a table's first column. The price fact is checked per product and ``date_id``.
+    """
+    data = Dataset(spark, data_dir)
+
+    def violations(spec: TableSpec) -> DataFrame:
+        key = spec.key or READING_KEY
+        return broken_keys(data.table(spec), key).select(
+            F.lit(spec.name).alias("table_name"),
+            F.col(key[0]).alias("key_value"),
+            *key[1:],
+            F.when(all_present(*key), "repeated").otherwise("null_key").alias("violation"),
+            F.col("count").alias("table_rows"),
+        )
+
+    found = union_all(map(violations, WAREHOUSE_TABLES))
+    return found.select("table_name", "key_value", "date_id", "violation", "table_rows")
+
+
 def orphan_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids in the two facts that have no row in their dimension, with how many fact rows hold them and when."""
     data = Dataset(spark, data_dir)

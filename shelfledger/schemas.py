@@ -86,9 +86,8 @@ FEEDS = (LISTING_FEED, PRODUCT_FEED, REVIEW_FEED)
 # What a crawl notes about each request, beside the columns of a raw response.
 CRAWL_NOTES = struct_of(attempt=INT, lane=INT, batch=BIGINT, paused_seconds=DOUBLE, error=STRING)
 
-# Records per page that the shop is asked for.
+# Entries on a full page of a listing.
 LISTING_PAGE_SIZE = 40
-REVIEW_PAGE_SIZE = 5
 
 
 @dataclass(frozen=True)

@@ -8,7 +8,7 @@ from collections.abc import Collection
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REVIEWS, SELLERS, Feed, TableSpec
+from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REVIEWS, SELLERS, WAREHOUSE_TABLES, Feed, TableSpec
 from shelfledger.sources.documents import good_records, judge_records
 from shelfledger.storage.locations import Location
 from shelfledger.storage.warehouse import Warehouse
@@ -22,10 +22,10 @@ _STORED_NAMES = {
     REVIEWS.name: "stored_reviews",
 }
 
-# JSON shrinks about tenfold in Parquet, so a feed that takes long to parse may still have few row groups. Below the
+# Text shrinks about tenfold in Parquet, so a table that takes long to parse may still have few row groups. Below the
 # first size per core its scan is sure to leave cores idle, and above the second it is sure not to.
-_SMALL_FEED_BYTES_PER_CORE = 2 * 2**20
-_LARGE_FEED_BYTES_PER_CORE = 256 * 2**20
+_SMALL_BYTES_PER_CORE = 2 * 2**20
+_LARGE_BYTES_PER_CORE = 256 * 2**20
 
 
 class Dataset:
@@ -48,13 +48,7 @@ class Dataset:
 
     def responses_to_parse(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
         """Raw responses spread over all cores. A large feed already is, and is not shuffled."""
-        rows = self.responses(feed, run_dates)
-        cores = self.spark.sparkContext.defaultParallelism
-        bytes_per_core = self.feed_location(feed).size() / cores
-        is_spread = bytes_per_core > _LARGE_FEED_BYTES_PER_CORE or (
-            bytes_per_core > _SMALL_FEED_BYTES_PER_CORE and _busy_tasks(rows) > cores / 2
-        )
-        return rows if is_spread else rows.repartition(cores)
+        return _over_all_cores(self.responses(feed, run_dates), self.feed_location(feed))
 
     def judged(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
         """Every record of a feed, typed or with the reason for rejecting it."""
@@ -69,16 +63,35 @@ class Dataset:
 
     def table(self, spec: TableSpec) -> DataFrame:
         """A warehouse table: its newest version if the folder is a warehouse, else the stored Parquet table."""
-        if (self.root / spec.name).exists():
+        if self._is_warehouse(spec):
             return Warehouse(self.spark, self.root.uri).table(spec).read()
         return self.spark.read.schema(spec.schema).parquet(self.stored_location(spec).uri)
 
+    def table_to_parse(self, spec: TableSpec) -> DataFrame:
+        """A warehouse table spread over all cores, for work on its texts."""
+        location = self.root / spec.name if self._is_warehouse(spec) else self.stored_location(spec)
+        return _over_all_cores(self.table(spec), location)
+
+    def create_views(self) -> None:
+        """Make the six tables, as they are now, available to Spark SQL under their names."""
+        for spec in WAREHOUSE_TABLES:
+            self.table(spec).createOrReplaceTempView(spec.name)
+
+    def _is_warehouse(self, spec: TableSpec) -> bool:
+        return (self.root / spec.name).exists()
+
 
 def run_dates_of(rows: DataFrame) -> list[dt.date]:
     """The run dates that occur, oldest first. There is at most one per calendar day."""
     return sorted(run_date for (run_date,) in rows.select("run_date").distinct().collect())
 
 
-def _busy_tasks(scan: DataFrame) -> int:
-    """How many tasks of a scan get any rows. No body is read to find out."""
-    return scan.select(F.spark_partition_id()).distinct().count()
+def _over_all_cores(scan: DataFrame, files: Location) -> DataFrame:
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    bytes_per_core = files.size() / cores
+    if bytes_per_core > _LARGE_BYTES_PER_CORE:
+        return scan
+    # Counting the tasks that get any rows reads none of the text.
+    if bytes_per_core > _SMALL_BYTES_PER_CORE and scan.select(F.spark_partition_id()).distinct().count() > cores / 2:
+        return scan
+    return scan.repartition(cores)

@@ -24,7 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from shelfledger.functions.calendar import utc_time
-from shelfledger.functions.strict_json import computed_once, is_object, parse_fields, parse_object
+from shelfledger.functions.reuse import computed_once
+from shelfledger.functions.strict_json import is_object, parse_fields, parse_object
 from shelfledger.schemas import (
     BIGINT,
     ENTRY_SHAPE,

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from shelfledger.operators.keyed import absent_from, check_key
 from shelfledger.schemas import BIGINT, READING_KEY, TableSpec
+from shelfledger.session import is_local
 from shelfledger.storage.scratch import scratch_folder
 
 _ROWS_PER_TRANSFER = "10000"
@@ -216,6 +217,8 @@ def embedded_database(spark: SparkSession) -> Iterator[Database]:
     It opens no port and only this process sees it, so it serves local sessions. A cluster needs a ``Database`` that
     its executors can reach.
     """
+    if not is_local(spark):
+        raise RuntimeError("executors cannot reach an embedded database; pass a Database with a JDBC URL that they can")
     spark._jvm.java.lang.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
     url = f"jdbc:derby:memory:{uuid.uuid4().hex}"
     Database(spark, f"{url};create=true").execute()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,6 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfledger.session import is_local
 from shelfledger.storage.locations import Location, OwnFolder
 
 _steps_folder: ContextVar[Location | None] = ContextVar("steps_folder", default=None)
@@ -21,7 +21,7 @@ def shared_folder(spark: SparkSession) -> Location:
         return Location(spark, configured)
     context = spark.sparkContext
     if not context.getCheckpointDir():
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfledger-"))
     return Location(spark, context.getCheckpointDir())

@@ -12,10 +12,11 @@ import json
 import logging
 from abc import ABC, abstractmethod
 from bisect import bisect_left
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
+from urllib.parse import urlsplit
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -57,6 +58,9 @@ class Version:
     def followed_by(self, **differences: object) -> Version:
         return replace(self, number=self.number + 1, **differences)
 
+    def with_paths(self, convert: Callable[[str], str]) -> Version:
+        return replace(self, base=list(map(convert, self.base)), changes=list(map(convert, self.changes)))
+
 
 @dataclass
 class Draft:
@@ -134,7 +138,7 @@ class Table(ABC):
             number = published[-1] if published else 0
         if number not in published:
             raise FileNotFoundError(f"{self.spec.name} has no version {number} in {self._versions.uri}")
-        return Version(**json.loads(self._version_file(number).read_text()))
+        return Version(**json.loads(self._version_file(number).read_text())).with_paths(self._absolute)
 
     def last_load(self) -> Version:
         """The newest version that changed rows. A restarted job sees from its label whether it has been here."""
@@ -166,7 +170,7 @@ class Table(ABC):
 
     def publish(self, version: Version) -> Version:
         """Make a version visible. Raises ``FileExistsError`` if another writer has taken its number."""
-        self._version_file(version.number).publish_text(json.dumps(asdict(version)))
+        self._version_file(version.number).publish_text(json.dumps(asdict(version.with_paths(self._relative))))
         log.info("%s: published version %d (%s)", self.spec.name, version.number, version.label)
         return version
 
@@ -189,6 +193,13 @@ class Table(ABC):
     def _folders_since(self, first: int) -> set[str]:
         return {path for number in self.version_numbers()[first:] for path in self.version(number).folders}
 
+    def _relative(self, path: str) -> str:
+        """The table's own folders are recorded relative to it, so that it can be moved or copied."""
+        return path.removeprefix(f"{self._data.uri}/")
+
+    def _absolute(self, path: str) -> str:
+        return path if urlsplit(path).scheme else (self._data / path).uri
+
     def _version_file(self, number: int) -> Location:
         return self._versions / f"{number:010d}.json"
 

@@ -13,7 +13,7 @@ from shelfledger.schemas import BIGINT, DATE, DOUBLE, PRODUCT_FEED, TableSpec, s
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.documents import good_records
 from shelfledger.storage.locations import Location
-from shelfledger.storage.scratch import scratch_folder
+from shelfledger.storage.scratch import materialize, scratch_folder
 from shelfledger.storage.tables import DELETED, publish_in_order
 from shelfledger.streaming.jobs import StreamJob
 from shelfledger.streaming.replay import new_landing, replay
@@ -53,6 +53,7 @@ class PriceDropAlerts(StreamJob):
         return good_records(responses, PRODUCT_FEED).where("price > 0").select(OBSERVATIONS.columns)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
         # The alerts go first: a replayed batch works them out again for as long as its observations are unknown.
         writes = [self.alerts.draft_upsert(self._changed_alerts(batch)), self.observations.draft_upsert(batch)]
         publish_in_order(self.spark, writes, label)

@@ -12,7 +12,7 @@ from shelfledger.schemas import Feed, TableSpec
 from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.keyed_table import KeyedTable
 from shelfledger.storage.locations import Location
-from shelfledger.storage.scratch import materialize, temporary_steps
+from shelfledger.storage.scratch import temporary_steps
 
 
 class StreamJob(ABC):
@@ -35,7 +35,10 @@ class StreamJob(ABC):
 
     @abstractmethod
     def apply(self, batch: DataFrame, label: str) -> None:
-        """Bring the tables up to date with one batch. Applying a batch again must change nothing."""
+        """Bring the tables up to date with one batch. Applying a batch again must change nothing.
+
+        Each use of the batch computes it anew, so a job that needs it more than once materializes it first.
+        """
 
     def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. The query ends when it has caught up, unless it is to poll ``every`` so often."""
@@ -50,7 +53,7 @@ class StreamJob(ABC):
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.output / "checkpoints" / self.name).uri)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))
-            .foreachBatch(self._stage_and_apply)
+            .foreachBatch(self._handle_batch)
             .start()
         )
 
@@ -69,7 +72,6 @@ class StreamJob(ABC):
         table.create()
         return table
 
-    def _stage_and_apply(self, batch: DataFrame, batch_id: int) -> None:
-        # Written down first, so that the batch is parsed and its state updated once, however many tables read it.
+    def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(self.spark):
-            self.apply(materialize(batch), f"{self.name} batch {batch_id}")
+            self.apply(batch, f"{self.name} batch {batch_id}")

@@ -49,6 +49,7 @@ class ProductRatings(StreamJob):
         return good_records(responses, REVIEW_FEED).select(*COUNTED_REVIEWS.columns, star.source())
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
         # The totals go first. If the job stops between the two tables, the replayed batch finds them labelled.
         totals = [] if self.totals.last_load().label == label else [self.totals.draft_upsert(self._new_totals(batch))]
         publish_in_order(self.spark, [*totals, self.counted.draft_upsert(batch)], label)

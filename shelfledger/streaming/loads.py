@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
 from shelfledger.plans import star
 from shelfledger.plans.setup import open_warehouse
-from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCT_FEED, PRODUCTS, REVIEW_FEED, REVIEWS, SELLERS
+from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCT_FEED, PRODUCTS, REJECTS, REVIEW_FEED, REVIEWS, SELLERS
 from shelfledger.sources.dataset import Dataset, run_dates_of
 from shelfledger.sources.documents import accepted, judge_records
+from shelfledger.storage.scratch import materialize
 from shelfledger.storage.tables import publish_in_order
 from shelfledger.storage.warehouse import Warehouse
 from shelfledger.streaming.jobs import StreamJob
@@ -18,11 +21,16 @@ from shelfledger.streaming.replay import new_landing, replay
 
 
 class WarehouseLoad(StreamJob):
-    """A stream of one feed into warehouse tables. Each batch appends only its own rows; the later source wins."""
+    """A stream of one feed into warehouse tables. Each batch appends only its own rows; the later source wins.
+
+    The load keeps a reject table of its own. It thus shares no table with the other feed's load, and both can run at
+    the same time.
+    """
 
     def __init__(self, landing: Dataset, warehouse: Warehouse) -> None:
         super().__init__(landing, warehouse.root)
         self.warehouse = warehouse
+        self.rejects = self.table(replace(REJECTS, name=f"rejected_by_{self.name}"))
         warehouse.create_missing_tables()
 
     def transform(self, responses: DataFrame) -> DataFrame:
@@ -37,9 +45,10 @@ class ProductLoad(WarehouseLoad):
     feeds = (PRODUCT_FEED,)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
         products = accepted(batch)
         writes = [
-            self.warehouse.rejects.draft_upsert(star.reject_rows(batch)),
+            self.rejects.draft_upsert(star.reject_rows(batch)),
             self.warehouse.products.draft_upsert(star.product_rows(products)),
             self.warehouse.sellers.draft_upsert(star.seller_rows(products)),
             self.warehouse.prices.draft_merge_days(star.price_rows(products), run_dates_of(batch)),
@@ -54,9 +63,10 @@ class ReviewLoad(WarehouseLoad):
     feeds = (REVIEW_FEED,)
 
     def apply(self, batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
         reviews = accepted(batch)
         writes = [
-            self.warehouse.rejects.draft_upsert(star.reject_rows(batch)),
+            self.rejects.draft_upsert(star.reject_rows(batch)),
             self.warehouse.customers.draft_upsert(star.customer_rows(reviews)),
             self.warehouse.dates.draft_insert_absent(star.date_rows(reviews)),
             self.warehouse.reviews.draft_upsert(star.review_rows(reviews)),

@@ -36,3 +36,10 @@ def test_a_range_of_runs_is_loaded_into_a_database(spark, make_dir, tmp_path):
         settings.write_text(json.dumps({"url": database.url, "connections": 2}))
         main(["load-database", f"--data={make_dir(**small_shop())}", f"--database={settings}", f"--last-run={day(0)}"])
         assert tuples(Database(spark, database.url).read(PRODUCTS).select("name").distinct()) == [("name in run 0",)]
+
+
+def test_the_tables_can_be_queried_by_their_names(spark, make_dir, folder):
+    data_dir = make_dir(stored_sellers=[{"seller_id": 4}], stored_reviews=[{"review_id": 1, "seller_id": 4}])
+    query = "SELECT review_id FROM fact_reviews JOIN dim_sellers USING (seller_id)"
+    main(["sql", query, "--data", data_dir, "--output", folder.uri])
+    assert tuples(spark.read.parquet(folder.uri)) == [(1,)]

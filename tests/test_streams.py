@@ -75,7 +75,7 @@ def test_customers_and_dates_are_published_before_their_reviews(spark, landing,
     warehouse = Warehouse(spark, folder.uri)
     land(landing, REVIEW_FEED, response(1, page({"id": 1, "created_at": 0, "created_by": {"id": 7}}, None)))
     job = ReviewLoad(landing, warehouse)
-    tables = (warehouse.rejects, warehouse.customers, warehouse.dates, warehouse.reviews)
+    tables = (job.rejects, warehouse.customers, warehouse.dates, warehouse.reviews)
     with failing_to_publish(REVIEWS):
         job.catch_up()
     assert [table.read().count() for table in tables] == [1, 1, 1, 0]

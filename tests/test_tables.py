@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import shutil
 from pathlib import Path
 
 import pytest
@@ -15,6 +16,7 @@ from shelfledger.session import small_table
 from shelfledger.storage import daily_table, keyed_table
 from shelfledger.storage.daily_table import DailyTable
 from shelfledger.storage.keyed_table import KeyedTable
+from shelfledger.storage.locations import Location
 from shelfledger.storage.scratch import materialize, temporary_steps
 from shelfledger.storage.tables import COMPACTED, publish_in_order
 from tests.support import day, tuples
@@ -88,6 +90,13 @@ def test_earlier_versions_can_be_read_and_restored(spark, things):
     assert tuples(history) == [(0, "one"), (0, "two"), (1, "new"), (2, "new"), (3, "one"), (3, "two")]
 
 
+def test_a_copy_of_a_table_reads_its_own_files(spark, things, folder, tmp_path):
+    things.upsert(small_table(spark, [(3, "three", 30)], COLUMNS), rewrite=True)
+    copied = shutil.copytree(folder.uri, tmp_path / "copy")
+    rows = KeyedTable(Location(spark, str(copied)), THINGS).read()
+    assert rows.count() == 3 and all(file.startswith(copied.as_uri()) for file in rows.inputFiles())
+
+
 def test_the_newest_version_is_found_however_many_there_are(things, folder):
     for number in range(1, 12):
         assert things.restore(0).number == KeyedTable(folder, THINGS).version().number == number
