@@ -23,14 +23,16 @@ REVIEW_CUTOFF = dt.date(2024, 10, 1)
 PRIOR_REVIEWS = 5
 NEUTRAL_RATING = 3.0
 
+_MEAN_STARS = "sum(stars) / sum(reviews)"
+
 
 def bias_adjusted_ratings(spark: SparkSession, data_dir: str, iterations: int = 10) -> DataFrame:
     """Each product's rating, corrected for harsh or lenient customers and for having few reviews."""
     rated = Dataset(spark, data_dir).table(REVIEWS).where(all_present("customer_id", "product_id") & is_rated())
-    reviews = rated.select("customer_id", "product_id", "rating")
-    mean = _mean_rating(reviews)
-    plain = reviews.groupBy("product_id").agg(F.count("*").alias("reviews"), F.avg("rating").alias("avg_rating"))
-    adjusted = plain.join(_product_offsets(reviews, mean, iterations), "product_id")
+    tallies = _tallies(rated, "customer_id", "product_id")
+    mean = _mean_rating(tallies)
+    plain = tallies.groupBy("product_id").agg(F.sum("reviews").alias("reviews"), F.expr(f"{_MEAN_STARS} AS avg_rating"))
+    adjusted = plain.join(_product_offsets(tallies, mean, iterations), "product_id")
     return adjusted.select(*plain.columns, (mean + F.col("product_id_offset")).alias("adjusted_rating"))
 
 
@@ -39,10 +41,11 @@ def predict_ratings(training: DataFrame, wanted: DataFrame, iterations: int = 3)
 
     The seller explains what product and customer leave over. A null or unseen id has no offset.
     """
-    mean = _mean_rating(training)
-    products = materialize(_product_offsets(training, mean, iterations))
-    customers = materialize(_offsets(training, mean, "customer_id", products))
-    sellers = _offsets(training, mean, "seller_id", products, customers)
+    tallies = _tallies(training, "customer_id", "product_id", "seller_id")
+    mean = _mean_rating(tallies)
+    products = materialize(_product_offsets(tallies, mean, iterations))
+    customers = materialize(_offsets(tallies, mean, "customer_id", products))
+    sellers = _offsets(tallies, mean, "seller_id", products, customers)
     return _with_expected(wanted, mean, products, customers, sellers).select(
         *wanted.columns,
         clamp(F.col("expected"), min(STARS), max(STARS)).alias("predicted_rating"),
@@ -60,31 +63,35 @@ def predict_review_ratings(
     reviews = dated(Dataset(spark, data_dir), REVIEWS).where(is_rated())
     folder = output_folder(spark, output_dir, "rating-model")
     with temporary_steps(spark):
-        earlier = reviews.where(F.col("date") < cutoff).select("customer_id", "product_id", "seller_id", "rating")
-        predicted = predict_ratings(materialize(earlier), reviews.where(F.col("date") >= cutoff))
+        predicted = predict_ratings(reviews.where(F.col("date") < cutoff), reviews.where(F.col("date") >= cutoff))
         written = (folder / "predictions").write_table(predicted)
     errors = (f"sqrt(avg(pow({guess} - rating, 2)))" for guess in ("predicted_rating", "training_mean"))
     Evaluation("root mean squared error", *written.selectExpr(*errors, "count(*)").first()).report(folder)
     return written.select("review_id", "customer_id", "product_id", "rating", "predicted_rating")
 
 
-def _mean_rating(reviews: DataFrame) -> float:
-    return reviews.agg(F.avg("rating")).first()[0] or NEUTRAL_RATING
+def _tallies(reviews: DataFrame, *ids: str) -> DataFrame:
+    """The number of ``reviews`` and their total ``stars`` per combination of ids: all that fitting needs."""
+    return materialize(reviews.groupBy(*ids).agg(F.count("*").alias("reviews"), F.sum("rating").alias("stars")))
+
+
+def _mean_rating(tallies: DataFrame) -> float:
+    return tallies.selectExpr(_MEAN_STARS).first()[0] or NEUTRAL_RATING
 
 
-def _product_offsets(reviews: DataFrame, mean: float, iterations: int) -> DataFrame:
+def _product_offsets(tallies: DataFrame, mean: float, iterations: int) -> DataFrame:
     """Fit products and customers in turn, starting with customer offsets of zero and ending with the products."""
 
     def refit(products: DataFrame) -> DataFrame:
-        return _offsets(reviews, mean, "product_id", _offsets(reviews, mean, "customer_id", products))
+        return _offsets(tallies, mean, "product_id", _offsets(tallies, mean, "customer_id", products))
 
-    return iterate(_offsets(reviews, mean, "product_id"), refit, iterations - 1, save_every=3)
+    return iterate(_offsets(tallies, mean, "product_id"), refit, iterations - 1, save_every=3)
 
 
-def _offsets(reviews: DataFrame, mean: float, key: str, *known: DataFrame) -> DataFrame:
+def _offsets(tallies: DataFrame, mean: float, key: str, *known: DataFrame) -> DataFrame:
     """Per value of the key, the shrunken mean of what the known offsets leave unexplained."""
-    offset = F.sum(F.col("rating") - F.col("expected")) / (F.count("*") + PRIOR_REVIEWS)
-    return _with_expected(reviews, mean, *known).groupBy(key).agg(offset.alias(f"{key}_offset"))
+    offset = F.expr(f"sum(stars - reviews * expected) / (sum(reviews) + {PRIOR_REVIEWS}) AS {key}_offset")
+    return _with_expected(tallies, mean, *known).groupBy(key).agg(offset)
 
 
 def _with_expected(reviews: DataFrame, mean: float, *offsets: DataFrame) -> DataFrame:

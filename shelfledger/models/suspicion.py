@@ -57,8 +57,7 @@ def score_suspicious_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     of_day = reviews.groupBy("customer_id", "date_id").agg(F.count("*").alias("that_day"))
     of_pair = reviews.groupBy("customer_id", "product_id").agg(F.count("*").alias("that_product"))
     evidence = (
-        with_attributes(reviews, data, CUSTOMERS, "created_time")
-        .transform(lookup, _author_habits(reviews), "customer_id")
+        lookup(reviews, with_attributes(_author_habits(reviews), data, CUSTOMERS, "created_time"), "customer_id")
         .transform(lookup, of_product, "product_id")
         .transform(lookup, of_day.where("that_day > 1"), ["customer_id", "date_id"])
         .transform(lookup, of_pair.where("that_product > 1"), ["customer_id", "product_id"])

@@ -18,7 +18,8 @@ def lookup(
     Spark splits a skewed join only if both sides come straight from a shuffle and no later step relies on the
     join's partitioning. That rules out the usual cases: a table that was just aggregated by the key, or a result
     that is aggregated by it next. A null-safe comparison partitions on other expressions than the bare key, which
-    gives the join shuffles of its own. A table that Spark measures as small is broadcast instead.
+    gives the join shuffles of its own. A table that Spark measures as small is broadcast instead. Two lookups in a
+    row by the same key would share their shuffle again, so join their two tables first.
 
     A null key matches nothing, unless ``match_nulls`` makes null a value like any other.
     """

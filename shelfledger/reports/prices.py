@@ -179,7 +179,8 @@ def with_cheapest_offer(products: DataFrame, group: str) -> DataFrame:
 def price_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> DataFrame:
     """Readings whose price is not positive, or is more than ``factor`` times off the product's exact median."""
     prices = Dataset(spark, data_dir).table(PRICES).where(all_present(*READING_KEY) & is_finite("price"))
-    medians = exact_median(prices.where("price > 0").select(*READING_KEY, "price").distinct(), ["product_id"], "price")
+    readings = materialize(prices.groupBy(*READING_KEY, "price").agg(F.count("*").alias("source_rows")))
+    medians = exact_median(readings.where("price > 0"), ["product_id"], "price")
     price, median = F.col("price"), F.col("median")
     reason = (
         F.when(price <= 0, "not_positive")
@@ -187,8 +188,7 @@ def price_outliers(spark: SparkSession, data_dir: str, factor: float = 3.0) -> D
         .when(price > factor * median, "too_high")
     )
     return (
-        lookup(prices, medians, "product_id", "inner")
-        .where(reason.isNotNull())
-        .groupBy(*READING_KEY, "price", median.alias("median_price"), reason.alias("reason"))
-        .agg(F.count("*").alias("source_rows"))
+        lookup(readings, medians, "product_id", "inner")
+        .select(*READING_KEY, "price", median.alias("median_price"), reason.alias("reason"), "source_rows")
+        .where("reason IS NOT NULL")
     )

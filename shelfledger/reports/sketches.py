@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.reports.readings import dated, day_prices, with_category
 from shelfledger.schemas import PRICES, REVIEWS
-from shelfledger.session import small_table
 from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.scratch import output_folder
+from shelfledger.storage.scratch import materialize, output_folder
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -63,23 +62,29 @@ def approx_most_reviewed_products(spark: SparkSession, data_dir: str, top: int =
     A sketch names only products that stand out. If it names too few, the products are counted exactly.
     """
     reviews = Dataset(spark, data_dir).table(REVIEWS).where("product_id IS NOT NULL")
-    total = reviews.count()
-    leaders = _sketched_leaders(reviews, top) if total else []
-    if len(leaders) < top:
-        leaders = reviews.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").take(top)
-    return small_table(
-        spark,
-        [(rank, product_id, count, total) for rank, (product_id, count) in enumerate(leaders, start=1)],
-        "rank int, product_id bigint, estimated_reviews bigint, total_reviews bigint",
-    )
+    leaders = materialize(_sketched_leaders(reviews, top))
+    if leaders.count() < top:
+        leaders = _counted_leaders(reviews, top)
+    return leaders.withColumn("total_reviews", F.lit(reviews.count()).cast("bigint"))
 
 
-def _sketched_leaders(reviews: DataFrame, top: int) -> list[Row]:
-    """Up to ``top`` products with their estimates. Sketches are merged in two steps, so no task receives them all."""
-    return (
+def _sketched_leaders(reviews: DataFrame, top: int) -> DataFrame:
+    """Sketches are merged in two steps, so that no task receives them all."""
+    sketches = (
         reviews.withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
         .groupBy("merge")
         .agg(F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"))
-        .selectExpr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PRODUCTS}), {top})")
-        .first()[0]
     )
+    estimates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PRODUCTS}), {top}) AS leaders")
+    # Without a grouping key, Spark fails on every task that has no sketch to combine.
+    return _ranked(sketches.groupBy(F.lit(True)).agg(estimates))
+
+
+def _counted_leaders(reviews: DataFrame, top: int) -> DataFrame:
+    counts = reviews.groupBy(F.col("product_id").alias("item")).count().orderBy(F.desc("count"), "item").limit(top)
+    return _ranked(counts.agg(F.sort_array(F.collect_list(F.struct("count", "item")), asc=False).alias("leaders")))
+
+
+def _ranked(summary: DataFrame) -> DataFrame:
+    places = summary.select(F.posexplode("leaders").alias("index", "leader"))
+    return places.selectExpr("index + 1 AS rank", "leader.item AS product_id", "leader.count AS estimated_reviews")

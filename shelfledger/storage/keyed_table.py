@@ -6,7 +6,7 @@ import datetime as dt
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.calendar import place_among
@@ -81,7 +81,7 @@ class KeyedTable(Table):
         if len(version.changes) >= MAX_CHANGE_FOLDERS:
             version = self.compact(whole=self._bytes(version.changes) >= REWRITE_SHARE * self._bytes(version.base))
         place = F.lit(1) if runs is None else place_among(runs, SOURCE_RUN)
-        rows = self._as_stored(self._completed(batch), version.number + place)
+        rows = self._completed(batch, version.number + place)
         with self._new_folder(version.number + 1) as folder:
             rows = self._one_per_key(rows, WRITTEN_IN).withColumn("part", F.col(WRITTEN_IN))
             rows.write.partitionBy("part").parquet(folder.uri)
@@ -102,7 +102,7 @@ class KeyedTable(Table):
     @contextmanager
     def _draft_fold(self, batch: DataFrame, *, whole: bool) -> Iterator[Draft]:
         version = self.version()
-        rows = self._as_stored(self._completed(batch), F.lit(version.number + 1))
+        rows = self._completed(batch, F.lit(version.number + 1))
         rows = rows.unionByName(self.scan(version.folders if whole else version.changes))
         with self._new_folder(version.number + 1) as folder:
             merged = folder / "merged"
@@ -113,10 +113,13 @@ class KeyedTable(Table):
     def _one_per_key(self, rows: DataFrame, *within: str) -> DataFrame:
         return refusing_nulls(latest_per_key(rows, [*self.spec.key, *within], RECENCY), self.spec.key, self.spec.name)
 
-    def _completed(self, batch: DataFrame) -> DataFrame:
+    def _completed(self, batch: DataFrame, version: Column) -> DataFrame:
+        """The batch as it is stored, with the table's present values in the columns that it does not supply."""
+        rows = self._as_stored(batch, version)
         if unsupplied := [name for name in self.spec.columns if name not in batch.columns]:
-            return lookup(batch, self.read().select(*self.spec.key, *unsupplied), self.spec.key)
-        return batch
+            supplied = self._one_per_key(rows, WRITTEN_IN).drop(*unsupplied)
+            return lookup(supplied, self.read().select(*self.spec.key, *unsupplied), self.spec.key).select(rows.columns)
+        return rows
 
     def _first_of_absent(self, batch: DataFrame) -> DataFrame:
         order = [SOURCE] if SOURCE in batch.columns else self.spec.key

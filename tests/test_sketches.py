@@ -8,7 +8,7 @@ from collections import Counter
 import pytest
 
 from shelfledger.reports import sketches
-from tests.support import expected, read_rows, records, tuples
+from tests.support import expected, read_rows, records, settings, tuples
 
 
 @pytest.fixture(params=["shop_dir", "awkward_dir", "empty_dir"])
@@ -47,10 +47,11 @@ def test_price_quantiles_are_within_one_percent_of_their_position(spark, data_di
     assert not exact
 
 
-def test_most_reviewed_products_are_found(spark, data_dir):
+def test_most_reviewed_products_are_found_although_some_tasks_get_no_rows(spark, data_dir):
     counts = Counter(row["product_id"] for row in read_rows(data_dir, "stored_reviews"))
     del counts[None]
-    assert_leaders(tuples(sketches.approx_most_reviewed_products(spark, data_dir)), counts)
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        assert_leaders(tuples(sketches.approx_most_reviewed_products(spark, data_dir)), counts)
 
 
 @pytest.mark.parametrize("leaders", [30, 150])
