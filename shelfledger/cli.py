@@ -8,6 +8,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from contextlib import suppress
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -105,7 +106,7 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job by name, and write its result or show the first rows."""
     with temporary_steps(spark):
-        _deliver(JOBS[options.job](spark, options.data), options.output)
+        _deliver(JOBS[options.job](spark, options.data, **dict(options.set)), options.output)
 
 
 def sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,8 +155,11 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--every", help="keep polling at this interval, such as '1 minute'")
     command.add_argument("--files-per-batch", type=int, help="default: all that have landed")
 
+    command = add(run, "--data", "--output")
+    command.add_argument("job", choices=JOBS, metavar="job")
+    command.add_argument("--set", type=_setting, action="append", default=[], help="a job's parameter, as name=value")
+
     add(compact, "--warehouse")
-    add(run, "--data", "--output").add_argument("job", choices=JOBS, metavar="job")
     add(sql, "--data", "--output").add_argument("query")
     return parser
 
@@ -169,5 +173,14 @@ def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
 
+def _setting(assignment: str) -> tuple[str, object]:
+    """A parameter's name and its value: a number, a date or else text."""
+    name, value = assignment.split("=", 1)
+    for convert in (int, float, dt.date.fromisoformat):
+        with suppress(ValueError):
+            return name, convert(value)
+    return name, value
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]

@@ -30,6 +30,9 @@ from shelfledger.storage.scratch import materialize, output_folder, temporary_st
 
 _RESPONSES_PER_TRANSFER = 256
 
+# Each run numbers its fetches in a range of its own, so a crawl never has to read other runs.
+_FETCH_IDS_PER_RUN = 10**12
+
 # Asking a recording again costs nothing, so its responses need not be saved along the way.
 REPLAY_PACE = Pace(save_every=None)
 
@@ -61,9 +64,8 @@ class Crawler:
         if target.exists():
             pending = absent_from(pending, self._landed(feed, pending, runs).where("reason IS NULL"), feed.request)
         for portion in self._in_portions(pending):
-            last_fetch_id = self.landing.responses(feed).agg(F.max("fetch_id")).first()[0] if target.exists() else None
-            responses = self._send(feed, self._prepare(feed, portion), (last_fetch_id or 0) + 1)
-            responses.write.mode("append").parquet(target.uri)
+            responses = self._send(feed, self._prepare(feed, portion), self._next_serial(feed, runs))
+            responses.write.mode("append").partitionBy("run_date").parquet(target.uri)
 
     def _fetch_all_pages(self, feed: Feed, collections: DataFrame, runs: Collection[dt.date]) -> None:
         """Fetch page 1 of each listing or product, and then the other pages that it announces."""
@@ -77,6 +79,12 @@ class Crawler:
         responses = lookup(self.landing.responses_to_parse(feed, runs), requests, feed.request, "left_semi")
         return judge_responses(responses, feed)
 
+    def _next_serial(self, feed: Feed, runs: Collection[dt.date]) -> int:
+        if not self.landing.feed_location(feed).exists():
+            return 0
+        serial = F.pmod("fetch_id", F.lit(_FETCH_IDS_PER_RUN))
+        return self.landing.responses(feed, runs).agg(F.zeroifnull(F.max(serial) + 1)).first()[0]
+
     def _in_portions(self, requests: DataFrame) -> list[DataFrame]:
         if self.pace.save_every is None:
             return [requests]
@@ -88,7 +96,7 @@ class Crawler:
         """The requests with whatever else the client needs to answer them."""
         return requests
 
-    def _send(self, feed: Feed, requests: DataFrame, first_fetch_id: int) -> DataFrame:
+    def _send(self, feed: Feed, requests: DataFrame, first_serial: int) -> DataFrame:
         client, pace, lanes, feed_name = self.client, self.pace, self.lanes, feed.name
         schema = StructType([*feed.schema, *CRAWL_NOTES]).add("sent_before", BIGINT)
         arrow_schema = to_arrow_schema(schema)
@@ -98,12 +106,13 @@ class Crawler:
             while transfer := list(islice(responses, _RESPONSES_PER_TRANSFER)):
                 yield pa.RecordBatch.from_pylist(transfer, arrow_schema)
 
+        serial = first_serial + F.col("sent_before") * lanes + F.col("lane")
         return (
             requests.withColumn("lane", F.pmod(F.xxhash64(*feed.request), F.lit(lanes)).cast("int"))
             .repartitionById(lanes, "lane")
             .sortWithinPartitions(feed.request)
             .mapInArrow(work_lane, schema)
-            .withColumn("fetch_id", first_fetch_id + F.col("sent_before") * lanes + F.col("lane"))
+            .withColumn("fetch_id", F.unix_date("run_date") * _FETCH_IDS_PER_RUN + serial)
             .drop("sent_before")
         )
 

@@ -49,7 +49,8 @@ def to_load(judged: DataFrame, feed: Feed, specs: Sequence[TableSpec] = WAREHOUS
     """
     if feed in _PARTIES:
         party, (party_id, *details) = _PARTIES[feed]
-        unidentified = F.expr(f"{party_id} IS NULL AND ({' OR '.join(f'{name} IS NOT NULL' for name in details)})")
+        is_described = " OR ".join(f"{name} IS NOT NULL" for name in details)
+        unidentified = F.expr(f"is_good AND {party_id} IS NULL AND ({is_described})")
         verdict = {"feed": F.lit(party), "reason": F.lit("null_id"), "raw_text": F.to_json(F.struct(*details))}
         judged = judged.withColumns(
             {name: F.when(unidentified, value).otherwise(F.col(name)) for name, value in verdict.items()}

@@ -7,6 +7,7 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REVIEWS, SELLERS, WAREHOUSE_TABLES, Feed, TableSpec
 from shelfledger.sources.documents import good_records, judge_records
@@ -42,10 +43,19 @@ class Dataset:
         return self.root / f"{_STORED_NAMES[spec.name]}.parquet"
 
     def responses(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
-        """Raw responses, of all runs or of the given ones."""
+        """Raw responses, of all runs or of the given ones. A feed may be partitioned by ``run_date``."""
         rows = self.spark.read.schema(feed.schema).parquet(self.feed_location(feed).uri)
         return rows if run_dates is None else rows.where(F.col("run_date").isin(list(run_dates)))
 
+    def response_stream(self, feed: Feed, files_per_batch: int | None = None) -> DataFrame:
+        """Raw responses as their files land. No file is too old to be picked up."""
+        # A partition column comes last, and the stream's schema must agree even if the folder is still empty.
+        schema = StructType(sorted(feed.schema, key=lambda column: column.name == "run_date"))
+        reader = self.spark.readStream.schema(schema).option("maxFileAge", "36500d")
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return reader.parquet(self.feed_location(feed).uri)
+
     def responses_to_parse(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
         """Raw responses spread over all cores. A large feed already is, and is not shuffled."""
         return _over_all_cores(self.responses(feed, run_dates), self.feed_location(feed))

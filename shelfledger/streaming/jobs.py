@@ -42,14 +42,8 @@ class StreamJob(ABC):
 
     def start(self, files_per_batch: int | None = None, every: str | None = None) -> StreamingQuery:
         """Resume from the checkpoint. The query ends when it has caught up, unless it is to poll ``every`` so often."""
-        options = {"recursiveFileLookup": True, "maxFileAge": "36500d", "maxFilesPerTrigger": files_per_batch}
-        options = {name: value for name, value in options.items() if value is not None}
-        streams = [
-            self.spark.readStream.schema(feed.schema).options(**options).parquet(self.landing.feed_location(feed).uri)
-            for feed in self.feeds
-        ]
         return (
-            self.transform(*streams)
+            self.transform(*(self.landing.response_stream(feed, files_per_batch) for feed in self.feeds))
             .writeStream.outputMode("update")
             .option("checkpointLocation", (self.output / "checkpoints" / self.name).uri)
             .trigger(**({"processingTime": every} if every else {"availableNow": True}))

@@ -13,7 +13,7 @@ from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.scratch import scratch_folder
 from shelfledger.streaming.jobs import StreamJob
 
-# The deliveries that land before the job is stopped, and those that land before it is started again.
+# The batches that land before the job is stopped, and those that land before it is started again.
 WAVES = ((0, 1), (2,))
 
 
@@ -23,9 +23,9 @@ def new_landing(archive: Dataset) -> Dataset:
 
 
 def replay(archive: Dataset, job: StreamJob) -> None:
-    """Land all archived responses unchanged in several deliveries, stopping and resuming the job once in between.
+    """Land all archived responses unchanged in several batches, stopping and resuming the job once in between.
 
-    Responses are dealt to the deliveries by a hash, so runs arrive interleaved and out of order.
+    Responses are dealt to the waves by a hash, so runs arrive interleaved and out of order.
     """
     for wave in WAVES:
         files = run_together(job.spark, *(partial(_land, archive, job.landing, feed, wave) for feed in job.feeds))
@@ -33,8 +33,9 @@ def replay(archive: Dataset, job: StreamJob) -> None:
 
 
 def _land(archive: Dataset, landing: Dataset, feed: Feed, wave: tuple[int, ...]) -> int:
-    delivery = F.pmod(F.xxhash64("fetch_id"), F.lit(sum(map(len, WAVES))))
+    """Append a wave's share of a feed, and return the number of new files."""
+    batch = F.pmod(F.xxhash64("fetch_id"), F.lit(sum(map(len, WAVES))))
     folder = landing.feed_location(feed)
-    responses = archive.responses_to_parse(feed).withColumn("delivery", delivery).where(F.col("delivery").isin(*wave))
-    responses.write.mode("append").partitionBy("delivery").parquet(folder.uri)
-    return sum(len((folder / f"delivery={number}").names()) for number in wave)
+    files_before = len(folder.names())
+    archive.responses_to_parse(feed).where(batch.isin(*wave)).write.mode("append").parquet(folder.uri)
+    return len(folder.names()) - files_before

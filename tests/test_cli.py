@@ -9,7 +9,7 @@ from shelfledger.cli import main
 from shelfledger.schemas import PRODUCTS
 from shelfledger.storage.database import Database, embedded_database
 from shelfledger.storage.warehouse import Warehouse
-from tests.support import DAY, day, mirrored_shop, small_shop, tuples
+from tests.support import DAY, calendar, day, mirrored_shop, small_shop, tuples
 
 
 def test_every_job_is_listed_with_its_purpose(capsys):
@@ -43,3 +43,10 @@ def test_the_tables_can_be_queried_by_their_names(spark, make_dir, folder):
     query = "SELECT review_id FROM fact_reviews JOIN dim_sellers USING (seller_id)"
     main(["sql", query, "--data", data_dir, "--output", folder.uri])
     assert tuples(spark.read.parquet(folder.uri)) == [(1,)]
+
+
+def test_a_job_takes_parameters(spark, make_dir, folder):
+    prices = [{"product_id": 1, "price": 5.0, "date_id": 20241228}]
+    data_dir = make_dir(stored_prices=prices, stored_dates=calendar(DAY, 1))
+    main(["run", "catalog_as_of_date", "--data", data_dir, "--output", folder.uri, "--set", f"as_of={day(3)}"])
+    assert tuples(spark.read.parquet(folder.uri).select("age_days", "price")) == [(3, 5.0)]

@@ -15,6 +15,7 @@ from shelfledger.reports.prices import price_changes
 from shelfledger.schemas import DIMENSIONS, FACTS, PRICES, PRODUCT_FEED, PRODUCTS, REJECTS, REVIEWS, SELLERS, TableSpec
 from shelfledger.session import run_together
 from shelfledger.sources.dataset import Dataset
+from shelfledger.storage.locations import OwnFolder
 from shelfledger.storage.warehouse import RunLog, Warehouse
 from tests.support import day, page, response, small_shop, tuples, write_tables
 
@@ -33,12 +34,13 @@ def stop_at(run: int, spec: TableSpec) -> daily.PublishHook:
 
 @pytest.fixture(scope="module")
 def data(spark, tmp_path_factory) -> Dataset:
-    """Two runs, with a failed response, a seller without an id and a product that is not listed."""
+    """Two runs, with a failed response, a seller and a product without an id, and a product that is not listed."""
     tables = small_shop()
     tables["product_responses"] += [
         response(900, None, status_code=None),
         response(901, {"id": 2, "price": 100, "current_seller": {"name": "nobody"}}),
         response(902, {"id": 77}),
+        response(903, '{"current_seller": {"name": "nobody"}}'),
     ]
     return Dataset(spark, write_tables(tmp_path_factory.mktemp("shop"), **tables))
 
@@ -52,9 +54,10 @@ def undisturbed(data) -> Warehouse:
 
 def test_listed_products_are_loaded_and_the_rest_is_accounted_for(undisturbed):
     assert tuples(undisturbed.products.read().select("product_id", "price")) == [(1, 101.0), (2, 101.0), (3, 101.0)]
-    assert tuples(undisturbed.rejects.read().select("feed", "fetch_id", "reason", "raw_text"), by_first=True) == [
-        ("product", 900, "no_response", None),
-        ("seller", 901, "null_id", '{"seller_name":"nobody"}'),
+    assert tuples(undisturbed.rejects.read().select("fetch_id", "feed", "reason", "raw_text"), by_first=True) == [
+        (900, "product", "no_response", None),
+        (901, "seller", "null_id", '{"seller_name":"nobody"}'),
+        (903, "product", "null_id", '{"current_seller": {"name": "nobody"}}'),
     ]
     assert undisturbed.leftovers() == []
 
@@ -95,6 +98,17 @@ def test_where_and_how_often_the_job_stops_does_not_matter(spark, data, undistur
     assert tuples(summary) == tuples(summarise_runs(undisturbed, run_daily(data, undisturbed)))
 
 
+def test_what_a_killed_attempt_leaves_is_reported_but_never_published(data, undisturbed, monkeypatch):
+    warehouse = open_warehouse(data, None)
+    with monkeypatch.context() as killed, pytest.raises(LoadInterrupted):
+        killed.setattr(OwnFolder, "remove", lambda _, keep=(): None)
+        run_daily(data, warehouse, before_publish=stop_at(1, PRICES))
+    leftovers = warehouse.leftovers()
+    run_daily(data, warehouse)
+    assert contents(warehouse) == contents(undisturbed)
+    assert len(leftovers) == len(["staging", *FACTS]) and warehouse.leftovers() == leftovers
+
+
 def test_several_passes_give_the_same_summary_as_one(data, undisturbed, monkeypatch):
     monkeypatch.setattr(daily, "RUNS_PER_PASS", 1)
     warehouse = open_warehouse(data, None)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import datetime as dt
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from pathlib import Path
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from shelfledger.cli import main
 from shelfledger.schemas import FEEDS, LISTING_FEED, PRICES, PRODUCT_FEED, REVIEW_FEED, REVIEWS, Feed, TableSpec
@@ -20,7 +21,7 @@ from shelfledger.streaming.alerts import OBSERVATIONS, PriceDropAlerts
 from shelfledger.streaming.live_ratings import COUNTED_REVIEWS, ProductRatings
 from shelfledger.streaming.loads import ProductLoad, ReviewLoad
 from shelfledger.streaming.monitors import FetchHealth, OverdueDetails
-from tests.support import DAY, page, response, tuples, write_rows
+from tests.support import DAY, page, response, tuples
 
 
 @pytest.fixture
@@ -32,7 +33,9 @@ def landing(spark, tmp_path) -> Dataset:
 
 
 def land(landing: Dataset, feed: Feed, *responses: dict) -> None:
-    write_rows(Path(landing.feed_location(feed).uri) / f"{uuid.uuid4().hex}.parquet", feed.table, responses)
+    """Add responses in a folder per run, as the crawl does."""
+    rows = pa.Table.from_pylist(list(responses), to_arrow_schema(feed.schema))
+    pq.write_to_dataset(rows, landing.feed_location(feed).uri, partition_cols=["run_date"])
 
 
 def at(hour: int, minute: int = 0) -> dt.datetime:
@@ -71,6 +74,23 @@ def test_a_restarted_load_reads_only_new_files_and_late_documents_overwrite_noth
     assert warehouse.leftovers() == []
 
 
+def test_both_loads_can_poll_an_empty_folder_and_fill_one_warehouse_side_by_side(spark, landing, folder):
+    warehouse = Warehouse(spark, folder.uri)
+    jobs = [ProductLoad(landing, warehouse), ReviewLoad(landing, warehouse)]
+    queries = [job.start(every="200 milliseconds") for job in jobs]
+    try:
+        land(landing, PRODUCT_FEED, response(1, {"id": 1}), response(2, None))
+        land(landing, REVIEW_FEED, response(1, page({"id": 1}, None)))
+        # The first wait can be ended by a poll that began before the files landed.
+        for query in queries * 2:
+            query.processAllAvailable()
+    finally:
+        for query in queries:
+            query.stop()
+    assert tuples(warehouse.prices.read().select("product_id", "date_id")) == [(1, 20241228)]
+    assert [table.read().count() for table in (warehouse.reviews, *(job.rejects for job in jobs))] == [1, 1, 1]
+
+
 def test_customers_and_dates_are_published_before_their_reviews(spark, landing, folder):
     warehouse = Warehouse(spark, folder.uri)
     land(landing, REVIEW_FEED, response(1, page({"id": 1, "created_at": 0, "created_by": {"id": 7}}, None)))
