@@ -54,7 +54,8 @@ def _with_segment(rows: DataFrame, segments: int, seed: int) -> DataFrame:
     if rows.isEmpty():
         return rows.withColumn("segment", F.lit(0))
     vectors = rows.withColumn("features", array_to_vector(F.col("point")))
-    model = KMeans(k=segments, seed=seed, tol=0.01).fit(vectors)
+    # The block solver fails if there are fewer different points than segments.
+    model = KMeans(k=segments, seed=seed, tol=0.01, solver="row").fit(vectors)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(vectors).select(*rows.columns, F.get(numbers, "prediction").alias("segment"))

@@ -203,6 +203,12 @@ def test_equal_customers_share_a_segment(spark, make_dir):
     assert tuples(result) == [(id_, 1, 4.0, 0.0, 0) for id_ in range(3)]
 
 
+def test_there_may_be_fewer_kinds_of_customer_than_segments(spark, make_dir):
+    reviews = [{"review_id": id_, "customer_id": id_, "rating": 1 + id_ % 2} for id_ in range(4)]
+    result = segments.segment_reviewers(spark, make_dir(stored_reviews=reviews))
+    assert tuples(result.select("customer_id", "segment")) == [(0, 0), (1, 1), (2, 0), (3, 1)]
+
+
 def test_a_planted_campaign_outranks_all_ordinary_reviews(spark, make_dir):
     days = calendar(day(-199), 200)
     ordinary = [(n % 50, n % 7, 3 + n % 3, days[n % 200]["date_id"]) for n in range(300)]
