@@ -18,7 +18,7 @@ from shelfledger.plans.crawl import Crawler
 from shelfledger.plans.daily import run_daily, summarise_runs
 from shelfledger.plans.database_loads import run_daily_into
 from shelfledger.plans.setup import open_warehouse
-from shelfledger.schemas import LISTING_FEED
+from shelfledger.schemas import LISTING_FEED, WAREHOUSE_TABLES
 from shelfledger.session import small_table, start_session
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.shop import HttpClient, Pace
@@ -36,9 +36,12 @@ STREAMS = {
     job.name: job for job in (ProductLoad, ReviewLoad, ProductRatings, PriceDropAlerts, FetchHealth, OverdueDetails)
 }
 
+TABLES = {spec.name: spec for spec in WAREHOUSE_TABLES}
+
 Command = Callable[[SparkSession, argparse.Namespace], None]
 
 _SHARED_OPTIONS = {
+    "table": {"choices": TABLES},
     "--data": {"required": True, "help": "folder of the raw responses or tables"},
     "--warehouse": {"required": True, "help": "folder of the warehouse"},
     "--first-run": {"type": dt.date.fromisoformat, "default": dt.date.min, "help": "earliest run date to load"},
@@ -103,6 +106,18 @@ def compact(spark: SparkSession, options: argparse.Namespace) -> None:
         print(folder)
 
 
+def versions(spark: SparkSession, options: argparse.Namespace) -> None:
+    """List the versions of a warehouse table with the loads that published them."""
+    table = Warehouse(spark, options.warehouse).table(TABLES[options.table])
+    for version in map(table.version, table.version_numbers()):
+        print(f"{version.number}: {version.label}")
+
+
+def restore(spark: SparkSession, options: argparse.Namespace) -> None:
+    """Publish an earlier version of a warehouse table again as its newest."""
+    Warehouse(spark, options.warehouse).table(TABLES[options.table]).restore(options.version)
+
+
 def run(spark: SparkSession, options: argparse.Namespace) -> None:
     """Run a job by name, and write its result or show the first rows."""
     with temporary_steps(spark):
@@ -159,6 +174,10 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("job", choices=JOBS, metavar="job")
     command.add_argument("--set", type=_setting, action="append", default=[], help="a job's parameter, as name=value")
 
+    command = add(restore, "table", "--warehouse")
+    command.add_argument("version", type=int)
+
+    add(versions, "table", "--warehouse")
     add(compact, "--warehouse")
     add(sql, "--data", "--output").add_argument("query")
     return parser

@@ -1 +1 @@
-"""Column expressions: calendar, text, numbers and strict JSON."""
+"""Column expressions: calendar, text, numbers, strict JSON, and reuse of costly values."""

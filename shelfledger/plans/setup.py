@@ -56,11 +56,12 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
     """Position, type, key flag and null count of every warehouse column, from one scan of each table."""
 
     def describe(spec: TableSpec) -> DataFrame:
-        rows = warehouse.table(spec).read()
+        table = warehouse.table(spec)
+        stored, rows = table.version(), table.read()
         columns = ", ".join(
-            f"'{column.name}', {position}, '{column.dataType.simpleString().removesuffix('_ntz')}', "
-            f"{column.name in spec.key}, count(*), count_if({column.name} IS NULL)"
-            for position, column in enumerate(rows.schema, start=1)
+            f"'{name}', {position}, '{data_type.removesuffix('_ntz')}', {name in stored.key}, "
+            f"count(*), count_if({name} IS NULL)"
+            for position, (name, data_type) in enumerate(stored.column_types.items(), start=1)
         )
         names = "column_name, position, data_type, is_key, table_rows, null_rows"
         return rows.selectExpr(f"'{spec.name}' AS table_name", f"stack({len(rows.columns)}, {columns}) AS ({names})")

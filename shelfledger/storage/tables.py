@@ -42,8 +42,10 @@ _BOOKKEEPING = struct_of(**{SOURCE: SOURCE_TYPE, WRITTEN_IN: INT, DELETED: BOOLE
 
 @dataclass(frozen=True)
 class Version:
-    """The folders that make up one state of a table, with the ``label`` and ``counts`` of the load that produced it."""
+    """One state of a table: its definition, its folders, and the ``label`` and ``counts`` of the load behind it."""
 
+    column_types: dict[str, str]
+    key: list[str]
     number: int = 0
     label: str = ""
     counts: dict[str, int] = field(default_factory=dict)
@@ -149,19 +151,23 @@ class Table(ABC):
         """Publish version 0 unless the table exists: empty, or with the rows of existing Parquet files.
 
         Existing files have their key checked, are read where they lie and are never changed. With ``copy`` the table
-        gets its own.
+        gets its own. A table that exists with other columns or another key is refused.
         """
+        column_types = {column.name: column.dataType.simpleString() for column in self.spec.schema}
+        empty = Version(column_types, list(self.spec.key), label="created")
         if self.version_numbers():
-            return
-        if existing is None:
-            self.publish(Version(label="created"))
+            stored = self.version()
+            if (stored.column_types, stored.key) != (empty.column_types, empty.key):
+                raise ValueError(f"{self.spec.name} exists with the columns {stored.column_types} and key {stored.key}")
+        elif existing is None:
+            self.publish(empty)
         elif copy:
             with self._new_folder(0) as folder:
                 self._write_copy(self.scan([existing.uri]), folder / "base")
                 self.create(folder / "base")
         else:
             check_key(self.scan([existing.uri]), self.spec.key, self.spec.name)
-            self.publish(Version(label="created", base=[existing.qualified]))
+            self.publish(replace(empty, base=[existing.qualified]))
 
     def restore(self, number: int) -> Version:
         """Publish an earlier state again as the newest version. No rows are copied."""

@@ -43,7 +43,7 @@ class RunLog:
 
 
 class Warehouse:
-    """The tables under one folder. The object holds no state: everything it knows is read from there."""
+    """The tables under one folder. All that is known about them is kept there, so any process can take over."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark

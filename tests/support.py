@@ -103,16 +103,12 @@ def calendar(first: dt.date, days: int) -> list[dict]:
     ]
 
 
-def write_rows(file: Path, table: str, rows: Iterable[Mapping]) -> None:
-    file.parent.mkdir(parents=True, exist_ok=True)
-    pq.write_table(pa.Table.from_pylist(list(rows), to_arrow_schema(SCHEMAS[table])), file)
-
-
 def write_tables(folder: Path, **tables: Iterable[Mapping]) -> str:
     """Write all input tables. Columns that a row lacks are null."""
     assert set(tables) <= set(SCHEMAS)
-    for table in SCHEMAS:
-        write_rows(folder / f"{table}.parquet", table, tables.get(table, ()))
+    for table, schema in SCHEMAS.items():
+        rows = pa.Table.from_pylist(list(tables.get(table, ())), to_arrow_schema(schema))
+        pq.write_table(rows, folder / f"{table}.parquet")
     return str(folder)
 
 

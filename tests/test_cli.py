@@ -19,7 +19,7 @@ def test_every_job_is_listed_with_its_purpose(capsys):
     assert all(purpose.endswith(".") for purpose in listed.values())
 
 
-def test_crawl_load_compact_and_report(spark, tmp_path):
+def test_crawl_load_compact_report_and_restore(spark, tmp_path, capsys):
     shop, landing, warehouse, report = (str(tmp_path / name) for name in ("shop.json", "landing", "tables", "report"))
     (tmp_path / "shop.json").write_text(json.dumps({"urls": mirrored_shop(tmp_path)}))
     main(["crawl", "1", "--shop", shop, "--data", landing, "--run-date", str(DAY), "--pause", "0"])
@@ -29,6 +29,11 @@ def test_crawl_load_compact_and_report(spark, tmp_path):
     assert tuples(spark.read.parquet(report).select("product_id", "reviews")) == [(1, 1), (2, 2), (3, 3)]
     assert Warehouse(spark, warehouse).reviews.version().changes == []
 
+    main(["restore", "fact_reviews", "0", "--warehouse", warehouse])
+    main(["versions", "fact_reviews", "--warehouse", warehouse])
+    assert capsys.readouterr().out.endswith(f"1: run {DAY}, load 1, all products\n2: compacted\n3: restored 0\n")
+    assert Warehouse(spark, warehouse).reviews.read().isEmpty()
+
 
 def test_a_range_of_runs_is_loaded_into_a_database(spark, make_dir, tmp_path):
     with embedded_database(spark) as database:

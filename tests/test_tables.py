@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import shutil
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
@@ -136,6 +137,12 @@ def test_unknown_columns_and_days_are_refused(spark, things):
         publish_in_order(spark, [things.draft_upsert(sourced(spark, [(1, 1, 1, "", 0)], COLUMNS), [day(0)])], "load")
 
 
+def test_a_table_that_exists_with_another_definition_is_refused(things, folder):
+    things.create()
+    with pytest.raises(ValueError, match="things exists with"):
+        KeyedTable(folder, replace(THINGS, key=("name",))).create()
+
+
 def test_existing_files_with_a_repeated_key_are_not_taken_over(spark, folder):
     small_table(spark, [(1, "one", 10)] * 2, COLUMNS).write.parquet((folder / "stored").uri)
     with pytest.raises(ValueError, match="repeated keys"):
