@@ -1,11 +1,12 @@
-"""Recommendations from each customer's taste for categories and each product's popularity.
+"""Recommendations from each customer's taste for categories and from what their peers review.
 
-A product's score is the customer's taste for its category, times its share of that category's customers. Taste is
-the number of products the customer has reviewed there, padded with a few reviews spread like everyone else's.
+Products are ranked by their number of customers in charts: the whole shop's, one per category, and one per group of
+peers. A product's score is its share of a chart, times the chart's weight for the customer, in the chart where that is
+greatest. A category weighs as much as the customer has reviewed in it, on top of the whole shop; the shop and the
+peers each weigh as much as a few reviews.
 
-Within a category, and among the categories that a customer has not touched, scores follow popularity. A customer's
-best products are therefore at the top of their own categories' charts or of the whole shop's chart, and only those
-places are scored: the result is exact without pairing every customer with every product.
+Within a chart, scores follow popularity. A customer's best products are therefore at the top of their own few charts,
+and only those places are scored: the result is exact without pairing every customer with every product.
 """
 
 from __future__ import annotations
@@ -18,40 +19,64 @@ from pyspark.sql import functions as F
 from shelfledger.functions.numbers import all_present
 from shelfledger.models.evaluation import Evaluation
 from shelfledger.models.ratings import REVIEW_CUTOFF
-from shelfledger.operators.joins import lookup
-from shelfledger.operators.keyed import absent_from, top_per_key
+from shelfledger.operators.joins import lookup, with_group_totals
+from shelfledger.operators.keyed import absent_from, top_per_key, union_all
 from shelfledger.operators.sequences import with_numbers, with_running_total
 from shelfledger.reports.readings import dated, with_category
 from shelfledger.schemas import REVIEWS
 from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.scratch import materialize, output_folder, temporary_steps
 
+# The weight of the whole shop's chart, and of the peers'.
 PADDING_REVIEWS = 5
 
+# A chart of peers counts as this much larger than it is, so that a handful of them cannot make a product popular.
+PEER_SHRINKAGE = 200
+
 _PAIR = ["customer_id", "product_id"]
 
+# A chart is named by one of these; the whole shop's by neither.
+_CHART = ["category_id", "peer_group"]
+
+
+def peer_groups(history: DataFrame) -> DataFrame:
+    """Each customer's ``peer_group``, by label propagation (Raghavan, Albert and Kumara, 2007).
+
+    Customers start in the group of their best-known product. Each product then joins the commonest group among its
+    customers, and each customer the commonest among their products.
+    """
+    known = with_group_totals(history, ["product_id"], F.count("*").alias("audience"))
+    groups = known.groupBy("customer_id").agg(F.expr("max_by(product_id, (audience, product_id)) AS peer_group"))
+    for voter, joiner in (_PAIR, reversed(_PAIR)):
+        votes = lookup(history, groups, voter).groupBy(joiner, "peer_group").count()
+        groups = votes.groupBy(joiner).agg(F.expr("max_by(peer_group, (count, peer_group)) AS peer_group"))
+    return groups
+
 
 def score_candidates(history: DataFrame, count: int) -> DataFrame:
     """Unreviewed products that include each customer's best ``count``, both by ``score`` and by ``popularity``.
 
     ``history`` has one row per customer and reviewed product, with the product's ``category_id``.
     """
-    # Every review counts in its category's chart and in the whole shop's, whose name is null.
-    charted = history.withColumn("chart", F.explode(F.array_distinct(F.array("category_id", F.lit(None)))))
-    audiences = charted.groupBy("chart", "product_id").agg(F.count("*").alias("popularity"))
-    chart_sizes = charted.groupBy("chart").agg(F.count("*").alias("chart_size"))
+    charted = _in_own_charts(history)
     charts = materialize(
-        audiences.withColumn("order", -F.col("popularity"))
-        .transform(with_running_total, ["chart"], ["order", "product_id"], F.lit(1))
-        .transform(lookup, chart_sizes, "chart", match_nulls=True)
-        .selectExpr("chart", "running_total AS place", "product_id", "popularity", "chart_size")
+        charted.groupBy(*_CHART, "product_id")
+        .agg(F.count("*").alias("popularity"))
+        .withColumn("order", -F.col("popularity"))
+        .transform(with_running_total, _CHART, ["order", "product_id"], F.lit(1))
+        .transform(lookup, charted.groupBy(_CHART).agg(F.count("*").alias("chart_size")), _CHART, match_nulls=True)
+        .selectExpr(*_CHART, "running_total AS place", "product_id", "popularity", "chart_size")
+    )
+    interests = charted.groupBy("customer_id", *_CHART).agg(F.count("*").alias("reviewed"))
+    in_shop = PADDING_REVIEWS / max(history.count(), 1)
+    score = F.col("popularity") * (
+        F.when(F.isnotnull("category_id"), F.col("reviewed") / F.col("chart_size") + in_shop)
+        .when(F.isnotnull("peer_group"), PADDING_REVIEWS / (F.col("chart_size") + PEER_SHRINKAGE))
+        .otherwise(in_shop)
     )
-    interests = charted.groupBy("customer_id", "chart").agg(F.count("*").alias("reviewed"))
-    own_taste = F.when(F.isnotnull("chart"), F.col("reviewed") / F.col("chart_size")).otherwise(0.0)
-    score = F.col("popularity") * (own_taste + PADDING_REVIEWS / max(history.count(), 1))
     candidates = (
         with_numbers(interests, "place", F.lit(1), F.col("reviewed") + count)
-        .transform(lookup, charts, ["chart", "place"], "inner", match_nulls=True)
+        .transform(lookup, charts, [*_CHART, "place"], "inner", match_nulls=True)
         .groupBy(_PAIR)
         .agg(F.max(score).alias("score"), F.max("popularity").alias("popularity"))
     )
@@ -83,6 +108,12 @@ def recommend_products(
     return written
 
 
+def _in_own_charts(history: DataFrame) -> DataFrame:
+    """Each reviewed product once for the whole shop, once for its category if it has one, and once for the peers."""
+    among_peers = materialize(lookup(history.select(_PAIR), peer_groups(history), "customer_id"))
+    return union_all([history.select(_PAIR), history.where("category_id IS NOT NULL"), among_peers])
+
+
 def _hit_rates(history: DataFrame, later: DataFrame, model: DataFrame, baseline: DataFrame) -> Evaluation:
     """Among the customers who later review a product that could be recommended to them, the share for whom one was."""
     reachable = absent_from(later, history, _PAIR)

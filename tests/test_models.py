@@ -92,6 +92,21 @@ def test_recommendations_beat_popularity(spark, large_shop_dir, folder):
     assert report.test_rows >= 500 and report.model > report.baseline
 
 
+def test_recommendations_beat_popularity_in_separate_markets_that_share_categories(spark, shop_dir, make_dir, folder):
+    def in_markets(table: str, *ids: str) -> list[dict]:
+        rows = [row for row in read_rows(shop_dir, table) if all(row[name] for name in ids)]
+        return [row | {name: 100 * row[name] + market for name in ids} for row in rows for market in range(12)]
+
+    data_dir = make_dir(
+        stored_reviews=in_markets("stored_reviews", "review_id", "customer_id", "product_id"),
+        stored_products=in_markets("stored_products", "product_id"),
+        stored_dates=read_rows(shop_dir, "stored_dates"),
+    )
+    recommendations.recommend_products(spark, data_dir, folder.uri)
+    report = Evaluation.read(folder)
+    assert report.model > 2 * report.baseline
+
+
 def test_recommendations_are_the_best_of_all_unreviewed_products(spark, awkward_dir):
     cutoff = day(-50)
     category = {row["product_id"]: row["category_id"] for row in read_rows(awkward_dir, "stored_products")}
@@ -101,10 +116,17 @@ def test_recommendations_are_the_best_of_all_unreviewed_products(spark, awkward_
     audience = Counter(product for _, product in history)
     category_audience = Counter(category.get(product) for _, product in history)
     taste = Counter((customer, category.get(product)) for customer, product in history if category.get(product))
+    peer_group = dict(sorted(history, key=lambda pair: (audience[pair[1]], pair[1])))
+    for links in (history, {(product, customer) for customer, product in history}):
+        votes = Counter((joiner, peer_group[voter]) for voter, joiner in links)
+        peer_group = dict(choice for _, choice in sorted((count, choice) for choice, count in votes.items()))
 
     def score(customer: int, product: int) -> float:
+        padding = recommendations.PADDING_REVIEWS
         own = taste[customer, category.get(product)] / category_audience[category.get(product)]
-        return audience[product] * (own + recommendations.PADDING_REVIEWS / len(history))
+        of_peers = [reviewed for peer, reviewed in history if peer_group[peer] == peer_group[customer]]
+        among_peers = of_peers.count(product) / (len(of_peers) + recommendations.PEER_SHRINKAGE)
+        return max(audience[product] * (own + padding / len(history)), padding * among_peers)
 
     recommended = defaultdict(dict)
     for customer, rank, product, given in tuples(recommendations.recommend_products(spark, awkward_dir, cutoff=cutoff)):
