@@ -6,6 +6,7 @@ import uuid
 from collections.abc import Collection, Sequence
 from contextlib import closing
 from functools import cached_property
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -36,6 +37,11 @@ class Location:
         """The absolute path, with the scheme of its file system."""
         return self._file_system.makeQualified(self._path).toString()
 
+    @property
+    def arrow_uri(self) -> str:
+        """The path as ``pyarrow.fs.FileSystem.from_uri`` takes it, for tasks that open files themselves."""
+        return quote(self.qualified, safe="/:@").replace("s3a://", "s3://", 1)
+
     def exists(self) -> bool:
         return self._file_system.exists(self._path)
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -42,7 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     The table survives the loss of executors, is read column by column, and tells Spark its true size.
     """
-    return OwnFolder(_steps_folder.get() or shared_folder(rows.sparkSession), "step").write_table(rows)
+    return _new_step(rows.sparkSession).write_table(rows)
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Materialize what ``compute`` returns, and remove whatever it materialized on the way."""
+    result = _new_step(spark)
+    with temporary_steps(spark):
+        return result.write_table(compute())
 
 
 @contextmanager
@@ -54,3 +61,7 @@ def temporary_steps(spark: SparkSession) -> Iterator[None]:
             yield
         finally:
             _steps_folder.reset(outer)
+
+
+def _new_step(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(_steps_folder.get() or shared_folder(spark), "step")
