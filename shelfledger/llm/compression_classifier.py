@@ -1,8 +1,8 @@
 """Scoring text quality by how well it compresses with Zstandard dictionaries of good and of bad text.
 
 A text is compressed with either dictionary, piece by piece, so that a long text cannot serve as its own dictionary.
-The bytes that the good dictionary saves over the bad one, per byte of text, are its advantage. A logistic curve
-(Platt, 1999), fitted on labelled texts that the dictionaries have not seen, turns that into a probability.
+The bytes that the good dictionary saves over the bad one, per byte of text, are its advantage. Isotonic regression
+(Zadrozny and Elkan, 2002) on labelled texts that the dictionaries have not seen turns that into a probability.
 
 Fitting uses a bounded sample. Scoring reads every byte of every text, in one scan without a shuffle.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,16 +24,28 @@ from shelfledger.llm.execution import Columns, map_chunks, with_computed
 
 _PIECE_BYTES = 1024
 _LEVEL = 3
+_FEWEST_SAMPLES = 5
 _CALIBRATION_FOLDS = 3
-_NEWTON_STEPS = 100
+# A few words say little, so every text is judged as if it went on with this many bytes of typical text.
+_PRIOR_BYTES = 100
+
+
+class _Pool(NamedTuple):
+    """Labelled texts with advantages from ``low`` to ``high``."""
+
+    low: float
+    high: float
+    good: int
+    size: int
 
 
 @dataclass(frozen=True)
 class CompressionClassifier:
     good_dictionary: bytes
     bad_dictionary: bytes
-    slope: float = 0.0
-    intercept: float = 0.0
+    typical_advantage: float = 0.0
+    calibration: tuple[tuple[float, float], ...] = ((0.0, 0.5),)
+    """The corners of the rising curve from advantage to score."""
 
     @classmethod
     def fit(
@@ -41,7 +54,7 @@ class CompressionClassifier:
         labels: DataFrame,
         documents_per_label: int = 2000,
         pieces_per_document: int = 3,
-        dictionary_bytes: int = 2**16,
+        dictionary_bytes: int = 2**15,
     ) -> CompressionClassifier:
         """Learn from the ``text`` of ``docs`` and the ``quality`` of ``labels`` (1 good, 0 bad), matched by ``doc_id``.
 
@@ -54,27 +67,29 @@ class CompressionClassifier:
         calibrates = F.pmod(F.xxhash64("pieces"), F.lit(_CALIBRATION_FOLDS)) == 0
         examples = sorted(sample.select("doc_id", "quality", "pieces", calibrates.alias("calibrates")).collect())
 
-        def dictionary(quality: int) -> bytes:
-            chosen = (row for row in examples if row.quality == quality and not row.calibrates)
-            return _train_dictionary([bytes(piece) for row in chosen for piece in row.pieces], dictionary_bytes)
-
-        model = cls(dictionary(1), dictionary(0))
+        good, bad = (
+            [bytes(piece) for row in examples if row.quality == quality and not row.calibrates for piece in row.pieces]
+            for quality in (1, 0)
+        )
+        model = cls(_train_dictionary(good, dictionary_bytes), _train_dictionary(bad, dictionary_bytes))
         unseen = [row for row in examples if row.calibrates]
-        advantages = model._advantages([row.pieces for row in unseen])
-        slope, intercept = _fit_logistic(advantages, np.array([row.quality == 1 for row in unseen], bool))
-        return replace(model, slope=slope, intercept=intercept)
+        if not unseen:
+            return model
+        texts, qualities = [row.pieces for row in unseen], np.array([row.quality for row in unseen])
+        model = replace(model, typical_advantage=float(np.median(model._advantages(texts))))
+        return replace(model, calibration=_isotonic_curve(model._advantages(texts), qualities))
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Each row with its ``advantage`` and its ``score``: the probability, from 0 to 1, that its ``text`` is good.
 
         These replace columns of the same names. Nothing but the text counts, so repeated rows get the same score. A
-        null or empty text has the advantage 0.
+        null or empty text gives no evidence, and scores like the typical labelled text.
         """
         return with_computed(docs, self._scores, "score double, advantage double")
 
     def _scores(self, texts: pa.Array) -> Columns:
         advantages = self._advantages([_pieces(text) for text in texts.cast(pa.large_binary()).to_pylist()])
-        return {"score": _sigmoid(self.slope * advantages + self.intercept), "advantage": advantages}
+        return {"score": np.interp(advantages, *np.transpose(self.calibration)), "advantage": advantages}
 
     def _advantages(self, texts: Sequence[Sequence[bytes]]) -> np.ndarray:
         def compressed_sizes(dictionary: bytes) -> np.ndarray:
@@ -84,7 +99,8 @@ class CompressionClassifier:
             return np.array([sum(len(compress(piece)) for piece in pieces) for pieces in texts], float)
 
         saved = compressed_sizes(self.bad_dictionary) - compressed_sizes(self.good_dictionary)
-        return saved / np.maximum([sum(map(len, pieces)) for pieces in texts], 1)
+        lengths = np.array([sum(map(len, pieces)) for pieces in texts])
+        return (saved + _PRIOR_BYTES * self.typical_advantage) / (lengths + _PRIOR_BYTES)
 
 
 def _sample(docs: DataFrame, labels: DataFrame, documents_per_label: int, pieces_per_document: int) -> DataFrame:
@@ -111,29 +127,24 @@ def _pieces(text: bytes | None) -> list[bytes]:
 
 
 def _train_dictionary(samples: list[bytes], size: int) -> bytes:
-    """A trained dictionary, or the samples themselves if they fit, in which case there is nothing to select."""
+    """A trained dictionary, or the samples themselves if they are fewer than the trainer accepts."""
     content = b"".join(samples)
-    if len(content) <= max(size, 16 * _PIECE_BYTES):
+    if len(content) <= _FEWEST_SAMPLES * _PIECE_BYTES:
         return content
-    return zstandard.train_dictionary(size, samples, k=200, d=6, level=_LEVEL).as_bytes()
-
-
-def _fit_logistic(values: np.ndarray, is_good: np.ndarray) -> tuple[float, float]:
-    """Slope and intercept by Newton's method. Platt's softened targets keep them finite for separable labels."""
-    if not len(values):
-        return 0.0, 0.0
-    good, bad = is_good.sum(), (~is_good).sum()
-    targets = np.where(is_good, (good + 1) / (good + 2), 1 / (bad + 2))
-    centre, scale = values.mean(), values.std() or 1.0
-    features = np.column_stack([(values - centre) / scale, np.ones(len(values))])
-    weights = np.zeros(2)
-    for _ in range(_NEWTON_STEPS):
-        predicted = _sigmoid(features @ weights)
-        curvature = features.T * (predicted * (1 - predicted)) @ features + 1e-6 * np.eye(2)
-        step = np.linalg.solve(curvature, features.T @ (targets - predicted))
-        weights += step / max(1.0, np.abs(step).max())
-    return float(weights[0] / scale), float(weights[1] - weights[0] * centre / scale)
-
-
-def _sigmoid(values: np.ndarray) -> np.ndarray:
-    return 0.5 + 0.5 * np.tanh(values / 2)
+    return zstandard.train_dictionary(size, samples, k=200, d=6, split_point=1.0, level=_LEVEL).as_bytes()
+
+
+def _isotonic_curve(values: np.ndarray, labels: np.ndarray) -> tuple[tuple[float, float], ...]:
+    """The rising curve that fits the labels best, by pooling adjacent violators. It stays clear of 0 and 1."""
+    distinct, places = np.unique(values, return_inverse=True)
+    pools: list[_Pool] = []
+    for value, good, count in zip(distinct, np.bincount(places, labels), np.bincount(places), strict=True):
+        pool = _Pool(float(value), float(value), int(good), int(count))
+        while pools and pools[-1].good * pool.size >= pool.good * pools[-1].size:
+            before = pools.pop()
+            pool = _Pool(before.low, pool.high, before.good + pool.good, before.size + pool.size)
+        pools.append(pool)
+    doubt = 1 / (len(values) + 2)
+    return tuple(
+        (end, doubt + (1 - 2 * doubt) * pool.good / pool.size) for pool in pools for end in (pool.low, pool.high)
+    )
