@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from pathlib import Path
 from typing import TypeVar
 
 import pyarrow as pa
@@ -60,6 +62,23 @@ def is_local(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def session_with(spark: SparkSession, values: Mapping[str, str]) -> SparkSession:
+    """A session with the SQL settings of this one and the given ones. Jobs that run in this one are not affected."""
+    own = spark.newSession()
+    for name, value in {**spark.conf.getAll, **values}.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    return own
+
+
+def share_library(spark: SparkSession) -> None:
+    """Let a local session's Python workers import this library from a checkout. A cluster has ``--py-files``."""
+    if is_local(spark):
+        environment = spark.sparkContext.environment
+        paths = [*environment.get("PYTHONPATH", "").split(os.pathsep), str(Path(__file__).parents[1])]
+        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys(filter(None, paths)))
+
+
 def full_parallelism(spark: SparkSession) -> int:
     """The tasks for a step that turns few rows into many. Judging by its input, Spark would give it too few."""
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
