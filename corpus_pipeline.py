@@ -31,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def keep_first_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the smallest id of each group of documents that share 80% of their five-word shingles."""
-    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8).select(DOCUMENT_COLUMNS)
+    return drop_near_duplicates(docs, shingle_words=5, threshold=0.8, passes=2).select(DOCUMENT_COLUMNS)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
-from pathlib import Path
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfledger.llm.arrays import CHUNK_BYTES, chunk_slices
-from shelfledger.session import is_local, temporary_settings
+from shelfledger.session import share_library, temporary_settings
 from shelfledger.storage.scratch import materialize_result
 
 Columns = Mapping[str, object]
@@ -72,11 +70,8 @@ def with_computed(rows: DataFrame, function: Callable[..., Columns], schema: str
 
 
 def _prepare(spark: SparkSession, schema: str) -> pa.Schema:
-    """The Arrow form of a schema. Also lets a local session's workers find this library if it is not installed."""
-    if is_local(spark):
-        environment, root = spark.sparkContext.environment, str(Path(__file__).parents[2])
-        paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
-        environment["PYTHONPATH"] = os.pathsep.join(dict.fromkeys([*paths, root]))
+    """Make the session ready for a Python step, and return the Arrow form of the step's schema."""
+    share_library(spark)
     return to_arrow_schema(StructType.fromDDL(schema))
 
 

@@ -33,45 +33,50 @@ from shelfledger.llm.parity_sketch import BAND_MASK, SketchLayout
 from shelfledger.llm.recurrence import recurring_keys
 from shelfledger.operators.graphs import connected_components
 from shelfledger.operators.joins import lookup, with_group_totals
-from shelfledger.storage.scratch import materialize
+from shelfledger.operators.keyed import union_all
+from shelfledger.storage.scratch import materialize, materialize_result
 
 _NEIGHBOURHOOD = ["pivot", "band"]
 _TILE_SHINGLES = 2**20
 
 
 def near_duplicate_groups(
-    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_documents: int = 256
+    docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, tile_documents: int = 256, passes: int = 1
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id that links lead to.
 
     Two documents link if the Jaccard similarity of their sets of shingles is at least ``threshold``. Only A to Z are
     lower-cased. A text with fewer than ``shingle_words`` words is one shingle. A null text or one without words has
     none and links with nothing. Nor does a row without ``doc_id``, whose component is null. Repeated rows are one
-    document and get the same result. Other columns are ignored. ``tile_documents`` bounds a task's memory and has no
-    influence on the result.
+    document and get the same result. Other columns are ignored.
+
+    Two settings have no influence on the result. ``tile_documents`` bounds a task's memory. With more ``passes`` the
+    size bands take turns, which divides the largest shuffle at the price of reading the texts again.
     """
-    if shingle_words < 1:
-        raise ValueError("a shingle needs at least one word")
+    if min(shingle_words, tile_documents, passes) < 1:
+        raise ValueError("shingle_words, tile_documents and passes must be positive")
     texts = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), or_empty("text").alias("text"))
-    return in_steps(docs.sparkSession, _Join(texts, shingle_words, SketchLayout(threshold), tile_documents).groups)
+    join = _Join(texts, shingle_words, SketchLayout(threshold), tile_documents, passes)
+    return in_steps(docs.sparkSession, join.groups)
 
 
-def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
+def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, passes: int = 1) -> DataFrame:
     """The rows, with all their columns, of the first document of each group of ``near_duplicate_groups``."""
-    later = near_duplicate_groups(docs, shingle_words, threshold).where("doc_id != component_id")
+    later = near_duplicate_groups(docs, shingle_words, threshold, passes=passes).where("doc_id != component_id")
     return docs.join(later.select("doc_id"), "doc_id", "left_anti")
 
 
 class _Join:
-    def __init__(self, texts: DataFrame, shingle_words: int, layout: SketchLayout, tile_documents: int) -> None:
+    def __init__(self, texts: DataFrame, width: int, layout: SketchLayout, tile_documents: int, passes: int) -> None:
         self._texts = texts
-        self._width = shingle_words
+        self._width = width
+        self._turns = [range(first, len(layout.largest_sizes), passes) for first in range(passes)]
         self._layout = layout
         self._tile_sizes = [max(1, min(tile_documents, _TILE_SHINGLES // size)) for size in layout.largest_sizes]
 
     def groups(self) -> DataFrame:
         classes = materialize(self._classes())
-        members = materialize(_neighbourhoods(self._rare_blocks(classes)))
+        members = materialize_result(classes.sparkSession, lambda: _neighbourhoods(self._rare_blocks(classes)))
         wanted = self._texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
         sets = materialize(map_chunks(wanted, partial(_packed_sets, width=self._width), "doc_id bigint, tokens binary"))
 
@@ -90,16 +95,20 @@ class _Join:
         classes = with_group_totals(described, ["digest"], F.min("doc_id").alias("first_copy")).drop("digest")
         return classes.withColumn("first_copy", F.expr("if(n_shingles = 0 OR doc_id IS NULL, doc_id, first_copy)"))
 
-    def _rare_blocks(self, classes: DataFrame) -> DataFrame:
-        """The blocks that a set must be joined on, with how ``typical`` the set is of those it shares blocks with."""
-        keys_of = partial(_sketch_blocks, width=self._width, layout=self._layout)
+    def _recurring_blocks(self, classes: DataFrame, bands: range) -> DataFrame:
+        """The blocks of first copies that occur more than once, with the ``quorum`` of their sketch."""
+        keys_of = partial(_sketch_blocks, width=self._width, layout=self._layout, bands=bands)
         band = F.col("key").bitwiseAND(BAND_MASK).cast("int")
-        blocks = materialize(
+        return materialize(
             recurring_keys(self._texts.dropna(), keys_of, "key bigint, doc_id bigint")
             .join(classes.where("doc_id = first_copy"), "doc_id")
             .select("doc_id", "key", band.alias("band"), F.try_element_at("quorums", band).alias("quorum"))
             .distinct()
         )
+
+    def _rare_blocks(self, classes: DataFrame) -> DataFrame:
+        """The blocks that a set must be joined on, with how ``typical`` the set is of those it shares blocks with."""
+        blocks = union_all(self._recurring_blocks(classes, bands) for bands in self._turns)
         shared = blocks.groupBy("key").count().where("count > 1")
         sketch = Window.partitionBy("doc_id", "band")
         return materialize(
@@ -195,12 +204,13 @@ def _packed_sets(batch: pa.RecordBatch, width: int) -> Columns:
     return {"doc_id": batch["doc_id"], "tokens": [tokens.tobytes() for tokens in _shingle_sets(batch["text"], width)]}
 
 
-def _sketch_blocks(batch: pa.RecordBatch, width: int, layout: SketchLayout) -> dict[str, np.ndarray]:
+def _sketch_blocks(batch: pa.RecordBatch, width: int, layout: SketchLayout, bands: range) -> dict[str, np.ndarray]:
     doc_ids, keys = [], []
     for doc_id, tokens in zip(batch["doc_id"].to_pylist(), _shingle_sets(batch["text"], width), strict=True):
         for band in layout.bands(len(tokens)):
-            doc_ids.append(doc_id)
-            keys.append(layout.block_keys(tokens, band))
+            if band in bands:
+                doc_ids.append(doc_id)
+                keys.append(layout.block_keys(tokens, band))
     return {
         "key": np.concatenate([np.empty(0, np.int64), *keys]),
         "doc_id": np.repeat(np.array(doc_ids, np.int64), [len(blocks) for blocks in keys]),

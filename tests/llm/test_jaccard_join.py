@@ -62,7 +62,7 @@ def test_no_link_is_lost_in_a_large_group_at_the_threshold_or_along_a_chain(spar
     rows = list(enumerate([*chain, *(edited(chance, original, chance.randint(2, 4)) for _ in range(300))]))
     wanted = brute_force(rows, 5, 80)
     assert 10 < len({component for *_, component in wanted}) < 290
-    assert tuples(near_duplicate_groups(texts_table(spark, rows), tile_documents=40)) == wanted
+    assert tuples(near_duplicate_groups(texts_table(spark, rows), tile_documents=40, passes=2)) == wanted
 
 
 def test_exactly_the_threshold_links_and_the_first_of_a_group_stays_with_its_columns(spark):
