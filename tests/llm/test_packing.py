@@ -49,6 +49,14 @@ def test_the_encoder_gives_the_ids_of_the_tokenizer_even_when_it_must_forget_wor
         assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == wanted
 
 
+def test_random_letters_marks_and_spaces_get_the_ids_of_the_tokenizer():
+    tokenizer, chance = Tokenizer.from_file(tokenizer_file()), random.Random(2)
+    characters = [*map(chr, range(0x480)), *"aeEsStT'.,!#  " * 100]
+    texts = ["".join(chance.choices(characters, k=60)) for _ in range(2000)]
+    ids, offsets = tokenizing.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    assert [own.tolist() for own in np.split(ids, offsets[1:-1])] == [tokenizer.encode(text).ids for text in texts]
+
+
 def test_each_piece_goes_to_the_fullest_level_that_leaves_the_smallest_sum_of_squares():
     capacity, chance, levels = 12, random.Random(3), Counter()
     packer = SumOfSquaresPacker(capacity, max_padding=0, max_open=10**6)
