@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
-columns of ``documents``.
+columns of ``documents``; further columns are dropped, and no rows give no rows. Null and blank texts end at the first
+stage. A null source is a source like any other. A row without id is compared with no other, and repeated rows are one
+document, so deduplication keeps both kinds. The operators' docstrings say how they settle ties.
 """
 
 from __future__ import annotations
@@ -23,9 +25,12 @@ MIN_LANGUAGE_SCORE = 0.2
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without letters or unlike every labelled language, and name the language where it is missing."""
-    predicted = LanguageFilters.fit(docs).predict(docs)
-    known = predicted.where(F.col("lang_score") >= MIN_LANGUAGE_SCORE)
+    """Drop documents without letters or unlike every labelled language, and name the language where it is missing.
+
+    If no document is labelled there is nothing to judge by, and all stay.
+    """
+    filters = LanguageFilters.fit(docs)
+    known = filters.predict(docs).where(F.col("lang_score") >= (MIN_LANGUAGE_SCORE if filters.languages else 0))
     return known.withColumn("lang", F.coalesce("lang", "lang_pred")).select(DOCUMENT_COLUMNS)
 
 
@@ -42,8 +47,11 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Bring the sources to their weights: a document is left out, or appears once or twice."""
-    return apply_mix(docs, standard_mix(docs)).select(DOCUMENT_COLUMNS)
+    """Bring the sources to their weights: a document is left out, or appears once or twice.
+
+    Each file is in the order of the mix, so sources alternate and the copies of a document lie far apart.
+    """
+    return apply_mix(docs, standard_mix(docs)).sortWithinPartitions("position").select(DOCUMENT_COLUMNS)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -15,13 +15,14 @@ import sys
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import cache
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shelfledger.llm.arrays import offsets_of, window_hashes
+from shelfledger.llm.arrays import CHUNK_BYTES, offsets_of, window_hashes
 from shelfledger.llm.execution import Columns, map_chunks, with_computed
 
 UNDETERMINED = "und"
@@ -142,17 +143,18 @@ def _count_grams(batch: pa.RecordBatch) -> Columns:
 
 
 def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each order, the text number and hash of each n-gram of lower-case letters and single word boundaries."""
+    """In portions, the text number and hash of each n-gram of lower-case letters and single word boundaries."""
     padded = [f" {text or ''} " for text in texts.to_pylist()]
     starts = offsets_of([len(text) for text in padded])[:-1]
     letters = _lower_case_letters()[np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32)]
     kept = letters != _BOUNDARY
     kept[1:] |= kept[:-1].copy()
     kept[starts] = True
-    symbols = letters[kept].astype(np.uint64)
-    owners = np.repeat(np.arange(len(texts)), np.add.reduceat(kept, starts, dtype=np.int64))
-    for order in _ORDERS:
-        grams = window_hashes(symbols, order)
+    symbols = letters[kept]
+    all_owners = np.repeat(np.arange(len(texts), dtype=np.int32), np.add.reduceat(kept, starts, dtype=np.int64))
+    for first, order in product(range(0, len(symbols), CHUNK_BYTES), _ORDERS):
+        portion = slice(first, first + CHUNK_BYTES + order - 1)
+        grams, owners = window_hashes(symbols[portion], order), all_owners[portion].astype(np.int64)
         within_text = owners[: len(grams)] == owners[order - 1 :]
         yield owners[: len(grams)][within_text], grams[within_text]
 
