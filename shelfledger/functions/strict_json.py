@@ -1,7 +1,12 @@
-"""JSON parsing that accepts exactly one well-formed object, and coerces nothing."""
+"""JSON parsing that accepts exactly one well-formed object, coerces nothing, and keeps the digits of numbers."""
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Sequence
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -16,26 +21,107 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
 }
 
+# A name that no document can know.
+_SECRET = f"_{uuid.uuid4().hex}"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"{_STRING_CONTENT}")*+)([-\d][-+.\deE]*+)'
+# How a text field begins if Spark may have respelled a number while turning another kind of value into text.
+_MAYBE_RESPELLED = r'\A(?:(?:-?\d++\.\d++(?:E-?\d++)?|"-?Infinity"|0)\z|[\[{])'
+
 
 def parse_object(text: Column, shape: T.StructType) -> Column:
     """The text as a struct, or null unless it is one JSON object whose declared fields all have their type.
 
-    ``from_json`` stops after the first value and would accept anything behind it. Inside an envelope, trailing text
-    either breaks the syntax, adds a second item or hides the closing field.
+    A text field takes any value; one that is not a string as its JSON text, with numbers spelled as they came.
     """
-    envelope = struct_of(items=T.ArrayType(shape), closed=BOOLEAN, _misfit=STRING)
-    parsed = F.from_json(F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')), envelope, _STRICT)
-    return computed_once(
-        parsed,
-        lambda it: F.when(it["closed"] & it["_misfit"].isNull() & (F.size(it["items"]) == 1), it["items"][0]),
-    )
+
+    def exact(record: Column) -> Column:
+        parsed_again = F.when(_maybe_respelled(record, shape), _with_digits_kept(text, shape))
+        return parsed_again.otherwise(record.dropFields(_SECRET))
+
+    return computed_once(_enveloped(text, shape), exact)
 
 
 def is_object(text: Column) -> Column:
     """Whether the text is one well-formed JSON object."""
-    return parse_object(text, struct_of()).isNotNull()
+    return _enveloped(text, struct_of()).isNotNull()
 
 
 def parse_fields(text: Column, shape: T.StructType) -> Column:
     """The fields of a JSON object, with null in place of each one that has the wrong type."""
     return F.from_json(text, shape, _STRICT)
+
+
+def field_texts(text: Column, names: Sequence[str]) -> Column:
+    """A struct of the JSON text of some fields of a well-formed object: strings in quotes, null if missing or null."""
+    fields = parse_fields(_marked(text), struct_of(**{f"s{name}": STRING for name in names}))
+    texts = F.transform(computed_once(fields, lambda it: F.array(*(it[f"s{name}"] for name in names))), _unmarked)
+    return computed_once(texts, lambda it: F.struct(*(it[index].alias(name) for index, name in enumerate(names))))
+
+
+def item_texts(text: Column, name: str) -> Column:
+    """The JSON text of each element in a field of a well-formed object, or null if the field is not an array."""
+    fields = parse_fields(_marked(text), struct_of(**{f"s{name}": T.ArrayType(STRING)}))
+    return F.transform(fields[f"s{name}"], _unmarked)
+
+
+def _enveloped(text: Column, shape: T.StructType) -> Column:
+    """The record with one more field, or null.
+
+    ``from_json`` stops after the first value and would accept anything behind it. So the text is parsed as the first
+    of two items in an array. A text that closes the array cannot open it again or supply the second item, since both
+    take the secret name.
+    """
+    item = T.StructType([*shape, T.StructField(_SECRET, BOOLEAN)])
+    envelope = struct_of(**{_SECRET: T.ArrayType(item)}, _misfit=STRING)
+    parsed = parse_fields(F.concat(F.lit(f'{{"{_SECRET}":['), text, F.lit(f',{{"{_SECRET}":true}}]}}')), envelope)
+    return computed_once(
+        parsed, lambda it: F.when(it["_misfit"].isNull() & F.get(it[_SECRET], 1)[_SECRET], it[_SECRET][0])
+    )
+
+
+def _maybe_respelled(value: Column, data_type: T.DataType) -> Column:
+    if isinstance(data_type, T.ArrayType):
+        return F.exists(value, lambda item: _maybe_respelled(item, data_type.elementType))
+    if isinstance(data_type, T.StructType):
+        inner = [field for field in data_type if not isinstance(field.dataType, T.NumericType)]
+        return reduce(or_, (_maybe_respelled(value[field.name], field.dataType) for field in inner), F.lit(False))
+    return value.rlike(_MAYBE_RESPELLED)
+
+
+def _marked(text: Column) -> Column:
+    """Well-formed JSON with ``s`` at the start of every name and string, and every number as a string after ``n``.
+
+    Read as text, each value then still shows what kind it is, and no number passes through a double.
+    """
+    strings_marked = F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"s$1"')
+    return F.regexp_replace(strings_marked, _NEXT_NUMBER, '$1"n$2"')
+
+
+def _unmarked(value: Column) -> Column:
+    """The JSON text of a value of marked JSON that was read as text."""
+    token = F.when(value.rlike(r"\A[sn]"), F.regexp_replace(F.to_json(F.array(value)), r"\A\[|\]\z", ""))
+    return F.regexp_replace(F.coalesce(token, value), f'"n([^"]++)"|(")s({_STRING_CONTENT}")', "$1$2$3")
+
+
+def _with_digits_kept(text: Column, shape: T.StructType) -> Column:
+    """A record that is known to fit, parsed by way of a copy in which every number is a string between secrets."""
+
+    def as_text(data_type: T.DataType) -> T.DataType:
+        if isinstance(data_type, T.StructType):
+            return struct_of(**{field.name: as_text(field.dataType) for field in data_type})
+        return T.ArrayType(as_text(data_type.elementType)) if isinstance(data_type, T.ArrayType) else STRING
+
+    def number_fields(data_type: T.DataType, name: str) -> list[str]:
+        if isinstance(data_type, T.StructType):
+            return [found for field in data_type for found in number_fields(field.dataType, field.name)]
+        if isinstance(data_type, T.ArrayType):
+            return number_fields(data_type.elementType, name)
+        return [] if data_type == STRING else [name]
+
+    number = f"{_SECRET}([^_]++){_SECRET}"
+    copy = F.to_json(parse_fields(F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_SECRET}$2{_SECRET}"'), as_text(shape)))
+    names = "|".join(number_fields(shape, ""))
+    in_number_field = f'("(?:{names})":)"{number}"'
+    return parse_fields(F.regexp_replace(copy, rf'{in_number_field}|\\"{number}\\"|{number}', "$1$2$3$4"), shape)

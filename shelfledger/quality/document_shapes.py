@@ -18,8 +18,9 @@ from pyspark.sql import types as T
 from shelfledger.functions.strict_json import is_object
 from shelfledger.operators.keyed import union_all
 from shelfledger.schemas import PRODUCT_FEED, REVIEW_FEED, Feed
+from shelfledger.session import session_with
 from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.scratch import materialize
+from shelfledger.storage.scratch import materialize_result
 
 _DOCUMENT_FEEDS = (PRODUCT_FEED, REVIEW_FEED)
 
@@ -87,10 +88,10 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_layouts(data: Dataset) -> DataFrame:
     """Per run, feed and layout: the number of ``documents``, and their ``fields`` as structs of path and kind."""
     # As in the typed parse, the last value of a repeated field name counts.
-    data.spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    documents = union_all(_layout_per_document(data.responses_to_parse(feed), feed) for feed in _DOCUMENT_FEEDS)
+    lenient = Dataset(session_with(data.spark, {"spark.sql.variant.allowDuplicateKeys": "true"}), data.root.uri)
+    documents = union_all(_layout_per_document(lenient.responses_to_parse(feed), feed) for feed in _DOCUMENT_FEEDS)
     counted = documents.distinct().groupBy("run_date", "feed", "layout").agg(F.count("*").alias("documents"))
-    objects = materialize(counted).where(F.col("layout").startswith("OBJECT"))
+    objects = materialize_result(data.spark, lambda: counted).where(F.col("layout").startswith("OBJECT"))
     return objects.withColumn("fields", _fields_of(F.col("layout"))).drop("layout")
 
 

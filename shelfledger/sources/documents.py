@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from shelfledger.functions.calendar import utc_time
 from shelfledger.functions.reuse import computed_once
-from shelfledger.functions.strict_json import is_object, parse_fields, parse_object
+from shelfledger.functions.strict_json import is_object, item_texts, parse_fields, parse_object
 from shelfledger.schemas import (
     BIGINT,
     ENTRY_SHAPE,
@@ -171,7 +171,7 @@ def _judged(responses: DataFrame, parsed: Column, body_reasons: str, contents: s
 @cache
 def _parsed_body(shape: T.StructType) -> Column:
     """The typed ``record``, and whether the body ``is_object``. Only a body that does not fit is parsed again."""
-    body = _delivered_body()
+    body = delivered_body()
     return computed_once(
         parse_object(body, shape),
         lambda record: F.struct(record.alias("record"), (record.isNotNull() | is_object(body)).alias("is_object")),
@@ -185,7 +185,7 @@ def _parsed_page(shape: T.StructType) -> Column:
     A page is parsed once, straight into typed records. Only a page with a flaw is taken apart element by element,
     so that a bad element does not spoil its neighbours.
     """
-    body = _delivered_body()
+    body = delivered_body()
 
     def read(page: Column) -> Column:
         flawless = F.forall(page["data"], lambda record: record["id"].isNotNull())
@@ -197,21 +197,17 @@ def _parsed_page(shape: T.StructType) -> Column:
 
 
 def _salvage_page(body: Column, shape: T.StructType) -> Column:
-    def judge(text: Column, value: Column) -> Column:
-        # As text, a JSON string that quotes an object looks like the object itself; only the variant tells them apart.
-        quoted = F.schema_of_variant(value).eqNullSafe("STRING")
+    def judge(text: Column) -> Column:
         return computed_once(
-            parse_object(F.when(~quoted, text), shape),
+            parse_object(text, shape),
             lambda record: _element(
                 record,
                 F.when(record.isNull(), "wrong_type").when(record["id"].isNull(), "null_id"),
-                F.when(record["id"].isNull(), F.coalesce(F.when(quoted, F.to_json(value)), text, F.lit("null"))),
+                F.when(record["id"].isNull(), F.coalesce(text, F.lit("null"))),
             ),
         )
 
-    values = F.coalesce(F.try_variant_get(F.try_parse_json(body), "$.data", "array<variant>"), F.array())
-    texts = parse_fields(body, _page_shape(STRING))
-    return computed_once(texts, lambda page: _page(page, F.zip_with(page["data"], values, judge)))
+    return _page(parse_fields(body, _page_shape(STRING)), F.transform(item_texts(body, "data"), judge))
 
 
 def _page_shape(element: T.DataType) -> T.StructType:
@@ -226,5 +222,6 @@ def _element(record: Column, reason: Column, raw_text: Column) -> Column:
     return F.struct(record.alias("record"), reason.alias("reason"), raw_text.alias("raw_text"))
 
 
-def _delivered_body() -> Column:
+def delivered_body() -> Column:
+    """The body of a response if its status says that it succeeded."""
     return F.when(F.col("status_code") == HTTPStatus.OK.value, F.col("body"))

@@ -9,6 +9,7 @@ from pathlib import Path
 from shelfledger.plans.collection import collect_product_reviews, crawl_listing_ids
 from shelfledger.plans.export import export_product_documents
 from shelfledger.plans.parsing import parse_product_documents
+from shelfledger.quality.document_shapes import infer_document_schema
 from shelfledger.schemas import PRODUCT_FEED, PRODUCTS, REVIEW_FEED
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.landing import ingest_landed_page_files
@@ -32,6 +33,9 @@ PRODUCT_VERDICTS = {
     '{"id":1': "not_json",
     '{"id":1} and more': "not_json",
     '{"id":1},{"id":2}': "not_json",
+    '{"id":1}],"x":[1': "not_json",
+    '{"id":1}],"closed":true} junk': "not_json",
+    '{"id":1},{}],"items":[{"id":2}': "not_json",
     '[{"id":1}]': "not_json",
     "{'id':1}": "not_json",
     "null": "not_json",
@@ -58,6 +62,29 @@ def test_text_is_unescaped_and_other_values_in_text_fields_keep_their_json(spark
     assert product["price"] == 25990001
 
 
+def test_numbers_in_text_fields_keep_their_digits(spark, make_dir):
+    values = ["25990001.5", "12345678901234567890.5", "1.50", "1e999", "-0", r'{"id":[2e3,"\"1.0"],"price":0.10}']
+    products = [response(id_, f'{{"id":{id_},"name":{value},"price":2.50}}') for id_, value in enumerate(values)]
+    reviews = ",".join(f'{{"id":{id_},"created_by":{{"name":{value}}}}}' for id_, value in enumerate(values))
+    pages = [response(1, f'{{"data":[{reviews}]}}'), response(2, f'{{"data":[{reviews},7]}}')]
+    data = Dataset(spark, make_dir(product_responses=products, review_responses=pages))
+    assert tuples(data.good(PRODUCT_FEED).select("product_id", "name", "price")) == [
+        (id_, value, 2.5) for id_, value in enumerate(values)
+    ]
+    assert tuples(data.good(REVIEW_FEED).select("review_id", "author_name")) == sorted([*enumerate(values)] * 2)
+
+
+def test_a_quoted_review_is_rejected_beside_repeated_names_whatever_ran_before(spark, make_dir):
+    data_dir = make_dir(review_responses=[response(1, r'{"data":[{"id":1,"x":1,"x":2},"{\"id\":4}"]}')])
+
+    def verdicts() -> list[tuple]:
+        return tuples(Dataset(spark, data_dir).judged(REVIEW_FEED).select("position", "reason"), by_first=True)
+
+    before, session_settings = verdicts(), spark.conf.getAll
+    assert ("x",) in tuples(infer_document_schema(spark, data_dir).select("path"))
+    assert before == verdicts() == [(1, None), (2, "wrong_type")] and spark.conf.getAll == session_settings
+
+
 def test_a_bad_element_spoils_neither_its_neighbours_nor_their_positions(spark, make_dir):
     body = page({"id": 1}, None, {"id": 3, "rating": 4.5}, '{"id":4}', {"rating": 5}, {"id": 6}, last_page="2")
     judged = records(Dataset(spark, make_dir(review_responses=[response(1, body)])).judged(REVIEW_FEED))
