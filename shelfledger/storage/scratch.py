@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -52,6 +53,16 @@ def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) ->
         return result.write_table(compute())
 
 
+def leaving_no_steps(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorates a job, whose first argument is the session, so that only its result stays in the shared space."""
+
+    @wraps(job)
+    def tidy_job(spark: SparkSession, *arguments: object, **options: object) -> DataFrame:
+        return materialize_result(spark, partial(job, spark, *arguments, **options))
+
+    return tidy_job
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Remove, at the end of the block, whatever was materialized inside it. Results must be written elsewhere."""

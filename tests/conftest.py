@@ -1,6 +1,5 @@
 from __future__ import annotations
 
-import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
@@ -10,7 +9,7 @@ from pyspark.sql import SparkSession
 from shelfledger.session import start_session
 from shelfledger.storage.locations import Location
 from tests.awkward_shop import awkward_tables
-from tests.support import write_tables
+from tests.support import sample_dir, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -37,7 +36,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def shop_dir() -> str:
     """Realistic responses and stored tables."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_dir("sf0.01")
 
 
 @pytest.fixture(scope="session")

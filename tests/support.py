@@ -5,14 +5,17 @@ from __future__ import annotations
 import datetime as dt
 import json
 import math
-from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+import os
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import takewhile
 from operator import itemgetter
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -31,6 +34,13 @@ SCHEMAS = {feed.table: feed.schema for feed in FEEDS} | {
 DAY = dt.date(2024, 12, 28)
 
 
+def sample_dir(scale: str) -> str:
+    """One of the folders of sample tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
+
+
 def day(offset: int) -> dt.date:
     return DAY + dt.timedelta(days=offset)
 
@@ -155,19 +165,22 @@ def final_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name, None) for name in values}
-    try:
-        for name, value in values.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+def work_done(spark: SparkSession, action: Callable[[], object]) -> Counter[str]:
+    """The rows that the stages of an action ``read`` from files and ``shuffled``, by Spark's own account."""
+    context, gateway = spark.sparkContext._jsc.sc(), spark.sparkContext._gateway
+
+    def newest_stages() -> Iterator:
+        context.listenerBus().waitUntilEmpty()
+        no_quantiles = gateway.new_array(gateway.jvm.double, 0)
+        stages = context.statusStore().stageList(None, False, False, no_quantiles, None).iterator()
+        while stages.hasNext():
+            yield stages.next()
+
+    last_before, work = next((stage.stageId() for stage in newest_stages()), -1), Counter()
+    action()
+    for stage in takewhile(lambda stage: stage.stageId() > last_before, newest_stages()):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords())
+    return work
 
 
 def _sort_key(row: tuple) -> tuple:

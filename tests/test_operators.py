@@ -15,8 +15,8 @@ from shelfledger.operators.keyed import KeyViolation, check_key, upsert
 from shelfledger.operators.sampling import draw_per_group
 from shelfledger.operators.sequences import exact_median, with_numbers, with_previous, with_running_total
 from shelfledger.plans.collection import sample_listed_products
-from shelfledger.session import small_table
-from tests.support import expected, records, settings, tuples
+from shelfledger.session import small_table, temporary_settings
+from tests.support import expected, records, tuples
 
 COLUMNS = "id int, key int, value int"
 
@@ -38,7 +38,7 @@ def groups(rows) -> dict[int | None, list[tuple]]:
 @pytest.fixture
 def many_slices(spark):
     """Keeps Spark from merging small partitions, so that large groups really span several."""
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         yield
 
 

@@ -13,10 +13,10 @@ from shelfledger.operators.joins import lookup, with_group_totals
 from shelfledger.operators.keyed import latest_per_key, one_per_key
 from shelfledger.operators.sequences import with_previous
 from shelfledger.schemas import FEEDS
-from shelfledger.session import run_together
+from shelfledger.session import run_together, temporary_settings
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.documents import good_records
-from tests.support import DAY, assert_same, expected, final_plan, settings, tuples
+from tests.support import DAY, assert_same, expected, final_plan, tuples
 
 
 @pytest.fixture
@@ -29,7 +29,7 @@ def as_if_large(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     }
-    with settings(spark, limits):
+    with temporary_settings(spark, limits):
         yield
 
 
@@ -60,7 +60,7 @@ def test_winners_and_copies_are_thinned_out_before_the_shuffle(lopsided):
 
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_parsing_is_one_pass_in_the_jvm_with_the_run_filter_pushed_down(spark, awkward_dir, feed):
-    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+    with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(good_records(Dataset(spark, awkward_dir).responses(feed, [DAY]), feed))
     assert f"EqualTo(run_date,{DAY})" in plan
     assert "Exchange" not in plan and "Python" not in plan
