@@ -52,14 +52,28 @@ def absent_from(batch: DataFrame, target: DataFrame, key: Sequence[str]) -> Data
     return batch.join(target.select(*key), list(key), "left_anti")
 
 
+def replace_keys(target: DataFrame, batch: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
+    """The target with the batch's most recent row in place of, or in addition to, its own for each of the batch's keys.
+
+    The target is scanned once. While the batch's keys are small enough for Spark to broadcast, it is not shuffled.
+    """
+    return absent_from(target, batch, key).unionByName(latest_per_key(batch, key, recency))
+
+
 def upsert(target: DataFrame, batch: DataFrame, key: Sequence[str], recency: Sequence[str]) -> DataFrame:
-    """The target with a batch merged in; where both have a key, the more recent row wins.
+    """Like ``replace_keys``, but a target row stays if it is more recent than the batch's.
 
-    Only target rows that the batch touches are ranked. While the batch's keys are small enough for Spark to
-    broadcast, the rest of the target streams through without a shuffle.
+    The target's rows are still scanned once. Only its key and ``recency`` columns are read a second time.
     """
-    touched = target.join(batch.select(*key), list(key), "left_semi")
-    return absent_from(target, batch, key).unionByName(latest_per_key(touched.unionByName(batch), key, recency))
+
+    def ranks(rows: DataFrame) -> DataFrame:
+        return rows.select(*(F.col(name).alias(f"_other_{name}") for name in key), F.struct(*recency).alias("_other"))
+
+    same_key, own = [F.col(name) == F.col(f"_other_{name}") for name in key], F.struct(*recency)
+    rivals = ranks(target.join(batch.select(*key), list(key), "left_semi"))
+    staying = target.join(ranks(batch), [*same_key, own <= F.col("_other")], "left_anti")
+    arriving = latest_per_key(batch, key, recency).join(rivals, [*same_key, own < F.col("_other")], "left_anti")
+    return staying.unionByName(arriving)
 
 
 def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -6,12 +6,20 @@ import datetime as dt
 from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from shelfledger.functions.calendar import place_among
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.keyed import absent_from, first_per_key, latest_per_key, refusing_nulls, union_all, upsert
+from shelfledger.operators.keyed import (
+    absent_from,
+    first_per_key,
+    latest_per_key,
+    refusing_nulls,
+    replace_keys,
+    union_all,
+    upsert,
+)
 from shelfledger.schemas import SOURCE, SOURCE_RUN
 from shelfledger.storage.locations import Location
 from shelfledger.storage.tables import COMPACTED, DELETED, RECENCY, WRITTEN_IN, Draft, Table, Version
@@ -20,7 +28,8 @@ from shelfledger.storage.tables import COMPACTED, DELETED, RECENCY, WRITTEN_IN,
 MAX_CHANGE_FOLDERS = 16
 REWRITE_SHARE = 0.25
 
-_IS_LIVE = f"{DELETED} IS NOT TRUE"
+IS_LIVE = f"{DELETED} IS NOT TRUE"
+_FOLDED = "merged"
 
 
 class KeyedTable(Table):
@@ -29,20 +38,14 @@ class KeyedTable(Table):
     def read_with_source(self, number: int | None = None) -> DataFrame:
         version = self.version(number)
         if version.base and version.changes:
-            rows = upsert(self.scan(version.base), self.scan(version.changes), self.spec.key, RECENCY)
+            # Only a base that changes were folded into has sources, and so rows that a late change must not replace.
+            merge = upsert if any(path.endswith(f"/{_FOLDED}") for path in version.base) else replace_keys
+            rows = merge(self.scan(version.base), self.scan(version.changes), self.spec.key, RECENCY)
         elif len(version.changes) > 1:
             rows = latest_per_key(self.scan(version.changes), self.spec.key, RECENCY)
         else:
             rows = self.scan(version.folders)
-        return rows.where(_IS_LIVE)
-
-    def read_matching(self, wanted: DataFrame) -> DataFrame:
-        """The rows, with their source, that agree with a ``wanted`` row on columns that no upsert changes.
-
-        Only the matching rows are merged, so a small batch can consult a large table cheaply.
-        """
-        matching = lookup(self.scan(self.version().folders), wanted.distinct(), wanted.columns, "left_semi")
-        return latest_per_key(matching, self.spec.key, RECENCY).where(_IS_LIVE).drop(WRITTEN_IN, DELETED)
+        return rows.where(IS_LIVE)
 
     def read_versions(self, numbers: Collection[int]) -> DataFrame:
         """The rows of several versions, each with its number as ``version``. A folder that they share is read once."""
@@ -54,7 +57,7 @@ class KeyedTable(Table):
         for path, versions in users.items():
             parts.append(self.scan([path]).selectExpr("*", f"explode(array({', '.join(versions)})) AS version"))
         current = latest_per_key(union_all(parts), [*self.spec.key, "version"], RECENCY)
-        return current.where(_IS_LIVE).select("version", *self.spec.columns)
+        return current.where(IS_LIVE).select("version", *self.spec.columns)
 
     def upsert(self, batch: DataFrame, label: str = "", *, rewrite: bool = False) -> Version:
         """Draft an upsert and publish it. With ``rewrite`` the merged table is written whole, as suits a big batch."""
@@ -68,7 +71,7 @@ class KeyedTable(Table):
     def compact(self, *, whole: bool = True) -> Version:
         """Fold the changes into the base, or only into one folder. The table's rows stay the same."""
         with self._draft_fold(self.scan([]), whole=whole) as draft:
-            return draft.publish_next(COMPACTED)
+            return draft.publish_next(COMPACTED, sizes=self.version().sizes)
 
     @contextmanager
     def draft_upsert(self, batch: DataFrame, runs: Sequence[dt.date] | None = None) -> Iterator[Draft]:
@@ -84,7 +87,7 @@ class KeyedTable(Table):
         rows = self._completed(batch, version.number + place)
         with self._new_folder(version.number + 1) as folder:
             rows = self._one_per_key(rows, WRITTEN_IN).withColumn("part", F.col(WRITTEN_IN))
-            rows.write.partitionBy("part").parquet(folder.uri)
+            self._writer(rows, "part").parquet(folder.uri)
             written, versions = folder.names(), []
             for _ in range(1 if runs is None else len(runs)):
                 part = f"part={version.number + 1}"
@@ -105,11 +108,14 @@ class KeyedTable(Table):
         rows = self._completed(batch, F.lit(version.number + 1))
         rows = rows.unionByName(self.scan(version.folders if whole else version.changes))
         with self._new_folder(version.number + 1) as folder:
-            merged = folder / "merged"
-            self._one_per_key(rows).write.parquet(merged.uri)
+            merged = folder / _FOLDED
+            self._writer(self._one_per_key(rows)).parquet(merged.uri)
             base, changes = ([merged.uri], []) if whole else (version.base, [merged.uri])
             yield Draft(self, merged, [version.followed_by(base=base, changes=changes)])
 
+    def _writer(self, rows: DataFrame, *partition_by: str) -> DataFrameWriter:
+        return rows.write.partitionBy(*partition_by)
+
     def _one_per_key(self, rows: DataFrame, *within: str) -> DataFrame:
         return refusing_nulls(latest_per_key(rows, [*self.spec.key, *within], RECENCY), self.spec.key, self.spec.name)
 

@@ -52,13 +52,15 @@ class Version:
     base: list[str] = field(default_factory=list)
     changes: list[str] = field(default_factory=list)
     replaced_days: list[int] = field(default_factory=list)
+    sizes: dict[str, int] | None = None
+    """The number of rows by part of the table, if its writer knew them."""
 
     @property
     def folders(self) -> list[str]:
         return self.base + self.changes
 
     def followed_by(self, **differences: object) -> Version:
-        return replace(self, number=self.number + 1, **differences)
+        return replace(self, number=self.number + 1, sizes=None, **differences)
 
     def with_paths(self, convert: Callable[[str], str]) -> Version:
         return replace(self, base=list(map(convert, self.base)), changes=list(map(convert, self.changes)))
@@ -76,8 +78,10 @@ class Draft:
         """The rows that this draft wrote, with their bookkeeping columns."""
         return self.table.scan([self.folder.uri])
 
-    def publish_next(self, label: str = "", counts: Mapping[str, int] | None = None) -> Version:
-        return self.table.publish(replace(self.versions.pop(0), label=label, counts=dict(counts or {})))
+    def publish_next(
+        self, label: str = "", counts: Mapping[str, int] | None = None, sizes: dict[str, int] | None = None
+    ) -> Version:
+        return self.table.publish(replace(self.versions.pop(0), label=label, counts=dict(counts or {}), sizes=sizes))
 
 
 @contextmanager

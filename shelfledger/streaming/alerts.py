@@ -45,7 +45,7 @@ class PriceDropAlerts(StreamJob):
 
     def __init__(self, landing: Dataset, output: Location, drop_percent: int = 10) -> None:
         super().__init__(landing, output)
-        self.observations = self.table(OBSERVATIONS)
+        self.observations = self.state_table(OBSERVATIONS, "product_id")
         self.alerts = self.table(ALERTS)
         self._ratio = Fraction(100 - drop_percent, 100)
 
@@ -62,7 +62,7 @@ class PriceDropAlerts(StreamJob):
         return self.alerts.read()
 
     def _changed_alerts(self, batch: DataFrame) -> DataFrame:
-        known = self.observations.read_matching(batch.select("product_id"))
+        known = self.observations.read_matching(batch)
         history = (
             union_all([known.withColumn("is_new", F.lit(False)), batch.withColumn("is_new", F.lit(True))])
             .groupBy(OBSERVATIONS.columns)

@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfledger.schemas import Feed, TableSpec
 from shelfledger.sources.dataset import Dataset
+from shelfledger.storage.clustered_table import ClusteredTable
 from shelfledger.storage.keyed_table import KeyedTable
 from shelfledger.storage.locations import Location
 from shelfledger.storage.scratch import temporary_steps
@@ -66,6 +67,12 @@ class StreamJob(ABC):
         table.create()
         return table
 
+    def state_table(self, spec: TableSpec, looked_up_by: str) -> ClusteredTable:
+        """One of the job's own tables that each batch consults, created if missing."""
+        table = ClusteredTable(self.output, spec, looked_up_by)
+        table.create()
+        return table
+
     def _handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         with temporary_steps(self.spark):
             self.apply(batch, f"{self.name} batch {batch_id}")

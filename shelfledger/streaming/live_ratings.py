@@ -42,8 +42,8 @@ class ProductRatings(StreamJob):
 
     def __init__(self, landing: Dataset, output: Location) -> None:
         super().__init__(landing, output)
-        self.counted = self.table(COUNTED_REVIEWS)
-        self.totals = self.table(RATING_TOTALS)
+        self.counted = self.state_table(COUNTED_REVIEWS, "review_id")
+        self.totals = self.state_table(RATING_TOTALS, "product_id")
 
     def transform(self, responses: DataFrame) -> DataFrame:
         return good_records(responses, REVIEW_FEED).select(*COUNTED_REVIEWS.columns, star.source())
@@ -60,10 +60,10 @@ class ProductRatings(StreamJob):
         )
 
     def _new_totals(self, batch: DataFrame) -> DataFrame:
-        before = self.counted.read_matching(batch.select("review_id"))
+        before = self.counted.read_matching(batch)
         after = latest_per_key(before.unionByName(batch), COUNTED_REVIEWS.key, [SOURCE])
         change = materialize(_add_up(_contributions(after, 1).union(_contributions(before, -1))))
-        stored = self.totals.read_matching(change.select("product_id")).drop(SOURCE)
+        stored = self.totals.read_matching(change).drop(SOURCE)
         return _add_up(stored.union(change)).withColumn(DELETED, F.col("reviews") == 0)
 
 

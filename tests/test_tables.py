@@ -15,12 +15,13 @@ from shelfledger.plans import star
 from shelfledger.schemas import BIGINT, PRICES, SOURCE_TYPE, STRING, TableSpec, struct_of
 from shelfledger.session import small_table
 from shelfledger.storage import daily_table, keyed_table
+from shelfledger.storage.clustered_table import ClusteredTable
 from shelfledger.storage.daily_table import DailyTable
 from shelfledger.storage.keyed_table import KeyedTable
 from shelfledger.storage.locations import Location
 from shelfledger.storage.scratch import materialize, temporary_steps
 from shelfledger.storage.tables import COMPACTED, publish_in_order
-from tests.support import day, tuples
+from tests.support import day, final_plan, tuples, work_done
 
 THINGS = TableSpec("things", struct_of(id=BIGINT, name=STRING, size=BIGINT), key=("id",))
 COLUMNS = "id bigint, name string, size bigint"
@@ -71,6 +72,31 @@ def test_batches_in_any_order_equal_a_dictionary_merge_across_compactions(spark,
     assert things.unused_folders() == []
 
 
+def test_reading_changes_takes_the_rows_of_the_base_once_and_does_not_shuffle_them(spark, folder):
+    spark.range(5000).selectExpr("id", "string(id) AS name").write.parquet((folder / "stored").uri)
+    table = KeyedTable(folder, THINGS)
+    table.create(folder / "stored")
+    table.upsert(sourced(spark, [(1, 1, 7, "newer", 0)], COLUMNS))
+    work = work_done(spark, table.read().collect)
+    assert work["read"] < 5010 and work["shuffled"] < 10
+
+    table.compact()
+    table.upsert(sourced(spark, [(0, 1, 7, "late", 0)], COLUMNS))
+    assert work_done(spark, table.read().collect)["shuffled"] < 10
+    assert sum("FileScan" in line and "name#" in line for line in final_plan(table.read()).splitlines()) == 2
+    assert (7, "newer", 0) in tuples(table.read())
+
+
+def test_a_small_batch_reads_only_a_small_part_of_a_large_clustered_table(spark, folder):
+    table = ClusteredTable(folder, THINGS, "size")
+    table.create()
+    table.upsert(spark.range(200_000).selectExpr("id", "id DIV 2 AS size"), rewrite=True)
+    table.upsert(spark.range(1, 400_000, 2).selectExpr("id", "'new' AS name", "id DIV 2 AS size"))
+    matching = table.read_matching(spark.range(2).toDF("size")).select("id", "name")
+    assert tuples(matching, by_first=True) == [(0, None), (1, "new"), (2, None), (3, "new")]
+    assert 0 < work_done(spark, matching.distinct().collect)["read"] < 400_000 / 10
+
+
 def test_columns_that_a_batch_lacks_stay_while_supplied_nulls_overwrite(spark, things):
     things.upsert(small_table(spark, [(1, None), (3, 30)], "id bigint, size bigint"))
     assert tuples(things.read(), by_first=True) == [(1, "one", None), (2, "two", 20), (3, None, 30)]
