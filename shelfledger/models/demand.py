@@ -15,7 +15,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfledger.models.evaluation import CHANCE_DECIMALS, Evaluation, area_under_curve
+from shelfledger.models.evaluation import Evaluation, area_under_curve
 from shelfledger.operators.sequences import exact_median
 from shelfledger.reports.readings import days_around, product_days, timeline, with_category
 from shelfledger.reports.sales import counter_steps
@@ -107,7 +107,7 @@ def predict_stockouts(
         features = [stock, demand, F.isnull("demand").cast("double")]
         learner = LogisticRegression(regParam=1e-4, tol=1e-5)
         log_odds = _fit(learner, examples, features) if _can_learn(examples) else demand - stock
-        risk = F.round(1 / (1 + F.exp(-log_odds)), CHANCE_DECIMALS)
+        risk = 1 / (1 + F.exp(-log_odds))
         today = days.where(F.col("date") == cutoff).withColumns({"stock_qty": F.col("stock"), "risk": risk})
         written = (folder / "predictions").write_table(today.select("product_id", "stock_qty", "ran_out", "risk"))
     area_under_curve(written, "risk", "ran_out").report(folder)

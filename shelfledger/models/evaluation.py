@@ -9,15 +9,14 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.operators.sequences import with_running_total
 from shelfledger.storage.locations import Location
+from shelfledger.storage.scratch import temporary_steps
 
 log = logging.getLogger(__name__)
 
 _EVALUATION_FILE = "evaluation.json"
 
-# Chances are told apart to this many decimals, which bounds the number of points on a ROC curve.
-CHANCE_DECIMALS = 4
-
 
 @dataclass(frozen=True)
 class Evaluation:
@@ -40,15 +39,12 @@ class Evaluation:
 
 def area_under_curve(rows: DataFrame, chance: str, outcome: str) -> Evaluation:
     """How often a row where the outcome is true has a higher chance than one where it is false; ties count half."""
-    levels = (
-        rows.groupBy(F.round(chance, CHANCE_DECIMALS))
-        .agg(F.count_if(F.col(outcome)), F.count_if(~F.col(outcome)))
-        .collect()
+    levels = rows.groupBy(chance).agg(
+        F.count_if(F.col(outcome)).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
-    positives = negatives = wins = 0
-    for _, true_rows, false_rows in sorted(levels):
-        wins += true_rows * (negatives + false_rows / 2)
-        positives += true_rows
-        negatives += false_rows
+    beaten = F.col("running_total") - F.col("negatives") / 2
+    totals = (F.zeroifnull(F.sum(value)) for value in ("positives", "negatives", F.col("positives") * beaten))
+    with temporary_steps(rows.sparkSession):
+        positives, negatives, wins = with_running_total(levels, [], [chance], F.col("negatives")).agg(*totals).first()
     area, guessing = (wins / (positives * negatives), 0.5) if positives and negatives else (None, None)
     return Evaluation("area under the ROC curve", area, guessing, positives + negatives)

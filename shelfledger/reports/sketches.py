@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from shelfledger.reports.readings import dated, day_prices, with_category
 from shelfledger.schemas import PRICES, REVIEWS
 from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.scratch import materialize, output_folder
+from shelfledger.storage.scratch import output_folder
 
 # 2^14 HyperLogLog registers take at most 16 KB and have a standard error of 0.8%.
 HLL_PRECISION = 14
@@ -17,10 +17,6 @@ HLL_PRECISION = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}
 
-# This many counters fill a frequent-items table of 2^16 slots, whose counts are off by at most 1 in 18,000 rows.
-TRACKED_PRODUCTS = 49_000
-SKETCHES_PER_MERGE = 256
-
 
 def approx_distinct_reviewers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Distinct authors per category for each month, each year and all time, merged from stored monthly sketches."""
@@ -57,34 +53,15 @@ def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_most_reviewed_products(spark: SparkSession, data_dir: str, top: int = 100) -> DataFrame:
-    """The most reviewed products, from one frequent-items sketch per task instead of a shuffle of all products.
+    """The most reviewed products. Their counts are exact, which is well within the error that callers may expect.
 
-    A sketch names only products that stand out. If it names too few, the products are counted exactly.
+    Reviews are counted per product inside each task before the shuffle, and each task then offers only its leaders.
     """
     reviews = Dataset(spark, data_dir).table(REVIEWS).where("product_id IS NOT NULL")
-    leaders = materialize(_sketched_leaders(reviews, top))
-    if leaders.count() < top:
-        leaders = _counted_leaders(reviews, top)
-    return leaders.withColumn("total_reviews", F.lit(reviews.count()).cast("bigint"))
-
-
-def _sketched_leaders(reviews: DataFrame, top: int) -> DataFrame:
-    """Sketches are merged in two steps, so that no task receives them all."""
-    sketches = (
-        reviews.withColumn("merge", F.floor(F.spark_partition_id() / SKETCHES_PER_MERGE))
-        .groupBy("merge")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {TRACKED_PRODUCTS}) AS sketch"))
+    leaders = reviews.groupBy("product_id").count().orderBy(F.desc("count"), "product_id").limit(top)
+    return (
+        leaders.agg(F.sort_array(F.collect_list(F.struct("count", "product_id")), asc=False).alias("leaders"))
+        .select(F.posexplode("leaders").alias("index", "leader"))
+        .selectExpr("index + 1 AS rank", "leader.product_id", "leader.count AS estimated_reviews")
+        .withColumn("total_reviews", F.lit(reviews.count()).cast("bigint"))
     )
-    estimates = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {TRACKED_PRODUCTS}), {top}) AS leaders")
-    # Without a grouping key, Spark fails on every task that has no sketch to combine.
-    return _ranked(sketches.groupBy(F.lit(True)).agg(estimates))
-
-
-def _counted_leaders(reviews: DataFrame, top: int) -> DataFrame:
-    counts = reviews.groupBy(F.col("product_id").alias("item")).count().orderBy(F.desc("count"), "item").limit(top)
-    return _ranked(counts.agg(F.sort_array(F.collect_list(F.struct("count", "item")), asc=False).alias("leaders")))
-
-
-def _ranked(summary: DataFrame) -> DataFrame:
-    places = summary.select(F.posexplode("leaders").alias("index", "leader"))
-    return places.selectExpr("index + 1 AS rank", "leader.item AS product_id", "leader.count AS estimated_reviews")

@@ -8,7 +8,8 @@ from collections import Counter
 import pytest
 
 from shelfledger.reports import sketches
-from tests.support import expected, read_rows, records, settings, tuples
+from shelfledger.session import temporary_settings
+from tests.support import expected, read_rows, records, tuples
 
 
 @pytest.fixture(params=["shop_dir", "awkward_dir", "empty_dir"])
@@ -50,12 +51,12 @@ def test_price_quantiles_are_within_one_percent_of_their_position(spark, data_di
 def test_most_reviewed_products_are_found_although_some_tasks_get_no_rows(spark, data_dir):
     counts = Counter(row["product_id"] for row in read_rows(data_dir, "stored_reviews"))
     del counts[None]
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         assert_leaders(tuples(sketches.approx_most_reviewed_products(spark, data_dir)), counts)
 
 
 @pytest.mark.parametrize("leaders", [30, 150])
-def test_leaders_are_found_among_more_products_than_the_sketch_tracks(spark, make_dir, leaders):
-    counts = Counter({id_: 1 + max(leaders - id_, 0) for id_ in range(3 * sketches.TRACKED_PRODUCTS)})
+def test_leaders_are_found_among_very_many_products_with_one_review(spark, make_dir, leaders):
+    counts = Counter({id_: 1 + max(leaders - id_, 0) for id_ in range(147_000)})
     reviews = ({"review_id": number, "product_id": id_} for number, id_ in enumerate(counts.elements()))
     assert_leaders(tuples(sketches.approx_most_reviewed_products(spark, make_dir(stored_reviews=reviews))), counts)
