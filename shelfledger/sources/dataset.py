@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REVIEWS, SELLERS, WAREHOUSE_TABLES, Feed, TableSpec
 from shelfledger.sources.documents import good_records, judge_records
+from shelfledger.storage.database import Database
 from shelfledger.storage.locations import Location
 from shelfledger.storage.warehouse import Warehouse
 
@@ -23,14 +25,18 @@ _STORED_NAMES = {
     REVIEWS.name: "stored_reviews",
 }
 
-# Text shrinks about tenfold in Parquet, so a table that takes long to parse may still have few row groups. Below the
-# first size per core its scan is sure to leave cores idle, and above the second it is sure not to.
-_SMALL_BYTES_PER_CORE = 2 * 2**20
-_LARGE_BYTES_PER_CORE = 256 * 2**20
+# The session setting that deals texts out to this many tasks before they are parsed. It serves tables with fewer row
+# groups than the cluster has cores. Unset, texts are parsed where they are read, without a shuffle.
+PARSING_TASKS = "spark.shelfledger.parsingTasks"
+
+DATABASE_FILE = "database.json"
 
 
 class Dataset:
-    """A folder with ``<feed>_responses.parquet``, and with either ``stored_<table>.parquet`` or a loaded warehouse."""
+    """A folder with ``<feed>_responses.parquet`` and the warehouse tables.
+
+    Those are a loaded warehouse, the database whose settings are in ``database.json``, or ``stored_<table>.parquet``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -42,6 +48,10 @@ class Dataset:
     def stored_location(self, spec: TableSpec) -> Location:
         return self.root / f"{_STORED_NAMES[spec.name]}.parquet"
 
+    def has_files(self, spec: TableSpec) -> bool:
+        """Whether the folder itself holds a warehouse table."""
+        return (self.root / spec.name).exists() or self.stored_location(spec).exists()
+
     def responses(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
         """Raw responses, of all runs or of the given ones. A feed may be partitioned by ``run_date``."""
         rows = self.spark.read.schema(feed.schema).parquet(self.feed_location(feed).uri)
@@ -57,8 +67,8 @@ class Dataset:
         return reader.parquet(self.feed_location(feed).uri)
 
     def responses_to_parse(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
-        """Raw responses spread over all cores. A large feed already is, and is not shuffled."""
-        return _over_all_cores(self.responses(feed, run_dates), self.feed_location(feed))
+        """Raw responses for work on their bodies; see ``PARSING_TASKS``."""
+        return _for_parsing(self.responses(feed, run_dates))
 
     def judged(self, feed: Feed, run_dates: Collection[dt.date] | None = None) -> DataFrame:
         """Every record of a feed, typed or with the reason for rejecting it."""
@@ -72,36 +82,28 @@ class Dataset:
         return run_dates_of(self.responses(feed))
 
     def table(self, spec: TableSpec) -> DataFrame:
-        """A warehouse table: its newest version if the folder is a warehouse, else the stored Parquet table."""
-        if self._is_warehouse(spec):
+        """A warehouse table: its newest version on files, the table in the database, or the stored Parquet table."""
+        if (self.root / spec.name).exists():
             return Warehouse(self.spark, self.root.uri).table(spec).read()
+        if (settings := self.root / DATABASE_FILE).exists():
+            return Database(self.spark, **json.loads(settings.read_text())).read(spec)
         return self.spark.read.schema(spec.schema).parquet(self.stored_location(spec).uri)
 
     def table_to_parse(self, spec: TableSpec) -> DataFrame:
-        """A warehouse table spread over all cores, for work on its texts."""
-        location = self.root / spec.name if self._is_warehouse(spec) else self.stored_location(spec)
-        return _over_all_cores(self.table(spec), location)
+        """A warehouse table for work on its texts; see ``PARSING_TASKS``."""
+        return _for_parsing(self.table(spec))
 
     def create_views(self) -> None:
         """Make the six tables, as they are now, available to Spark SQL under their names."""
         for spec in WAREHOUSE_TABLES:
             self.table(spec).createOrReplaceTempView(spec.name)
 
-    def _is_warehouse(self, spec: TableSpec) -> bool:
-        return (self.root / spec.name).exists()
-
 
 def run_dates_of(rows: DataFrame) -> list[dt.date]:
     """The run dates that occur, oldest first. There is at most one per calendar day."""
     return sorted(run_date for (run_date,) in rows.select("run_date").distinct().collect())
 
 
-def _over_all_cores(scan: DataFrame, files: Location) -> DataFrame:
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    bytes_per_core = files.size() / cores
-    if bytes_per_core > _LARGE_BYTES_PER_CORE:
-        return scan
-    # Counting the tasks that get any rows reads none of the text.
-    if bytes_per_core > _SMALL_BYTES_PER_CORE and scan.select(F.spark_partition_id()).distinct().count() > cores / 2:
-        return scan
-    return scan.repartition(cores)
+def _for_parsing(scan: DataFrame) -> DataFrame:
+    tasks = scan.sparkSession.conf.get(PARSING_TASKS, None)
+    return scan.repartition(int(tasks)) if tasks else scan

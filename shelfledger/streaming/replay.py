@@ -2,8 +2,8 @@
 
 from __future__ import annotations
 
-import math
 from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import functions as F
 
@@ -25,17 +25,19 @@ def new_landing(archive: Dataset) -> Dataset:
 def replay(archive: Dataset, job: StreamJob) -> None:
     """Land all archived responses unchanged in several batches, stopping and resuming the job once in between.
 
-    Responses are dealt to the waves by a hash, so runs arrive interleaved and out of order.
+    Responses are dealt to the batches by a hash, so runs arrive interleaved and out of order.
     """
     for wave in WAVES:
         files = run_together(job.spark, *(partial(_land, archive, job.landing, feed, wave) for feed in job.feeds))
-        job.catch_up(files_per_batch=max(math.ceil(max(files) / len(wave)), 1))
+        job.catch_up(files_per_batch=max(files))
 
 
 def _land(archive: Dataset, landing: Dataset, feed: Feed, wave: tuple[int, ...]) -> int:
-    """Append a wave's share of a feed, and return the number of new files."""
+    """Append a feed's batches of a wave one after the other, and return the most files that one of them took."""
     batch = F.pmod(F.xxhash64("fetch_id"), F.lit(sum(map(len, WAVES))))
     folder = landing.feed_location(feed)
-    files_before = len(folder.names())
-    archive.responses_to_parse(feed).where(batch.isin(*wave)).write.mode("append").parquet(folder.uri)
-    return len(folder.names()) - files_before
+    file_counts = [len(folder.names())]
+    for number in wave:
+        archive.responses_to_parse(feed).where(batch == number).write.mode("append").parquet(folder.uri)
+        file_counts.append(len(folder.names()))
+    return max(after - before for before, after in pairwise(file_counts))
