@@ -7,6 +7,8 @@ pair up nearly everything, are instead looked up for the pairs already found. No
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,57 +20,54 @@ from shelfledger.storage.scratch import materialize
 # How many of an element's owners one task pairs up.
 OWNERS_PER_BLOCK = 512
 
-# How many of a set's most common elements are compared to find sets that can stand in for one another.
-_SUFFIX_LENGTH = 8
+# Sets of up to this many shared elements are joined on combinations of them: at most 120 triples each.
+COMBINED_ELEMENTS = 10
 
 _ROUNDING_SLACK = 1e-9
 
 
-def top_overlaps(members: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """For each ``owner``, the ``count`` sets sharing the most elements with it: ``partner``, ``shared``, ``rank``.
-
-    Partners share at least ``min_shared`` elements, and ties go to the smaller partner. ``members`` is distinct.
+def pairs_sharing_kinds(members: DataFrame, min_kinds: int) -> DataFrame:
+    """Each pair ``(owner, partner)``, once, whose shared elements are of at least ``min_kinds`` different kinds.
 
-    Call an element together with the more common ones of its set a suffix. A pair need only meet at its rarest
-    shared element, where the partner's suffix holds everything they share. So a set need not be offered as a
-    partner at an element if its suffix there is shorter than ``min_shared``, or if more than ``count`` smaller sets
-    have the very same suffix, since those outrank it. The most common element thus yields no pairs at all, the
-    second at most ``count + 1`` per owner, and so on.
+    ``members`` has distinct rows of ``owner``, ``element`` and the element's ``kind``. Two small sets are joined on
+    whole combinations of that many elements, so they meet only if they are such a pair. A large set would have too
+    many combinations, and meets its partners at single rare elements.
     """
-    members = materialize(shared_members(members))
-    tails = materialize(_hidden_tails(members, count, min_shared))
-    offered = lookup(members, tails, "owner").where("array_contains(tail, element) IS NOT TRUE")
-    met = (
-        _meetings(members, offered, "tail")
-        .where("owner != partner")
-        .groupBy("owner", "partner", "tail")
-        .agg(F.count("*").alias("met"))
-    )
-    shared = (
-        met.withColumn("element", F.explode_outer("tail"))
-        .transform(lookup, members, ["owner", "element"])
-        .groupBy("owner", "partner")
-        .agg((F.max("met") + F.count("frequency")).alias("shared"))
+    sized = with_group_totals(materialize(shared_members(members)), ["owner"], F.count("*").alias("size"))
+    members = materialize(sized.withColumn("is_large", F.col("size") > COMBINED_ELEMENTS))
+    among_small = _pairs_of_small_sets(members.where("NOT is_large"), min_kinds)
+    return among_small.union(_pairs_with_large_set(members, min_kinds))
+
+
+def _pairs_of_small_sets(members: DataFrame, min_kinds: int) -> DataFrame:
+    picks = [list(pick) for pick in combinations(range(COMBINED_ELEMENTS), min_kinds)]
+    possible = f"filter(from_json('{picks}', 'array<array<int>>'), pick -> pick[{min_kinds - 1}] < size(own))"
+    combined = (
+        members.groupBy("owner")
+        .agg(F.sort_array(F.collect_list(F.struct("element", "kind"))).alias("own"))
+        .selectExpr("owner", f"explode(transform({possible}, pick -> transform(pick, index -> own[index]))) AS picked")
+        .where(f"size(array_distinct(picked.kind)) = {min_kinds}")
+        .selectExpr("owner", "picked.element")
     )
-    return top_per_key(shared.where(F.col("shared") >= min_shared), ["owner"], [F.desc("shared"), "partner"], count)
+    shared = materialize(shared_members(materialize(combined)))
+    return meetings(shared, shared).where("owner < partner").select("owner", "partner").distinct()
 
 
-def pairs_sharing_kinds(members: DataFrame, min_kinds: int) -> DataFrame:
-    """Each pair ``(owner, partner)``, once, whose shared elements are of at least ``min_kinds`` different kinds.
+def _pairs_with_large_set(members: DataFrame, min_kinds: int) -> DataFrame:
+    """A set's ``cutoff`` is its most common element from which on it still has enough kinds.
 
-    ``members`` has distinct rows of ``owner``, ``element`` and the element's ``kind``. A set's ``cutoff`` is its most
-    common element from which on it still has enough kinds, so a pair's rarest shared element lies within both
-    cutoffs. What the pair shares beyond the lower cutoff is then looked up.
+    A pair's rarest shared element thus lies within both cutoffs. What it shares beyond the lower one is looked up.
     """
-    members = materialize(shared_members(members))
     commonness = F.struct("frequency", "element")
     kinds = members.groupBy("owner", "kind").agg(F.max(commonness).alias("cutoff"))
     cutoffs = top_per_key(kinds, ["owner"], [F.desc("cutoff")], min_kinds).where(F.col("rank") == min_kinds)
     members = materialize(lookup(members, cutoffs.select("owner", "cutoff"), "owner", "inner"))
 
     rare = members.where(commonness <= F.col("cutoff"))
-    met = _meetings(rare, rare.withColumnRenamed("cutoff", "partner_cutoff"), "partner_cutoff")
-    met = materialize(met.where("(cutoff, owner) < (partner_cutoff, partner)").select("owner", "partner", "kind"))
+    large = rare.where("is_large").withColumnRenamed("cutoff", "partner_cutoff")
+    in_order = "if((cutoff, owner) < (partner_cutoff, partner), array(owner, partner), array(partner, owner)) AS pair"
+    met = meetings(rare, large, "partner_cutoff").where("NOT is_large OR owner < partner").selectExpr(in_order, "kind")
+    met = materialize(met.selectExpr("pair[0] AS owner", "pair[1] AS partner", "kind"))
     beyond_cutoff = members.where(commonness > F.col("cutoff")).select("owner", "element", "kind")
     partner_elements = members.selectExpr("owner AS partner", "element")
     looked_up = (
@@ -84,19 +83,34 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``owner < partner`` whose weighted Jaccard ``similarity`` reaches the threshold.
 
     ``members`` has distinct rows of ``owner``, ``element`` and the element's positive ``weight``; each set is small,
-    like the words of a name. Such a pair shares at least that fraction of either set's weight, so it meets at an
-    element from which on that much weight is left.
+    like the words of a name. A pair is looked for at its two rarest shared elements, or at its only one. It can share
+    no more than the first of them and all that is left from the second on, which rules out most combinations.
     """
     counted = with_group_totals(members, ["element"], F.count("*").alias("frequency"))
     whole_set = Window.partitionBy("owner")
     weights = {
         "total": F.sum("weight").over(whole_set),
-        "left": F.sum("weight").over(whole_set.orderBy(F.desc("frequency"), F.desc("element"))),
+        "rest": F.sum("weight").over(whole_set.orderBy(F.desc("frequency"), F.desc("element"))),
     }
     members = materialize(counted.withColumns(weights).where("frequency > 1"))
-    rare = members.where(F.col("left") >= (threshold - _ROUNDING_SLACK) * F.col("total"))
-    candidates = _meetings(rare, rare).where("owner < partner").select("owner", "partner").distinct()
-    return jaccard_of_pairs(candidates, members).where(F.col("similarity") >= threshold - _ROUNDING_SLACK)
+    least = threshold - _ROUNDING_SLACK
+    signatures = materialize(
+        members.join(members.selectExpr("owner", "element AS second", "rest AS second_rest"), "owner")
+        .where("second_rest <= rest")
+        .withColumn("at_most", F.expr("weight + if(element = second, 0, second_rest)"))
+        .where(F.col("at_most") >= least * F.col("total"))
+        .select("owner", F.array("element", "second").alias("element"), "total", "at_most")
+    )
+    shared = materialize(shared_members(signatures))
+    offered = shared.withColumnsRenamed({"total": "partner_total", "at_most": "partner_at_most"})
+    candidates = (
+        meetings(shared, offered, "partner_total", "partner_at_most")
+        .where("owner < partner")
+        .where((1 + least) * F.least("at_most", "partner_at_most") >= least * (F.col("total") + F.col("partner_total")))
+        .select("owner", "partner")
+        .distinct()
+    )
+    return jaccard_of_pairs(candidates, members).where(F.col("similarity") >= least)
 
 
 def jaccard_of_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:
@@ -126,21 +140,10 @@ def shared_members(members: DataFrame) -> DataFrame:
     return with_group_totals(members, ["element"], F.count("*").alias("frequency")).where("frequency > 1")
 
 
-def _meetings(seeking: DataFrame, offered: DataFrame, *offered_columns: str) -> DataFrame:
+def meetings(seeking: DataFrame, offered: DataFrame, *offered_columns: str) -> DataFrame:
     """Each seeking member with every offered ``partner`` at its element. A common element is split into blocks."""
     blocks = block_count(F.col("frequency"), OWNERS_PER_BLOCK)
     partners = in_every_block(offered, blocks).selectExpr("element", BLOCK, "owner AS partner", *offered_columns)
     seekers = in_one_block(seeking, blocks, "owner")
     spread = seekers.repartition(full_parallelism(seeking.sparkSession), "element", BLOCK)
     return spread.join(partners, ["element", BLOCK]).drop(BLOCK)
-
-
-def _hidden_tails(members: DataFrame, count: int, min_shared: int) -> DataFrame:
-    """Per set, the few most common elements at which it need not be offered as a partner: its ``tail``."""
-    commonest_first = [F.desc("frequency"), F.desc("element")]
-    suffix = F.collect_list("element").over(Window.partitionBy("owner").orderBy(*commonest_first))
-    suffixes = top_per_key(members, ["owner"], commonest_first, _SUFFIX_LENGTH).withColumn("suffix", suffix)
-    suffixes = materialize(suffixes.select("owner", "element", "suffix"))
-    needed = top_per_key(suffixes.where(F.size("suffix") >= min_shared), ["suffix"], ["owner"], count + 1)
-    hidden = suffixes.join(needed, ["owner", "element"], "left_anti")
-    return hidden.groupBy("owner").agg(F.collect_list("element").alias("tail"))

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from shelfledger.functions.numbers import all_present
 from shelfledger.operators.graphs import both_directions, connected_components, page_rank
 from shelfledger.operators.joins import lookup, with_group_totals
-from shelfledger.operators.overlap import identical_sets, pairs_sharing_kinds, shared_members, top_overlaps
+from shelfledger.operators.overlap import identical_sets, pairs_sharing_kinds, shared_members
 from shelfledger.operators.sequences import with_previous
+from shelfledger.operators.top_overlap import top_overlaps
 from shelfledger.schemas import REVIEWS
 from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.scratch import materialize
+from shelfledger.storage.scratch import leaving_no_steps, materialize
 
 
+@leaving_no_steps
 def co_reviewed_products(spark: SparkSession, data_dir: str, top: int = 5, min_shared: int = 2) -> DataFrame:
     """For each product, the products that its customers most often also reviewed, with their Jaccard similarity."""
     reviews = Dataset(spark, data_dir).table(REVIEWS).where(all_present("customer_id", "product_id"))
@@ -64,11 +66,13 @@ def find_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
     return members.select("customer_id", "ring_id", "ring_size", "links")
 
 
+@leaving_no_steps
 def reviewer_rings(spark: SparkSession, data_dir: str, min_products: int = 3) -> DataFrame:
     """Groups of customers who repeatedly review the same products on the same days, directly or through others."""
     return find_rings(Dataset(spark, data_dir).table(REVIEWS), min_products)
 
 
+@leaving_no_steps
 def product_influence_rank(spark: SparkSession, data_dir: str, iterations: int = 20) -> DataFrame:
     """Weighted PageRank of products, where each customer's move from one reviewed product to the next is a link."""
     reviews = (

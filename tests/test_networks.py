@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import random
 from collections import Counter, defaultdict
+from functools import partial
 from itertools import combinations, pairwise, permutations
 
 import pytest
 
-from shelfledger.operators import overlap
+from shelfledger.operators import overlap, top_overlap
 from shelfledger.operators.graphs import connected_components
 from shelfledger.reports.networks import find_rings, product_influence_rank
 from shelfledger.session import small_table
-from tests.support import read_rows, records, tuples
+from tests.support import read_rows, records, tuples, work_done
 
 
 @pytest.fixture(autouse=True)
@@ -31,7 +32,10 @@ def sets() -> dict[int, set[int]]:
     }
 
 
-def test_top_overlaps_equal_those_of_all_pairs(spark, sets):
+@pytest.mark.parametrize(("members_per_block", "mask_bits"), [(2**18, 63), (48, 5)])
+def test_top_overlaps_equal_those_of_all_pairs(spark, sets, monkeypatch, members_per_block, mask_bits):
+    monkeypatch.setattr(top_overlap, "MEMBERS_PER_BLOCK", members_per_block)
+    monkeypatch.setattr(top_overlap, "_MASK_BITS", mask_bits)
     members = [(owner, element) for owner, elements in sets.items() for element in elements]
     partners = defaultdict(list)
     for owner, partner in permutations(sets, 2):
@@ -42,7 +46,7 @@ def test_top_overlaps_equal_those_of_all_pairs(spark, sets):
         for owner, found in partners.items()
         for rank, (negated, partner) in enumerate(sorted(found)[:3], start=1)
     ]
-    result = overlap.top_overlaps(small_table(spark, members, "owner int, element int"), count=3, min_shared=2)
+    result = top_overlap.top_overlaps(small_table(spark, members, "owner int, element int"), count=3, min_shared=2)
     assert tuples(result.select("owner", "partner", "shared", "rank")) == sorted(wanted)
 
 
@@ -68,10 +72,31 @@ def test_similar_sets_equal_those_of_all_pairs(spark, sets):
 def test_elements_that_are_in_every_set_do_not_pair_them_all(spark, monkeypatch):
     monkeypatch.undo()
     members = spark.range(3 * 40_000).selectExpr("id div 3 AS owner", "id % 3 AS element")
-    result = overlap.top_overlaps(members, count=2, min_shared=2)
+    result = top_overlap.top_overlaps(members, count=2, min_shared=2)
     assert tuples(result.groupBy("partner", "shared").count()) == [(0, 3, 39_999), (1, 3, 39_999), (2, 3, 2)]
 
 
+@pytest.mark.parametrize(
+    ("search", "size", "universe"),
+    [
+        (partial(top_overlap.top_overlaps, count=5, min_shared=2), 10, 30),
+        (partial(overlap.pairs_sharing_kinds, min_kinds=3), 3, 60),
+        (partial(overlap.similar_sets, threshold=0.45), 6, 200),
+    ],
+    ids=["top overlaps", "shared kinds", "similar sets"],
+)
+def test_shuffles_grow_about_linearly_with_sets_drawn_from_few_elements(spark, monkeypatch, search, size, universe):
+    monkeypatch.undo()
+
+    def shuffled(owners: int) -> int:
+        rng = random.Random(owners)
+        rows = [(owner, drawn, drawn, 1.0) for owner in range(owners) for drawn in rng.sample(range(universe), size)]
+        members = small_table(spark, rows, "owner int, element int, kind int, weight double")
+        return work_done(spark, lambda: search(members).count())["shuffled"]
+
+    assert shuffled(8000) < 1.5 * 4 * shuffled(2000)
+
+
 def test_a_farm_of_identical_accounts_is_counted_without_pairing_them(spark):
     reviews = spark.range(3 * 40_000).selectExpr("id div 3 AS customer_id", "id % 3 AS product_id", "1L AS date_id")
     rings = find_rings(reviews).groupBy("ring_id", "ring_size", "links").count()
