@@ -1,31 +1,43 @@
 """Finding listings of the same item under differently worded names and descriptions.
 
-Names are compared as sets of words, where a rare word weighs more than a common one. Words with a digit, such as
-model codes, sizes and pack counts, must agree exactly. Two names match if they are very similar, or if they are
-fairly similar and the descriptions listed under them agree too. Products with the same set of words are compared as
-one, so that a much-copied listing costs no more than a single one.
+Names are compared as sets of words, where a rare word weighs more than a common one, and where model codes and
+quantities are spelled one way: ``K-200`` as ``k200``, ``500 ml`` as ``500ml``. Every similar pair is then judged:
+
+* It is refused if the brands differ, if each name has a code or quantity that the other lacks, or if the descriptions
+  have next to nothing in common and no shared brand or code within one category speaks for it.
+* Otherwise very similar names match, and fairly similar ones do if their descriptions agree.
+
+Products with the same words, brand and category are compared as one, so a much-copied listing costs no more than one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import valid_price
-from shelfledger.functions.text import strip_tags, words
+from shelfledger.functions.text import match_form, strip_tags, words
 from shelfledger.operators.graphs import both_directions, connected_components
 from shelfledger.operators.joins import lookup, with_group_totals
+from shelfledger.operators.keyed import first_per_key
 from shelfledger.operators.overlap import jaccard_of_pairs, similar_sets
 from shelfledger.reports.prices import with_cheapest_offer
 from shelfledger.schemas import PRODUCTS
 from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.scratch import materialize
+from shelfledger.storage.scratch import leaving_no_steps, materialize
 
 VERY_SIMILAR_NAMES = 0.7
-FAIRLY_SIMILAR_NAMES = 0.45
+FAIRLY_SIMILAR_NAMES = 0.35
 SIMILAR_DESCRIPTIONS = 0.6
+UNRELATED_DESCRIPTIONS = 0.1
+
+# Units that are joined to the number before them.
+_UNITS = "mm|cm|m|km|inch|ml|cl|l|mg|g|kg|oz|lb|kb|mb|gb|tb|v|w|kw|mah|hz|pcs"
+# Words that advertise a listing and say nothing about the item.
+_SALES_WORDS = ["authentic", "genuine", "new", "official", "original", "sale"]
 
 
+@leaving_no_steps
 def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product that matches another, directly or through others, with the cheapest listing of its group.
 
@@ -33,12 +45,13 @@ def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     products = data.table(PRODUCTS)
-    name_words = F.array_sort(F.array_distinct(words(F.col("name")))).alias("words")
-    worded = materialize(data.table_to_parse(PRODUCTS).select("product_id", name_words))
+    brand = F.nullif(F.array_join(words(F.col("brand_name")), ""), F.lit("")).alias("brand")
+    worded = data.table_to_parse(PRODUCTS).select("product_id", name_words(F.col("name")), brand, "category_id")
     namesakes = F.min("product_id").alias("owner"), F.count("*").alias("copies")
-    named = materialize(with_group_totals(worded.where("size(words) > 0"), ["words"], *namesakes))
+    worded = materialize(worded).where("size(words) > 0")
+    named = materialize(with_group_totals(worded, ["words", "brand", "category_id"], *namesakes))
 
-    links = materialize(_matching_names(named, products).toDF("a", "b", "similarity"))
+    links = materialize(_links(named, products).toDF("a", "b", "similarity"))
     closest = both_directions(links, "similarity").groupBy("node").agg(F.max("similarity").alias("similarity"))
     groups = connected_components(links).join(closest, "node").withColumnRenamed("node", "owner")
     matched = (
@@ -56,25 +69,61 @@ def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_cheapest_offer(materialize(matched), "match_id")
 
 
-def _matching_names(named: DataFrame, products: DataFrame) -> DataFrame:
-    names = named.where("product_id = owner")
-    codes = F.filter("words", lambda word: word.rlike(r"\p{N}"))
-    occurrences = names.select("owner", F.xxhash64(codes).alias("codes"), F.explode("words").alias("word"))
-    rarity = F.log1p(names.count() / F.count("*")).alias("weight")
-    # A word is shared only between names with the same codes.
-    members = with_group_totals(occurrences, ["word"], rarity).selectExpr("owner", "(codes, word) AS element", "weight")
-    similar = materialize(similar_sets(members, FAIRLY_SIMILAR_NAMES))
+def name_words(name: Column) -> Column:
+    """The sorted distinct ``words`` of a name without sales talk, with each model code and each quantity as one word."""
+    joints = rf"(?<=\d)[ -](?=(?:{_UNITS})(?![\p{{L}}\d]))|(?<=\p{{L}})-(?=\d)|(?<=(?<![\p{{L}}\d]|\d )\p{{L}}) (?=\d)"
+    joined = words(F.regexp_replace(match_form(name), joints, ""))
+    return F.array_sort(F.array_except(joined, F.lit(_SALES_WORDS))).alias("words")
+
+
+def _links(named: DataFrame, products: DataFrame) -> DataFrame:
+    """The matching pairs. A listing that is vaguer than its partners joins only the closest, so it bridges none."""
+    listings = named.where("product_id = owner")
+    occurrences = listings.select("owner", F.explode("words").alias("element"))
+    rarity = F.log1p(listings.count() / F.count("*")).alias("weight")
+    traits = listings.select("owner", "brand", "category_id", F.filter("words", lambda word: word.rlike(r"\p{N}")))
+    pairs = materialize(
+        similar_sets(with_group_totals(occurrences, ["element"], rarity), FAIRLY_SIMILAR_NAMES)
+        .transform(lookup, traits.toDF("owner", "brand", "category_id", "codes"), "owner")
+        .transform(lookup, traits.toDF("partner", "other_brand", "other_category_id", "other_codes"), "partner")
+        .withColumn("says_more", F.size(F.array_except("codes", "other_codes")) > 0)
+        .withColumn("says_less", F.size(F.array_except("other_codes", "codes")) > 0)
+        .where("(brand = other_brand) IS NOT FALSE AND NOT (says_more AND says_less)")
+    )
+
+    agreement = F.col("agreement")
+    vouched_for = F.expr("(brand = other_brand OR arrays_overlap(codes, other_codes)) IS TRUE")
+    same_kind = F.expr("(category_id = other_category_id) IS NOT FALSE")
+    unopposed = (vouched_for & same_kind) | agreement.isNull() | (agreement >= UNRELATED_DESCRIPTIONS)
+    accepted = materialize(
+        _with_agreement(pairs, named, products).where(
+            (agreement >= SIMILAR_DESCRIPTIONS) | ((F.col("similarity") >= VERY_SIMILAR_NAMES) & unopposed)
+        )
+    )
+    vaguer = """
+        CASE WHEN says_less THEN owner WHEN says_more THEN partner
+        WHEN brand <=> other_brand THEN NULL WHEN brand IS NULL THEN owner ELSE partner END AS vaguer
+    """
+    accepted = accepted.selectExpr("owner", "partner", "similarity", vaguer)
+    closest_first = [F.desc("similarity"), "owner", "partner"]
+    closest = first_per_key(accepted.where("vaguer IS NOT NULL"), ["vaguer"], closest_first)
+    return accepted.where("vaguer IS NULL").union(closest).drop("vaguer")
+
 
-    doubtful = similar.where(F.col("similarity") < VERY_SIMILAR_NAMES)
-    in_doubt = doubtful.select(F.explode(F.array("owner", "partner")).alias("owner")).distinct()
-    vocabularies = (
-        lookup(named, in_doubt, "owner", "left_semi")
+def _with_agreement(pairs: DataFrame, named: DataFrame, products: DataFrame) -> DataFrame:
+    """Pairs with the Jaccard ``agreement`` of the words in their descriptions, which is null if either has none."""
+    paired = pairs.select(F.explode(F.array("owner", "partner")).alias("owner")).distinct()
+    vocabularies = materialize(
+        lookup(named, paired, "owner", "left_semi")
         .join(products, "product_id")
         .select("owner", F.explode(words(strip_tags(F.col("description")))).alias("element"))
         .distinct()
     )
-    sized = with_group_totals(materialize(vocabularies), ["owner"], F.count("*").alias("total"))
-    agreement = jaccard_of_pairs(doubtful, sized.withColumn("weight", F.lit(1)))
-    agreeing = agreement.where(F.col("similarity") >= SIMILAR_DESCRIPTIONS)
-    confirmed = doubtful.join(agreeing, ["owner", "partner"], "left_semi")
-    return similar.where(F.col("similarity") >= VERY_SIMILAR_NAMES).unionByName(confirmed)
+    sizes = vocabularies.groupBy("owner").agg(F.count("*").alias("total"))
+    sized = lookup(vocabularies, sizes, "owner", "inner").withColumn("weight", F.lit(1))
+    return (
+        pairs.join(jaccard_of_pairs(pairs, sized).toDF("owner", "partner", "overlap"), ["owner", "partner"], "left")
+        .transform(lookup, sizes, "owner")
+        .transform(lookup, sizes.toDF("partner", "other_total"), "partner")
+        .withColumn("agreement", F.expr("if(total IS NULL OR other_total IS NULL, NULL, zeroifnull(overlap))"))
+    )

@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 import math
-import os
 import statistics
 from collections import Counter, defaultdict
 from collections.abc import Callable
 from operator import itemgetter
-from pathlib import Path
 
 import numpy as np
 import pytest
@@ -17,7 +15,7 @@ from shelfledger.catalog import JOBS
 from shelfledger.functions.calendar import date_id_of
 from shelfledger.models import categories, demand, matching, ratings, recommendations, segments, suspicion
 from shelfledger.models.evaluation import Evaluation
-from tests.support import assert_same, calendar, day, expected, read_rows, records, tuples
+from tests.support import assert_same, calendar, day, expected, read_rows, records, sample_dir, tuples
 
 MODELS = sorted(name for name, job in JOBS.items() if job.__module__.startswith("shelfledger.models"))
 
@@ -25,7 +23,7 @@ MODELS = sorted(name for name, job in JOBS.items() if job.__module__.startswith(
 @pytest.fixture(scope="module")
 def large_shop_dir() -> str:
     """Enough history for the held-out figures to mean something."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.1")
+    return sample_dir("sf0.1")
 
 
 @pytest.fixture
@@ -264,6 +262,36 @@ def test_reworded_listings_match_but_other_models_of_a_brand_do_not(spark, make_
     assert tuples(result.select("product_id", "match_id", "cheapest_product_id")) == [(1, 1, 2), (2, 1, 2), (3, 1, 2)]
 
 
+def test_matching_agrees_with_a_hand_labelled_catalogue(spark, make_dir):
+    kettle, flask = "boils water fast with a steel body", "keeps drinks hot for twelve hours"
+    # Made-up listings, one item per list: name, brand, category and description.
+    items = [
+        [
+            ("Kettle K200", "Acme", 1, kettle),
+            ("Kettle K-200", "ACME", 1, kettle),
+            ("Kettle K200 new 2024", "Acme", 1, kettle),
+            ("K 200 kettle", None, 1, "a quick way to make tea"),
+        ],
+        [("Kettle K300", "Acme", 1, kettle)],
+        [("Kettle K200", "Other", 1, kettle)],
+        [("Flask 500ml", "Acme", 1, flask), ("Flask 500 ml", "Acme", 1, flask), ("Hot flask 500ML", "Acme", 2, flask)],
+        [("Flask 750 ml", "Acme", 1, flask)],
+        [("Case", "Fone", 3, "soft cover for phones")],
+        [("Case", "Tower", 4, "computer tower with three fans")],
+        [("Cable", None, 3, "charges phones")],
+        [("Cable", None, 5, "steel rope to tow cars")],
+        [("Blue cotton shirt", "Wear", 6, "light and soft"), ("Shirt, cotton (blue)", "Wear", 6, "made by hand")],
+    ]
+    listings = [(item, listing) for item, listed in enumerate(items) for listing in listed]
+    columns = ("name", "brand_name", "category_id", "description")
+    products = [dict(zip(columns, listing, strict=True), product_id=id_) for id_, (_, listing) in enumerate(listings)]
+    matched = matching.match_similar_products(spark, make_dir(stored_products=products))
+    labels = [item for item, _ in listings]
+    assert tuples(matched.select("product_id", "match_id")) == [
+        (id_, labels.index(item)) for id_, item in enumerate(labels) if labels.count(item) > 1
+    ]
+
+
 def test_matching_finds_every_relisting_under_the_same_name(spark, shop_dir):
     match_ids = dict(tuples(matching.match_similar_products(spark, shop_dir).select("product_id", "match_id")))
     for offer in expected("same_product_offers", shop_dir).to_pylist():
