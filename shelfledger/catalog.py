@@ -11,6 +11,7 @@ from shelfledger.plans import (
     backfill,
     collection,
     crawl,
+    crawled_load,
     daily,
     database_loads,
     export,
@@ -18,8 +19,9 @@ from shelfledger.plans import (
     parsing,
     setup,
     table_loads,
+    threads,
 )
-from shelfledger.quality import coverage, document_shapes, keys, rejects
+from shelfledger.quality import coverage, document_shapes, keys, recovery, rejects, vanished
 from shelfledger.reports import listings, networks, prices, reviews, sales, sellers, sketches
 from shelfledger.sources import landing
 from shelfledger.streaming import alerts, live_ratings, loads, monitors
@@ -35,10 +37,11 @@ _JOBS = (
     table_loads.load_date_dimension,
     table_loads.load_price_fact,
     table_loads.load_review_fact,
+    threads.load_review_threads,
     table_loads.upsert_partial_columns,
     table_loads.versioned_customer_snapshots,
     setup.create_warehouse_tables,
-    database_loads.database_daily_load,
+    database_loads.database_category_report,
     database_loads.database_staged_upsert,
     database_loads.database_price_append,
     database_loads.database_insert_absent_dates,
@@ -52,6 +55,8 @@ _JOBS = (
     collection.sample_listed_products,
     collection.review_pages_to_refetch,
     crawl.paced_shop_crawl,
+    crawled_load.crawl_and_load_warehouse,
+    collection.crawl_rate_schedule,
     parsing.parse_product_documents,
     parsing.parse_review_documents,
     landing.ingest_landed_page_files,
@@ -62,6 +67,7 @@ _JOBS = (
     monitors.stream_fetch_health,
     monitors.stream_overdue_details,
     rejects.quarantine_bad_records,
+    recovery.recover_quarantined_products,
     rejects.load_metrics,
     rejects.fetch_retry_outcomes,
     document_shapes.infer_document_schema,
@@ -69,6 +75,7 @@ _JOBS = (
     keys.batch_key_violations,
     keys.primary_key_violations,
     keys.orphan_fact_keys,
+    vanished.vanished_reviews,
     coverage.price_day_coverage,
     reviews.review_days_by_zone,
     reviews.product_rating_summary,

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.catalog import JOBS
 from shelfledger.plans.crawl import Crawler
+from shelfledger.plans.crawled_load import crawl_and_load
 from shelfledger.plans.daily import run_daily, summarise_runs
 from shelfledger.plans.database_loads import run_daily_into
 from shelfledger.plans.setup import open_warehouse
@@ -47,6 +48,7 @@ _SHARED_OPTIONS = {
     "--first-run": {"type": dt.date.fromisoformat, "default": dt.date.min, "help": "earliest run date to load"},
     "--last-run": {"type": dt.date.fromisoformat, "default": dt.date.max, "help": "latest run date to load"},
     "--sample": {"type": int, "help": "take only this many of each run's listed products"},
+    "--reload": {"action": "store_true", "help": "load finished runs again, for late responses"},
     "--output": {"help": "new Parquet folder for the result"},
 }
 
@@ -63,12 +65,16 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def crawl(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Fetch listings, product details and review pages. Started again, it asks only for what it lacks."""
+    """Fetch listings, details and review pages, and load them if given a warehouse. It asks only for what it lacks."""
     pace = Pace(batch_size=options.batch_size, pause_seconds=options.pause, lanes=options.lanes)
     run_date = options.run_date or dt.datetime.now(dt.UTC).date()
     rows = [(run_date, listing_id) for listing_id in options.listings]
     listings = small_table(spark, rows, "run_date date, listing_id bigint")
-    Crawler(HttpClient(**options.shop), Dataset(spark, options.data), pace).crawl(listings, options.sample)
+    crawler = Crawler(HttpClient(**options.shop), Dataset(spark, options.data), pace)
+    if options.warehouse:
+        crawl_and_load(crawler, listings, open_warehouse(crawler.landing, options.warehouse), options.sample)
+    else:
+        crawler.crawl(listings, options.sample)
 
 
 def load(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -81,9 +87,9 @@ def load(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def load_database(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Load runs into a relational database."""
-    data = Dataset(spark, options.data)
-    run_daily_into(data, Database(spark, **options.database), _chosen_runs(data, options), sample_size=options.sample)
+    """Load the runs that a relational database lacks."""
+    data, database = Dataset(spark, options.data), Database(spark, **options.database)
+    run_daily_into(data, database, _chosen_runs(data, options), sample_size=options.sample, reload=options.reload)
 
 
 def follow(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -154,14 +160,14 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("listings", nargs="+", type=int, help="ids of the listings to walk")
     command.add_argument("--shop", type=_json_file, required=True, help="JSON file with urls and optional headers")
     command.add_argument("--run-date", type=dt.date.fromisoformat, help="default: today in UTC")
-    command.add_argument("--lanes", type=int, help="requests in flight at once; default: one per core")
-    command.add_argument("--batch-size", type=int, default=Pace.batch_size, help="requests between two pauses")
+    command.add_argument("--warehouse", help="folder of a warehouse to load the run into")
+    command.add_argument("--lanes", type=int, default=Pace.lanes, help="tasks that share each batch")
+    command.add_argument("--batch-size", type=int, default=Pace.batch_size, help="requests of all lanes per pause")
     command.add_argument("--pause", type=float, default=Pace.pause_seconds, help="seconds that a lane pauses")
 
-    command = add(load, "--data", "--warehouse", "--first-run", "--last-run", "--sample")
-    command.add_argument("--reload", action="store_true", help="load finished runs again, for late responses")
+    add(load, "--data", "--warehouse", "--first-run", "--last-run", "--sample", "--reload")
 
-    command = add(load_database, "--data", "--first-run", "--last-run", "--sample")
+    command = add(load_database, "--data", "--first-run", "--last-run", "--sample", "--reload")
     command.add_argument("--database", type=_json_file, required=True, help="JSON file with url and properties")
 
     command = add(follow, "--data")

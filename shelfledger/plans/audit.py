@@ -1,10 +1,14 @@
-"""The audit between writing a load and publishing it: are its keys sound, and how will each table grow?"""
+"""The audit between writing a load and publishing it: are its keys sound, and how will each table grow?
+
+Its cost follows the batch. Table sizes are carried on from version to version, and of the stored keys only those that
+the batch brings again are shuffled.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -17,6 +21,8 @@ from shelfledger.schemas import PRICES, SOURCE_RUN, TableSpec
 from shelfledger.session import run_together
 from shelfledger.storage.warehouse import Warehouse
 
+_WHOLE_TABLE = "all"
+
 
 class Growth(NamedTuple):
     """The keys that a run brings to a table, and the table's size before and after it."""
@@ -26,44 +32,52 @@ class Growth(NamedTuple):
     rows_after: int
 
 
+class Audit(NamedTuple):
+    """What a run does to a table, and the ``sizes`` that it leaves: per day for prices, else of the whole table."""
+
+    growth: Growth
+    sizes: dict[str, int]
+
+
 def audit_runs(
     warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], runs: Sequence[dt.date]
-) -> dict[tuple[dt.date, str], Growth]:
-    """The growth per run and table name. Raises ``KeyViolation`` if a run brings a null key, or one key twice.
-
-    Only key columns are read, and all tables share one aggregation.
-    """
-    keys, stored_prices = run_together(
-        warehouse.spark, partial(_count_keys, warehouse, batches, runs), partial(_count_prices, warehouse, runs)
+) -> dict[tuple[dt.date, str], Audit]:
+    """The audit per run and table name. Raises ``KeyViolation`` if a run brings a null key, or one key twice."""
+    keys, stored_sizes = run_together(
+        warehouse.spark, partial(_count_keys, warehouse, batches, runs), partial(_stored_sizes, warehouse, batches)
     )
-    growth = {}
+    audits = {}
     for spec in batches:
-        patterns = keys[spec.name].items()
-        size = stored_prices.total() if spec == PRICES else sum(count for places, count in patterns if 0 in places)
+        patterns, sizes = keys[spec.name].items(), Counter(stored_sizes[spec.name])
         for place, run in enumerate(runs, start=1):
-            brought = sum(count for places, count in patterns if place in places)
+            before, brought = sizes.total(), sum(count for places, count in patterns if place in places)
             if spec == PRICES:
-                added = brought - stored_prices[date_id_of(run)]
+                sizes[str(date_id_of(run))] = brought
             else:
-                added = sum(count for places, count in patterns if place == min(places))
-            growth[run, spec.name] = Growth(brought, size, size + added)
-            size += added
-    return growth
+                sizes[_WHOLE_TABLE] += sum(count for places, count in patterns if place == min(places))
+            audits[run, spec.name] = Audit(Growth(brought, before, sizes.total()), dict(sizes))
+    return audits
 
 
-def _count_keys(
-    warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], runs: Sequence[dt.date]
-) -> Mapping[str, dict[frozenset[int], int]]:
-    """Per table, how many keys occur in each combination of places: 0 for the stored table, and from 1 for the runs."""
+def key_sightings(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], runs: Sequence[dt.date]) -> DataFrame:
+    """Each ``key`` of each batch with its ``place``, from 1 for the runs; and with place 0 if it is stored already."""
     sightings = []
     for spec, batch in batches.items():
         key = F.lit(spec.name).alias("table_name"), F.col(spec.columns[0]).alias("key")
         sightings.append(batch.select(*key, place_among(runs, SOURCE_RUN).alias("place")))
         if spec.key:
             table = warehouse.table(spec)
-            sightings.append(table.scan(table.version().folders).select(*key, F.lit(0).alias("place")))
+            known = table.scan(table.version().folders).join(batch.select(*spec.key), list(spec.key), "left_semi")
+            sightings.append(known.select(*key, F.lit(0).alias("place")))
+    return union_all(sightings)
+
+
+def _count_keys(
+    warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], runs: Sequence[dt.date]
+) -> Mapping[str, dict[frozenset[int], int]]:
+    """Per table, how many keys occur in each combination of places: 0 for the stored table, and from 1 for the runs."""
     combinations = (
-        union_all(sightings)
+        key_sightings(warehouse, batches, runs)
         .groupBy("table_name", "key")
         .agg(F.expr("bit_or(shiftleft(1L, place)) AS places"), F.expr("count_if(place > 0) AS brought"))
         .groupBy("table_name", "places")
@@ -77,7 +91,16 @@ def _count_keys(
     return keys
 
 
-def _count_prices(warehouse: Warehouse, runs: Sequence[dt.date]) -> Counter[int | None]:
-    """The stored price rows of each run's day, and under None those of all other days."""
-    day = F.when(F.col("date_id").isin([date_id_of(run) for run in runs]), F.col("date_id"))
-    return Counter(dict(warehouse.prices.read().groupBy(day).count().collect()))
+def _stored_sizes(warehouse: Warehouse, specs: Collection[TableSpec]) -> dict[str, dict[str, int]]:
+    """The sizes of the tables by name. Only a table whose last writer did not record them is counted."""
+
+    def counted(spec: TableSpec) -> DataFrame:
+        part = F.coalesce(F.col("date_id").cast("string"), F.lit("undated")) if spec == PRICES else F.lit(_WHOLE_TABLE)
+        return warehouse.table(spec).read().select(F.lit(spec.name).alias("table_name"), part.alias("part"))
+
+    recorded = {spec: warehouse.table(spec).version().sizes for spec in specs}
+    sizes = {spec.name: known or {} for spec, known in recorded.items()}
+    if unknown := [spec for spec, known in recorded.items() if known is None]:
+        for name, part, rows in union_all(map(counted, unknown)).groupBy("table_name", "part").count().collect():
+            sizes[name][part] = rows
+    return sizes

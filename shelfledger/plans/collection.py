@@ -2,20 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import datetime as dt
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.paging import announced_pages, completeness, missing_pages, page_counts, page_outcomes
 from shelfledger.operators.sampling import draw_per_group
+from shelfledger.operators.sequences import with_running_total
 from shelfledger.schemas import LISTING_FEED, PRODUCT_FEED, REVIEW_FEED, Feed
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.documents import judge_pages, judge_responses
+from shelfledger.sources.shop import Pace
 from shelfledger.storage.scratch import materialize, output_folder
 
 SAMPLE_SIZE = 10
 
+# The time of day, in UTC, at which a run begins.
+RUN_START = dt.time(0, 30)
+
 
 def listed_products(entries: DataFrame, sample_size: int | None = None) -> DataFrame:
     """The distinct products listed in each run, or a repeatable sample of them with their ``rank``."""
@@ -29,6 +35,20 @@ def fetched_pages(responses: DataFrame, feed: Feed, fields: Sequence[str]) -> Da
     return materialize(page_outcomes(pages, feed.collection, fields))
 
 
+def found_entries(data: Dataset, run_dates: Collection[dt.date] | None = None) -> DataFrame:
+    """Each product on each page that its listing announces, with the ``page`` and its ``index`` on it."""
+    return _announced_entries(fetched_pages(data.responses_to_parse(LISTING_FEED, run_dates), LISTING_FEED, ["id"]))
+
+
+def _announced_entries(pages: DataFrame) -> DataFrame:
+    listing = LISTING_FEED.collection
+    return (
+        announced_pages(pages, page_counts(pages, listing), listing)
+        .select(*listing, "page", F.posexplode("id").alias("index", "product_id"))
+        .where("product_id IS NOT NULL")
+    )
+
+
 def crawl_listing_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The products on the announced pages of each listing and run, with how often and where they first appear.
 
@@ -39,9 +59,7 @@ def crawl_listing_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     failed = pages.where("NOT is_good").select(*listing, "page", "attempts", "last_status", "last_reason")
     (output_folder(spark, output_dir, "listings") / "failed_pages").write_table(failed)
     return (
-        announced_pages(pages, page_counts(pages, listing), listing)
-        .select(*listing, "page", F.posexplode("id").alias("index", "product_id"))
-        .where("product_id IS NOT NULL")
+        _announced_entries(pages)
         .groupBy(*listing, "product_id")
         .agg(
             F.count("*").alias("times_listed"),
@@ -51,6 +69,28 @@ def crawl_listing_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     )
 
 
+def crawl_rate_schedule(
+    spark: SparkSession, data_dir: str, batch_size: int = Pace.batch_size, pause_seconds: float = Pace.pause_seconds
+) -> DataFrame:
+    """The earliest time at which each found product may be fetched, so that a whole run keeps to one rate.
+
+    Products are cut into batches in the order in which the listings first show them. A run goes through the batches
+    for the details, and then again for the reviews. Times are in UTC.
+    """
+    place = F.min(F.struct("listing_id", "page", "index")).alias("place")
+    products = materialize(found_entries(Dataset(spark, data_dir)).groupBy("run_date", "product_id").agg(place))
+    batch = F.expr(f"turn * ((group_total - 1) DIV {batch_size} + 1) + (running_total - 1) DIV {batch_size} + 1")
+    since_midnight = dt.timedelta(hours=RUN_START.hour, minutes=RUN_START.minute)
+    waited = (F.col("batch") - 1) * F.lit(dt.timedelta(seconds=pause_seconds))
+    return (
+        with_running_total(products, ["run_date"], ["place"], F.lit(1))
+        .select("*", F.posexplode(F.lit([PRODUCT_FEED.name, REVIEW_FEED.name])).alias("turn", "feed"))
+        .withColumns({"batch": batch, "slot": ((F.col("running_total") - 1) % batch_size + 1).cast("int")})
+        .withColumn("not_before", F.col("run_date").cast("timestamp_ntz") + F.lit(since_midnight) + waited)
+        .select("run_date", "feed", "product_id", "batch", "slot", "not_before")
+    )
+
+
 def sample_listed_products(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE, seed: int = 42) -> DataFrame:
     """Draw ``size`` different products from each listing and run. Being listed often or early does not help one."""
     listing = LISTING_FEED.collection

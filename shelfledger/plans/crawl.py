@@ -10,7 +10,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 from collections.abc import Collection, Iterator
-from itertools import islice
+from itertools import groupby, islice
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -19,13 +20,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.keyed import absent_from, one_per_key, top_per_key, union_all
+from shelfledger.operators.keyed import absent_from, latest_per_key, union_all
 from shelfledger.operators.paging import expected_pages, page_outcomes
-from shelfledger.plans.collection import listed_products
+from shelfledger.plans.collection import found_entries, listed_products
 from shelfledger.schemas import BIGINT, CRAWL_NOTES, FEEDS, INT, LISTING_FEED, PRODUCT_FEED, REVIEW_FEED, Feed
+from shelfledger.session import share_library
 from shelfledger.sources.dataset import Dataset, run_dates_of
 from shelfledger.sources.documents import judge_responses
-from shelfledger.sources.shop import Pace, ReplayClient, ShopClient, fetch_paced
+from shelfledger.sources.shop import UNRECORDED, Pace, ReplayClient, ShopClient, fetch_paced
 from shelfledger.storage.scratch import materialize, output_folder, temporary_steps
 
 _RESPONSES_PER_TRANSFER = 256
@@ -33,8 +35,8 @@ _RESPONSES_PER_TRANSFER = 256
 # Each run numbers its fetches in a range of its own, so a crawl never has to read other runs.
 _FETCH_IDS_PER_RUN = 10**12
 
-# Asking a recording again costs nothing, so its responses need not be saved along the way.
-REPLAY_PACE = Pace(save_every=None)
+# A recording needs no rest, and asking it again costs nothing, so its responses need not be saved along the way.
+REPLAY_PACE = Pace(pause_seconds=0.0, save_every=None)
 
 
 class Crawler:
@@ -44,7 +46,8 @@ class Crawler:
         self.client = client
         self.landing = landing
         self.pace = pace
-        self.lanes = pace.lanes or landing.spark.sparkContext.defaultParallelism
+        self.lanes = len(pace.shares)
+        share_library(landing.spark)
 
     def crawl(self, listings: DataFrame, sample_size: int | None = None) -> None:
         """Crawl the listings, given as ``run_date`` and ``listing_id``, with all their products or a sample per run."""
@@ -52,7 +55,7 @@ class Crawler:
             listings = materialize(listings.select(LISTING_FEED.collection).distinct())
             runs = run_dates_of(listings)
             self._fetch_all_pages(LISTING_FEED, listings, runs)
-            listed = listed_products(self.landing.good(LISTING_FEED, runs), sample_size)
+            listed = listed_products(found_entries(self.landing, runs), sample_size)
             products = materialize(listed.select(PRODUCT_FEED.collection))
             self.fetch(PRODUCT_FEED, products, runs)
             self._fetch_all_pages(REVIEW_FEED, products, runs)
@@ -102,9 +105,11 @@ class Crawler:
         arrow_schema = to_arrow_schema(schema)
 
         def work_lane(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            responses = fetch_paced(client, feed_name, (row for batch in batches for row in batch.to_pylist()), pace)
-            while transfer := list(islice(responses, _RESPONSES_PER_TRANSFER)):
-                yield pa.RecordBatch.from_pylist(transfer, arrow_schema)
+            waiting = (row for batch in batches for row in batch.to_pylist())
+            for lane, own in groupby(waiting, itemgetter("lane")):
+                responses = fetch_paced(client, feed_name, own, pace, lane)
+                while transfer := list(islice(responses, _RESPONSES_PER_TRANSFER)):
+                    yield pa.RecordBatch.from_pylist(transfer, arrow_schema)
 
         serial = first_serial + F.col("sent_before") * lanes + F.col("lane")
         return (
@@ -112,39 +117,47 @@ class Crawler:
             .repartitionById(lanes, "lane")
             .sortWithinPartitions(feed.request)
             .mapInArrow(work_lane, schema)
-            .withColumn("fetch_id", F.unix_date("run_date") * _FETCH_IDS_PER_RUN + serial)
+            .withColumn("fetch_id", F.coalesce("fetch_id", F.unix_date("run_date") * _FETCH_IDS_PER_RUN + serial))
             .drop("sent_before")
         )
 
 
 class ReplayCrawler(Crawler):
-    """A crawler whose requests are answered from the raw responses of earlier runs."""
+    """A crawler whose requests are answered from the raw responses of earlier runs.
+
+    A request gets its latest good response, else its latest failure, else nothing. Replies keep their ``fetch_id``.
+    """
 
     def __init__(self, recording: Dataset, landing: Dataset, pace: Pace = REPLAY_PACE) -> None:
         super().__init__(ReplayClient(), landing, pace)
         self.recording = recording
 
     def _prepare(self, feed: Feed, requests: DataFrame) -> DataFrame:
-        responses = one_per_key(self.recording.responses(feed), ["fetch_id"])
-        replies = F.sort_array(F.collect_list(F.struct("rank", "status_code", "body"))).alias("recorded")
-        first_attempts = top_per_key(responses, feed.request, ["fetch_id"], self.pace.attempts)
-        return requests.join(first_attempts.groupBy(feed.request).agg(replies), feed.request, "left")
+        asked = lookup(self.recording.responses_to_parse(feed), requests, feed.request, "left_semi")
+        judged = judge_responses(asked.withColumn("recorded", F.struct("fetch_id", "status_code", "body")), feed)
+        best = latest_per_key(judged.withColumn("is_good", F.isnull("reason")), feed.request, ["is_good", "fetch_id"])
+        return requests.join(best.select(*feed.request, "recorded"), feed.request, "left")
+
+
+def crawled_responses(landing: Dataset, feed: Feed) -> DataFrame:
+    """The judged responses with what the crawl noted about them, and their ``outcome``: ``ok`` or why it is not."""
+    responses = landing.spark.read.schema(StructType([*feed.schema, *CRAWL_NOTES]))
+    outcome = F.when(F.col("error") == UNRECORDED, UNRECORDED).otherwise(F.coalesce("reason", F.lit("ok")))
+    return judge_responses(responses.parquet(landing.feed_location(feed).uri), feed).withColumn("outcome", outcome)
 
 
 def crawl_log(landing: Dataset) -> DataFrame:
-    """One row per request that crawls have sent: its lane and batch, and its ``outcome``, ``ok`` or why it is not."""
+    """One row per request that crawls have sent, with its lane, batch and outcome."""
 
     def log(feed: Feed) -> DataFrame:
-        schema = StructType([*feed.schema, *CRAWL_NOTES])
-        responses = landing.spark.read.schema(schema).parquet(landing.feed_location(feed).uri)
-        return judge_responses(responses, feed).select(
+        return crawled_responses(landing, feed).select(
             F.lit(feed.name).alias("feed"),
             "fetch_id",
             "run_date",
             F.col(feed.subject).alias("requested_id"),
             (F.col("page") if feed.paged else F.lit(None).cast(INT)).alias("page"),
             "status_code",
-            F.coalesce("reason", F.lit("ok")).alias("outcome"),
+            "outcome",
             *CRAWL_NOTES.fieldNames(),
         )
 
@@ -160,7 +173,8 @@ def paced_shop_crawl(
 ) -> DataFrame:
     """Crawl every recorded listing and run again, with the recorded responses standing in for the shop.
 
-    Returns the log of all requests. ``paused_seconds`` is how long a lane would by then have rested in that step.
+    Returns the log of all requests. ``paused_seconds`` is how long a lane had by then rested in that step. A recording
+    is given no rest by default; ``Pace()`` gives it the five seconds per ten requests that a live shop gets.
     """
     recording = Dataset(spark, data_dir)
     landing = Dataset(spark, output_folder(spark, landing_dir, "crawl").uri)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Collection, Iterator, Sequence
 from contextlib import AbstractContextManager, suppress
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,13 @@ from shelfledger.schemas import (
 )
 from shelfledger.session import run_together, small_table
 from shelfledger.sources.dataset import Dataset
-from shelfledger.sources.documents import accepted, good_records, judge_records
+from shelfledger.sources.documents import accepted, judge_records
 from shelfledger.storage.locations import Location
 from shelfledger.storage.scratch import materialize
 from shelfledger.storage.tables import Draft, drafted_together
 from shelfledger.storage.warehouse import FinishedRun, Warehouse
 
-# Runs that are parsed and written together. A long back-fill loses no more than this to a failure.
+# Runs that are parsed together, each to be published on its own. A failed back-fill repeats no more work than this.
 RUNS_PER_PASS = 7
 
 PublishHook = Callable[[dt.date, TableSpec], None]
@@ -49,6 +50,30 @@ class LoadInterrupted(RuntimeError):
     """A load was stopped on purpose before it had published all tables."""
 
 
+@dataclass(frozen=True)
+class StagedRuns:
+    """The judged records of some runs, each parsed once and written down, and the products ``chosen`` in each run."""
+
+    run_dates: Sequence[dt.date]
+    chosen: DataFrame
+    entries: DataFrame
+    products: DataFrame
+    reviews: DataFrame
+
+    def table_batches(self) -> dict[TableSpec, DataFrame]:
+        """What the runs bring to each table, in the order of loading: rejects, dimensions, facts."""
+        products, reviews = accepted(self.products), accepted(self.reviews)
+        return {
+            REJECTS: union_all(map(star.reject_rows, (self.entries, self.products, self.reviews))),
+            PRODUCTS: star.product_rows(products),
+            SELLERS: star.seller_rows(products),
+            CUSTOMERS: star.customer_rows(reviews),
+            DATES: star.date_rows(reviews, self.run_dates),
+            PRICES: star.price_rows(products),
+            REVIEWS: star.review_rows(reviews),
+        }
+
+
 def run_daily(
     data: Dataset,
     warehouse: Warehouse,
@@ -56,22 +81,26 @@ def run_daily(
     *,
     sample_size: int | None = None,
     reload: bool = False,
+    after_staging: Callable[[StagedRuns], StagedRuns] = lambda staged: staged,
     before_publish: PublishHook | None = None,
 ) -> list[FinishedRun]:
     """Load the given runs, by default all that have listing responses, oldest first.
 
     Finished runs and tables are skipped, so after a failure the job is simply started again. ``reload`` loads
     finished runs once more, to pick up responses that landed late. With ``sample_size`` each run loads only that
-    many of its listed products. ``before_publish`` is called for each written table, and may raise to stop the job.
+    many of its listed products; such a run does not count as finished for a larger sample or a full load.
+
+    ``after_staging`` sees the parsed records and returns those to load. ``before_publish`` is called for each written
+    table, and may raise to stop the job.
     """
     warehouse.create_missing_tables()
     run_dates = data.run_dates(LISTING_FEED) if run_dates is None else sorted(set(run_dates))
-    pending = [run_date for run_date in run_dates if reload or not warehouse.runs.times_loaded(run_date)]
+    pending = [run_date for run_date in run_dates if reload or not warehouse.runs.covers(run_date, sample_size)]
     labels = {run_date: _label(warehouse, run_date, sample_size) for run_date in pending}
     for runs in _passes(warehouse, labels):
         with warehouse.staging_folder() as staging:
-            batches = table_batches(data, staging, runs, sample_size)
-            _load_runs(warehouse, batches, {run: labels[run] for run in runs}, before_publish)
+            batches = after_staging(stage_runs(data, staging, runs, sample_size)).table_batches()
+            _load_runs(warehouse, batches, {run: labels[run] for run in runs}, sample_size, before_publish)
     return [warehouse.runs.last_load(run_date) for run_date in run_dates]
 
 
@@ -85,13 +114,8 @@ def responses_about(data: Dataset, feed: Feed, products: DataFrame, run_dates: C
     return lookup(data.responses_to_parse(feed, run_dates), products, ["run_date", "product_id"], "left_semi")
 
 
-def table_batches(
-    data: Dataset, staging: Location, runs: Sequence[dt.date], sample_size: int | None = None
-) -> dict[TableSpec, DataFrame]:
-    """What the runs bring to each table, in the order of loading: rejects, dimensions, facts.
-
-    Each feed is parsed once, into ``staging``. Every table then reads just its own columns from there.
-    """
+def stage_runs(data: Dataset, staging: Location, runs: Sequence[dt.date], sample_size: int | None = None) -> StagedRuns:
+    """Parse each feed once, into ``staging``. Every table then reads just its own columns from there."""
 
     def stage(feed: Feed, responses: DataFrame) -> DataFrame:
         return (staging / feed.name).write_table(star.to_load(judge_records(responses, feed), feed))
@@ -102,15 +126,7 @@ def table_batches(
     entries = stage(LISTING_FEED, data.responses_to_parse(LISTING_FEED, runs))
     chosen = listed_products(accepted(entries), sample_size)
     products, reviews = run_together(data.spark, *(partial(stage_chosen, feed) for feed in (PRODUCT_FEED, REVIEW_FEED)))
-    return {
-        REJECTS: union_all(map(star.reject_rows, (entries, products, reviews))),
-        PRODUCTS: star.product_rows(accepted(products)),
-        SELLERS: star.seller_rows(accepted(products)),
-        CUSTOMERS: star.customer_rows(accepted(reviews)),
-        DATES: star.date_rows(accepted(reviews), runs),
-        PRICES: star.price_rows(accepted(products)),
-        REVIEWS: star.review_rows(accepted(reviews)),
-    }
+    return StagedRuns(runs, chosen, entries, products, reviews)
 
 
 def _label(warehouse: Warehouse, run_date: dt.date, sample_size: int | None) -> str:
@@ -137,6 +153,7 @@ def _load_runs(
     warehouse: Warehouse,
     batches: dict[TableSpec, DataFrame],
     labels: dict[dt.date, str],
+    sample_size: int | None,
     before_publish: PublishHook | None,
 ) -> None:
     """Write the unfinished tables side by side and audit them, then publish and record them run by run."""
@@ -159,15 +176,16 @@ def _load_runs(
             for spec, draft in drafts.items()
             if spec in WAREHOUSE_TABLES
         }
-        growth = audit_runs(warehouse, audited, runs) if audited else {}
+        audits = audit_runs(warehouse, audited, runs) if audited else {}
         for run in runs:
             versions = dict(finished)
             for spec, draft in drafts.items():
                 if before_publish:
                     before_publish(run, spec)
-                counts = growth[run, spec.name]._asdict() if spec in audited else None
-                versions[spec.name] = draft.publish_next(labels[run], counts).number
-            warehouse.runs.record(FinishedRun(run, versions))
+                audit = audits.get((run, spec.name))
+                figures = (audit.growth._asdict(), audit.sizes) if audit else ()
+                versions[spec.name] = draft.publish_next(labels[run], *figures).number
+            warehouse.runs.record(FinishedRun(run, versions, sample_size))
 
 
 def summarise_runs(warehouse: Warehouse, runs: list[FinishedRun]) -> DataFrame:
@@ -202,20 +220,31 @@ def daily_sampled_load(
 ) -> DataFrame:
     """Load a sample of each run's listed products with their reviews, and report what was found for each."""
     data = Dataset(spark, data_dir)
-    runs = run_daily(data, open_warehouse(data, warehouse_dir), run_dates, sample_size=sample_size)
-    run_dates = [run.run_date for run in runs]
-    sample = materialize(listed_products(data.good(LISTING_FEED, run_dates), sample_size))
-    key = ["run_date", "product_id"]
+    unreported = set(data.run_dates(LISTING_FEED) if run_dates is None else run_dates)
+    warehouse, reports = open_warehouse(data, warehouse_dir), []
+
+    def report(staged: StagedRuns) -> StagedRuns:
+        reports.append(materialize(_sample_report(staged)))
+        unreported.difference_update(staged.run_dates)
+        return staged
+
+    run_daily(data, warehouse, sorted(unreported), sample_size=sample_size, after_staging=report)
+    if unreported or not reports:
+        with warehouse.staging_folder() as staging:
+            report(stage_runs(data, staging, sorted(unreported), sample_size))
+    return union_all(reports)
 
-    def found(feed: Feed) -> DataFrame:
-        records = good_records(responses_about(data, feed, sample, run_dates), feed)
-        return records.withColumn("product_id", F.col("requested_id"))
 
-    details = latest_per_key(found(PRODUCT_FEED), key, ["fetch_id"]).select(*key, "name", "price", "seller_id")
-    counts = found(REVIEW_FEED).groupBy(key).agg(
+def _sample_report(staged: StagedRuns) -> DataFrame:
+    key = ["run_date", "product_id"]
+    products, reviews = (
+        accepted(rows).withColumn("product_id", F.col("requested_id")) for rows in (staged.products, staged.reviews)
+    )
+    details = latest_per_key(products, key, ["fetch_id"]).select(*key, "name", "price", "seller_id")
+    counts = reviews.groupBy(key).agg(
         F.count_distinct("review_id").alias("reviews"), F.count_distinct("author_id").alias("customers")
     )
-    report = sample.withColumnRenamed("rank", "sample_rank").join(details, key, "left").join(counts, key, "left")
+    report = staged.chosen.withColumnRenamed("rank", "sample_rank").join(details, key, "left").join(counts, key, "left")
     return report.fillna({"reviews": 0, "customers": 0})
 
 

@@ -55,7 +55,8 @@ def to_load(judged: DataFrame, feed: Feed, specs: Sequence[TableSpec] = WAREHOUS
         judged = judged.withColumns(
             {name: F.when(unidentified, value).otherwise(F.col(name)) for name, value in verdict.items()}
         )
-    needed = {"is_good", *(name for spec in (REJECTS, *specs) for name in spec.columns + _OTHER_INPUTS.get(spec, []))}
+    needed = {"is_good", "requested_id", "page"}
+    needed.update(name for spec in (REJECTS, *specs) for name in spec.columns + _OTHER_INPUTS.get(spec, []))
     return judged.drop(*(name for name in judged.columns if name not in needed))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfledger.plans import star
 from shelfledger.plans.setup import open_warehouse
@@ -33,6 +34,7 @@ from shelfledger.sources.documents import accepted
 from shelfledger.storage.warehouse import Warehouse
 
 ALL_RUNS = "all runs"
+_SNAPSHOT = "snapshot of run"
 
 
 def load_judged(
@@ -111,14 +113,26 @@ def load_price_fact(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
 
 
 def versioned_customer_snapshots(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish one version of the customer dimension per run, and read every version back."""
+    """Publish one version of the customer dimension per run that has none yet, and read every such version back.
+
+    They are numbered from 1 in the order of publishing, after version 0 with the rows that the table started with.
+    Versions that other jobs or compactions publish in between get no number.
+    """
     data = Dataset(spark, data_dir)
     customers = open_warehouse(data, warehouse_dir, [CUSTOMERS]).customers
-    run_dates = data.run_dates(REVIEW_FEED)
-    with customers.draft_upsert(star.customer_rows(data.good(REVIEW_FEED)), run_dates) as draft:
-        for run_date in run_dates:
-            draft.publish_next(f"run {run_date}")
-    return customers.read_versions(customers.version_numbers())
+
+    def snapshots() -> dict[str, int]:
+        versions = map(customers.version, customers.version_numbers())
+        return {version.label: version.number for version in versions if version.label.startswith(_SNAPSHOT)}
+
+    published = snapshots()
+    if pending := [run for run in data.run_dates(REVIEW_FEED) if f"{_SNAPSHOT} {run}" not in published]:
+        with customers.draft_upsert(star.customer_rows(data.good(REVIEW_FEED, pending)), pending) as draft:
+            for run in pending:
+                draft.publish_next(f"{_SNAPSHOT} {run}")
+    numbers = [0, *snapshots().values()]
+    place = F.array_position(F.lit(numbers), F.col("version")) - 1
+    return customers.read_versions(numbers).withColumn("version", place.cast("int"))
 
 
 def _upsert_all_runs(

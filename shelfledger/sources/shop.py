@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import datetime as dt
-import sys
 import time
 import urllib.request
 from collections.abc import Iterable, Iterator, Mapping
@@ -12,13 +11,11 @@ from http import HTTPStatus
 from typing import Any, NamedTuple, Protocol
 from urllib.error import HTTPError
 
-from pyspark import cloudpickle
-
-# Tasks receive this module's code with their closure, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 Request = Mapping[str, Any]
 
+# The error of a request for which a recording has no reply.
+UNRECORDED = "unrecorded"
+
 
 class Reply(NamedTuple):
     """What came back. A request that got no answer has only an ``error``."""
@@ -26,6 +23,8 @@ class Reply(NamedTuple):
     status_code: int | None
     body: str | None
     error: str | None = None
+    fetch_id: int | None = None
+    """The number under which the reply was first fetched, if it comes from a recording."""
 
     @property
     def is_worth_retrying(self) -> bool:
@@ -39,12 +38,12 @@ class Reply(NamedTuple):
 class ShopClient(Protocol):
     """Answers requests on an executor."""
 
+    may_answer_differently: bool
+    """Whether it can help to send a request again."""
+
     def fetch(self, feed: str, request: Request, attempt: int) -> Reply:
         """Send one request. An exception counts as a request without an answer."""
 
-    def pause(self, seconds: float) -> None:
-        """Leave the shop alone for a while."""
-
 
 @dataclass(frozen=True)
 class HttpClient:
@@ -54,6 +53,8 @@ class HttpClient:
     headers: Mapping[str, str] = field(default_factory=dict, repr=False)
     timeout_seconds: float = 10.0
 
+    may_answer_differently = True
+
     def fetch(self, feed: str, request: Request, attempt: int) -> Reply:
         call = urllib.request.Request(self.urls[feed].format_map(request), headers=dict(self.headers))
         try:
@@ -65,52 +66,54 @@ class HttpClient:
             # A mirror of the shop in files has no status.
             return Reply(response.status or HTTPStatus.OK.value, body)
 
-    def pause(self, seconds: float) -> None:
-        time.sleep(seconds)
-
 
 @dataclass(frozen=True)
 class ReplayClient:
-    """Answers each attempt with the reply that the same attempt once got, found in the request's ``recorded`` list."""
+    """Answers with the reply that the request carries as ``recorded``. Without one there is no answer and no status."""
 
-    def fetch(self, feed: str, request: Request, attempt: int) -> Reply:
-        recorded = request["recorded"]
-        if not recorded:
-            return Reply(HTTPStatus.NOT_FOUND.value, None, "not in the recording")
-        reply = recorded[min(attempt, len(recorded)) - 1]
-        return Reply(reply["status_code"], reply["body"], "timed out" if reply["status_code"] is None else None)
+    may_answer_differently = False
 
-    def pause(self, seconds: float) -> None:
-        """A recording needs no rest. The pause still shows in ``paused_seconds``."""
+    def fetch(self, feed: str, request: Request, attempt: int) -> Reply:
+        if not (reply := request["recorded"]):
+            return Reply(None, None, UNRECORDED)
+        return Reply(**reply, error="timed out" if reply["status_code"] is None else None)
 
 
 @dataclass(frozen=True)
 class Pace:
-    """How hard the shop is asked: each lane sends ``batch_size`` requests and then pauses.
+    """How hard the shop is asked: the whole crawl sends ``batch_size`` requests per pause, on a cluster of any size.
 
-    There are ``lanes`` lanes, by default one per core of the cluster. A request is sent up to ``attempts`` times.
-    Responses are saved whenever each lane has worked through about ``save_every`` requests, so that a lost executor
-    costs no more than that. With None they are saved only at the end of a step.
+    The batch is divided among ``lanes`` tasks, which hides the shop's latency. A request is sent up to ``attempts``
+    times. Responses are saved whenever each lane has worked through about ``save_every`` requests, so that a lost
+    executor costs no more than that. With None they are saved only at the end of a step.
     """
 
     batch_size: int = 10
     pause_seconds: float = 5.0
-    lanes: int | None = None
+    lanes: int = 5
     attempts: int = 3
     save_every: int | None = 1000
 
+    @property
+    def shares(self) -> list[int]:
+        """The part of a batch that each lane sends. They add up to ``batch_size``, and none is empty."""
+        return [len(range(lane, self.batch_size, self.lanes)) for lane in range(min(self.lanes, self.batch_size))]
+
 
-def fetch_paced(client: ShopClient, feed: str, requests: Iterable[Request], pace: Pace) -> Iterator[dict[str, Any]]:
+def fetch_paced(
+    client: ShopClient, feed: str, requests: Iterable[Request], pace: Pace, lane: int = 0
+) -> Iterator[dict[str, Any]]:
     """Work through one lane's requests, yielding a row per attempt. Retries count towards the batch like any other.
 
     The last batch is followed by a pause too, because the lane's next requests may start at once.
     """
+    share = pace.shares[lane]
     sent = 0
     for request in requests:
         for attempt in range(1, pace.attempts + 1):
-            pauses, place_in_batch = divmod(sent, pace.batch_size)
+            pauses, place_in_batch = divmod(sent, share)
             if pauses and not place_in_batch:
-                client.pause(pace.pause_seconds)
+                time.sleep(pace.pause_seconds)
             reply = _reply_or_failure(client, feed, request, attempt)
             yield {
                 **request,
@@ -122,10 +125,10 @@ def fetch_paced(client: ShopClient, feed: str, requests: Iterable[Request], pace
                 "paused_seconds": pauses * pace.pause_seconds,
             }
             sent += 1
-            if not reply.is_worth_retrying:
+            if not (client.may_answer_differently and reply.is_worth_retrying):
                 break
     if sent:
-        client.pause(pace.pause_seconds)
+        time.sleep(pace.pause_seconds)
 
 
 def _reply_or_failure(client: ShopClient, feed: str, request: Request, attempt: int) -> Reply:

@@ -6,6 +6,7 @@ target, so readers see the whole batch or none of it. Batches of several tables
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
@@ -22,6 +23,7 @@ from shelfledger.storage.scratch import scratch_folder
 
 _ROWS_PER_TRANSFER = "10000"
 _STAGED_AT = "staged_at"
+_STAGED_ROW = "staged_row"
 _DATABASE_DROPPED = "08006"
 
 # While it is entered, a batch lies in a staging table. It yields the statements that move the batch into its target.
@@ -39,6 +41,11 @@ class StandardSql:
         "timestamp_ntz": "TIMESTAMP",
     }
 
+    def storable(self, rows: DataFrame) -> DataFrame:
+        """Standard SQL has neither NaN nor infinity, so those become null."""
+        doubles = [name for name, kind in rows.dtypes if kind == "double"]
+        return rows.withColumns({name: F.when(F.abs(name) < math.inf, F.col(name)) for name in doubles})
+
     def create_table(self, table: str, schema: T.StructType, key: Sequence[str], *, enforce_key: bool = True) -> str:
         kinds = {column.name: column.dataType.simpleString() for column in schema}
         kinds |= {name: "string key" for name in key if kinds[name] == "string"}
@@ -69,6 +76,9 @@ class PostgreSql(StandardSql):
     jdbc_class = "org.postgresql.Driver"
     column_types = StandardSql.column_types | {"string": "TEXT", "string key": "TEXT"}
 
+    def storable(self, rows: DataFrame) -> DataFrame:
+        return rows
+
     def upsert(self, target: str, staging: str, columns: Sequence[str], key: Sequence[str]) -> str:
         updates = _assignments(columns, key, "EXCLUDED")
         action = f"DO UPDATE SET {updates}" if updates else "DO NOTHING"
@@ -128,8 +138,9 @@ class Database:
 
     @contextmanager
     def staged_append(self, spec: TableSpec, rows: DataFrame) -> Iterator[list[str]]:
-        """Add rows to a keyed table."""
-        with self._staging_table(rows, spec.key) as staging:
+        """Add rows to a table. Those of a table without a key are numbered while they are staged."""
+        keyed = rows if spec.key else rows.withColumn(_STAGED_ROW, F.monotonically_increasing_id())
+        with self._staging_table(keyed, spec.key or [_STAGED_ROW]) as staging:
             yield [self._sql.insert(self._name(spec.name), staging, rows.columns)]
 
     @contextmanager
@@ -178,7 +189,7 @@ class Database:
         staging = self._name(f"staging_{uuid.uuid4().hex}")
         options = {"batchsize": _ROWS_PER_TRANSFER, "numPartitions": str(self._connections)}
         with scratch_folder(self.spark, "batch") as folder:
-            batch = folder.write_table(rows)
+            batch = folder.write_table(self._sql.storable(rows))
             check_key(batch, key, "the batch")
             stamped = batch.withColumn(_STAGED_AT, F.expr("bigint(java_method('java.lang.System', 'nanoTime'))"))
             self.execute(self._sql.create_table(staging, stamped.schema, key, enforce_key=False))

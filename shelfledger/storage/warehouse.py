@@ -21,6 +21,12 @@ class FinishedRun:
 
     run_date: dt.date
     versions: dict[str, int]
+    sample_size: int | None = None
+
+
+def sample_covers(loaded: int | None, wanted: int | None) -> bool:
+    """Whether one sample size includes the products of another. None stands for all products."""
+    return loaded is None or (wanted is not None and wanted <= loaded)
 
 
 class RunLog:
@@ -33,10 +39,18 @@ class RunLog:
         return len((self._folder / run_date.isoformat()).names())
 
     def last_load(self, run_date: dt.date) -> FinishedRun:
-        return FinishedRun(run_date, json.loads(self._file(run_date, self.times_loaded(run_date)).read_text()))
+        entry = json.loads(self._file(run_date, self.times_loaded(run_date)).read_text())
+        # An entry that does not state its scope cannot vouch for any product.
+        sample_size = entry.pop("sample_size", 0)
+        return FinishedRun(run_date, entry, sample_size)
+
+    def covers(self, run_date: dt.date, sample_size: int | None) -> bool:
+        """Whether the last load of a run took at least the products of this sample size."""
+        return self.times_loaded(run_date) > 0 and sample_covers(self.last_load(run_date).sample_size, sample_size)
 
     def record(self, run: FinishedRun) -> None:
-        self._file(run.run_date, self.times_loaded(run.run_date) + 1).publish_text(json.dumps(run.versions))
+        entry = json.dumps(run.versions | {"sample_size": run.sample_size})
+        self._file(run.run_date, self.times_loaded(run.run_date) + 1).publish_text(entry)
 
     def _file(self, run_date: dt.date, load: int) -> Location:
         return self._folder / run_date.isoformat() / f"load-{load}.json"

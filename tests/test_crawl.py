@@ -3,20 +3,25 @@
 from __future__ import annotations
 
 import json
+import time
 from collections import Counter
 from pathlib import Path
 
 from shelfledger.plans.crawl import Crawler, crawl_log, paced_shop_crawl
-from shelfledger.schemas import REVIEW_FEED
+from shelfledger.plans.crawled_load import crawl_and_load_warehouse
+from shelfledger.schemas import FEEDS, REVIEW_FEED
 from shelfledger.session import small_table
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.shop import HttpClient, Pace, Reply, fetch_paced
-from tests.support import DAY, expected, mirrored_shop, records, tuples
+from shelfledger.storage.warehouse import Warehouse
+from tests.support import DAY, expected, mirrored_shop, page, records, response, small_shop, tuples
 
 
 class ScriptedClient:
     """Answers each attempt with the next status of the request's script, and notes what it is asked to do."""
 
+    may_answer_differently = True
+
     def __init__(self) -> None:
         self.events = []
 
@@ -24,20 +29,19 @@ class ScriptedClient:
         self.events.append("fetch")
         return Reply(request["script"][attempt - 1], "{}")
 
-    def pause(self, seconds) -> None:
-        self.events.append(seconds)
-
 
-def test_a_lane_pauses_five_seconds_after_every_ten_requests():
+def test_a_lane_pauses_five_seconds_after_every_ten_requests(monkeypatch):
     client = ScriptedClient()
-    rows = list(fetch_paced(client, "product", [{"script": [200]}] * 23, Pace()))
+    monkeypatch.setattr(time, "sleep", client.events.append)
+    rows = list(fetch_paced(client, "product", [{"script": [200]}] * 23, Pace(lanes=1)))
     assert client.events == [*["fetch"] * 10, 5.0, *["fetch"] * 10, 5.0, *["fetch"] * 3, 5.0]
     assert Counter(row["batch"] for row in rows) == {1: 10, 2: 10, 3: 3}
 
 
 def test_only_passing_failures_are_retried_and_an_exception_becomes_a_row():
     scripts = [[429, 503, 200], [404], [500, 500, 500, 200], []]
-    rows = list(fetch_paced(ScriptedClient(), "product", [{"script": script} for script in scripts], Pace()))
+    requests = [{"script": script} for script in scripts]
+    rows = list(fetch_paced(ScriptedClient(), "product", requests, Pace(pause_seconds=0)))
     assert [row["status_code"] for row in rows] == [429, 503, 200, 404, 500, 500, 500, None, None, None]
     assert rows[-1]["error"].startswith("IndexError")
 
@@ -83,8 +87,36 @@ def test_a_replayed_crawl_reaches_listed_products_in_paced_batches(spark, shop_d
     assert asked["product"] and asked["product"] == asked["review"] <= listed
     assert len({(row["feed"], row["fetch_id"]) for row in log}) == len(log)
     assert {"ok", "bad_status", "no_response", "not_json"} <= {row["outcome"] for row in log}
-    assert max(Counter((row["lane"], row["batch"]) for row in log if row["feed"] == "product").values()) == 10
-    assert all(row["paused_seconds"] == 5 * (row["batch"] - 1) for row in log)
+    assert max(Counter(row["batch"] for row in log if row["feed"] == "product").values()) == 10
+    recorded = expected("judged_responses", shop_dir).select(["feed", "fetch_id", "status_code"])
+    answered = {(row["feed"], row["fetch_id"], row["status_code"]) for row in log if row["outcome"] != "unrecorded"}
+    assert answered <= set(tuples(recorded))
+    assert {row["status_code"] for row in log if row["outcome"] == "unrecorded"} == {None}
+
+
+def test_all_lanes_together_send_one_batch_per_real_pause_and_a_late_success_is_found(spark, make_dir, folder):
+    tables = small_shop(runs=1, products=12)
+    tables["product_responses"] += [response(-fetch_id, None, status_code=500) for fetch_id in range(1, 5)]
+    pace = Pace(batch_size=3, pause_seconds=0.3, lanes=8, save_every=None)
+    assert {row["outcome"] for row in records(paced_shop_crawl(spark, make_dir(**tables), folder.uri, pace))} == {"ok"}
+    times = sorted(row["landed_at"] for feed in FEEDS for row in records(Dataset(spark, folder.uri).responses(feed)))
+    assert len(times) == 25
+    assert all((later - earlier).total_seconds() >= 0.3 for earlier, later in zip(times, times[3:], strict=False))
+
+
+def test_only_complete_reviews_are_loaded_and_a_repeated_crawl_changes_no_table(spark, make_dir, folder):
+    tables = small_shop(runs=1, products=3)
+    tables["product_responses"][2]["status_code"] = 503
+    tables["review_responses"][1:] = [response(2, page({"id": 20, "product_id": 2}, last_page=2), product_id=2)]
+    data_dir = make_dir(**tables)
+    for _ in range(2):
+        report = crawl_and_load_warehouse(spark, data_dir, folder.uri).drop("run_date", "name", "seller_id")
+        assert tuples(report, by_first=True) == [
+            (1, "ok", "ok", 100.0, 1),
+            (2, "ok", "failed", 100.0, 0),
+            (3, "failed", "unrecorded", None, 0),
+        ]
+        assert {table.version().number for table in Warehouse(spark, folder.uri).tables} == {1}
 
 
 def test_a_crawl_of_nothing_sends_nothing(spark, empty_dir):

@@ -17,7 +17,7 @@ from shelfledger.session import run_together
 from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.locations import OwnFolder
 from shelfledger.storage.warehouse import RunLog, Warehouse
-from tests.support import day, page, response, small_shop, tuples, write_tables
+from tests.support import day, page, response, small_shop, tuples, work_done, write_tables
 
 
 def contents(warehouse: Warehouse) -> list[list[tuple]]:
@@ -125,6 +125,29 @@ def test_one_sample_drives_products_and_reviews(spark, make_dir):
     assert len(loaded[0]) == 4 and loaded[0] == loaded[1]
 
 
+def test_a_sampled_load_followed_by_a_full_one_equals_a_full_one_alone(spark, data, undisturbed, folder):
+    report = tuples(daily.daily_sampled_load(spark, data.root.uri, folder.uri, sample_size=1))
+    warehouse = Warehouse(spark, folder.uri)
+    assert warehouse.prices.read().count() == len(report) == 2
+    run_daily(data, warehouse)
+    assert tuples(daily.daily_sampled_load(spark, data.root.uri, folder.uri, sample_size=1)) == report
+    assert contents(warehouse) == contents(undisturbed)
+
+
+def test_a_small_load_shuffles_no_stored_table_and_parses_each_feed_once(spark, make_dir, folder, monkeypatch):
+    stored = [{"review_id": -id_, "product_id": -id_, "date_id": 20240101} for id_ in range(1, 20_001)]
+    data_dir = make_dir(**small_shop(), stored_products=stored, stored_reviews=stored, stored_prices=stored * 5)
+    daily.daily_warehouse_load(spark, data_dir, folder.uri, [day(0)])
+
+    parsed, judge = [], daily.judge_records
+    monkeypatch.setattr(daily, "judge_records", lambda rows, feed: parsed.append(feed.name) or judge(rows, feed))
+    work = work_done(spark, lambda: daily.daily_sampled_load(spark, data_dir, folder.uri, [day(1)]).collect())
+    assert sorted(parsed) == ["listing", "product", "review"]
+    assert work["shuffled"] < 500 and work["read"] < 2 * len(stored) + 500
+    counts = Warehouse(spark, folder.uri).prices.version().counts
+    assert counts == {"batch_rows": 3, "rows_before": 100_003, "rows_after": 100_006}
+
+
 def test_a_run_that_lists_nothing_still_clears_its_day(spark, make_dir):
     stored = [{"product_id": 1, "date_id": 20241227}, {"product_id": 1, "date_id": 20241228}]
     summary = daily.daily_warehouse_load(spark, make_dir(listing_responses=[response(1, page())], stored_prices=stored))

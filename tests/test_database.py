@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Iterator
 from functools import partial
 
@@ -10,13 +11,13 @@ from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
 from shelfledger.plans.daily import run_daily
-from shelfledger.plans.database_loads import database_daily_load, run_daily_into
-from shelfledger.schemas import BIGINT, DOUBLE, STRING, WAREHOUSE_TABLES, TableSpec, struct_of
+from shelfledger.plans.database_loads import LOADED_RUNS, run_daily_into
+from shelfledger.plans.setup import control_totals, open_warehouse
+from shelfledger.schemas import BIGINT, DOUBLE, PRODUCTS, STRING, WAREHOUSE_TABLES, TableSpec, struct_of
 from shelfledger.session import small_table
-from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.database import Database, PostgreSql, embedded_database
-from shelfledger.storage.warehouse import Warehouse
-from tests.support import assert_same, day, final_plan, small_shop, tuples
+from shelfledger.sources.dataset import DATABASE_FILE, Dataset
+from shelfledger.storage.database import Database, PostgreSql, StandardSql, embedded_database
+from tests.support import assert_same, day, expected, final_plan, small_shop, tuples
 
 THINGS = TableSpec('odd "things"', struct_of(id=BIGINT, name=STRING, price=DOUBLE), key=("id",))
 COLUMNS = "id bigint, name string, price double"
@@ -71,19 +72,36 @@ def test_rows_that_a_retried_task_stages_twice_are_loaded_once(spark, database,
     assert stored(database) == [(0, "new", 1.0), *STORED]
 
 
-def test_the_daily_job_fills_a_database_like_a_warehouse_on_files(spark, awkward_dir, folder):
-    data, warehouse = Dataset(spark, awkward_dir), Warehouse(spark, folder.uri)
+def test_runs_in_any_order_fill_a_database_like_a_warehouse_on_files(spark, awkward_dir):
+    data = Dataset(spark, awkward_dir)
+    warehouse = open_warehouse(data, None)
     run_daily(data, warehouse)
     with embedded_database(spark) as database:
-        run_daily_into(data, database, [day(0), day(1)])
-        run_daily_into(data, database, [day(1), day(2)])
+        run_daily_into(data, database, [day(0), day(2)])
+        run_daily_into(data, database, [day(0), day(1)], reload=True)
         for table in warehouse.tables:
-            assert_same(database.read(table.spec), table.read())
+            assert_same(database.read(table.spec), StandardSql().storable(table.read()))
 
 
-def test_the_daily_job_reports_control_totals(spark, make_dir):
-    totals = database_daily_load(spark, make_dir(**small_shop())).select("table_name", "table_rows")
-    assert dict(tuples(totals)) == dict(zip((spec.name for spec in WAREHOUSE_TABLES), (3, 3, 3, 3, 6, 6), strict=True))
+def test_eight_runs_with_a_failure_end_with_the_totals_of_a_load_on_files(spark, make_dir, tmp_path, monkeypatch):
+    stored = [{"review_id": 1, "product_id": 9, "price": 5.0, "date_id": 20240101}]
+    data_dir = make_dir(**small_shop(runs=8), stored_products=stored, stored_reviews=stored, stored_prices=stored * 2)
+    execute = Database.execute
+
+    def fail_in_third_run(database: Database, *statements: str) -> None:
+        execute(database, *statements, *["made-up outage"] * any("(20241230)" in text for text in statements))
+
+    with embedded_database(spark) as database:
+        with monkeypatch.context() as broken, pytest.raises(Py4JJavaError):
+            broken.setattr(Database, "execute", fail_in_third_run)
+            run_daily_into(Dataset(spark, data_dir), database)
+        assert tuples(database.read(LOADED_RUNS)) == [(20241228, None), (20241229, None)]
+        assert set(tuples(database.read(PRODUCTS).select("name"))) == {("name in run 1",), (None,)}
+        run_daily_into(Dataset(spark, data_dir), database)
+
+        (tmp_path / DATABASE_FILE).write_text(json.dumps({"url": database.url}))
+        totals = control_totals({spec: Dataset(spark, str(tmp_path)).table(spec) for spec in WAREHOUSE_TABLES})
+        assert_same(totals, expected("resume_interrupted_load", data_dir))
 
 
 def test_postgresql_gets_its_own_upsert():
