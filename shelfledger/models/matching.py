@@ -33,6 +33,12 @@ UNRELATED_DESCRIPTIONS = 0.1
 
 # Units that are joined to the number before them.
 _UNITS = "mm|cm|m|km|inch|ml|cl|l|mg|g|kg|oz|lb|kb|mb|gb|tb|v|w|kw|mah|hz|pcs"
+# What is removed between a number and its unit, between letters and a number, and after a lone letter before a number.
+_JOINTS = (
+    rf"(?<=\d)[ -](?=(?:{_UNITS})(?![\p{{L}}\d]))",
+    r"(?<=\p{L})-(?=\d)",
+    r"(?<=(?<![\p{L}\d]|\d )\p{L}) (?=\d)",
+)
 # Words that advertise a listing and say nothing about the item.
 _SALES_WORDS = ["authentic", "genuine", "new", "official", "original", "sale"]
 
@@ -71,8 +77,7 @@ def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def name_words(name: Column) -> Column:
     """The sorted distinct ``words`` of a name without sales talk, with each model code and each quantity as one word."""
-    joints = rf"(?<=\d)[ -](?=(?:{_UNITS})(?![\p{{L}}\d]))|(?<=\p{{L}})-(?=\d)|(?<=(?<![\p{{L}}\d]|\d )\p{{L}}) (?=\d)"
-    joined = words(F.regexp_replace(match_form(name), joints, ""))
+    joined = words(F.regexp_replace(match_form(name), "|".join(_JOINTS), ""))
     return F.array_sort(F.array_except(joined, F.lit(_SALES_WORDS))).alias("words")
 
 
