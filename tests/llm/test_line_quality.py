@@ -73,7 +73,8 @@ def test_verdicts_on_realistic_documents_agree_with_their_labels_without_python_
     verdicts = quality_verdicts(spark, shop_dir)
     assert not re.search("Python|Arrow|Pandas|Exchange", final_plan(verdicts))
     found = {row["doc_id"]: row for row in records(verdicts)}
-    assert all(measures(row["text"]).items() <= found[row["doc_id"]].items() for row in read_rows(shop_dir, "documents"))
+    for row in read_rows(shop_dir, "documents"):
+        assert measures(row["text"]).items() <= found[row["doc_id"]].items()
     judged = [row for row in read_rows(shop_dir, "labels") if not found[row["doc_id"]]["base_failed"]]
     for quality in (0, 1):
         assert fmean(found[row["doc_id"]]["kept"] == quality for row in judged if row["quality"] == quality) > 0.95

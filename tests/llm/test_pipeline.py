@@ -22,8 +22,8 @@ def test_each_stage_acts_on_what_is_planted_for_it_and_leaves_the_rest_alone(spa
     texts = clean | dict(enumerate([*ODD_TEXTS[:3], "12 34 ?!"], start=50))
     texts |= {60: clean[1], 61: edited(chance, clean[2], 2), 70: f"{passage}\n{own}", 71: passage}
     rows = [
-        {"doc_id": doc_id, "text": text, "lang": "xx", "source": (None, "a", "b")[doc_id % 3], "n_chars": len(text or "")}
-        for doc_id, text in texts.items()
+        {"doc_id": id_, "text": text, "lang": "xx", "source": (None, "a", "b")[id_ % 3], "n_chars": len(text or "")}
+        for id_, text in texts.items()
     ]
     rows[5] |= {"lang": None, "n_chars": None}
     rows += [rows[6], {"doc_id": None, "text": clean[7]}, {"doc_id": 54, "text": "совсем другой язык"}]

@@ -52,5 +52,6 @@ def test_what_is_kept_keeps_its_lines_and_spacing(spark):
 def test_the_report_equals_brute_force_on_realistic_documents(spark, shop_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(shop_dir, "documents")]
     assert tuples(repeated_words_report(spark, shop_dir)) == [
-        (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest()) for *counts, kept in sorted(brute_force(rows, 13))
+        (*counts, hashlib.sha256(" ".join(kept).encode()).hexdigest())
+        for *counts, kept in sorted(brute_force(rows, 13))
     ]
