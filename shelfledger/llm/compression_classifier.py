@@ -17,9 +17,10 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfledger.llm.corpus import sample_ids
 from shelfledger.llm.execution import Columns, map_chunks, with_computed
 
 _PIECE_BYTES = 1024
@@ -104,18 +105,15 @@ class CompressionClassifier:
 
 
 def _sample(docs: DataFrame, labels: DataFrame, documents_per_label: int, pieces_per_document: int) -> DataFrame:
-    def first_per_label(rows: DataFrame) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy("quality").orderBy(F.xxhash64("doc_id"), *rows.columns))
-        return rows.distinct().withColumn("rank", rank).where(F.col("rank") <= documents_per_label).drop("rank")
-
     def excerpts(batch: pa.RecordBatch) -> Columns:
         all_pieces = map(_pieces, batch["text"].cast(pa.large_binary()).to_pylist())
         spread = [pieces[:: -(-len(pieces) // pieces_per_document)] for pieces in all_pieces]
         return {"doc_id": batch["doc_id"], "quality": batch["quality"], "pieces": spread}
 
-    chosen = first_per_label(labels.select("doc_id", "quality").where("doc_id IS NOT NULL AND quality IN (0, 1)"))
+    chosen = sample_ids(labels.where("quality IN (0, 1)"), "quality", documents_per_label, max_labels=2)
     texts = docs.select("doc_id", "text").where("text != ''").join(F.broadcast(chosen), "doc_id")
-    return first_per_label(map_chunks(texts, excerpts, "doc_id bigint, quality int, pieces array<binary>"))
+    found = map_chunks(texts, excerpts, "doc_id bigint, quality int, pieces array<binary>")
+    return found.groupBy("doc_id", "quality").agg(F.min("pieces").alias("pieces"))
 
 
 def _pieces(text: bytes | None) -> list[bytes]:

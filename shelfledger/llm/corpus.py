@@ -1,10 +1,12 @@
-"""What the corpus operators agree on: the tables, what a word is, and which documents are held out from training."""
+"""What the corpus operators agree on: the tables, what a word is, and which documents a model may learn from."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfledger.operators.keyed import top_per_key
+
 SPACE = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -30,3 +32,15 @@ def identified_texts(docs: DataFrame) -> DataFrame:
 def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """True for one document in ``folds``, chosen by a checksum of its id, and for documents without an id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(True))
+
+
+def sample_ids(rows: DataFrame, label: str, per_label: int, max_labels: int) -> DataFrame:
+    """At most ``per_label`` values of ``doc_id``, chosen by their hash, for each of the most frequent labels.
+
+    A threshold on the hash first thins each label out to about twice that many, so none gathers in one task.
+    """
+    ids = rows.select("doc_id", label).dropna()
+    sizes = ids.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels)
+    draw = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    likely = ids.join(F.broadcast(sizes), label).where(draw * F.col("count") <= 2 * per_label)
+    return top_per_key(likely.select(ids.columns).distinct(), [label], [draw, "doc_id"], per_label).drop("rank")

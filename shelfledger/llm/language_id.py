@@ -19,11 +19,13 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import CHUNK_BYTES, offsets_of, window_hashes
+from shelfledger.llm.corpus import sample_ids
 from shelfledger.llm.execution import Columns, map_chunks, with_computed
+from shelfledger.operators.keyed import top_per_key
 
 UNDETERMINED = "und"
 
@@ -58,10 +60,7 @@ class LanguageFilters:
         most frequent languages. A filter holds the ``grams_per_language`` most frequent of its typical n-grams.
         """
         labelled = docs.select("doc_id", "lang", "text").dropna()
-        ids = docs.select("doc_id", "lang").dropna()
-        languages = ids.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(max_languages).select("lang")
-        ids = ids.join(F.broadcast(languages), "lang")
-        chosen = _first_per_language(ids, documents_per_language, F.xxhash64("doc_id"))
+        chosen = sample_ids(docs, "lang", documents_per_language, max_languages)
         sample = labelled.join(F.broadcast(chosen), ["doc_id", "lang"], "left_semi").select("lang", "text")
 
         counts = map_chunks(sample, _count_grams, "lang string, gram bigint, count bigint")
@@ -73,7 +72,7 @@ class LanguageFilters:
             .withColumn("highest_rate", F.max("rate").over(Window.partitionBy("gram")))
             .where(F.col("rate") >= _MIN_RELATIVE_RATE * F.col("highest_rate"))
         )
-        kept = _first_per_language(typical.select("lang", "gram", "count"), grams_per_language, F.desc("count"), "gram")
+        kept = top_per_key(typical, ["lang"], [F.desc("count"), "gram"], grams_per_language)
         found = kept.groupBy("lang").agg(F.collect_list("gram").alias("grams")).toArrow()
         grams = (listed.values.to_numpy().view(np.uint64) for listed in found["grams"])
         return cls.of(dict(zip(found["lang"].to_pylist(), grams, strict=True)))
@@ -120,16 +119,6 @@ class LanguageFilters:
         }
 
 
-def _first_per_language(rows: DataFrame, count: int, *order: Column | str) -> DataFrame:
-    """The first rows of each language. Each task keeps only its own first, so no language gathers in one."""
-
-    def first(some: DataFrame, *key: Column | str) -> DataFrame:
-        rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
-        return some.withColumn("rank", rank).where(F.col("rank") <= count).drop("rank")
-
-    return first(first(rows, "lang", F.pmod(F.xxhash64(*rows.columns), F.lit(1024))), "lang")
-
-
 def _count_grams(batch: pa.RecordBatch) -> Columns:
     languages = batch["lang"].dictionary_encode()
     numbers, found = languages.indices.to_numpy(), []
