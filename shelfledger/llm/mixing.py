@@ -5,6 +5,9 @@ virtual finish time is the words of its queue up to and including it, divided by
 documents by that time interleaves the sources in proportion to their weights, and the mix is the part of that order
 that fits the budget. A source that runs dry drops out of the order, which shares its excess among the others.
 
+Only documents that would have started under perfectly fair service are eligible (Bennett and Zhang, 1996). Otherwise
+the words that one source holds back for a long document would push the others past their targets.
+
 Both running totals are taken over range-sorted slices, so neither a dominant source nor the global order passes
 through one task. Only ids and sizes are sorted, never texts.
 """
@@ -33,7 +36,7 @@ def plan_mix(
     ``weights`` has the columns ``source`` and ``weight``. A source without a positive weight is not taken from.
     Returns per document: ``doc_id``, ``source``, ``size`` in words, ``source_size``, the source's ``target`` in words,
     ``copies``, ``taken`` (size times copies) and ``positions``: the words that precede each copy in the mix. Documents
-    are taken whole, so a source comes within a few documents of its target.
+    are taken whole, so a source misses its target by less than one of its own documents.
 
     A null source is a source like any other. A null or blank text has size 0 and is never taken. Rows that share
     ``doc_id`` (null included) and ``source`` are queued as one document of their total size. Ties are settled by
@@ -47,12 +50,13 @@ def plan_mix(
         sources = materialize(_weighted_sources(sizes, weights))
         budget = budget_share * (sources.agg(F.sum("source_size")).first()[0] or 0)
         target = F.least(F.col("source_size") * max_epochs, F.col("weight") * _fair_share(sources, budget, max_epochs))
+        sources = sources.withColumn("target", target)
         served = _served(sizes, sources, budget, max_epochs, seed)
         return (
             lookup(lookup(sizes, served, _DOCUMENT, match_nulls=True), sources, "source", match_nulls=True)
             .withColumn("positions", F.coalesce("positions", F.array()))
             .withColumn("copies", F.size("positions"))
-            .withColumns({"target": target, "taken": F.col("size") * F.col("copies")})
+            .withColumn("taken", F.col("size") * F.col("copies"))
             .select(*_DOCUMENT, "size", "source_size", "target", "copies", "taken", "positions")
         )
 
@@ -105,7 +109,9 @@ def _served(sizes: DataFrame, sources: DataFrame, budget: float, max_epochs: int
     timed = materialize(
         lookup(queued, sources.where("weight > 0"), "source", "inner", match_nulls=True)
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(max_epochs - 1))))
-        .selectExpr(*_DOCUMENT, "size", "(epoch * source_size + running_total) / weight AS finish_time")
+        .withColumn("queued_words", F.expr("epoch * source_size + running_total"))
+        .where("queued_words - size < target")
+        .selectExpr(*_DOCUMENT, "size", "queued_words / weight AS finish_time")
     )
     return (
         with_running_total(timed, [], ["finish_time", "source", "doc_id"], F.col("size"))

@@ -74,3 +74,10 @@ def test_every_beginning_of_the_mix_is_fair_and_sources_without_weight_are_left_
         assert abs(rare - served / 4) <= 1
     order = [row["doc_id"] for row in mixed if row["source"] == "often"]
     assert order != sorted(order)
+
+
+def test_a_document_too_long_for_its_source_does_not_inflate_the_others(spark):
+    rows = [(0, "long " * 1000, "books"), *((doc_id, "word", "web") for doc_id in range(1, 1001))]
+    weights = small_table(spark, [("books", 1), ("web", 1)], "source string, weight int")
+    plan = plan_mix(small_table(spark, rows, DOCS), weights, budget_share=0.25)
+    assert tuples(plan.groupBy("source", "target").sum("taken")) == [("books", 250.0, 0), ("web", 250.0, 250)]
