@@ -7,6 +7,7 @@ as is one that is too short or too repetitive. Everything depends on the row alo
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -151,27 +152,47 @@ def _line_measures(lines: Column) -> Column:
 
 
 def _word_measures(words: Column, width: int) -> Column:
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - width + 1, F.lit(1)))
-    windows = F.transform(starts, lambda start: F.concat_ws(" ", F.slice(words, start, width)))
-
-    def repeated_words(windows: Column) -> Column:
-        in_order = F.sort_array(F.arrays_zip(windows.alias("words"), starts.alias("start")))
-        repeated_starts = F.sort_array(computed_once(in_order, _beside_an_equal).start)
-        all_differ = F.size(F.array_distinct(windows)) == F.size(windows)
-        return F.when(all_differ, 0).otherwise(computed_once(repeated_starts, lambda found: _covered(found, width)))
+    def with_words(start: Column) -> Column:
+        window = F.concat_ws(" ", *(F.get(words, start + step) for step in range(width)))
+        return F.struct(window.alias("words"), start.alias("start"))
 
+    hashes = computed_once(F.transform(words, lambda word: F.xxhash64(word)), lambda each: _window_hashes(each, width))
+    suspects = F.transform(computed_once(hashes, _suspect_starts), with_words)
+    repeated = F.sort_array(_with_an_equal(suspects, lambda window: window.words).start)
     return F.struct(
         F.size(words).cast("bigint").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("bigint").alias("word_chars"),
-        computed_once(windows, repeated_words).cast("bigint").alias("n_repeat_words"),
+        computed_once(repeated, lambda starts: _covered(starts, width)).cast("bigint").alias("n_repeat_words"),
     )
 
 
-def _beside_an_equal(in_order: Column) -> Column:
-    def has_equal(window: Column, index: Column) -> Column:
-        return (window.words == F.get(in_order, index - 1).words) | (window.words == F.get(in_order, index + 1).words)
+def _window_hashes(word_hashes: Column, width: int) -> Column:
+    count = F.greatest(F.size(word_hashes) - width + 1, F.lit(0))
+    hashes = F.slice(word_hashes, 1, count)
+    for step in range(1, width):
+        following = F.slice(word_hashes, step + 1, count)
+        hashes = F.zip_with(hashes, following, lambda so_far, word: F.shiftleft(so_far, 1).bitwiseXOR(word))
+    return hashes
+
+
+def _suspect_starts(hashes: Column) -> Column:
+    """The places of windows that share 32 bits of their hash with another. Only these are compared as text."""
+    placed = F.transform(hashes, lambda window_hash, start: F.shiftleft(window_hash, 32).bitwiseOR(start))
+    suspects = _with_an_equal(placed, lambda value: F.shiftright(value, 32))
+    starts = F.transform(suspects, lambda value: value.bitwiseAND(2**31 - 1).cast("int"))
+    return F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), starts).otherwise(F.array())
+
 
-    return F.filter(in_order, has_equal)
+def _with_an_equal(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items that share their key with another. The key must be what the items sort by first."""
+
+    def beside_an_equal(in_order: Column, keys: Column) -> Column:
+        return F.filter(in_order, lambda _, at: F.get(keys, at).isin(F.get(keys, at - 1), F.get(keys, at + 1)))
+
+    return computed_once(
+        F.sort_array(items),
+        lambda in_order: computed_once(F.transform(in_order, key), lambda keys: beside_an_equal(in_order, keys)),
+    )
 
 
 def _covered(starts: Column, width: int) -> Column:
