@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -18,6 +19,17 @@ _COMBINED_BYTES = 2**24
 _MERGED_WINDOWS = 512
 
 
+class Runs(NamedTuple):
+    """The windows that start from ``start`` to before ``end`` in the text numbered ``owner`` have the same ``key``."""
+
+    owners: np.ndarray
+    keys: np.ndarray
+    starts: np.ndarray
+    ends: np.ndarray
+    is_periodic: np.ndarray
+    """Whether the run has several minimisers of that spelling, one after the other."""
+
+
 def recurring_keys(
     texts: DataFrame, keys_of: Callable[[pa.RecordBatch], dict[str, np.ndarray]], schema: str
 ) -> DataFrame:
@@ -55,21 +67,18 @@ def candidate_windows(texts: DataFrame, symbols_of: Symbols, window: int, anchor
     """
 
     def keys_of(batch: pa.RecordBatch) -> dict[str, np.ndarray]:
-        owners, keys, starts, ends = _minimiser_runs(*symbols_of(batch["text"]), window, anchor)
-        # In periodic text one minimiser follows another of the same spelling. Such runs are joined, and sent twice
-        # to show that their key recurs.
-        joined = run_offsets(owners, keys, starts // _MERGED_WINDOWS)
-        copies = np.minimum(np.diff(joined), 2)
-        first, last = np.repeat(joined[:-1], copies), np.repeat(joined[1:] - 1, copies)
-        doc_ids = batch["doc_id"].to_numpy()[owners[first]]
-        return {"key": keys[first].view(np.int64), "doc_id": doc_ids, "start": starts[first], "end": ends[last]}
+        runs = minimiser_runs(*symbols_of(batch["text"]), window, anchor)
+        doc_ids = batch["doc_id"].to_numpy()[runs.owners]
+        columns = {"key": runs.keys, "doc_id": doc_ids, "start": runs.starts, "end": runs.ends}
+        # A periodic run is sent twice, to show that its key recurs.
+        return {name: np.repeat(column, 1 + runs.is_periodic) for name, column in columns.items()}
 
     runs = recurring_keys(texts, keys_of, "key bigint, doc_id bigint, start int, end int")
     return runs.groupBy("doc_id").agg(F.collect_set(F.struct("key", "start", "end")).alias("runs"))
 
 
-def _minimiser_runs(symbols: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """Owner, key, start and end of each run of windows whose minimiser lies at the same place."""
+def minimiser_runs(symbols: np.ndarray, offsets: np.ndarray, window: int, anchor: int) -> Runs:
+    """All windows of some texts, in runs that have the same minimiser."""
     hashes = window_hashes(symbols, anchor)
     ranked_places = hashes << 32 | np.arange(len(hashes), dtype=np.uint64)
     places = window_minima(ranked_places, window - anchor + 1).astype(np.uint32)
@@ -81,4 +90,9 @@ def _minimiser_runs(symbols: np.ndarray, offsets: np.ndarray, window: int, ancho
     owners = np.searchsorted(offsets, cuts[:-1], "right") - 1
     whole = cuts[:-1] < limits[owners]
     owners, starts, ends = owners[whole], cuts[:-1][whole], cuts[1:][whole]
-    return owners, hashes[places[starts]], *((bound - offsets[owners]).astype(np.int32) for bound in (starts, ends))
+    keys = hashes[places[starts]].view(np.int64)
+    starts, ends = ((bound - offsets[owners]).astype(np.int32) for bound in (starts, ends))
+
+    joined = run_offsets(owners, keys, starts // _MERGED_WINDOWS)
+    first, last = joined[:-1], joined[1:] - 1
+    return Runs(owners[first], keys[first], starts[first], ends[last], first != last)

@@ -10,7 +10,8 @@ No machine could hold the suffix array of a corpus, so it is built in buckets, t
    occurrence cannot hold a repeat and are never built.
 2. Neighbouring suffixes of a bucket travel together as one segment of text. Of equal segments only the first is
    sorted, since all suffixes of the others have a previous factor of full depth. This absorbs groups of copies.
-3. A bucket that is still crowded, such as that of a common phrase in many settings, is split by whole suffixes.
+3. A bucket that is still crowded, such as that of a common phrase in many settings, is split by ever longer
+   minimisers, in the end by whole suffixes.
 4. Each task sorts its buckets and reports the suffixes that are new. All other candidates are repeats.
 
 Bytes are compared, not hashes, so the result is exact.
@@ -30,23 +31,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.functions.reuse import computed_once
-from shelfledger.llm.arrays import byte_view, offsets_of, ranges, run_offsets
+from shelfledger.llm.arrays import binary_array, byte_view, offsets_of, ranges, run_offsets
 from shelfledger.llm.corpus import identified_texts
-from shelfledger.llm.execution import Columns, in_steps, map_task, with_computed
-from shelfledger.llm.recurrence import candidate_windows
+from shelfledger.llm.execution import Columns, in_steps, map_chunks, map_task, with_computed
+from shelfledger.llm.recurrence import candidate_windows, minimiser_runs
 from shelfledger.llm.spans import SPANS_TYPE, Spans
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.keyed import union_all
 from shelfledger.session import full_parallelism
 from shelfledger.storage.scratch import materialize
 
 _SUFFIXES_PER_SORT = 2**14
+_BYTES_PER_SPLIT = 2**17
+_FIRST_ANCHOR_BYTES = 32
 
 
-def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_suffixes: int = 2**18) -> DataFrame:
+def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_bytes: int = 2**18) -> DataFrame:
     """Remove each byte that lies in a string of ``min_bytes`` which also starts earlier in the corpus.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Strings never cross
-    documents, may overlap, and are judged on the input. ``bucket_suffixes`` bounds a task's memory and has no
+    documents, may overlap, and are judged on the input. ``bucket_bytes`` bounds a task's memory and has no
     influence on the result.
 
     Each row gains ``kept_bytes`` (the remaining UTF-8, which may be cut inside a character), ``n_bytes``,
@@ -55,7 +59,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_suffixes
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
-    spans = in_steps(docs.sparkSession, lambda: _repeated_spans(identified_texts(docs), min_bytes, bucket_suffixes))
+    spans = in_steps(docs.sparkSession, lambda: _repeated_spans(identified_texts(docs), min_bytes, bucket_bytes))
     marked = docs.drop("removed_spans").join(spans, "doc_id", "left")
     schema = f"kept_bytes binary, n_bytes bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
     return with_computed(marked, _cut_bytes, schema, "removed_spans")
@@ -93,10 +97,11 @@ def _shared_with_previous_smaller(positions: np.ndarray, common_prefixes: np.nda
     return shared
 
 
-def _repeated_spans(texts: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
-    candidates = materialize(candidate_windows(texts, byte_view, depth, anchor=min(32, (depth + 1) // 2)))
+def _repeated_spans(texts: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
+    anchor = min(_FIRST_ANCHOR_BYTES, (depth + 1) // 2)
+    candidates = materialize(candidate_windows(texts, byte_view, depth, anchor))
     segments = materialize(_first_copies(_segments(texts.join(candidates, "doc_id"), depth)))
-    buckets = _split_crowded(segments, depth, bucket_suffixes)
+    buckets = union_all(_bounded_buckets(segments, depth, anchor, bucket_bytes))
     in_order = buckets.repartition(full_parallelism(texts.sparkSession), "key").sortWithinPartitions("key")
     new = map_task(in_order, partial(_new_suffixes, depth=depth), "doc_id bigint, start int, end int")
     new = new.groupBy("doc_id").agg(F.collect_list(F.struct("start", "end")).alias("new"))
@@ -131,19 +136,31 @@ def _first_copies(segments: DataFrame) -> DataFrame:
     return segments.groupBy("key", "bytes").agg(first).select("key", "bytes", "first.*")
 
 
-def _split_crowded(segments: DataFrame, depth: int, bucket_suffixes: int) -> DataFrame:
-    """Segments in buckets of bounded size: in crowded ones, each suffix becomes a segment keyed by all its bytes."""
-    suffixes = F.length("bytes") - depth + 1
-    sizes = segments.groupBy("key").agg(F.sum(suffixes).alias("suffixes"))
-    crowded = materialize(sizes.where(F.col("suffixes") > bucket_suffixes).select("key"))
-    suffix = F.substring("bytes", F.col("skipped") + 1, depth)
-    singly = (
-        lookup(segments, crowded, "key", "left_semi")
-        .withColumn("skipped", F.explode(F.sequence(F.lit(0), suffixes - 1)))
-        .select(F.xxhash64(suffix), suffix, "doc_id", F.col("start") + F.col("skipped"))
-        .toDF("key", "bytes", "doc_id", "start")
-    )
-    return lookup(segments, crowded, "key", "left_anti").unionByName(_first_copies(singly))
+def _bounded_buckets(segments: DataFrame, depth: int, anchor: int, bucket_bytes: int) -> Iterator[DataFrame]:
+    """Yield the segments of the buckets that are small enough, and key the others anew with a longer anchor."""
+    while anchor < depth:
+        sizes = segments.groupBy("key").agg(F.sum(F.length("bytes")).alias("size"))
+        crowded = materialize(sizes.where(F.col("size") > bucket_bytes).select("key"))
+        if crowded.isEmpty():
+            break
+        yield lookup(segments, crowded, "key", "left_anti")
+        anchor = depth - (depth - anchor) // 4
+        waiting = lookup(segments, crowded, "key", "left_semi").withColumnRenamed("bytes", "text")
+        split = partial(_split_segments, depth=depth, anchor=anchor)
+        segments = materialize(_first_copies(map_chunks(waiting, split, segments.schema.toDDL(), _BYTES_PER_SPLIT)))
+    yield segments
+
+
+def _split_segments(batch: pa.RecordBatch, depth: int, anchor: int) -> Columns:
+    data, offsets = byte_view(batch["text"])
+    runs = minimiser_runs(data, offsets, depth, anchor)
+    lengths = runs.ends - runs.starts + depth - 1
+    return {
+        "key": runs.keys,
+        "bytes": binary_array(data[ranges(offsets[runs.owners] + runs.starts, lengths)], offsets_of(lengths)),
+        "doc_id": batch["doc_id"].take(runs.owners),
+        "start": batch["start"].to_numpy()[runs.owners] + runs.starts,
+    }
 
 
 def _new_suffixes(batches: Iterator[pa.RecordBatch], depth: int) -> Iterator[Columns]:

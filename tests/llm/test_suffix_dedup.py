@@ -48,11 +48,11 @@ def test_factors_are_the_longest_prefixes_shared_with_an_earlier_suffix(suffixes
     assert longest_previous_factors(np.array(suffixes, np.uint8)).tolist() == wanted
 
 
-@pytest.mark.parametrize(("length", "bucket_suffixes"), [(100, 2**18), (100, 80), (9, 500)])
-def test_odd_rows_equal_brute_force_however_the_buckets_are_split(spark, length, bucket_suffixes):
-    rows = tangled_corpus(seed=length + bucket_suffixes)
+@pytest.mark.parametrize(("length", "bucket_bytes"), [(100, 2**18), (100, 80), (9, 500)])
+def test_odd_rows_equal_brute_force_however_the_buckets_are_split(spark, length, bucket_bytes):
+    rows = tangled_corpus(seed=length + bucket_bytes)
     docs = with_clashes(texts_table(spark, rows), "key", "start", "runs", "bytes", "removed_spans", "N_BYTES")
-    result = records(remove_repeated_bytes(docs, length, bucket_suffixes))
+    result = records(remove_repeated_bytes(docs, length, bucket_bytes))
     assert in_any_order(map(outcome, result)) == in_any_order(brute_force(rows, length))
     assert {row["key"] for row in result} == {row["odd.name"] for row in result} == {"mine"}
 
