@@ -76,7 +76,7 @@ def match_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_words(name: Column) -> Column:
-    """The sorted distinct ``words`` of a name without sales talk, with each model code and each quantity as one word."""
+    """The sorted distinct ``words`` of a name without sales talk, with each code and quantity as one word."""
     joined = words(F.regexp_replace(match_form(name), "|".join(_JOINTS), ""))
     return F.array_sort(F.array_except(joined, F.lit(_SALES_WORDS))).alias("words")
 
