@@ -29,6 +29,11 @@ def identified_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), "text").dropna()
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """Join documents to a narrow table with a row per ``doc_id``. It is hashed, so no text is sorted or spilled."""
+    return docs.join(findings.hint("shuffle_hash"), "doc_id", how)
+
+
 def is_held_out(doc_id: str = "doc_id", folds: int = 5) -> Column:
     """True for one document in ``folds``, chosen by a checksum of its id, and for documents without an id."""
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds == 0, F.lit(True))

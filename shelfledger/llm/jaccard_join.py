@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import Words, window_hashes
-from shelfledger.llm.corpus import or_empty
+from shelfledger.llm.corpus import join_findings, or_empty
 from shelfledger.llm.execution import Columns, in_steps, map_chunks, map_groups
 from shelfledger.llm.parity_sketch import BAND_MASK, SketchLayout
 from shelfledger.llm.recurrence import recurring_keys
@@ -63,7 +63,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, passes: int = 1) -> DataFrame:
     """The rows, with all their columns, of the first document of each group of ``near_duplicate_groups``."""
     later = near_duplicate_groups(docs, shingle_words, threshold, passes=passes).where("doc_id != component_id")
-    return docs.join(later.select("doc_id"), "doc_id", "left_anti")
+    return join_findings(docs, later.select("doc_id"), "left_anti")
 
 
 class _Join:
@@ -77,7 +77,7 @@ class _Join:
     def groups(self) -> DataFrame:
         classes = materialize(self._classes())
         members = materialize_result(classes.sparkSession, lambda: _neighbourhoods(self._rare_blocks(classes)))
-        wanted = self._texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
+        wanted = join_findings(self._texts, members.select("doc_id").distinct(), "left_semi")
         sets = materialize(map_chunks(wanted, partial(_packed_sets, width=self._width), "doc_id bigint, tokens binary"))
 
         stars = materialize(self._links(members.withColumn("probes", F.col("doc_id") == F.col("pivot")), sets))

@@ -65,7 +65,7 @@ def plan_mix(
 
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Each row as often as ``plan`` takes it, with the ``position`` to sort by, which replaces a column so named."""
-    rows, taken = docs.drop("position").alias("rows"), plan.where("copies > 0").alias("taken")
+    rows, taken = docs.drop("position").alias("rows"), plan.where("copies > 0").hint("shuffle_hash").alias("taken")
     same_document = [F.col(f"rows.{name}").eqNullSafe(F.col(f"taken.{name}")) for name in _DOCUMENT]
     return rows.join(taken, same_document).select("rows.*", F.explode("taken.positions").alias("position"))
 

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import Words, byte_view, offsets_of, owners_of, ranges, scramble, window_hashes
-from shelfledger.llm.corpus import identified_texts
+from shelfledger.llm.corpus import identified_texts, join_findings
 from shelfledger.llm.execution import Columns, in_steps, map_chunks, with_computed
 from shelfledger.llm.recurrence import candidate_windows
 from shelfledger.llm.spans import SPANS_TYPE, Spans
@@ -48,7 +48,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     """
     spans = F.collect_list(F.struct("start", "end")).alias("removed_spans")
     repeats = repeated_passages(docs, window).groupBy("doc_id").agg(spans)
-    marked = docs.drop("removed_spans").join(repeats, "doc_id", "left")
+    marked = join_findings(docs.drop("removed_spans"), repeats, "left")
     schema = f"text string, n_words bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
     return with_computed(marked, _cut_words, schema, "removed_spans")
 
@@ -66,9 +66,8 @@ def repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
 
 def _repeats(texts: DataFrame, window: int) -> DataFrame:
     candidates = materialize(candidate_windows(texts, _word_symbols, window, anchor=(window + 1) // 2))
-    walks = map_chunks(
-        texts.join(candidates, "doc_id"), partial(_walks, window=window), "doc_id bigint, start int, text string"
-    )
+    marked = join_findings(texts, candidates, "inner")
+    walks = map_chunks(marked, partial(_walks, window=window), "doc_id bigint, start int, text string")
     walks = materialize(walks.repartition(full_parallelism(texts.sparkSession), "doc_id", "start"))
 
     visits = partial(_visits, width=window - 1)

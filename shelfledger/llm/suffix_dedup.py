@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from shelfledger.functions.reuse import computed_once
 from shelfledger.llm.arrays import binary_array, byte_view, offsets_of, ranges, run_offsets
-from shelfledger.llm.corpus import identified_texts
+from shelfledger.llm.corpus import identified_texts, join_findings
 from shelfledger.llm.execution import Columns, in_steps, map_chunks, map_task, with_computed
 from shelfledger.llm.recurrence import candidate_windows, minimiser_runs
 from shelfledger.llm.spans import SPANS_TYPE, Spans
@@ -60,7 +60,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 100, bucket_bytes: i
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     spans = in_steps(docs.sparkSession, lambda: _repeated_spans(identified_texts(docs), min_bytes, bucket_bytes))
-    marked = docs.drop("removed_spans").join(spans, "doc_id", "left")
+    marked = join_findings(docs.drop("removed_spans"), spans, "left")
     schema = f"kept_bytes binary, n_bytes bigint, n_removed bigint, removed_spans {SPANS_TYPE}"
     return with_computed(marked, _cut_bytes, schema, "removed_spans")
 
@@ -100,7 +100,7 @@ def _shared_with_previous_smaller(positions: np.ndarray, common_prefixes: np.nda
 def _repeated_spans(texts: DataFrame, depth: int, bucket_bytes: int) -> DataFrame:
     anchor = min(_FIRST_ANCHOR_BYTES, (depth + 1) // 2)
     candidates = materialize(candidate_windows(texts, byte_view, depth, anchor))
-    segments = materialize(_first_copies(_segments(texts.join(candidates, "doc_id"), depth)))
+    segments = materialize(_first_copies(_segments(join_findings(texts, candidates, "inner"), depth)))
     buckets = union_all(_bounded_buckets(segments, depth, anchor, bucket_bytes))
     in_order = buckets.repartition(full_parallelism(texts.sparkSession), "key").sortWithinPartitions("key")
     new = map_task(in_order, partial(_new_suffixes, depth=depth), "doc_id bigint, start int, end int")
