@@ -14,7 +14,7 @@ from shelfledger.llm.arrays import Words, byte_view
 
 TOKEN_ID = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 250_000
 _TEXTS_PER_CALL = 1024
 _PROBE = " It's  a\ttest,\n12 Wörter\r\n\x0b\x0cend. "
 
