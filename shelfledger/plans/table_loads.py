@@ -142,7 +142,7 @@ def _upsert_all_runs(
     table = warehouse.table(spec)
 
     def merge(records: DataFrame) -> None:
-        table.upsert(to_rows(records), ALL_RUNS, rewrite=True)
+        table.upsert(to_rows(records), ALL_RUNS)
 
     load_judged(warehouse, data.judged(feed), feed, [spec], ALL_RUNS, merge)
     return table.read()
