@@ -33,7 +33,7 @@ from shelfledger.llm.parity_sketch import BAND_MASK, SketchLayout
 from shelfledger.llm.recurrence import recurring_keys
 from shelfledger.operators.graphs import connected_components
 from shelfledger.operators.joins import lookup, with_group_totals
-from shelfledger.operators.keyed import union_all
+from shelfledger.operators.keyed import first_per_key, union_all
 from shelfledger.storage.scratch import materialize, materialize_result
 
 _NEIGHBOURHOOD = ["pivot", "band"]
@@ -61,9 +61,21 @@ def near_duplicate_groups(
 
 
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 5, threshold: float = 0.8, passes: int = 1) -> DataFrame:
-    """The rows, with all their columns, of the first document of each group of ``near_duplicate_groups``."""
-    later = near_duplicate_groups(docs, shingle_words, threshold, passes=passes).where("doc_id != component_id")
-    return join_findings(docs, later.select("doc_id"), "left_anti")
+    """One row, with all its columns, for the first document of each group of ``near_duplicate_groups``.
+
+    Of rows with the same id and text, the one that sorts first as JSON stays. Rows without ``doc_id`` all stay.
+    """
+    groups = near_duplicate_groups(docs, shingle_words, threshold, passes=passes).dropna()
+    surplus = materialize(
+        groups.groupBy("doc_id")
+        .agg(F.expr("any(doc_id = component_id) AS is_first"), F.count("*").alias("copies"))
+        .where("NOT is_first OR copies > 1")
+    )
+    single = join_findings(docs, surplus.select("doc_id"), "left_anti")
+    # Written down, so that Spark knows how few they are before it moves any text for them.
+    repeated = docs.join(materialize(surplus.where("is_first").select("doc_id")), "doc_id", "left_semi")
+    whole_rows = repeated.select("doc_id", "text", F.struct("*").alias("row"))
+    return single.union(first_per_key(whole_rows, ["doc_id", "text"], [F.to_json("row")]).select("row.*"))
 
 
 class _Join:

@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from shelfledger.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from shelfledger.llm.parity_sketch import SketchLayout
 from shelfledger.llm.queries import near_duplicate_report
+from shelfledger.session import small_table
 from tests.llm.support import edited, in_any_order, prose, tangled_corpus, texts_table, with_clashes, words
 from tests.support import read_rows, tuples
 
@@ -71,6 +72,13 @@ def test_exactly_the_threshold_links_and_the_first_of_a_group_stays_with_its_col
     assert tuples(kept) == [(*row, "mine", "mine") for row in rows if row[0] != 2]
 
 
+def test_a_repeated_row_stays_once_but_another_text_under_its_id_is_not_lost(spark):
+    rows = [(1, "a b", 2), (1, "a b", 1), (1, "a b", 1), (1, "x y", 3), (2, "A B", 4), (2, "A B", 4)]
+    rows += [(3, None, 5), (3, None, 5), (4, "p q", 6), (None, "a b", 7), (None, "a b", 7)]
+    kept = drop_near_duplicates(small_table(spark, rows, "doc_id bigint, text string, rank int"))
+    assert sorted(row["rank"] for row in kept.collect()) == [1, 3, 5, 6, 7, 7]
+
+
 def test_the_report_equals_brute_force_on_realistic_documents(spark, shop_dir):
     rows = [(row["doc_id"], row["text"]) for row in read_rows(shop_dir, "documents")]
     assert tuples(near_duplicate_report(spark, shop_dir)) == sorted(brute_force(rows, 4, 85))

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_is_planted_for_it_and_leaves_the_rest_alone(spa
 
     assert Counter(row["doc_id"] for row in rows) - known == Counter([50, 51, 52, 53, 54])
     assert {row["lang"] for row in outputs[0]} == {"xx"}
-    assert known - distinct == Counter([60, 61]) and distinct - cut == Counter([71])
+    assert known - distinct == Counter([6, 60, 61]) and distinct - cut == Counter([71])
     assert {row["doc_id"]: row["text"] for row in outputs[2]} == clean | {70: own, None: clean[7]}
     assert all(row["n_chars"] in (None, len(row["text"])) for row in outputs[2])
     assert mixed != cut and mixed <= cut + cut
