@@ -2,8 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the last return the
 columns of ``documents``; further columns are dropped, and no rows give no rows. Null and blank texts end at the first
-stage. A null source is a source like any other. A row without id is compared with no other, and repeated rows are one
-document, so deduplication keeps both kinds. The operators' docstrings say how they settle ties.
+stage, and of repeated rows one passes the second. A null source is a source like any other. A row without id is
+compared with no other, so deduplication keeps it. The operators' docstrings say how they settle ties.
 """
 
 from __future__ import annotations
