@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -17,14 +18,19 @@ _steps_folder: ContextVar[Location | None] = ContextVar("steps_folder", default=
 
 
 def shared_folder(spark: SparkSession) -> Location:
-    """The session's checkpoint folder. Only a session on a single machine may fall back on a temporary one."""
+    """The session's checkpoint folder.
+
+    Only a session on a single machine may fall back on a temporary one, which is removed when the program ends.
+    """
     if configured := spark.conf.get("spark.checkpoint.dir", None):
         return Location(spark, configured)
     context = spark.sparkContext
     if not context.getCheckpointDir():
         if not is_local(spark):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="shelfledger-"))
+        temporary = tempfile.TemporaryDirectory(prefix="shelfledger-", ignore_cleanup_errors=True)
+        atexit.register(temporary.cleanup)
+        context.setCheckpointDir(temporary.name)
     return Location(spark, context.getCheckpointDir())
 
 

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 import shutil
+import subprocess
+import sys
 from dataclasses import replace
 from pathlib import Path
 
@@ -198,3 +200,15 @@ def test_steps_are_written_to_the_shared_folder_and_removed_with_their_block(spa
         file = Path(materialize(spark.range(3)).inputFiles()[0].removeprefix("file://"))
         assert file.exists() and file.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
     assert not file.exists()
+
+
+def test_a_local_session_without_a_shared_folder_leaves_nothing_behind(monkeypatch, tmp_path):
+    monkeypatch.setenv("SPARK_CONF_DIR", str(tmp_path))
+    program = (
+        "from shelfledger.session import start_session; from shelfledger.storage.scratch import shared_folder; "
+        "folder = shared_folder(start_session('local[1]')); (folder / 'note').publish_text('kept for now'); "
+        "print(folder.qualified)"
+    )
+    printed = subprocess.check_output([sys.executable, "-c", program], cwd=Path(__file__).parents[1], text=True)
+    folder = Path(printed.strip().removeprefix("file:")).parent
+    assert folder.name.startswith("shelfledger-") and folder.parent.exists() and not folder.exists()
