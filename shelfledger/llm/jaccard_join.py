@@ -23,7 +23,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfledger.llm.arrays import Words, window_hashes
@@ -37,7 +37,9 @@ from shelfledger.operators.keyed import first_per_key, union_all
 from shelfledger.storage.scratch import materialize, materialize_result
 
 _NEIGHBOURHOOD = ["pivot", "band"]
+_PAIR_OF_TILES = [*_NEIGHBOURHOOD, "low", "high"]
 _TILE_SHINGLES = 2**20
+_OTHERS_PER_PROBE = 32
 
 
 def near_duplicate_groups(
@@ -132,31 +134,34 @@ class _Join:
         )
 
     def _links(self, members: DataFrame, sets: DataFrame) -> DataFrame:
-        """Links ``(a, b)`` that connect each member that ``probes`` with all similar members of its neighbourhood.
-
-        The probing members fill the first tiles and the others the rest. Each pair of tiles of which at least one
-        probes is a group of bounded size.
-        """
-        tile_size = F.lit(self._tile_sizes)[F.col("band")]
-        tilings = (
-            members.groupBy(_NEIGHBOURHOOD)
-            .agg(
-                F.ceil(F.count_if("probes") / tile_size).alias("probing_tiles"),
-                F.ceil(F.count_if(~F.col("probes")) / tile_size).alias("other_tiles"),
-            )
-            .where("probing_tiles > 0")
-        )
-        own = "if(probes, pmod(xxhash64(doc_id), probing_tiles), probing_tiles + pmod(xxhash64(doc_id), other_tiles))"
-        tiled = (
-            lookup(members, tilings, _NEIGHBOURHOOD, "inner")
-            .join(sets, "doc_id")
-            .withColumn("tile", F.expr(own))
-            .withColumn("facing", F.expr("explode(sequence(0, probing_tiles + if(probes, other_tiles, 0) - 1))"))
-            .withColumns({"low": F.least("tile", "facing"), "high": F.greatest("tile", "facing")})
-            .select(*_NEIGHBOURHOOD, "low", "high", "tile", "doc_id", "tokens")
-        )
-        compare = partial(_compare_tiles, layout=self._layout)
-        return map_groups(tiled, [*_NEIGHBOURHOOD, "low", "high"], compare, "a bigint, b bigint")
+        """Links ``(a, b)`` that connect each member that ``probes`` with all similar members of its neighbourhood."""
+        tiled = _in_tiles(members, F.lit(self._tile_sizes)[F.col("band")]).join(sets, "doc_id")
+        facing = _in_pairs_of_tiles(tiled).select(*_PAIR_OF_TILES, "tile", "doc_id", "tokens")
+        return map_groups(facing, _PAIR_OF_TILES, partial(_compare_tiles, layout=self._layout), "a bigint, b bigint")
+
+
+def _in_tiles(members: DataFrame, tile_size: Column) -> DataFrame:
+    """Each member with its ``tile``. Those that probe fill the first tiles of a neighbourhood and the others the rest.
+
+    A few probing members are cheap to send to many tasks, so the tiles of the others are then cut finer.
+    """
+    probing, others = F.col("probing"), F.col("others")
+    tilings = (
+        members.groupBy(_NEIGHBOURHOOD)
+        .agg(F.count_if("probes").alias("probing"), F.count_if(~F.col("probes")).alias("others"))
+        .where((probing > 0) & (probing + others > 1))
+        .withColumn("probing_tiles", F.ceil(probing / tile_size))
+        .withColumn("other_tiles", F.ceil(others / F.least(tile_size, probing * _OTHERS_PER_PROBE)))
+    )
+    own = "if(probes, pmod(xxhash64(doc_id), probing_tiles), probing_tiles + pmod(xxhash64(doc_id), other_tiles))"
+    return lookup(members, tilings, _NEIGHBOURHOOD, "inner").withColumn("tile", F.expr(own))
+
+
+def _in_pairs_of_tiles(tiled: DataFrame) -> DataFrame:
+    """Each member once for each tile that its own must face. A member that probes alone need not face itself."""
+    first, end = F.expr("if(probes AND probing = 1, 1, 0)"), F.expr("probing_tiles + if(probes, other_tiles, 0)")
+    facing = tiled.withColumn("facing", F.explode(F.sequence(first, end - 1)))
+    return facing.withColumns({"low": F.least("tile", "facing"), "high": F.greatest("tile", "facing")})
 
 
 def _neighbourhoods(blocks: DataFrame) -> DataFrame:
