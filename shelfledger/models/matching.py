@@ -31,6 +31,9 @@ FAIRLY_SIMILAR_NAMES = 0.35
 SIMILAR_DESCRIPTIONS = 0.6
 UNRELATED_DESCRIPTIONS = 0.1
 
+# The length of a description's sketch, in numbers of 64 bits.
+_SKETCH_LENGTH = 8
+
 # Units that are joined to the number before them.
 _UNITS = "mm|cm|m|km|inch|ml|cl|l|mg|g|kg|oz|lb|kb|mb|gb|tb|v|w|kw|mah|hz|pcs"
 # What is removed between a number and its unit, between letters and a number, and after a lone letter before a number.
@@ -86,10 +89,17 @@ def _links(named: DataFrame, products: DataFrame) -> DataFrame:
     listings = named.where("product_id = owner")
     occurrences = listings.select("owner", F.explode("words").alias("element"))
     rarity = F.log1p(listings.count() / F.count("*")).alias("weight")
-    traits = listings.select("owner", "brand", "category_id", F.filter("words", lambda word: word.rlike(r"\p{N}")))
+    members = materialize(with_group_totals(occurrences, ["element"], rarity))
+    traits = listings.select("owner", "brand", "category_id", F.filter("words", _is_code).alias("codes"))
+    vocabularies = materialize(
+        named.join(products, "product_id")
+        .select("owner", F.explode(words(strip_tags(F.col("description")))).alias("element"))
+        .distinct()
+    )
+    labels = materialize(_labels(traits, members).join(_sketches(vocabularies), "owner", "left"))
     pairs = materialize(
-        similar_sets(with_group_totals(occurrences, ["element"], rarity), FAIRLY_SIMILAR_NAMES)
-        .transform(lookup, traits.toDF("owner", "brand", "category_id", "codes"), "owner")
+        similar_sets(members, FAIRLY_SIMILAR_NAMES, labels, _may_agree() | (F.col("similarity") >= VERY_SIMILAR_NAMES))
+        .transform(lookup, traits, "owner")
         .transform(lookup, traits.toDF("partner", "other_brand", "other_category_id", "other_codes"), "partner")
         .withColumn("says_more", F.size(F.array_except("codes", "other_codes")) > 0)
         .withColumn("says_less", F.size(F.array_except("other_codes", "codes")) > 0)
@@ -101,7 +111,7 @@ def _links(named: DataFrame, products: DataFrame) -> DataFrame:
     same_kind = F.expr("(category_id = other_category_id) IS NOT FALSE")
     unopposed = (vouched_for & same_kind) | agreement.isNull() | (agreement >= UNRELATED_DESCRIPTIONS)
     accepted = materialize(
-        _with_agreement(pairs, named, products).where(
+        _with_agreement(pairs, vocabularies).where(
             (agreement >= SIMILAR_DESCRIPTIONS) | ((F.col("similarity") >= VERY_SIMILAR_NAMES) & unopposed)
         )
     )
@@ -115,15 +125,49 @@ def _links(named: DataFrame, products: DataFrame) -> DataFrame:
     return accepted.where("vaguer IS NULL").union(closest).drop("vaguer")
 
 
-def _with_agreement(pairs: DataFrame, named: DataFrame, products: DataFrame) -> DataFrame:
+def _is_code(word: Column) -> Column:
+    return word.rlike(r"\p{N}")
+
+
+def _labels(traits: DataFrame, members: DataFrame) -> DataFrame:
+    """Labels of a code and a brand, under which all listings meet that neither brands nor codes tell apart.
+
+    One of two such listings has all codes of the other. So a listing seeks its rarest code, and offers each of its
+    own. Without a code it seeks any; without a brand likewise, and with one it seeks that brand and the unbranded.
+    """
+    anything, unbranded = F.lit("*"), F.lit("-")
+
+    def combined(codes: Column, brands: Column) -> Column:
+        return F.flatten(F.transform(codes, lambda code: F.transform(brands, lambda brand: F.xxhash64(code, brand))))
+
+    rarest = members.where(_is_code(F.col("element"))).groupBy("owner").agg(F.max_by("element", "weight").alias("code"))
+    sought_brands = F.when(F.isnull("brand"), F.array(anything)).otherwise(F.array("brand", unbranded))
+    return traits.join(rarest, "owner", "left").select(
+        "owner",
+        combined(F.array(F.coalesce("code", anything)), sought_brands).alias("sought"),
+        combined(F.array_append("codes", anything), F.array(F.coalesce("brand", unbranded), anything)).alias("offered"),
+    )
+
+
+def _sketches(vocabularies: DataFrame) -> DataFrame:
+    """Each owner's ``word_count``, and a ``sketch`` in which each of its words has flipped one bit."""
+    bit = F.pmod(F.xxhash64("element"), F.lit(64 * _SKETCH_LENGTH)).cast("int")
+    parts = (f"bit_xor(if(bit div 64 = {part}, shiftleft(1L, bit % 64), 0L))" for part in range(_SKETCH_LENGTH))
+    totals = F.count("*").alias("word_count"), F.array(*map(F.expr, parts)).alias("sketch")
+    return vocabularies.withColumn("bit", bit).groupBy("owner").agg(*totals)
+
+
+def _may_agree() -> Column:
+    """True for all similar descriptions, since two sketches differ in no more bits than their texts do in words."""
+    differing = " + ".join(f"bit_count(sketch[{part}] ^ partner_sketch[{part}])" for part in range(_SKETCH_LENGTH))
+    share = (1 - SIMILAR_DESCRIPTIONS) / (1 + SIMILAR_DESCRIPTIONS)
+    return F.expr(differing) <= F.ceil(share * (F.col("word_count") + F.col("partner_word_count")))
+
+
+def _with_agreement(pairs: DataFrame, vocabularies: DataFrame) -> DataFrame:
     """Pairs with the Jaccard ``agreement`` of the words in their descriptions, which is null if either has none."""
     paired = pairs.select(F.explode(F.array("owner", "partner")).alias("owner")).distinct()
-    vocabularies = materialize(
-        lookup(named, paired, "owner", "left_semi")
-        .join(products, "product_id")
-        .select("owner", F.explode(words(strip_tags(F.col("description")))).alias("element"))
-        .distinct()
-    )
+    vocabularies = materialize(lookup(vocabularies, paired, "owner", "left_semi"))
     sizes = vocabularies.groupBy("owner").agg(F.count("*").alias("total"))
     sized = lookup(vocabularies, sizes, "owner", "inner").withColumn("weight", F.lit(1))
     return (

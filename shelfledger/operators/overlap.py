@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfledger.functions.reuse import computed_once
 from shelfledger.operators.joins import BLOCK, block_count, in_every_block, in_one_block, lookup, with_group_totals
 from shelfledger.operators.keyed import top_per_key
 from shelfledger.session import full_parallelism
@@ -79,12 +80,19 @@ def _pairs_with_large_set(members: DataFrame, min_kinds: int) -> DataFrame:
     return shared.where(F.col("kinds") >= min_kinds).drop("kinds")
 
 
-def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
+def similar_sets(
+    members: DataFrame, threshold: float, labels: DataFrame | None = None, keep: Column | None = None
+) -> DataFrame:
     """The pairs ``owner < partner`` whose weighted Jaccard ``similarity`` reaches the threshold.
 
     ``members`` has distinct rows of ``owner``, ``element`` and the element's positive ``weight``; each set is small,
     like the words of a name. A pair is looked for at its two rarest shared elements, or at its only one. It can share
     no more than the first of them and all that is left from the second on, which rules out most combinations.
+    Two sets are compared in the task where they meet, so only similar pairs are shuffled.
+
+    ``labels`` has a row per ``owner`` with the arrays ``sought`` and ``offered``. Two sets then meet only if one seeks
+    a label that the other offers. ``keep`` is a further, symmetric condition that a pair must meet in that task. It
+    sees the ``similarity`` and the other columns of ``labels``, the partner's with the prefix ``partner_``.
     """
     counted = with_group_totals(members, ["element"], F.count("*").alias("frequency"))
     whole_set = Window.partitionBy("owner")
@@ -101,16 +109,44 @@ def similar_sets(members: DataFrame, threshold: float) -> DataFrame:
         .where(F.col("at_most") >= least * F.col("total"))
         .select("owner", F.array("element", "second").alias("element"), "total", "at_most")
     )
-    shared = materialize(shared_members(signatures))
-    offered = shared.withColumnsRenamed({"total": "partner_total", "at_most": "partner_at_most"})
-    candidates = (
-        meetings(shared, offered, "partner_total", "partner_at_most")
-        .where("owner < partner")
-        .where((1 + least) * F.least("at_most", "partner_at_most") >= least * (F.col("total") + F.col("partner_total")))
-        .select("owner", "partner")
-        .distinct()
+    shared = shared_members(signatures).withColumns({"seeks": F.lit(True), "offers": F.lit(True)})
+    sets = members.groupBy("owner").agg(F.sort_array(F.collect_list(F.struct("element", "weight"))).alias("own"))
+    if labels is not None:
+        shared, sets = _under_labels(shared, labels), sets.join(labels.drop("sought", "offered"), "owner")
+    shared = materialize(shared.join(sets, "owner"))
+    traits = sets.drop("owner", "own").columns
+    carried = {f"partner_{name}": F.col(name) for name in ("total", "at_most", "seeks", *traits)}
+    carried["partner_elements"] = F.col("own.element")
+    in_both = F.filter("own", lambda member: F.array_contains("partner_elements", member["element"]))
+    overlap = F.aggregate(in_both, F.lit(0.0), lambda so_far, member: so_far + member["weight"])
+    totals = F.col("total") + F.col("partner_total")
+    return (
+        meetings(shared.where("seeks"), shared.where("offers").withColumns(carried), *carried)
+        .where("owner < partner OR NOT (offers AND partner_seeks)")
+        .where((1 + least) * F.least("at_most", "partner_at_most") >= least * totals)
+        .withColumn("similarity", computed_once(overlap, lambda it: it / (totals - it)))
+        .where(F.col("similarity") >= least)
+        .where(F.lit(True) if keep is None else keep)
+        .groupBy(F.least("owner", "partner").alias("owner"), F.greatest("owner", "partner").alias("partner"))
+        .agg(F.max("similarity").alias("similarity"))
     )
-    return jaccard_of_pairs(candidates, members).where(F.col("similarity") >= least)
+
+
+def _under_labels(signatures: DataFrame, labels: DataFrame) -> DataFrame:
+    """Each signature once per label under which its set can meet another. A clash of hashes loses no meeting."""
+    roles = labels.withColumn("label", F.explode(F.array_union("sought", "offered"))).selectExpr(
+        "owner", "label", "array_contains(sought, label) AS seeks", "array_contains(offered, label) AS offers"
+    )
+    labelled = signatures.select("owner", "element", "total", "at_most").join(_in_demand(roles, "label"), "owner")
+    return _in_demand(labelled.withColumn("element", F.xxhash64("element", "label")).drop("label"), "element")
+
+
+def _in_demand(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose key one set ``seeks`` and another ``offers``, with the number of seekers as ``frequency``."""
+    rows = materialize(rows.drop("frequency"))
+    is_met = F.expr("count(*) > 1 AND bool_or(seeks) AND bool_or(offers) AS is_met")
+    keys = rows.groupBy(key).agg(F.count_if("seeks").alias("frequency"), is_met)
+    return lookup(rows, keys.where("is_met").drop("is_met"), key, "inner")
 
 
 def jaccard_of_pairs(pairs: DataFrame, members: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from shelfledger.catalog import JOBS
 from shelfledger.functions.calendar import date_id_of
 from shelfledger.models import categories, demand, matching, ratings, recommendations, segments, suspicion
 from shelfledger.models.evaluation import Evaluation
-from tests.support import assert_same, calendar, day, expected, read_rows, records, sample_dir, tuples
+from tests.support import assert_same, calendar, day, expected, read_rows, records, sample_dir, tuples, work_done
 
 MODELS = sorted(name for name, job in JOBS.items() if job.__module__.startswith("shelfledger.models"))
 
@@ -296,3 +296,28 @@ def test_matching_finds_every_relisting_under_the_same_name(spark, shop_dir):
     match_ids = dict(tuples(matching.match_similar_products(spark, shop_dir).select("product_id", "match_id")))
     for offer in expected("same_product_offers", shop_dir).to_pylist():
         assert match_ids[offer["product_id"]] == match_ids[offer["cheapest_product_id"]]
+
+
+@pytest.mark.parametrize(("name", "brand"), [("{line} k{id}", "Acme"), ("{line}", "brand {id}")])
+def test_listings_that_codes_or_brands_tell_apart_are_never_paired_up(spark, make_dir, name, brand):
+    line = "large red steel kettle with lid and long cord for home office garden or travel"
+    products = [
+        {"product_id": id_, "name": name.format(line=line, id=id_), "brand_name": brand.format(id=id_)}
+        for id_ in range(1000)
+    ]
+    data_dir = make_dir(stored_products=products)
+    assert work_done(spark, lambda: matching.match_similar_products(spark, data_dir))["shuffled"] < math.comb(1000, 2)
+
+
+def test_fairly_similar_names_are_paired_up_only_if_their_descriptions_can_agree(spark, make_dir):
+    def listing(id_: int) -> dict:
+        own_word = "".join(chr(ord("a") + int(digit)) for digit in f"{id_:04}")
+        name = f"large red steel kettle with lid and long cord for travel {own_word}"
+        return {"product_id": id_, "name": name, "description": " ".join(f"w{id_}x{place}" for place in range(4))}
+
+    products = [listing(id_) for id_ in range(1000)]
+    products[1]["description"] = "w0x0 w0x1 w0x2 other"
+    data_dir, results = make_dir(stored_products=products), []
+    work = work_done(spark, lambda: results.append(matching.match_similar_products(spark, data_dir)))
+    assert tuples(results[0].select("product_id", "match_id")) == [(0, 0), (1, 0)]
+    assert work["shuffled"] < math.comb(1000, 2)

@@ -69,6 +69,21 @@ def test_similar_sets_equal_those_of_all_pairs(spark, sets):
     assert found and found == pytest.approx({pair: value for pair, value in similarities.items() if value >= 0.5})
 
 
+def test_labelled_sets_are_paired_only_where_one_seeks_what_the_other_offers(spark, sets):
+    rng = random.Random(3)
+    sought, offered = ({owner: rng.sample(range(6), size) for owner in sets} for size in (1, 2))
+    labels = [(owner, sought[owner], offered[owner]) for owner in sets]
+    members = [(owner, element, 1.0) for owner, elements in sets.items() for element in elements]
+    allowed = [(a, b) for a, b in combinations(sets, 2) if sought[a][0] in offered[b] or sought[b][0] in offered[a]]
+    wanted = [(a, b) for a, b in allowed if 2 * len(sets[a] & sets[b]) >= len(sets[a] | sets[b]) > 0]
+    result = overlap.similar_sets(
+        small_table(spark, members, "owner int, element int, weight double"),
+        0.5,
+        small_table(spark, labels, "owner int, sought array<int>, offered array<int>"),
+    )
+    assert wanted and tuples(result.select("owner", "partner")) == wanted
+
+
 def test_elements_that_are_in_every_set_do_not_pair_them_all(spark, monkeypatch):
     monkeypatch.undo()
     members = spark.range(3 * 40_000).selectExpr("id div 3 AS owner", "id % 3 AS element")
