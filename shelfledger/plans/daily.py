@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
-from shelfledger.operators.keyed import latest_per_key, union_all
+from shelfledger.operators.keyed import absent_from, latest_per_key, union_all
 from shelfledger.plans import star
 from shelfledger.plans.audit import Growth, audit_runs
 from shelfledger.plans.collection import SAMPLE_SIZE, listed_products
@@ -43,6 +43,9 @@ from shelfledger.storage.warehouse import FinishedRun, Warehouse
 # Runs that are parsed together, each to be published on its own. A failed back-fill repeats no more work than this.
 RUNS_PER_PASS = 7
 
+# Up to this many chosen products, every task that parses responses may hold them all.
+FEW_PRODUCTS = 500_000
+
 PublishHook = Callable[[dt.date, TableSpec], None]
 
 
@@ -109,9 +112,20 @@ def in_passes(run_dates: Sequence[dt.date]) -> Iterator[Sequence[dt.date]]:
     return (run_dates[start : start + RUNS_PER_PASS] for start in range(0, len(run_dates), RUNS_PER_PASS))
 
 
-def responses_about(data: Dataset, feed: Feed, products: DataFrame, run_dates: Collection[dt.date]) -> DataFrame:
-    """The raw responses that were requested for one of the products in its run."""
-    return lookup(data.responses_to_parse(feed, run_dates), products, ["run_date", "product_id"], "left_semi")
+def responses_about(
+    data: Dataset, feed: Feed, products: DataFrame, run_dates: Collection[dt.date], staging: Location
+) -> DataFrame:
+    """The raw responses that were requested for one of the products in its run.
+
+    A full load wants nearly all responses. It then looks up the products to leave out, which are far fewer.
+    """
+    key, responses = PRODUCT_FEED.collection, data.responses_to_parse(feed, run_dates)
+    if (wanted := products.count()) > FEW_PRODUCTS:
+        others = absent_from(data.responses(feed, run_dates).select(key), products.hint("merge"), key)
+        others = (staging / f"unchosen_{feed.name}").write_table(others)
+        if others.count() < wanted:
+            return absent_from(responses.dropna(subset=key), others, key)
+    return lookup(responses, products, key, "left_semi")
 
 
 def stage_runs(data: Dataset, staging: Location, runs: Sequence[dt.date], sample_size: int | None = None) -> StagedRuns:
@@ -121,10 +135,10 @@ def stage_runs(data: Dataset, staging: Location, runs: Sequence[dt.date], sample
         return (staging / feed.name).write_table(star.to_load(judge_records(responses, feed), feed))
 
     def stage_chosen(feed: Feed) -> DataFrame:
-        return stage(feed, responses_about(data, feed, chosen, runs))
+        return stage(feed, responses_about(data, feed, chosen, runs, staging))
 
     entries = stage(LISTING_FEED, data.responses_to_parse(LISTING_FEED, runs))
-    chosen = listed_products(accepted(entries), sample_size)
+    chosen = (staging / "chosen").write_table(listed_products(accepted(entries), sample_size))
     products, reviews = run_together(data.spark, *(partial(stage_chosen, feed) for feed in (PRODUCT_FEED, REVIEW_FEED)))
     return StagedRuns(runs, chosen, entries, products, reviews)
 

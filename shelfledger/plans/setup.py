@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfledger.operators.keyed import union_all
 from shelfledger.schemas import CUSTOMERS, DATES, PRICES, PRODUCTS, REVIEWS, SELLERS, WAREHOUSE_TABLES, TableSpec
-from shelfledger.session import run_together
+from shelfledger.session import run_together, tasks_for
 from shelfledger.sources.dataset import Dataset
-from shelfledger.storage.scratch import output_folder
+from shelfledger.storage.scratch import materialize, materialize_result, output_folder
 from shelfledger.storage.warehouse import Warehouse
 
 # The value that is summed over each table to compare two copies of it.
@@ -70,17 +70,27 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
 
 
 def control_totals(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """A few totals per table that reveal lost, doubled or altered rows."""
+    """A few totals per table that reveal lost, doubled or altered rows.
+
+    A keyed table is first cut down to three numbers per row, so that the tasks that merge its versions keep no totals
+    per id. The ids are then counted by as many tasks as their number calls for.
+    """
+    spark = next(iter(tables.values())).sparkSession
 
     def totals(spec: TableSpec) -> DataFrame:
-        null_cells = " + ".join(f"count_if({name} IS NULL)" for name in spec.columns)
-        control = f"sum(CAST({CONTROL_VALUES[spec.name]} AS DECIMAL(38, 0)))"
-        return tables[spec].selectExpr(
+        nulls = " + ".join(f"int({name} IS NULL)" for name in spec.columns)
+        control = f"CAST({CONTROL_VALUES[spec.name]} AS DECIMAL(38, 0))"
+        rows = tables[spec].selectExpr(spec.columns[0], nulls, control).toDF("id", "nulls", "control")
+        if spec.key:
+            rows = materialize(rows)
+            rows = rows.repartition(tasks_for(spark, rows.count()), "id")
+        return rows.selectExpr(
             f"'{spec.name}' AS table_name",
             "count(*) AS table_rows",
-            f"count(DISTINCT {spec.columns[0]}) AS distinct_ids",
-            f"{null_cells} AS null_cells",
-            f"coalesce({control}, 0) AS control_total",
+            "count(DISTINCT id) AS distinct_ids",
+            "coalesce(sum(nulls), 0) AS null_cells",
+            "coalesce(sum(control), 0) AS control_total",
         )
 
-    return union_all(map(totals, tables))
+    each_table = [partial(totals, spec) for spec in tables]
+    return materialize_result(spark, lambda: union_all(run_together(spark, *each_table)))

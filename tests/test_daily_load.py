@@ -10,14 +10,14 @@ import pytest
 from shelfledger.plans import daily, star
 from shelfledger.plans.audit import audit_runs
 from shelfledger.plans.daily import LoadInterrupted, run_daily, summarise_runs
-from shelfledger.plans.setup import open_warehouse
+from shelfledger.plans.setup import control_totals, open_warehouse
 from shelfledger.reports.prices import price_changes
 from shelfledger.schemas import DIMENSIONS, FACTS, PRICES, PRODUCT_FEED, PRODUCTS, REJECTS, REVIEWS, SELLERS, TableSpec
-from shelfledger.session import run_together
+from shelfledger.session import run_together, small_table
 from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.locations import OwnFolder
 from shelfledger.storage.warehouse import RunLog, Warehouse
-from tests.support import day, page, response, small_shop, tuples, work_done, write_tables
+from tests.support import day, final_plan, page, response, small_shop, tuples, work_done, write_tables
 
 
 def contents(warehouse: Warehouse) -> list[list[tuple]]:
@@ -157,3 +157,22 @@ def test_a_run_that_lists_nothing_still_clears_its_day(spark, make_dir):
 def test_the_audit_refuses_a_run_that_brings_a_key_twice(data, undisturbed):
     with pytest.raises(ValueError, match="dim_products would get null or repeated keys"):
         audit_runs(undisturbed, {PRODUCTS: star.product_rows(data.good(PRODUCT_FEED))}, [day(0), day(1)])
+
+
+def test_a_full_load_looks_up_only_the_products_that_it_leaves_out(spark, make_dir, folder, monkeypatch):
+    monkeypatch.setattr(daily, "FEW_PRODUCTS", 2)
+    data = Dataset(spark, make_dir(**small_shop(runs=2, products=4)))
+    chosen = [(day(run), id_) for run in range(2) for id_ in range(1, 5) if id_ != run + 1]
+    products = small_table(spark, chosen, "run_date date, product_id bigint")
+    responses = daily.responses_about(data, PRODUCT_FEED, products, [day(0), day(1)], folder)
+    assert tuples(responses.select("run_date", "product_id")) == chosen
+    assert "LeftSemi" not in final_plan(responses)
+
+
+def test_control_totals_keep_no_totals_per_id_in_the_tasks_that_merge_a_table(spark, make_dir):
+    data = Dataset(spark, make_dir(**small_shop(), stored_reviews=[{"review_id": 1, "thank_count": 4}]))
+    warehouse = open_warehouse(data, None)
+    run_daily(data, warehouse)
+    totals = control_totals({REVIEWS: warehouse.reviews.read()})
+    assert tuples(totals) == [(REVIEWS.name, 7, 7, 23, 4)]
+    assert "Sort" not in final_plan(totals)
