@@ -13,17 +13,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfledger.functions.numbers import all_present
 from shelfledger.models.evaluation import Evaluation
 from shelfledger.models.ratings import REVIEW_CUTOFF
-from shelfledger.operators.joins import lookup, with_group_totals
+from shelfledger.operators.joins import BLOCK, block_count, in_one_block, lookup, with_group_totals
 from shelfledger.operators.keyed import absent_from, top_per_key, union_all
 from shelfledger.operators.sequences import with_numbers, with_running_total
 from shelfledger.reports.readings import dated, with_category
 from shelfledger.schemas import REVIEWS
+from shelfledger.session import tasks_for
 from shelfledger.sources.dataset import Dataset
 from shelfledger.storage.scratch import materialize, output_folder, temporary_steps
 
@@ -33,6 +34,12 @@ PADDING_REVIEWS = 5
 # A chart of peers counts as this much larger than it is, so that a handful of them cannot make a product popular.
 PEER_SHRINKAGE = 200
 
+# Customers are joined to a chart in pages of this many places.
+PLACES_PER_PAGE = 32
+
+# The candidates of a customer with more reviews than this are ranked in several blocks.
+REVIEWS_PER_BLOCK = 10_000
+
 _PAIR = ["customer_id", "product_id"]
 
 # A chart is named by one of these; the whole shop's by neither.
@@ -59,33 +66,29 @@ def score_candidates(history: DataFrame, count: int) -> DataFrame:
     ``history`` has one row per customer and reviewed product, with the product's ``category_id``.
     """
     charted = _in_own_charts(history)
-    charts = materialize(
-        charted.groupBy(*_CHART, "product_id")
-        .agg(F.count("*").alias("popularity"))
-        .withColumn("order", -F.col("popularity"))
-        .transform(with_running_total, _CHART, ["order", "product_id"], F.lit(1))
-        .transform(lookup, charted.groupBy(_CHART).agg(F.count("*").alias("chart_size")), _CHART, match_nulls=True)
-        .selectExpr(*_CHART, "running_total AS place", "product_id", "popularity", "chart_size")
-    )
-    interests = charted.groupBy("customer_id", *_CHART).agg(F.count("*").alias("reviewed"))
-    in_shop = PADDING_REVIEWS / max(history.count(), 1)
+    interests = materialize(charted.groupBy("customer_id", *_CHART).agg(F.count("*").alias("reviewed")))
+    interests = interests.withColumn("depth", F.col("reviewed") + count)
+    reviews, places = history.count(), interests.agg(F.zeroifnull(F.sum("depth"))).first()[0]
+    in_shop = PADDING_REVIEWS / max(reviews, 1)
     score = F.col("popularity") * (
         F.when(F.isnotnull("category_id"), F.col("reviewed") / F.col("chart_size") + in_shop)
         .when(F.isnotnull("peer_group"), PADDING_REVIEWS / (F.col("chart_size") + PEER_SHRINKAGE))
         .otherwise(in_shop)
     )
-    candidates = (
-        with_numbers(interests, "place", F.lit(1), F.col("reviewed") + count)
-        .transform(lookup, charts, [*_CHART, "place"], "inner", match_nulls=True)
-        .groupBy(_PAIR)
-        .agg(F.max(score).alias("score"), F.max("popularity").alias("popularity"))
+    on_page = F.least(F.col("depth") - F.col("page") * PLACES_PER_PAGE, F.lit(PLACES_PER_PAGE)).cast("int")
+    scored = (
+        with_numbers(interests, "page", F.lit(0), F.expr(f"(depth - 1) div {PLACES_PER_PAGE}"))
+        .transform(lookup, _chart_pages(charted, interests), [*_CHART, "page"], "inner", match_nulls=True)
+        .select("*", F.inline(F.slice("entries", 1, on_page)))
+        .select(*_PAIR, score.alias("score"), "popularity")
     )
-    return absent_from(candidates, history, _PAIR)
+    return _best_unreviewed(scored, history, count, tasks_for(history.sparkSession, reviews + places))
 
 
 def best_products(candidates: DataFrame, by: str, count: int) -> DataFrame:
     """Each customer's first ``count`` candidates by a column, with ties going to the smaller product."""
-    return top_per_key(candidates, ["customer_id"], [F.desc(by), "product_id"], count)
+    spread = candidates.repartition(tasks_for(candidates.sparkSession, candidates.count()), "customer_id")
+    return top_per_key(spread, ["customer_id"], [F.desc(by), "product_id"], count)
 
 
 def recommend_products(
@@ -104,7 +107,7 @@ def recommend_products(
         chosen = best_products(candidates, "score", count).select("customer_id", "rank", "product_id", "score")
         written = (folder / "predictions").write_table(chosen)
         later = reviews.where(F.col("date") >= cutoff).select(_PAIR).distinct()
-        _hit_rates(history, later, written, best_products(candidates, "popularity", count)).report(folder)
+        _hit_rates(history, later, written, materialize(best_products(candidates, "popularity", count))).report(folder)
     return written
 
 
@@ -114,13 +117,54 @@ def _in_own_charts(history: DataFrame) -> DataFrame:
     return union_all([history.select(_PAIR), history.where("category_id IS NOT NULL"), among_peers])
 
 
+def _chart_pages(charted: DataFrame, interests: DataFrame) -> DataFrame:
+    """The ``entries`` on each ``page`` of each chart, in order, as far down as any customer's ``depth`` reaches."""
+    extents = interests.groupBy(_CHART).agg(F.sum("reviewed").alias("chart_size"), F.max("depth").alias("depth"))
+    return materialize(
+        charted.groupBy(*_CHART, "product_id")
+        .agg(F.count("*").alias("popularity"))
+        .withColumn("order", -F.col("popularity"))
+        .transform(with_running_total, _CHART, ["order", "product_id"], F.lit(1))
+        .withColumnRenamed("running_total", "place")
+        .transform(lookup, extents, _CHART, match_nulls=True)
+        .where("place <= depth")
+        .groupBy(*_CHART, "chart_size", F.expr(f"(place - 1) div {PLACES_PER_PAGE}").alias("page"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "product_id", "popularity"))).alias("entries"))
+    )
+
+
+def _best_unreviewed(scored: DataFrame, history: DataFrame, count: int, tasks: int) -> DataFrame:
+    """Per customer and block, the first ``count`` unreviewed products by score and by popularity, in one shuffle."""
+    most_active = materialize(history.groupBy("customer_id").count().where(F.col("count") > REVIEWS_PER_BLOCK))
+    block = Window.partitionBy("customer_id", BLOCK)
+    ranks = (F.row_number().over(block.orderBy(F.desc(by), "product_id")) for by in ("score", "popularity"))
+    return (
+        union_all([scored, history.select(*_PAIR, F.lit(True).alias("is_own"))])
+        .transform(lookup, most_active, "customer_id")
+        .transform(in_one_block, block_count(F.col("count"), REVIEWS_PER_BLOCK), "product_id")
+        .repartition(tasks, "customer_id", BLOCK)
+        .groupBy(*_PAIR, BLOCK)
+        .agg(*(F.max(name).alias(name) for name in ("score", "popularity", "is_own")))
+        .where("is_own IS NULL")
+        .withColumn("rank", F.least(*ranks))
+        .where(F.col("rank") <= count)
+        .select(*_PAIR, "score", "popularity")
+    )
+
+
 def _hit_rates(history: DataFrame, later: DataFrame, model: DataFrame, baseline: DataFrame) -> Evaluation:
     """Among the customers who later review a product that could be recommended to them, the share for whom one was."""
     reachable = absent_from(later, history, _PAIR)
     for name in _PAIR:
         reachable = lookup(reachable, history.select(name).distinct(), name, "left_semi")
-    for name, chosen in {"model": model, "baseline": baseline}.items():
-        reachable = reachable.join(chosen.select(*_PAIR, F.lit(1).alias(name)), _PAIR, "left")
+    lists = {"reachable": materialize(reachable), "model": model, "baseline": baseline}
+    reachable = (
+        union_all(pairs.select(*_PAIR, F.lit(1).alias(name)) for name, pairs in lists.items())
+        .repartition(tasks_for(history.sparkSession, sum(pairs.count() for pairs in lists.values())), *_PAIR)
+        .groupBy(_PAIR)
+        .agg(*(F.max(name).alias(name) for name in lists))
+        .where("reachable IS NOT NULL")
+    )
     hits = reachable.groupBy("customer_id").agg(F.max("model").alias("model"), F.max("baseline").alias("baseline"))
     rates = hits.selectExpr("try_divide(count(model), count(*))", "try_divide(count(baseline), count(*))", "count(*)")
     return Evaluation("hit rate", *rates.first())

@@ -8,7 +8,9 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from shelfledger import session
 from shelfledger.catalog import JOBS
+from shelfledger.models import recommendations
 from shelfledger.operators.joins import lookup, with_group_totals
 from shelfledger.operators.keyed import latest_per_key, one_per_key
 from shelfledger.operators.sequences import with_previous
@@ -58,6 +60,21 @@ def test_winners_and_copies_are_thinned_out_before_the_shuffle(lopsided):
         assert re.search(r"Exchange hashpartitioning.*\n.*WindowGroupLimit .*Partial", final_plan(rows))
 
 
+def test_candidates_are_thinned_out_by_as_many_tasks_as_their_number_needs(spark, monkeypatch):
+    columns = "if(id < 60, 0, id % 40) AS customer_id", "pmod(hash(id), 150) AS product_id"
+    history = spark.range(400).selectExpr(*columns).distinct().withColumn("category_id", F.col("product_id") % 4)
+    whole = recommendations.score_candidates(history, 3)
+    assert whole.count() <= 40 * 2 * 3
+
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 200)
+    monkeypatch.setattr(recommendations, "REVIEWS_PER_BLOCK", 20)
+    monkeypatch.setattr(recommendations, "PLACES_PER_PAGE", 2)
+    split = recommendations.score_candidates(history, 3)
+    assert split.rdd.getNumPartitions() > 8
+    for by in ("score", "popularity"):
+        assert_same(recommendations.best_products(split, by, 3), recommendations.best_products(whole, by, 3))
+
+
 @pytest.mark.parametrize("feed", FEEDS, ids=lambda feed: feed.name)
 def test_parsing_is_one_pass_in_the_jvm_with_the_run_filter_pushed_down(spark, awkward_dir, feed):
     with temporary_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
