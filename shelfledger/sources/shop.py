@@ -101,18 +101,18 @@ class Pace:
 
 
 def fetch_paced(
-    client: ShopClient, feed: str, requests: Iterable[Request], pace: Pace, lane: int = 0
+    client: ShopClient, feed: str, requests: Iterable[Request], pace: Pace, lane: int = 0, sent: int = 0
 ) -> Iterator[dict[str, Any]]:
     """Work through one lane's requests, yielding a row per attempt. Retries count towards the batch like any other.
 
-    The last batch is followed by a pause too, because the lane's next requests may start at once.
+    The last batch is followed by a pause too, because the lane's next requests may start at once. ``sent`` is how many
+    attempts come before these in the lane.
     """
     share = pace.shares[lane]
-    sent = 0
     for request in requests:
         for attempt in range(1, pace.attempts + 1):
             pauses, place_in_batch = divmod(sent, share)
-            if pauses and not place_in_batch:
+            if pace.pause_seconds and pauses and not place_in_batch:
                 time.sleep(pace.pause_seconds)
             reply = _reply_or_failure(client, feed, request, attempt)
             yield {
@@ -127,7 +127,7 @@ def fetch_paced(
             sent += 1
             if not (client.may_answer_differently and reply.is_worth_retrying):
                 break
-    if sent:
+    if pace.pause_seconds and sent:
         time.sleep(pace.pause_seconds)
 
 

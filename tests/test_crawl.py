@@ -7,10 +7,11 @@ import time
 from collections import Counter
 from pathlib import Path
 
+from shelfledger.plans import crawl
 from shelfledger.plans.crawl import Crawler, crawl_log, paced_shop_crawl
 from shelfledger.plans.crawled_load import crawl_and_load_warehouse
-from shelfledger.schemas import FEEDS, REVIEW_FEED
-from shelfledger.session import small_table
+from shelfledger.schemas import FEEDS, PRODUCT_FEED, REVIEW_FEED
+from shelfledger.session import small_table, temporary_settings
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.shop import HttpClient, Pace, Reply, fetch_paced
 from shelfledger.storage.warehouse import Warehouse
@@ -104,6 +105,16 @@ def test_all_lanes_together_send_one_batch_per_real_pause_and_a_late_success_is_
     assert all((later - earlier).total_seconds() >= 0.3 for earlier, later in zip(times, times[3:], strict=False))
 
 
+def test_a_lane_without_pauses_is_shared_by_tasks_and_keeps_its_numbering(spark, make_dir, folder, monkeypatch):
+    monkeypatch.setattr(crawl, "REQUESTS_PER_STRETCH", 7)
+    data_dir = make_dir(listing_responses=small_shop(runs=1, products=40)["listing_responses"])
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        log = paced_shop_crawl(spark, data_dir, folder.uri, Pace(pause_seconds=0, lanes=1, save_every=None))
+    sent = tuples(log.where("feed = 'product'").select("requested_id", "batch", "fetch_id"))
+    assert sent == [(turn + 1, turn // 10 + 1, sent[0][2] + turn) for turn in range(40)]
+    assert len(Dataset(spark, folder.uri).responses(PRODUCT_FEED).inputFiles()) > 1
+
+
 def test_only_complete_reviews_are_loaded_and_a_repeated_crawl_changes_no_table(spark, make_dir, folder):
     tables = small_shop(runs=1, products=3)
     tables["product_responses"][2]["status_code"] = 503
