@@ -130,6 +130,9 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.register(table, pq.read_table(Path(data_dir) / f"{table}.parquet"))
+        for file in (Path(data_dir) / f"{table}.parquet" for table in ("documents", "pages")):
+            if file.exists():
+                connection.read_parquet(str(file)).create_view(file.stem)
         return connection.sql(sql).to_arrow_table()
 
 
