@@ -92,7 +92,8 @@ def similar_sets(
 
     ``labels`` has a row per ``owner`` with the arrays ``sought`` and ``offered``. Two sets then meet only if one seeks
     a label that the other offers. ``keep`` is a further, symmetric condition that a pair must meet in that task. It
-    sees the ``similarity`` and the other columns of ``labels``, the partner's with the prefix ``partner_``.
+    sees the ``similarity`` and the other columns of ``labels``, the partner's with the prefix ``partner_``. What it
+    accepts it must accept at any greater similarity too, since it is first tried on an upper bound.
     """
     counted = with_group_totals(members, ["element"], F.count("*").alias("frequency"))
     whole_set = Window.partitionBy("owner")
@@ -119,11 +120,13 @@ def similar_sets(
     carried["partner_elements"] = F.col("own.element")
     in_both = F.filter("own", lambda member: F.array_contains("partner_elements", member["element"]))
     overlap = F.aggregate(in_both, F.lit(0.0), lambda so_far, member: so_far + member["weight"])
-    totals = F.col("total") + F.col("partner_total")
+    totals, at_most = F.col("total") + F.col("partner_total"), F.least("at_most", "partner_at_most")
     return (
         meetings(shared.where("seeks"), shared.where("offers").withColumns(carried), *carried)
         .where("owner < partner OR NOT (offers AND partner_seeks)")
-        .where((1 + least) * F.least("at_most", "partner_at_most") >= least * totals)
+        .where((1 + least) * at_most >= least * totals)
+        .withColumn("similarity", at_most / (totals - at_most) + _ROUNDING_SLACK)
+        .where(F.lit(True) if keep is None else keep)
         .withColumn("similarity", computed_once(overlap, lambda it: it / (totals - it)))
         .where(F.col("similarity") >= least)
         .where(F.lit(True) if keep is None else keep)
