@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfledger.operators.joins import lookup
@@ -33,9 +33,13 @@ def page_outcomes(pages: DataFrame, collection: Sequence[str], contents: Sequenc
     )
 
 
-def page_counts(outcomes: DataFrame, collection: Sequence[str]) -> DataFrame:
-    """Each collection's ``page_count`` as its page 1 announces it; null if that page failed or does not say."""
-    return outcomes.groupBy(*collection).agg(F.max(F.when(F.col("page") == 1, F.col("last_page"))).alias("page_count"))
+def page_counts(outcomes: DataFrame, collection: Sequence[str], *totals: Column) -> DataFrame:
+    """Each collection's ``page_count`` as its page 1 announces it; null if that page failed or does not say.
+
+    ``totals`` are further aggregates over a collection's pages, taken in the same pass.
+    """
+    announced = F.max(F.when(F.col("page") == 1, F.col("last_page")))
+    return outcomes.groupBy(*collection).agg(announced.alias("page_count"), *totals)
 
 
 def announced_pages(outcomes: DataFrame, counts: DataFrame, collection: Sequence[str]) -> DataFrame:
@@ -43,16 +47,17 @@ def announced_pages(outcomes: DataFrame, counts: DataFrame, collection: Sequence
     return lookup(outcomes.where("is_good"), counts, collection, "inner").where("page BETWEEN 1 AND page_count")
 
 
-def completeness(outcomes: DataFrame, collection: Sequence[str]) -> DataFrame:
-    """Each collection's ``page_count`` and its ``first_failed_page``, which is null if all announced pages are good."""
+def completeness(outcomes: DataFrame, collection: Sequence[str], *totals: Column) -> DataFrame:
+    """The ``page_counts`` and each collection's ``first_failed_page``, null if all announced pages are good."""
     good = outcomes.where("is_good AND page >= 1").select(*collection, F.col("page").cast("bigint"))
     gaps = good.withColumn("page", F.col("page") + 1).join(good, [*collection, "page"], "left_anti")
     first_gaps = gaps.groupBy(*collection).agg(F.min("page").alias("gap"))
     first_failed = F.when(F.isnull("page_count"), 1).when(F.col("gap") <= F.col("page_count"), F.col("gap"))
     return (
-        page_counts(outcomes, collection)
+        page_counts(outcomes, collection, *totals)
         .join(first_gaps, list(collection), "left")
-        .select(*collection, "page_count", first_failed.alias("first_failed_page"))
+        .withColumn("first_failed_page", first_failed)
+        .drop("gap")
     )
 
 

@@ -5,21 +5,21 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Collection
 from dataclasses import replace
-from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfledger.functions.calendar import date_id, date_id_of
 from shelfledger.operators.joins import lookup
+from shelfledger.operators.keyed import union_all
 from shelfledger.operators.paging import completeness, page_outcomes
 from shelfledger.plans.collection import found_entries, listed_products
 from shelfledger.plans.crawl import REPLAY_PACE, Crawler, ReplayCrawler, crawled_responses
 from shelfledger.plans.daily import StagedRuns, run_daily
 from shelfledger.plans.setup import open_warehouse
-from shelfledger.schemas import LISTING_FEED, PRODUCT_FEED, REVIEW_FEED, Feed
+from shelfledger.schemas import LISTING_FEED, PRODUCT_FEED, REVIEW_FEED
 from shelfledger.sources.dataset import Dataset, run_dates_of
-from shelfledger.sources.documents import judge_responses
 from shelfledger.sources.shop import UNRECORDED, Pace
 from shelfledger.storage.scratch import leaving_no_steps, materialize
 from shelfledger.storage.warehouse import Warehouse
@@ -27,7 +27,16 @@ from shelfledger.storage.warehouse import Warehouse
 _PRODUCT = PRODUCT_FEED.collection
 
 
-def crawl_and_load(crawler: Crawler, listings: DataFrame, warehouse: Warehouse, sample_size: int | None = None) -> None:
+class LoadedRuns(NamedTuple):
+    """The runs that a job loaded, and for each pass over them a written table of its products' ``review_outcome``."""
+
+    run_dates: list[dt.date]
+    review_outcomes: list[DataFrame]
+
+
+def crawl_and_load(
+    crawler: Crawler, listings: DataFrame, warehouse: Warehouse, sample_size: int | None = None
+) -> LoadedRuns:
     """Crawl the listings, given as ``run_date`` and ``listing_id``, and load their runs, oldest first.
 
     A product's reviews are loaded only if all their pages arrived. Runs that are both landed and loaded are left
@@ -38,8 +47,15 @@ def crawl_and_load(crawler: Crawler, listings: DataFrame, warehouse: Warehouse,
     pending = [run for run in run_dates_of(listings) if not (run in landed and warehouse.runs.covers(run, sample_size))]
     if pending or not landed:
         crawler.crawl(listings.where(F.col("run_date").isin(pending)), sample_size)
-    complete_only = partial(_without_incomplete_reviews, landing)
+    review_outcomes = []
+
+    def complete_only(staged: StagedRuns) -> StagedRuns:
+        products = _complete_products(landing, staged.run_dates)
+        review_outcomes.append(products.select(*_PRODUCT, "review_outcome"))
+        return _without_incomplete_reviews(products, staged)
+
     run_daily(landing, warehouse, pending, sample_size=sample_size, reload=True, after_staging=complete_only)
+    return LoadedRuns(pending, review_outcomes)
 
 
 @leaving_no_steps
@@ -59,39 +75,57 @@ def crawl_and_load_warehouse(
     runs = recording.run_dates(LISTING_FEED) if run_dates is None else list(run_dates)
     warehouse = open_warehouse(recording, warehouse_dir)
     landing = Dataset(spark, (warehouse.root / "landing").uri)
-    crawl_and_load(ReplayCrawler(recording, landing, pace), recording.responses(LISTING_FEED, runs), warehouse)
-
-    def outcomes(feed: Feed, name: str) -> DataFrame:
-        responses = crawled_responses(landing, feed).where(F.col("run_date").isin(runs))
-        outcome = F.when(F.bool_or(F.col("outcome") == "ok"), "ok")
-        outcome = outcome.when(F.bool_and(F.col("outcome") == UNRECORDED), UNRECORDED).otherwise("failed")
-        return responses.groupBy(_PRODUCT).agg(outcome.alias(name))
+    loaded, review_outcomes = crawl_and_load(
+        ReplayCrawler(recording, landing, pace), recording.responses(LISTING_FEED, runs), warehouse
+    )
+    if (skipped := set(runs) - set(loaded)) or not loaded:
+        review_outcomes.append(_complete_products(landing, skipped).select(*_PRODUCT, "review_outcome"))
 
+    details = crawled_responses(landing, PRODUCT_FEED).where(F.col("run_date").isin(runs))
+    detail_outcome = _outcome(F.bool_or(F.col("outcome") == "ok"), F.bool_and(F.col("outcome") == UNRECORDED))
     review_counts = warehouse.reviews.read().groupBy("product_id").agg(F.count("*").alias("reviews"))
     prices = warehouse.prices.read().where(F.col("date_id").isin([date_id_of(run) for run in runs]))
     return (
         listed_products(found_entries(landing, runs))
-        .join(outcomes(PRODUCT_FEED, "detail_outcome"), _PRODUCT, "left")
-        .join(outcomes(REVIEW_FEED, "any_page"), _PRODUCT, "left")
-        .join(_complete_products(landing, runs), _PRODUCT, "left")
+        .join(details.groupBy(_PRODUCT).agg(detail_outcome.alias("detail_outcome")), _PRODUCT, "left")
+        .join(union_all(review_outcomes), _PRODUCT, "left")
         .withColumn("date_id", date_id(F.col("run_date")))
         .join(prices, ["product_id", "date_id"], "left")
         .join(warehouse.products.read().select("product_id", "name"), "product_id", "left")
         .join(review_counts, "product_id", "left")
-        .withColumn("review_outcome", F.expr("if(any_page = 'ok' AND page_count IS NULL, 'failed', any_page)"))
         .select(*_PRODUCT, "detail_outcome", "review_outcome", "name", "price", "seller_id", "reviews")
         .fillna({"reviews": 0})
     )
 
 
-def _complete_products(landing: Dataset, runs: Collection[dt.date]) -> DataFrame:
-    """The ``page_count`` of the products whose announced review pages all arrived in a run."""
-    pages = judge_responses(landing.responses_to_parse(REVIEW_FEED, runs), REVIEW_FEED)
-    products = completeness(materialize(page_outcomes(pages, _PRODUCT)), _PRODUCT)
-    return products.where("first_failed_page IS NULL").drop("first_failed_page")
+def _outcome(is_ok: Column, is_unrecorded: Column) -> Column:
+    return F.when(is_ok, "ok").when(is_unrecorded, UNRECORDED).otherwise("failed")
+
 
+def _complete_products(landing: Dataset, runs: Collection[dt.date]) -> DataFrame:
+    """Which products' announced review pages all arrived in a run, written down for both the load and its report.
 
-def _without_incomplete_reviews(landing: Dataset, staged: StagedRuns) -> StagedRuns:
-    complete = _complete_products(landing, staged.run_dates).withColumnRenamed("product_id", "requested_id")
-    reviews = lookup(staged.reviews, materialize(complete), ["run_date", "requested_id"])
-    return replace(staged, reviews=reviews.withColumn("is_good", F.expr("is_good AND (page <= page_count) IS TRUE")))
+    Every requested product has its ``review_outcome`` and ``last_good_page``. Only a complete one has a ``page_count``.
+    """
+    responses = crawled_responses(landing, REVIEW_FEED).where(F.col("run_date").isin(list(runs)))
+    # Unrecorded attempts at a page get a row of their own. It is never good, so it completes nothing.
+    pages = page_outcomes(responses.withColumn("unrecorded", F.col("outcome") == UNRECORDED), [*_PRODUCT, "unrecorded"])
+    products = completeness(
+        materialize(pages.select(*_PRODUCT, "page", "unrecorded", "is_good", "last_page")),
+        _PRODUCT,
+        F.bool_and("unrecorded").alias("unrecorded"),
+        F.max(F.when(F.col("is_good"), F.col("page"))).alias("last_good_page"),
+    )
+    is_complete = F.isnull("first_failed_page")
+    outcome = _outcome(is_complete, F.col("unrecorded")).alias("review_outcome")
+    page_count = F.when(is_complete, F.col("page_count")).alias("page_count")
+    return materialize(products.select(*_PRODUCT, outcome, "last_good_page", page_count))
+
+
+def _without_incomplete_reviews(products: DataFrame, staged: StagedRuns) -> StagedRuns:
+    """Every table that is made from reviews repeats this lookup, so it holds only the products that lose pages."""
+    losing = products.where("last_good_page IS NOT NULL AND (page_count IS NULL OR last_good_page > page_count)")
+    losing = losing.selectExpr("run_date", "product_id AS requested_id", "page_count", "true AS loses_pages")
+    reviews = lookup(staged.reviews, materialize(losing), ["run_date", "requested_id"])
+    is_kept = F.expr("is_good AND if(loses_pages, page <= page_count, page IS NOT NULL) IS TRUE")
+    return replace(staged, reviews=reviews.withColumn("is_good", is_kept))

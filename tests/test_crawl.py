@@ -7,15 +7,16 @@ import time
 from collections import Counter
 from pathlib import Path
 
-from shelfledger.plans import crawl
+from shelfledger.plans import crawl, crawled_load
 from shelfledger.plans.crawl import Crawler, crawl_log, paced_shop_crawl
 from shelfledger.plans.crawled_load import crawl_and_load_warehouse
 from shelfledger.schemas import FEEDS, PRODUCT_FEED, REVIEW_FEED
 from shelfledger.session import small_table, temporary_settings
+from shelfledger.sources import documents
 from shelfledger.sources.dataset import Dataset
 from shelfledger.sources.shop import HttpClient, Pace, Reply, fetch_paced
 from shelfledger.storage.warehouse import Warehouse
-from tests.support import DAY, expected, mirrored_shop, page, records, response, small_shop, tuples
+from tests.support import DAY, assert_same, expected, mirrored_shop, page, records, response, small_shop, tuples
 
 
 class ScriptedClient:
@@ -130,5 +131,44 @@ def test_only_complete_reviews_are_loaded_and_a_repeated_crawl_changes_no_table(
         assert {table.version().number for table in Warehouse(spark, folder.uri).tables} == {1}
 
 
+def test_the_load_and_its_report_share_one_verdict_on_the_review_pages(spark, make_dir, monkeypatch):
+    parsed, judge, load = [], documents.judge_pages, crawled_load.run_daily
+
+    def load_and_watch(*arguments, **options):
+        monkeypatch.setattr(documents, "judge_pages", lambda rows, shape: parsed.append(rows) or judge(rows, shape))
+        return load(*arguments, **options)
+
+    monkeypatch.setattr(crawled_load, "run_daily", load_and_watch)
+    report = crawl_and_load_warehouse(spark, make_dir(**small_shop(runs=1)))
+    assert tuples(report.select("review_outcome", "reviews")) == [("ok", 1)] * 3
+    assert sum(REVIEW_FEED.subject in rows.columns for rows in parsed) == len(["records", "completeness"])
+
+
+def test_odd_review_pages_are_reported_alike_for_new_runs_and_runs_loaded_earlier(spark, make_dir, folder):
+    tables = small_shop(runs=2, products=7) | {"review_responses": []}
+    for run in range(2):
+        # The broken replies are made up for the test. The last product has none at all.
+        replies = [
+            (1, 1, page({"id": 10, "product_id": 1}, None, {"id": None}, last_page=2)),
+            (1, 2, page({"id": 10, "product_id": 1}, {"id": 11, "product_id": 1})),
+            (2, 1, page({"id": 20, "product_id": 2}, last_page=3)),
+            (2, 3, page({"id": 21, "product_id": 2})),
+            (3, 1, page({"id": 30, "product_id": 3}, last_page=0)),
+            (4, 1, page({"id": 40, "product_id": 4}, last_page=None)),
+            (5, 1, page()),
+            (6, 1, None),
+            (None, 1, page({"id": 70, "product_id": 7})),
+        ]
+        for place, (id_, number, body) in enumerate(replies):
+            tables["review_responses"] += [response(100 * run + place, body, run, product_id=id_, page=number)] * 2
+    data_dir = make_dir(**tables)
+    crawl_and_load_warehouse(spark, data_dir, folder.uri, [DAY])
+    report = crawl_and_load_warehouse(spark, data_dir, folder.uri)
+    outcomes = [("ok", 2), ("failed", 0), ("ok", 0), ("failed", 0), ("ok", 0), ("failed", 0), ("unrecorded", 0)]
+    wanted = [(id_, *outcome) for id_, outcome in enumerate(outcomes, start=1)]
+    assert tuples(report.select("product_id", "review_outcome", "reviews")) == sorted(wanted * 2)
+    assert_same(report, expected("crawl_and_load_warehouse", data_dir))
+
+
 def test_a_crawl_of_nothing_sends_nothing(spark, empty_dir):
     assert paced_shop_crawl(spark, empty_dir).isEmpty()
