Parse each review page once in load_review_threads

Symptom: load_review_threads took 1,973 CPU seconds a GB to store review texts and their comments.
Evidence: On 0.04 GB, 81 of its 85 JVM seconds were in the parsing stage. Every page was rewritten with regular expressions and cut into review texts, and every review was parsed, rewritten and cut again for its comments.
Fix: A page is parsed straight into typed reviews with their comments. Only a page on which something does not fit is taken apart element by element, as before.
Effect: at 1 GB of input CPU 1148 -> 355 s, shuffle 0.41 -> 0.41 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 95 -> 22 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 5793 -> 1264 s, shuffle 2.51 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 2.98 -> 2.98 GB, longest task 190 -> 37 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1153 -> 358 s, shuffle 0.40 -> 0.40 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 0.49 GB, longest task 94 -> 21 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -19,6 +19,8 @@ from shelfledger.storage.scratch import output_folder
 _MESSAGE = struct_of(message_number=INT, sender=STRING, content=STRING)
 _COMMENT_SHAPE = struct_of(**{"from": STRING}, content=STRING)
 _REVIEW_WITH_TEXT = T.StructType([*REVIEW_SHAPE, T.StructField("content", STRING)])
+_REVIEW_WITH_COMMENTS = T.StructType([*_REVIEW_WITH_TEXT, T.StructField("comments", T.ArrayType(_COMMENT_SHAPE))])
+_PAGE_SHAPE = struct_of(data=T.ArrayType(_REVIEW_WITH_COMMENTS))
 
 # A thread is one row, so a newer copy of a review replaces all its messages at once.
 THREADS = TableSpec(
@@ -40,13 +42,11 @@ def load_review_threads(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 def thread_rows(responses: DataFrame) -> DataFrame:
     """A thread per good review. Comments that are not objects are passed over."""
-    body = delivered_body()
-    elements = F.posexplode(item_texts(F.when(is_object(body), body), "data")).alias("index", "element")
+    reviews = F.posexplode(_reviews_on_page(delivered_body())).alias("index", "review")
     opening = _message(F.lit(0), F.lit(None).cast(STRING), F.col("review.content"))
-    comments = F.array_compact(F.transform(item_texts(F.col("element"), "comments"), _comment))
+    comments = F.array_compact(F.transform("review.comments", _comment))
     return (
-        responses.select("run_date", "fetch_id", elements)
-        .withColumn("review", F.explode(F.array(parse_object(F.col("element"), _REVIEW_WITH_TEXT))))
+        responses.select("run_date", "fetch_id", reviews)
         .where("review.id IS NOT NULL")
         .withColumns({"position": F.col("index") + 1, "messages": F.concat(F.array(opening), comments)})
         .withColumn("messages", F.coalesce("messages", F.array(opening)))
@@ -54,11 +54,22 @@ def thread_rows(responses: DataFrame) -> DataFrame:
     )
 
 
-def _comment(text: Column, index: Column) -> Column:
-    return computed_once(
-        parse_object(text, _COMMENT_SHAPE),
-        lambda comment: F.when(comment.isNotNull(), _message(index + 1, comment["from"], comment["content"])),
-    )
+def _reviews_on_page(body: Column) -> Column:
+    """A page's reviews with their comments, and null in the place of each review or comment that does not fit.
+
+    A page is parsed once, straight into typed records. Only a page with a flaw is taken apart element by element.
+    """
+    elements = item_texts(F.when(is_object(body), body), "data")
+    return F.coalesce(parse_object(body, _PAGE_SHAPE)["data"], F.transform(elements, _salvage_review))
+
+
+def _salvage_review(text: Column) -> Column:
+    comments = F.transform(item_texts(text, "comments"), lambda comment: parse_object(comment, _COMMENT_SHAPE))
+    return computed_once(parse_object(text, _REVIEW_WITH_TEXT), lambda review: review.withField("comments", comments))
+
+
+def _comment(comment: Column, index: Column) -> Column:
+    return F.when(comment.isNotNull(), _message(index + 1, comment["from"], comment["content"]))
 
 
 def _message(*values: Column) -> Column:
