@@ -1,7 +1,7 @@
 """The audit between writing a load and publishing it: are its keys sound, and how will each table grow?
 
 Its cost follows the batch. Table sizes are carried on from version to version, and of the stored keys only those that
-the batch brings again are shuffled.
+the batch brings again are shuffled, unless the table is no bigger than its first batch.
 """
 
 from __future__ import annotations
@@ -19,6 +19,7 @@ from shelfledger.functions.calendar import date_id_of, place_among
 from shelfledger.operators.keyed import KeyViolation, union_all
 from shelfledger.schemas import PRICES, SOURCE_RUN, TableSpec
 from shelfledger.session import run_together
+from shelfledger.storage.tables import Table
 from shelfledger.storage.warehouse import Warehouse
 
 _WHOLE_TABLE = "all"
@@ -40,12 +41,24 @@ class Audit(NamedTuple):
 
 
 def audit_runs(
-    warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], runs: Sequence[dt.date]
+    warehouse: Warehouse,
+    batches: Mapping[TableSpec, DataFrame],
+    runs: Sequence[dt.date],
+    whole: Collection[TableSpec] = (),
 ) -> dict[tuple[dt.date, str], Audit]:
-    """The audit per run and table name. Raises ``KeyViolation`` if a run brings a null key, or one key twice."""
+    """The audit per run and table name. Raises ``KeyViolation`` if a run brings a null key, or one key twice.
+
+    The keyed tables in ``whole`` meet their batch with all their keys, as suits a big batch. The audit is the same,
+    but the batch is not read again to pick out stored keys, nor the table to count it.
+    """
+    key_places = [_all_key_places(warehouse.table(spec), batches[spec], runs) for spec in whole]
+    if others := {spec: batch for spec, batch in batches.items() if spec not in whole}:
+        key_places.append(_key_places(key_sightings(warehouse, others, runs), "table_name"))
     keys, stored_sizes = run_together(
-        warehouse.spark, partial(_count_keys, warehouse, batches, runs), partial(_stored_sizes, warehouse, batches)
+        warehouse.spark, partial(_count_keys, union_all(key_places), runs), partial(_stored_sizes, warehouse, others)
     )
+    for spec in whole:
+        stored_sizes[spec.name] = {_WHOLE_TABLE: sum(count for places, count in keys[spec.name].items() if 0 in places)}
     audits = {}
     for spec in batches:
         patterns, sizes = keys[spec.name].items(), Counter(stored_sizes[spec.name])
@@ -72,16 +85,29 @@ def key_sightings(warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame],
     return union_all(sightings)
 
 
-def _count_keys(
-    warehouse: Warehouse, batches: Mapping[TableSpec, DataFrame], runs: Sequence[dt.date]
-) -> Mapping[str, dict[frozenset[int], int]]:
+def _key_places(sightings: DataFrame, *within: str) -> DataFrame:
+    """One row per ``key``, with a bit in ``places`` for each place that has it, and how often runs ``brought`` it."""
+    return sightings.groupBy(*within, "key").agg(
+        F.expr("bit_or(shiftleft(1L, place)) AS places"), F.expr("count_if(place > 0) AS brought")
+    )
+
+
+def _all_key_places(table: Table, batch: DataFrame, runs: Sequence[dt.date]) -> DataFrame:
+    """The places of every key that a batch brings or its table holds. Both sides of the join have one row per key."""
+    key = F.col(table.spec.columns[0]).alias("key")
+    brought = _key_places(batch.select(key, place_among(runs, SOURCE_RUN).alias("place")))
+    return brought.join(table.read().select(key, F.lit(1).alias("stored")), "key", "full").select(
+        F.lit(table.spec.name).alias("table_name"),
+        "key",
+        (F.zeroifnull("places") + F.zeroifnull("stored")).alias("places"),
+        F.zeroifnull("brought").alias("brought"),
+    )
+
+
+def _count_keys(key_places: DataFrame, runs: Sequence[dt.date]) -> Mapping[str, dict[frozenset[int], int]]:
     """Per table, how many keys occur in each combination of places: 0 for the stored table, and from 1 for the runs."""
-    combinations = (
-        key_sightings(warehouse, batches, runs)
-        .groupBy("table_name", "key")
-        .agg(F.expr("bit_or(shiftleft(1L, place)) AS places"), F.expr("count_if(place > 0) AS brought"))
-        .groupBy("table_name", "places")
-        .agg(F.count("*"), F.expr("count_if(key IS NULL OR brought > bit_count(shiftright(places, 1)))"))
+    combinations = key_places.groupBy("table_name", "places").agg(
+        F.count("*"), F.expr("count_if(key IS NULL OR brought > bit_count(shiftright(places, 1)))")
     )
     keys = defaultdict(dict)
     for table_name, bits, count, broken in combinations.collect():

@@ -103,7 +103,7 @@ def run_daily(
     for runs in _passes(warehouse, labels):
         with warehouse.staging_folder() as staging:
             batches = after_staging(stage_runs(data, staging, runs, sample_size)).table_batches()
-            _load_runs(warehouse, batches, {run: labels[run] for run in runs}, sample_size, before_publish)
+            _load_runs(warehouse, staging, batches, {run: labels[run] for run in runs}, sample_size, before_publish)
     return [warehouse.runs.last_load(run_date) for run_date in run_dates]
 
 
@@ -113,14 +113,20 @@ def in_passes(run_dates: Sequence[dt.date]) -> Iterator[Sequence[dt.date]]:
 
 
 def responses_about(
-    data: Dataset, feed: Feed, products: DataFrame, run_dates: Collection[dt.date], staging: Location
+    data: Dataset,
+    feed: Feed,
+    products: DataFrame,
+    run_dates: Collection[dt.date],
+    staging: Location,
+    product_count: int | None = None,
 ) -> DataFrame:
     """The raw responses that were requested for one of the products in its run.
 
     A full load wants nearly all responses. It then looks up the products to leave out, which are far fewer.
     """
     key, responses = PRODUCT_FEED.collection, data.responses_to_parse(feed, run_dates)
-    if (wanted := products.count()) > FEW_PRODUCTS:
+    wanted = products.count() if product_count is None else product_count
+    if wanted > FEW_PRODUCTS:
         others = absent_from(data.responses(feed, run_dates).select(key), products.hint("merge"), key)
         others = (staging / f"unchosen_{feed.name}").write_table(others)
         if others.count() < wanted:
@@ -135,10 +141,11 @@ def stage_runs(data: Dataset, staging: Location, runs: Sequence[dt.date], sample
         return (staging / feed.name).write_table(star.to_load(judge_records(responses, feed), feed))
 
     def stage_chosen(feed: Feed) -> DataFrame:
-        return stage(feed, responses_about(data, feed, chosen, runs, staging))
+        return stage(feed, responses_about(data, feed, chosen, runs, staging, chosen_count))
 
     entries = stage(LISTING_FEED, data.responses_to_parse(LISTING_FEED, runs))
     chosen = (staging / "chosen").write_table(listed_products(accepted(entries), sample_size))
+    chosen_count = chosen.count()
     products, reviews = run_together(data.spark, *(partial(stage_chosen, feed) for feed in (PRODUCT_FEED, REVIEW_FEED)))
     return StagedRuns(runs, chosen, entries, products, reviews)
 
@@ -163,8 +170,15 @@ def _passes(warehouse: Warehouse, labels: dict[dt.date, str]) -> list[Sequence[d
     return list(in_passes(runs))
 
 
+def _is_big_first_load(draft: Draft) -> bool:
+    """Whether a draft is its table's first, and takes at least as many bytes as the table started with."""
+    stored, spark = draft.table.version(), draft.table.spark
+    return stored.number == 0 and draft.folder.size() >= sum(Location(spark, path).size() for path in stored.folders)
+
+
 def _load_runs(
     warehouse: Warehouse,
+    staging: Location,
     batches: dict[TableSpec, DataFrame],
     labels: dict[dt.date, str],
     sample_size: int | None,
@@ -174,6 +188,9 @@ def _load_runs(
     runs = list(labels)
     finished = _published(warehouse, labels[runs[0]])
     specs = [spec for spec in batches if spec.name not in finished]
+    if DATES in specs:
+        # These few rows take a pass over all reviews, and both the draft and the audit need them.
+        batches = batches | {DATES: (staging / "dates").write_table(batches[DATES])}
 
     def write(spec: TableSpec) -> AbstractContextManager[Draft]:
         if spec == PRICES:
@@ -190,7 +207,8 @@ def _load_runs(
             for spec, draft in drafts.items()
             if spec in WAREHOUSE_TABLES
         }
-        audits = audit_runs(warehouse, audited, runs) if audited else {}
+        whole = [spec for spec in audited if spec.key and _is_big_first_load(drafts[spec])]
+        audits = audit_runs(warehouse, audited, runs, whole) if audited else {}
         for run in runs:
             versions = dict(finished)
             for spec, draft in drafts.items():
@@ -279,4 +297,6 @@ def resume_interrupted_load(spark: SparkSession, data_dir: str, warehouse_dir: s
         run_daily(data, warehouse, run_dates, before_publish=stop_before_last_prices)
     restarted = Warehouse(spark, warehouse.root.uri)
     run_daily(data, restarted, run_dates)
-    return control_totals({spec: restarted.table(spec).read() for spec in WAREHOUSE_TABLES})
+    recorded = {spec: restarted.table(spec).version().sizes for spec in WAREHOUSE_TABLES}
+    expected_rows = {spec: sum(sizes.values()) for spec, sizes in recorded.items() if sizes}
+    return control_totals({spec: restarted.table(spec).read() for spec in WAREHOUSE_TABLES}, expected_rows)

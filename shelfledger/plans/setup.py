@@ -69,11 +69,14 @@ def describe_columns(warehouse: Warehouse) -> DataFrame:
     return union_all(map(describe, WAREHOUSE_TABLES))
 
 
-def control_totals(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
+def control_totals(
+    tables: Mapping[TableSpec, DataFrame], expected_rows: Mapping[TableSpec, int] | None = None
+) -> DataFrame:
     """A few totals per table that reveal lost, doubled or altered rows.
 
     A keyed table is first cut down to three numbers per row, so that the tasks that merge its versions keep no totals
-    per id. The ids are then counted by as many tasks as their number calls for.
+    per id. The ids are then counted by as many tasks as their number calls for. ``expected_rows`` saves a pass to find
+    that number, and has no part in the totals.
     """
     spark = next(iter(tables.values())).sparkSession
 
@@ -83,7 +86,8 @@ def control_totals(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
         rows = tables[spec].selectExpr(spec.columns[0], nulls, control).toDF("id", "nulls", "control")
         if spec.key:
             rows = materialize(rows)
-            rows = rows.repartition(tasks_for(spark, rows.count()), "id")
+            size = (expected_rows or {}).get(spec) or rows.count()
+            rows = rows.repartition(tasks_for(spark, size), "id")
         return rows.selectExpr(
             f"'{spec.name}' AS table_name",
             "count(*) AS table_rows",

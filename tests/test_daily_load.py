@@ -159,6 +159,33 @@ def test_the_audit_refuses_a_run_that_brings_a_key_twice(data, undisturbed):
         audit_runs(undisturbed, {PRODUCTS: star.product_rows(data.good(PRODUCT_FEED))}, [day(0), day(1)])
 
 
+def test_the_audit_is_the_same_with_all_stored_keys_as_with_those_of_the_batch(spark, make_dir):
+    warehouse = open_warehouse(Dataset(spark, make_dir(stored_reviews=[{"review_id": 1}, {"review_id": 2}])), None)
+
+    def growth(whole: list[TableSpec], *brought: tuple[int | None, int]) -> list[tuple]:
+        rows = [(id_, {"run_date": day(run)}) for id_, run in brought]
+        batch = small_table(spark, rows, "review_id bigint, _source struct<run_date: date>")
+        return [audit.growth for audit in audit_runs(warehouse, {REVIEWS: batch}, [day(0), day(1)], whole).values()]
+
+    for whole in ([], [REVIEWS]):
+        assert growth(whole, (2, 0), (3, 0), (3, 1), (4, 1), (5, 1)) == [(2, 2, 3), (3, 3, 5)]
+        assert growth(whole) == [(0, 2, 2)] * 2
+        for broken in ([(None, 0)], [(2, 1), (2, 1)]):
+            with pytest.raises(ValueError, match="fact_reviews would get null or repeated keys"):
+                growth(whole, *broken)
+
+
+def test_a_resumed_load_makes_no_extra_passes_for_dates_keys_or_sizes(spark, make_dir):
+    tables, totals = small_shop(), []
+    reviews = [{"id": -id_, "thank_count": 1, "created_at": 0} for id_ in range(1, 5001)]
+    tables["review_responses"] += [response(900, page(*reviews, reviews[0], None, {"id": None})), response(901, None)]
+    data_dir = make_dir(**tables, stored_reviews=[{"review_id": -1}, {"review_id": 0}])
+    work = work_done(spark, lambda: totals.extend(tuples(daily.resume_interrupted_load(spark, data_dir))))
+    passes = ["rejects", "customers", "dates", "facts", "audit", "restart's audit", "merged keys", "merge", "totals"]
+    assert work["read"] < len(passes) * len(reviews) + 1000
+    assert (REVIEWS.name, 5007, 5007, 20_024, 5000) in totals
+
+
 def test_a_full_load_looks_up_only_the_products_that_it_leaves_out(spark, make_dir, folder, monkeypatch):
     monkeypatch.setattr(daily, "FEW_PRODUCTS", 2)
     data = Dataset(spark, make_dir(**small_shop(runs=2, products=4)))
