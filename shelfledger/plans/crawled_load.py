@@ -111,7 +111,7 @@ def _complete_products(landing: Dataset, runs: Collection[dt.date]) -> DataFrame
     # Unrecorded attempts at a page get a row of their own. It is never good, so it completes nothing.
     pages = page_outcomes(responses.withColumn("unrecorded", F.col("outcome") == UNRECORDED), [*_PRODUCT, "unrecorded"])
     products = completeness(
-        materialize(pages.select(*_PRODUCT, "page", "unrecorded", "is_good", "last_page")),
+        materialize(pages),
         _PRODUCT,
         F.bool_and("unrecorded").alias("unrecorded"),
         F.max(F.when(F.col("is_good"), F.col("page"))).alias("last_good_page"),
